@@ -16,9 +16,14 @@ from pyspark.sql.types import (
 NULL_TOKENS = ("", "NULL", "null")
 
 
+def has_value(text: Column) -> Column:
+    """Return whether a CSV field holds anything but a null token."""
+    return ~text.isin(*NULL_TOKENS)
+
+
 def null_if_token(text: Column) -> Column:
     """Return null for the texts that stand for no value."""
-    return F.when(~text.isin(*NULL_TOKENS), text)
+    return F.when(has_value(text), text)
 
 
 def to_number(text: Column, kind: DecimalType) -> Column:
@@ -75,3 +80,8 @@ def convert(text: Column, kind: DataType) -> Column:
         case BooleanType():
             return to_flag(text)
     raise TypeError(f"no conversion from text to {kind.simpleString()}")
+
+
+def convert_field(text: Column, kind: DataType) -> Column:
+    """Convert a CSV field. The null tokens convert to no other type, and are null as text too."""
+    return null_if_token(text) if kind == StringType() else convert(text, kind)

@@ -1,49 +1,108 @@
-"""Baselines that large anomalies cannot distort, by repeated sigma clipping."""
+"""Baselines that large anomalies cannot distort, by repeated sigma clipping.
+
+Nearly all nodes have a short history. Each of those is clipped to the end inside one task, so
+the whole grid costs one shuffle. The few nodes above ``MAX_VALUES_IN_TASK`` are clipped by all
+tasks together, with one aggregation per pass over their values alone.
+"""
 
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltweave.functions.logic import all_present
-from voltweave.functions.numbers import mean, sample_std
+from voltweave.functions.numbers import sample_std
 from voltweave.operators.lookup import join_lookup
 from voltweave.plans.workspace import materialise, reusable
 
+MAX_VALUES_IN_TASK = 50_000
+
+
+def _describe(kept: DataFrame) -> DataFrame:
+    """Aggregate rows of (node_id, initial_count, rounds, value) per node."""
+    return kept.groupBy("node_id", "initial_count", "rounds").agg(
+        F.count("*").alias("kept_count"),
+        F.avg("value").alias("baseline_mean"),
+        sample_std("value").alias("baseline_std"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+    )
+
+
+def _clip_lists(lists: Column, sigma: float) -> Column:
+    """Clip each list of values to the end; all lists of an Arrow batch move in step."""
+
+    @F.arrow_udf("rounds int, kept array<double>")
+    def clip(batch: pa.Array) -> pa.Array:
+        values, size = batch.flatten().to_numpy(), len(batch)
+        owner = np.repeat(np.arange(size), batch.value_lengths().to_numpy())
+        rounds = np.zeros(size, dtype=np.int32)
+        while True:
+            counts = np.bincount(owner, minlength=size)
+            offset = values - (np.bincount(owner, values, size) / counts)[owner]
+            variance = np.bincount(owner, offset**2, size) / np.maximum(counts - 1, 1)
+            is_outlier = offset**2 > sigma**2 * variance[owner]
+            if not is_outlier.any():
+                kept = pa.ListArray.from_arrays(np.append(0, counts.cumsum()), values)
+                return pa.StructArray.from_arrays([rounds, kept], ["rounds", "kept"])
+            rounds[np.unique(owner[is_outlier])] += 1
+            values, owner = values[~is_outlier], owner[~is_outlier]
+
+    return clip(lists)
 
-def _is_outlier(value: str, sigma: float) -> Column:
-    distance = F.abs(F.col(value) - F.col("baseline_mean"))
-    spread = F.col("baseline_std")
-    return ((spread > 0) & (distance > spread * sigma)).eqNullSafe(True)
+
+def _clip_within_tasks(values: DataFrame, sigma: float) -> DataFrame:
+    histories = values.groupBy("node_id").agg(F.collect_list("value").alias("values"))
+    clipped = histories.withColumn("clipped", _clip_lists(F.col("values"), sigma))
+    return _describe(
+        clipped.select(
+            "node_id",
+            F.size("values").cast("long").alias("initial_count"),
+            "clipped.rounds",
+            "clipped.kept",
+        ).withColumn("value", F.explode_outer("kept"))
+    )
+
+
+def _clip_across_tasks(values: DataFrame, nodes: DataFrame, sigma: float) -> list[DataFrame]:
+    """Narrow each node's range of kept values pass by pass; return those settled in each pass."""
+    if nodes.isEmpty():
+        return []
+    values = materialise(join_lookup(values, nodes, "node_id"), "long-histories")
+    reach = F.when(F.col("baseline_std") > 0, F.col("baseline_std") * sigma)
+    floor = F.greatest("lowest", F.col("baseline_mean") - reach)
+    ceiling = F.least("highest", F.col("baseline_mean") + reach)
+    narrows = (floor > F.col("lowest")) | (ceiling < F.col("highest"))
+
+    settled, kept = [], values
+    for passes in count():
+        baselines = materialise(_describe(kept.withColumn("rounds", F.lit(passes))), "baselines")
+        settled.append(baselines.where(~narrows))
+        ranges = baselines.where(narrows).select("node_id", floor.alias("low"), ceiling.alias("high"))
+        if ranges.isEmpty():
+            return settled
+        in_range = F.col("value").between(F.col("low"), F.col("high"))
+        kept = join_lookup(values, ranges, "node_id").where(in_range)
 
 
-def sigma_clipped_baseline(readings: DataFrame, sigma: float = 3.0) -> DataFrame:
+def sigma_clipped_baseline(
+    readings: DataFrame, sigma: float = 3.0, max_values_in_task: int = MAX_VALUES_IN_TASK
+) -> DataFrame:
     """Remove each node's outliers again and again until none is left, and describe the rest."""
+    if sigma < 1:
+        raise ValueError("a sigma below 1 could remove every value of a node")
     measured = readings.where(all_present("node_id", "consumption_mwh"))
-    values = reusable(measured.select("node_id", F.col("consumption_mwh").alias("value")), "values")
-    values = values.withColumn("initial_count", F.lit(None).cast("long"))
-    finished = []
-    for passes in count():
-        baselines = materialise(
-            values.groupBy("node_id").agg(
-                F.count("*").alias("kept_count"),
-                F.coalesce(F.max("initial_count"), F.count("*")).alias("initial_count"),
-                F.lit(passes).alias("rounds"),
-                mean("value").alias("baseline_mean"),
-                sample_std("value").alias("baseline_std"),
-                F.min("value").alias("lowest"),
-                F.max("value").alias("highest"),
-            ),
-            "baselines",
-        )
-        unsettled = _is_outlier("lowest", sigma) | _is_outlier("highest", sigma)
-        finished.append(baselines.where(~unsettled))
-        if baselines.where(unsettled).isEmpty():
-            break
-        kept = join_lookup(values.drop("initial_count"), baselines.where(unsettled), "node_id")
-        values = materialise(kept.where(~_is_outlier("value", sigma)).select(*values.columns), "values")
-    return reduce(DataFrame.union, finished).select(
+    value = F.col("consumption_mwh").cast("double").alias("value")
+    values = reusable(measured.select("node_id", value), "values")
+    sizes = values.groupBy("node_id").agg(F.count("*").alias("initial_count"))
+    large = materialise(sizes.where(F.col("initial_count") > max_values_in_task), "large-nodes")
+    of_small_nodes = join_lookup(values, large, "node_id", "left").where("initial_count IS NULL")
+
+    parts = [_clip_within_tasks(of_small_nodes, sigma), *_clip_across_tasks(values, large, sigma)]
+    return reduce(DataFrame.union, parts).select(
         "node_id",
         "kept_count",
         (F.col("initial_count") - F.col("kept_count")).alias("removed_count"),

@@ -19,6 +19,7 @@ from voltweave.sinks.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 NOMINAL_FREQUENCY_HZ = 50
+FEATURE_STEPS = 10
 REGULARISATION = 1e-3
 # Risks that agree to this many places count as tied when the area under the curve is reported.
 AUC_PLACES = 5
@@ -27,8 +28,9 @@ _IDENTITY = ("reading_id", "node_id", "reading_timestamp")
 
 
 def _up_to(value: Column, limit: float) -> Column:
-    """Scale the part of a value between 0 and ``limit`` to 0..1; a missing value is 0."""
-    return F.least(F.greatest(value.cast("double"), F.lit(0.0)) / limit, F.lit(1.0))
+    """Grade the part of a value between 0 and ``limit`` from 0 to 1; a missing value is 0."""
+    share = F.least(F.greatest(value.cast("double"), F.lit(0.0)) / limit, F.lit(1.0))
+    return F.rint(share * FEATURE_STEPS) / FEATURE_STEPS
 
 
 def _features() -> dict[str, Column]:
@@ -69,16 +71,18 @@ def risk_examples(readings: DataFrame, nodes: DataFrame, nominal_voltages: DataF
 def fit_risk_model(examples: DataFrame) -> DataFrame:
     """Return one row of intercept, weights and feature names.
 
-    Examples that show only one outcome, or none, give a model with even odds for every reading.
+    Features take few values, so one pass reduces any number of examples to a table of counts of
+    bounded size, and the solver iterates over that. Examples that show only one outcome, or
+    none, give a model with even odds for every reading.
     """
     names = list(_features())
+    label = F.col("next_is_outage").cast("double").alias("label")
+    levels = [F.col("features")[index].alias(name) for index, name in enumerate(names)]
+    counts = materialise(examples.groupBy(label, *levels).count(), "risk-counts")
     intercept, weights = 0.0, [0.0] * len(names)
-    if examples.select("next_is_outage").distinct().count() == 2:
-        labelled = examples.select(
-            F.col("next_is_outage").cast("double").alias("label"),
-            array_to_vector("features").alias("features"),
-        )
-        fitted = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(labelled)
+    if counts.select("label").distinct().count() == 2:
+        solver = LogisticRegression(weightCol="count", regParam=REGULARISATION, tol=1e-4)
+        fitted = solver.fit(counts.withColumn("features", array_to_vector(F.array(*names))))
         intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
     return examples.sparkSession.range(1, numPartitions=1).select(
         F.lit(intercept).alias("intercept"),

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from voltweave.functions.logic import all_of, first_match
-from voltweave.functions.text import convert, null_if_token
+from voltweave.functions.text import convert_field, has_value, null_if_token
+from voltweave.plans.barrier import evaluated_once
 
 ORIGIN_COLUMNS = ["file_name", "line_no"]
 VERDICT_COLUMNS = [*ORIGIN_COLUMNS, "line_text", "reason", "field_position"]
@@ -29,16 +30,15 @@ _MAX_FIELDS = 1_000_000
 
 def split_fields(lines: DataFrame, width: int, separator: str) -> DataFrame:
     """Add the first ``width`` unquoted fields of each line, for ``field`` to pick from."""
-    slots = ", ".join(f"_field_{position} string" for position in range(1, width + 2))
+    slots = ", ".join(f"at_{position} string" for position in range(1, width + 2))
     options = {"sep": separator, "quote": '"', "escape": '"', "maxColumns": str(_MAX_FIELDS)}
     parsed = F.from_csv(F.concat("line_text", F.lit(separator + _END_MARK)), slots, options)
-    # Behind a generator the parse runs once; in a projection every later filter would repeat it.
-    return lines.select("*", F.inline(F.array(parsed)))
+    return lines.withColumn("_fields", evaluated_once(parsed))
 
 
 def field(position: int) -> Column:
     """Return the text of a split line's field, counted from 1; null if empty."""
-    return F.col(f"_field_{position}")
+    return F.col(f"_fields.at_{position}")
 
 
 def has_exactly(count: int) -> Column:
@@ -79,7 +79,7 @@ def judge_lines(
     )
     return (
         split.withColumns(dict(values))
-        .withColumn("_first_bad", first_bad)
+        .withColumn("_first_bad", evaluated_once(first_bad))
         .withColumn("reason", reason)
         .withColumn("field_position", position)
         .select(*values, *VERDICT_COLUMNS)
@@ -95,10 +95,9 @@ def parse_typed(
     """
     values, must_convert = {}, []
     for position, column in enumerate(schema, start=1):
-        text = null_if_token(field(position))
-        values[column.name] = convert(text, column.dataType)
+        values[column.name] = convert_field(field(position), column.dataType)
         if column.dataType != StringType():
-            must_convert.append((column.name, text.isNotNull(), position))
+            must_convert.append((column.name, has_value(field(position)), position))
     id_missing = F.lit(id_required) & F.col(schema.names[0]).isNull()
     split = split_fields(lines, len(schema), separator)
     return judge_lines(split, values, has_exactly(len(schema)), (id_missing, 1), must_convert)

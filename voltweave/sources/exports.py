@@ -1,11 +1,13 @@
 """Reading a CSV export back, all or nothing."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from voltweave import schemas
-from voltweave.functions.text import convert, null_if_token
+from voltweave.functions.logic import first_match
+from voltweave.functions.text import convert_field, has_value
+from voltweave.plans.barrier import evaluated_once
 
 # The dialect of an export, for writer and reader alike.
 EXPORT_DIALECT = {
@@ -20,21 +22,25 @@ EXPORT_DIALECT = {
 }
 
 
-def _convert_or_fail(column: StructField) -> Column:
-    text = null_if_token(F.col(column.name))
-    complaint = F.format_string(
-        f"bad value '%s' for {column.name} in %s", text, F.col("_metadata.file_path")
-    )
-    failure = F.when(text.isNotNull(), F.raise_error(complaint))
-    return F.coalesce(convert(text, column.dataType), failure).alias(column.name)
-
-
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read an export by position. A wrong field count or a bad value fails the reading job.
 
-    Values are checked as they are used, so store all columns to check a whole export. Quoted
-    text may span lines; the files are therefore not split, and the writer bounds their size.
+    Every field is checked, whichever columns the job goes on to use. Quoted text may span
+    lines; the files are therefore not split, and the writer bounds their size.
     """
-    as_text = schemas.schema_of(**dict.fromkeys(schema.names, schemas.TEXT))
-    lines = spark.read.options(**EXPORT_DIALECT, mode="FAILFAST", multiLine=True)
-    return lines.schema(as_text).csv(folder).select(*map(_convert_or_fail, schema))
+    as_text = schemas.schema_of(**{f"{name}_text": schemas.TEXT for name in schema.names})
+    reader = spark.read.options(**EXPORT_DIALECT, mode="FAILFAST", multiLine=True)
+    typed = (
+        reader.schema(as_text)
+        .csv(folder)
+        .withColumns({c.name: convert_field(F.col(f"{c.name}_text"), c.dataType) for c in schema})
+    )
+    first_bad = first_match(
+        (F.col(column.name).isNull() & has_value(F.col(f"{column.name}_text")), column.name)
+        for column in schema
+        if column.dataType != schemas.TEXT
+    )
+    complaint = F.format_string("bad value for %s in %s", "first_bad", F.input_file_name())
+    checked = typed.withColumn("first_bad", evaluated_once(first_bad))
+    passed = F.assert_true(F.col("first_bad").isNull(), complaint).isNull()
+    return checked.where(passed).select(*schema.names)

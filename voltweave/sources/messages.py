@@ -14,6 +14,7 @@ from voltweave import schemas
 from voltweave.functions.logic import first_match
 from voltweave.functions.text import convert, to_exact_flag
 from voltweave.functions.times import from_instant
+from voltweave.plans.barrier import evaluated_once
 
 # The name that each reading column has in a body, in the order of the columns.
 BODY_FIELDS = {
@@ -59,8 +60,8 @@ def parse_bodies(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     body = F.col("body")
     closed = body.endswith("}") | F.btrim(body, F.lit(" \t\r\n")).endswith("}")
     parsed = F.from_json(F.when(closed, body), schema, _JSON_OPTIONS)
-    # Behind a generator the parse runs once, and no filter on a field can sink below a watermark.
-    return messages.withColumn("_fields", F.explode(F.array(parsed)))
+    # This also keeps filters on the fields from sinking below a watermark.
+    return messages.withColumn("_fields", evaluated_once(parsed))
 
 
 def is_object() -> Column:
@@ -68,16 +69,22 @@ def is_object() -> Column:
     return F.col("_fields").isNotNull() & F.col("_fields._malformed").isNull()
 
 
+def _body_field(column: str) -> Column:
+    return F.col("_fields")[BODY_FIELDS[column]]
+
+
 def body_text(column: str) -> Column:
     """Return the text that a parsed body gives for a reading column; null if absent or empty."""
-    text = F.col("_fields")[BODY_FIELDS[column]]
-    return F.when(text != "", text)
+    return F.when(_body_field(column) != "", _body_field(column))
 
 
 def _typed(column: str) -> Column:
     kind = schemas.READINGS[column].dataType
-    text = body_text(column)
-    return to_exact_flag(text) if kind == schemas.FLAG else convert(text, kind)
+    if kind == schemas.TEXT:
+        return body_text(column)
+    if kind == schemas.FLAG:
+        return to_exact_flag(_body_field(column))
+    return convert(_body_field(column), kind)
 
 
 def decode_messages(
@@ -102,7 +109,7 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     )
     missing = first_match((body_text(name).isNull(), BODY_FIELDS[name]) for name in KEY_COLUMNS)
     unconvertible = first_match(
-        (F.col(name).isNull() & body_text(name).isNotNull(), body_name)
+        (F.col(name).isNull() & (_body_field(name) != ""), body_name)
         for name, body_name in BODY_FIELDS.items()
     )
     reason = (
@@ -110,8 +117,5 @@ def validate_messages(messages: DataFrame) -> DataFrame:
         .when(missing.isNotNull(), MISSING_KEY)
         .when(F.col("field_name").isNotNull(), BAD_VALUE)
     )
-    return (
-        typed.withColumn("field_name", F.when(is_object(), F.coalesce(missing, unconvertible)))
-        .withColumn("reason", reason)
-        .drop("_fields")
-    )
+    at_fault = evaluated_once(F.when(is_object(), F.coalesce(missing, unconvertible)))
+    return typed.withColumn("field_name", at_fault).withColumn("reason", reason).drop("_fields")

@@ -18,6 +18,8 @@ from voltweave.streaming.job import StreamJob
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
 
+_CLOSING_BATCH = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 class Replay:
     """An archive cut into slices of arrival time, which are released into ``stream`` in order.
@@ -70,6 +72,8 @@ class Replay:
         Adaptive execution cannot resize a stream's state, so its partitions are sized here.
         """
         job.settings["spark.sql.shuffle.partitions"] = str(self.tasks)
-        for _ in self.release():
+        for number in self.release():
+            # Windows that a slice closes are written with the next one, not in a batch of their own.
+            job.settings[_CLOSING_BATCH] = str(number == self.slices - 1)
             job.catch_up()
         return job

@@ -10,7 +10,7 @@ from voltweave.functions.logic import all_present
 from voltweave.functions.text import leading_date, reads_true
 from voltweave.operators.lookup import join_lookup
 from voltweave.sinks.keyed import KeyedTable
-from voltweave.sinks.tables import gathered, replace_partitions
+from voltweave.sinks.tables import replace_partitions
 from voltweave.sources.lenient import PLANNING_MEASURES, number_or_zero
 from voltweave.sources.messages import (
     KEY_COLUMNS,
@@ -127,7 +127,8 @@ def live_regional_summary_job(messages: DataFrame, nodes: DataFrame, location: s
         try:
             stale = current.subtract(job["summary"]).select(F.col("date").alias("stale_date"))
             revised = current.join(stale, F.col("date") == F.col("stale_date"), "left_semi")
-            replace_partitions(gathered(revised, ["date"], SUMMARY_KEY[:2]), path, ["date"])
+            laid_out = revised.repartition("date").sortWithinPartitions("date", *SUMMARY_KEY)
+            replace_partitions(laid_out, path, ["date"])
         finally:
             current.unpersist()
 
