@@ -51,3 +51,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered: bool
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(tuples(actual), tuples(expected), ordered)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Return the physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def data_files(folder: Path) -> set[str]:
+    """Return the data files below a folder, by their relative paths."""
+    return {str(path.relative_to(folder)) for path in folder.rglob("part-*")}

@@ -17,7 +17,8 @@ from voltweave.plans.workspace import materialise
 
 
 def _with_region(alerts: DataFrame, nodes: DataFrame) -> DataFrame:
-    return join_lookup(alerts, nodes.select("node_id", "region"), "node_id", "left")
+    without_notes = alerts.drop("resolution_action")
+    return join_lookup(without_notes, nodes.select("node_id", "region"), "node_id", "left")
 
 
 def _backlog_movements(alerts: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def underutilised_nodes(
         .withColumn("below_pct", F.explode(F.lit(list(below_pcts))))
         .where(_under(F.col("below_pct")))
         .select("below_pct", *_shown(mean_places=3))
-        .orderBy("utilisation_pct", "node_id", "below_pct")
+        .orderBy(*ascending("utilisation_pct", "node_id", "node_type", "region", "below_pct"))
     )
 
 

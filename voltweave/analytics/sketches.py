@@ -12,8 +12,8 @@ from voltweave.operators.lookup import join_lookup
 
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the group's size.
 QUANTILE_ACCURACY = 2000
-# A distinct count from 2 ** DISTINCT_BITS registers has a standard error of about 0.6 %.
-DISTINCT_BITS = 15
+# A distinct count is exact up to 2 ** DISTINCT_BITS and has a standard error of 0.8 % beyond.
+DISTINCT_BITS = 14
 
 
 def _percentiles(value: str, percents: tuple[int, ...], unit: str) -> list[Column]:
@@ -38,22 +38,23 @@ def consumption_percentiles(readings: DataFrame, nodes: DataFrame) -> DataFrame:
 def distinct_readings(landing: DataFrame) -> DataFrame:
     """Estimate distinct readings and nodes per arrival date, and overall under a null date.
 
-    The overall row merges the daily sketches, so the table is read once.
+    The overall row merges the daily sketches, so the table is read once. A theta sketch keeps
+    the smallest hashes, so neither repeats nor the order of the rows change its estimate.
     """
     estimates = {"approx_readings": "reading_id", "approx_nodes": "node_id"}
     daily = landing.groupBy(F.to_date("event_time").alias("arrival_date")).agg(
         F.count("*").alias("landed_rows"),
         *[
-            F.hll_sketch_agg(F.xxhash64(column), DISTINCT_BITS).alias(name)
+            F.theta_sketch_agg(F.xxhash64(column), DISTINCT_BITS).alias(name)
             for name, column in estimates.items()
         ],
     )
     overall = daily.agg(
         sum_or_zero("landed_rows").alias("landed_rows"),
-        *[F.hll_union_agg(name).alias(name) for name in estimates],
+        *[F.theta_union_agg(name).alias(name) for name in estimates],
     )
     sketches = daily.unionByName(overall, allowMissingColumns=True)
-    return sketches.withColumns({name: F.hll_sketch_estimate(name) for name in estimates})
+    return sketches.withColumns({name: F.theta_sketch_estimate(name) for name in estimates})
 
 
 def arrival_delay_percentiles(

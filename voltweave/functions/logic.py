@@ -25,8 +25,7 @@ def all_present(*names: str) -> Column:
 
 def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
     """Return the value of the first (condition, value) case that holds, or null."""
-    (condition, value), *rest = cases
-    return reduce(lambda chain, case: chain.when(*case), rest, F.when(condition, value))
+    return reduce(lambda chain, case: chain.when(*case), cases, F.when(F.lit(False), None))
 
 
 def ascending(*names: str) -> list[Column]:

@@ -21,9 +21,10 @@ def _salted(facts: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, D
         facts = reusable(facts, "facts")
         spread = min(shuffle_partitions(facts.sparkSession), MAX_BATCH_SALTS)
         salts = F.when(is_heavy_key(facts, [key]), spread).otherwise(1)
-    # The input partition is a salt that a retried task reproduces and that parts exact copies.
+    # A retried task draws the same salts again, and the input partition parts exact copies.
+    draw = F.xxhash64(F.spark_partition_id(), *facts.columns)
     return (
-        facts.withColumn("_salt", F.pmod(F.spark_partition_id(), salts)),
+        facts.withColumn("_salt", F.pmod(draw, salts).cast("int")),
         lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 

@@ -24,4 +24,4 @@ SELECT
     round(unrounded_pct, 2)::DOUBLE AS utilisation_pct
 FROM rated
 WHERE unrounded_pct < below_pct
-ORDER BY utilisation_pct, node_id, below_pct
+ORDER BY utilisation_pct, node_id, node_type, region, below_pct

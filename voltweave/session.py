@@ -1,5 +1,6 @@
 """Creating a Spark session and scoping its settings."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -12,6 +13,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Scopes that overlapped in two threads would put back each other's values.
+_SCOPE_LOCK = threading.RLock()
+
 
 def build_session(
     app_name: str = "voltweave", settings: Mapping[str, str] | None = None
@@ -40,14 +44,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block and put the earlier values back afterwards."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    with _SCOPE_LOCK:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

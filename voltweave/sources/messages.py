@@ -94,9 +94,9 @@ def decode_messages(
 
     Fields that are absent, empty or do not convert are null.
     """
-    envelope = [name for name in messages.columns if keep_body or name != "body"]
     objects = parse_bodies(messages, columns).where(is_object())
-    return objects.select(*envelope, *[_typed(name).alias(name) for name in columns])
+    decoded = objects.withColumns({name: _typed(name) for name in columns}).drop("_fields")
+    return decoded if keep_body else decoded.drop("body")
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:

@@ -65,6 +65,7 @@ def late_arrival_job(
         F.lit(1).alias("reading_count"),
         F.col("consumption_mwh").alias("total_consumption_mwh"),
     )
+    late = placed.where(is_late).observe("set_aside", F.count("*").alias("late"))
     job = StreamJob(messages.sparkSession, location)
     totals = KeyedTable(
         job.spark,
@@ -73,7 +74,12 @@ def late_arrival_job(
         key=["window_end", "region"],
         merge=_add_window_totals,
     )
-    return job.upsert("totals", on_time, totals).append("late", placed.where(is_late))
+    return job.upsert("totals", on_time, totals).append("late", late)
+
+
+def late_count(job: StreamJob) -> int:
+    """Return how many messages a late-arrival job has set aside so far."""
+    return job["late"].count()
 
 
 def replay_filter_job(landing: DataFrame, location: str) -> StreamJob:
