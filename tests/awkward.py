@@ -12,7 +12,6 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 from tests.rows import write_table
-from voltweave import schemas
 from voltweave.sources.lenient import METER_FIELDS
 from voltweave.sources.messages import BODY_FIELDS
 from voltweave.sources.tables import TABLE_SCHEMAS
@@ -28,7 +27,7 @@ BAD_TEXTS = [
     *("", "NULL", "null", "n/a", "NaN", "12,5", "4.1.7", "--", "99999999999999", "?", "TRUE"),
     *("2024-02-30T00:00:00Z", "2024-13-01T00:00:00Z", "0000-01-01T00:00:00Z", "7.123456"),
 ]
-NOT_OBJECTS = [None, "", "[]", '[{"node_id": "hot"}]', '"ping"', "null", '{"node_id": "hot"', "{} x"]
+NOT_OBJECTS = [None, "", "[]", '[{"node_id": "n2"}]', '"ping"', "null", '{"node_id": "n2"', "{} x"]
 
 
 class _Generator:

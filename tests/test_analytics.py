@@ -45,6 +45,8 @@ def test_outages_are_runs_that_a_false_or_null_flag_ends(make):
     )
     top = outages.top_outage_nodes(landing, make.nodes(A={}), hours_per_reading=0.25)
     assert values(top, "node_id", "total_outage_hours", "total_outage_events") == [("A", 1.5, 3)]
+    unsplit = outages.top_outage_nodes(landing, make.nodes(A={}), split_runs=False)
+    assert values(unsplit, "total_outage_hours", "total_outage_events") == [(6.0, 1)]
 
 
 def test_a_surge_is_judged_on_the_nodes_own_latest_day(make):
@@ -102,12 +104,12 @@ def test_copies_of_a_negative_reading_are_top_spikes(make):
 
 
 def test_utilisation_at_the_edges(make):
-    landing = make.landing(series("edge", consumption_mwh=[19.996]) + series("zero", consumption_mwh=[1]))
+    rows = series("edge", consumption_mwh=[19.996]) + series("zero", consumption_mwh=[1])
+    landing = make.landing(rows)
     nodes = make.nodes(edge={"capacity_mw": 100}, zero={"capacity_mw": 0}, silent={})
-    readings = landing.drop("region", "node_type")
     under = capacity.underutilised_nodes(landing, nodes)
     assert values(under, "below_pct", "utilisation_pct") == [(20, 20.0), (50, 20.0)]
-    assert capacity.decommission_candidates(readings, nodes).isEmpty()
+    assert capacity.decommission_candidates(landing, nodes).isEmpty()
     assert values(capacity.utilisation_bands(landing, nodes), "node_id", "utilisation_status") == [
         ("edge", "DECOMMISSION CANDIDATE"),
         ("zero", "HIGH UTILISATION"),
@@ -144,7 +146,7 @@ def test_forerunners_are_strictly_earlier_and_at_most_a_week_old(make):
 def test_incidents_match_brute_force(request, tables):
     data = request.getfixturevalue(tables)
     located = data["alert_history"].join(data["grid_nodes"], "node_id", "left")
-    named = located.selectExpr("alert_id id", "node_id source", "alert_timestamp time", "lat", "lon")
+    named = located.selectExpr("*", "alert_id id", "node_id source", "alert_timestamp time")
     events = {row.id: row.asDict() for row in named.dropna(subset=["source", "time"]).collect()}
     expected = []
     for group in brute_force.chain_groups(list(events.values()), 10, 30 * MINUTE):

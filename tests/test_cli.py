@@ -41,10 +41,10 @@ def files(tmp_path_factory):
 
 
 @pytest.mark.parametrize("command", COMMANDS, ids=lambda command: command.partition(" ")[0])
-def test_command_runs_and_shows_its_result(awkward, files, tmp_path, capsys, command):
+def test_command_runs_and_shows_its_result(awkward, files, tmp_path, capsys, caplog, command):
     places = {"data": awkward.folder, "files": files, "out": tmp_path}
     main([word.format(**places) for word in command.split(" ")])
-    assert COMMANDS[command] in capsys.readouterr().out
+    assert COMMANDS[command] in capsys.readouterr().out + caplog.text
     assert any(tmp_path.rglob("part-*")) == ("{out}" in command)
 
 

@@ -7,7 +7,6 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, data_files
 from tests.rows import START, at, series, values, write_csv
@@ -85,7 +84,8 @@ def test_the_time_store_keeps_nodes_together_and_prunes_dates(sample, tmp_path):
         nodes = pq.ParquetFile(tmp_path / name).read()["node_id"].drop_null().to_pylist()
         assert nodes == sorted(nodes)
     evening = stores.read_time_range(store, datetime(2024, 3, 1, 18), datetime(2024, 3, 2))
-    expected = readings.where("date(reading_timestamp) = '2024-03-01' AND hour(reading_timestamp) > 17")
+    that_day = readings.where("date(reading_timestamp) = '2024-03-01'")
+    expected = that_day.where("hour(reading_timestamp) >= 18")
     assert partitions_read(evening) == 1
     assert_same_rows(values(evening, *readings.columns), expected.collect())
 
@@ -107,8 +107,8 @@ def test_counts_that_disagree_fail_a_job():
 def test_published_messages_are_in_order_and_decode_to_the_loaded_rows(sample, tmp_path):
     files, feed = Delivery(sample.spark, sample.path("reading_lines")), tmp_path / "feed"
     publication = transfer.publish_readings(files, str(feed))
-    stored = [row for name in sorted(data_files(feed)) for row in pq.read_table(feed / name).to_pylist()]
-    order = [(row["partition_key"], row["message_id"]) for row in stored]
+    tables = [pq.read_table(feed / name).to_pylist() for name in sorted(data_files(feed))]
+    order = [(row["partition_key"], row["message_id"]) for table in tables for row in table]
     load = loads.load_readings(files, str(tmp_path / "loaded"))
     assert order == sorted(order) and publication.sent == len(order)
     assert publication.sent + publication.skipped == load.accepted + load.rejected
@@ -154,7 +154,7 @@ def test_merging_a_delivery_again_changes_nothing(spark, make, tmp_path):
     assert merge() == [names, ("unchanged", "unchanged", "absent", "unchanged")]
 
 
-def test_a_refresh_rewrites_only_changed_dates_and_survives_a_stop(spark, make, tmp_path, monkeypatch):
+def test_a_refresh_keeps_unchanged_dates_and_survives_a_stop(spark, make, tmp_path, monkeypatch):
     times = [at(days=0), at(days=1), at(days=2), at(days=2, hours=1), None]
     first = series("A", reading_timestamp=times, consumption_mwh=[1, 2, 3, 4, 5])
     later = {"event_time": at(days=9)}

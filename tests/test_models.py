@@ -148,10 +148,11 @@ def test_without_any_outage_to_learn_from_every_risk_is_the_same(awkward, tmp_pa
 
 
 def profile_readings(make, shapes):
+    running = [False] * 6
     return make.readings(
         row
         for number, shape in enumerate(shapes)
-        for row in series(f"n{number:03d}", 4 * HOUR, consumption_mwh=shape, outage_flag=[False] * 6)
+        for row in series(f"n{number:03d}", 4 * HOUR, consumption_mwh=shape, outage_flag=running)
     )
 
 

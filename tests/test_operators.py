@@ -118,18 +118,15 @@ def test_asof_join_matches_brute_force(make, forward):
 
     def nearest(key, time):
         sign = 1 if forward else -1
-        gaps = [((t - time) * sign, n * sign) for k, t, n in events if k == key and k and t and time]
+        usable = [(t, n) for k, t, n in events if k == key and k and t and time]
+        gaps = [((t - time) * sign, n * sign) for t, n in usable]
         within = [(gap, number) for gap, number in gaps if timedelta(0) <= gap <= HOUR]
         return min(within)[1] * sign if within else None
 
     probes, events = timeline(400), timeline(200) * 2
-    joined = asof_join(
-        Timeline(make.table("key string, asked timestamp_ntz, probe int", probes), "asked", "probe"),
-        Timeline(make.table("key string, seen timestamp_ntz, event int", events), "seen", "event"),
-        "key",
-        HOUR,
-        forward,
-    )
+    asked = Timeline(make.table("key string, t timestamp_ntz, probe int", probes), "t", "probe")
+    seen = Timeline(make.table("key string, t timestamp_ntz, event int", events), "t", "event")
+    joined = asof_join(asked, seen, "key", HOUR, forward)
     expected = [(number, nearest(key, time)) for key, time, number in probes]
     assert_same_rows(values(joined, "probe", "match.event"), expected)
 
@@ -164,7 +161,8 @@ def test_chain_groups_match_brute_force(make):
         for _ in range(count):
             east = (lon + draw.uniform(-lon_spread, lon_spread) + 180) % 360 - 180
             place = {"lat": lat + draw.uniform(-lat_spread, lat_spread), "lon": east}
-            events.append({"source": len(events), "time": at(minutes=draw.choice(minutes)), **place})
+            time = at(minutes=draw.choice(minutes))
+            events.append({"source": len(events), "time": time, **place})
 
     scatter(250, 48, 11, 0.25, 0.4, range(0, 400, 10))
     scatter(60, 0, 180, 0.15, 0.15, range(0, 200, 15))

@@ -24,8 +24,8 @@ def clocked(make, rows):
 def test_the_band_includes_its_limits_and_an_outage_outranks_it(make):
     frequencies = [49.799, 49.8, 50.2, 50.201, None, 49.0]
     flags = [None, False, False, False, False, True]
-    alerts = rules.fault_alerts(make.readings(series("A", frequency_hz=frequencies, outage_flag=flags)))
-    assert values(alerts, "frequency_hz", "alert_type") == [
+    readings = make.readings(series("A", frequency_hz=frequencies, outage_flag=flags))
+    assert values(rules.fault_alerts(readings), "frequency_hz", "alert_type") == [
         (49.799, "Frequency Deviation"),
         (50.201, "Frequency Deviation"),
         (49.0, "Outage"),
@@ -49,7 +49,8 @@ def test_a_sum_exactly_on_the_limit_is_no_peak(make, nodes):
 @pytest.mark.parametrize("end_included, ends", [(False, (20, 25, 30)), (True, (15, 20, 25))])
 def test_the_windows_of_a_reading_on_an_edge(make, end_included, ends):
     reading = make.readings([{"reading_timestamp": at(minutes=15)}])
-    windows = rules.hopping_consumption(rules.with_clock(reading, "reading_timestamp", end_included))
+    on_the_edge = rules.with_clock(reading, "reading_timestamp", end_included)
+    windows = rules.hopping_consumption(on_the_edge)
     assert_same_rows(windows.collect(), [(at(minutes=end), None, None, 1) for end in ends])
 
 

@@ -55,8 +55,8 @@ def test_a_bucketed_table_is_grouped_without_a_shuffle(make, tmp_path):
 
 def test_an_export_reads_back_unchanged_and_replaces_the_last(spark, make, tmp_path):
     texts = [" padded ", '"', '""a"",b', "a,b", "back\\slash\\", "two\r\nlines", "#Ünï", " ", None]
-    extremes = {"event_time": datetime(2024, 3, 10, 2, 30, 0, 1), "net_flow_mwh": "-99999999.9999"}
-    landing = make.landing([{}, *({"region": t, "node_type": t, **extremes} for t in texts)])
+    extreme = {"event_time": datetime(2024, 3, 10, 2, 30, 0, 1), "net_flow_mwh": "-99999999.9999"}
+    landing = make.landing([{}, *({"region": t, "node_type": t, **extreme} for t in texts)])
     for _ in range(2):
         assert write_export(landing, str(tmp_path)) == len(texts) + 1
     headers = {file.read_text().partition("\n")[0] for file in tmp_path.glob("*.csv")}
@@ -94,7 +94,7 @@ def test_a_numbered_upsert_counts_once_across_snapshots(spark, make, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], add_amounts, snapshot_every=2)
     for number in (0, 0, 1, 1, 2, 3, 4, 4):
         table.upsert(make.table(PAIRS, [("a", 10**number)]), number)
-    assert (tmp_path / "snapshot-4").is_dir()
+    assert (tmp_path / "generation-4" / "snapshot").is_dir()
     assert values(table.read(), "amount") == [11111]
     assert values(table.read(before=3), "amount") == [111]
 
@@ -102,7 +102,8 @@ def test_a_numbered_upsert_counts_once_across_snapshots(spark, make, tmp_path):
 def test_an_unfinished_upsert_is_invisible_and_done_again(spark, make, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], add_amounts)
     table.upsert(make.table(PAIRS, [("a", 1)]), 0)
-    write_table(tmp_path / "changes-1" / "part-0.parquet", PAIRS, [{"key": "a", "amount": 10}])
+    leftover = tmp_path / "generation-0" / "upsert-1" / "part-0.parquet"
+    write_table(leftover, PAIRS, [{"key": "a", "amount": 10}])
     assert values(table.read(), "amount") == [1]
     table.upsert(make.table(PAIRS, [("a", 10)]), 1)
     assert values(table.read(), "amount") == [11]

@@ -65,7 +65,9 @@ def test_distinct_readings(data):
 
 def test_repeating_rows_changes_no_distinct_count(spark):
     landing = spark.range(200_000, numPartitions=1).selectExpr(
-        "timestamp_ntz '2024-03-01' event_time", "string(id) reading_id", "string(id % 9000) node_id"
+        "timestamp_ntz '2024-03-01' event_time",
+        "string(id) reading_id",
+        "string(id % 9000) node_id",
     )
     once = sketches.distinct_readings(landing).drop("landed_rows").collect()
     repeated = landing.union(landing.where("reading_id LIKE '%7'")).repartition(5)

@@ -13,6 +13,7 @@ from tests.rows import START, message, values, write_csv
 from voltweave import schemas
 from voltweave.session import scoped_settings
 from voltweave.sinks.files import restore_files
+from voltweave.sinks.messages import to_broker_records
 from voltweave.sources import lenient
 from voltweave.sources.csv_lines import parse_typed
 from voltweave.sources.files import list_files, read_lines
@@ -151,3 +152,4 @@ def test_broker_records_become_messages(make):
     ids = values(messages, "message_id")
     assert messages.schema.simpleString() == schemas.MESSAGES.simpleString()
     assert ids == sorted(set(ids)) and messages.first()[1:] == (START, "A", "{}")
+    assert to_broker_records(messages).collect() == records.select("key", "value").collect()

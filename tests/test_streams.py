@@ -11,13 +11,17 @@ from tests.compare import assert_same_rows, data_files
 from tests.rows import START, at, message, values, write_csv, write_table
 from voltweave import schemas
 from voltweave.functions.times import MINUTE
+from voltweave.operators.lookup import note_heavy_keys
 from voltweave.queries.streams.monitoring import alert_latency_report
+from voltweave.session import scoped_settings
 from voltweave.sinks.loads import accepted_rows, rejected_lines
 from voltweave.sinks.messages import publish_tick
 from voltweave.sources.messages import decode_messages, read_feed
 from voltweave.streaming import detectors, rules, screening, sessions, upserts
 from voltweave.streaming.file_loads import incremental_load_job
+from voltweave.streaming.forwarding import forwarding_job
 from voltweave.streaming.job import StreamJob
+from voltweave.streaming.lookups import MonitorLookups
 from voltweave.streaming.monitor import MonitorSettings, monitor_job
 from voltweave.streaming.replay import Replay
 
@@ -40,6 +44,11 @@ def feed(spark, tmp_path):
     return Feed(spark, tmp_path)
 
 
+@pytest.fixture
+def lookups(awkward):
+    return MonitorLookups.load(awkward)
+
+
 @pytest.fixture
 def crash_once(monkeypatch):
     """Make batch handlers fail once after their work on batch 1, before Spark can record it."""
@@ -65,17 +74,17 @@ def crash_once(monkeypatch):
     return crash_and_resume
 
 
-def test_one_minute_windows_over_several_restarts_equal_the_rules_on_a_table(awkward, tmp_path):
+def test_one_minute_windows_across_restarts_equal_the_rules_on_a_table(awkward, lookups, tmp_path):
     replay = Replay(awkward["grid_messages"], min_slices=3, drain=True)
-    settings = MonitorSettings(overvoltage_window=MINUTE, peak_window=MINUTE, renewable_window=MINUTE)
     readings = rules.with_clock(decode_messages(awkward["grid_messages"]))
-    nodes, nominal = awkward["grid_nodes"], awkward["nominal_voltages"]
+    nodes, nominal = lookups.nodes, lookups.nominal_voltages
     expected = {
         "overvoltage": rules.sustained_overvoltage(readings, nodes, nominal, MINUTE),
-        "peak": rules.peak_demand(readings, nodes, awkward["region_capacity"], MINUTE),
+        "peak": rules.peak_demand(readings, nodes, lookups.region_capacity, MINUTE),
         "renewable": rules.renewable_mix(readings, nodes, MINUTE),
     }
-    job = replay.play(monitor_job(replay.stream, awkward, str(tmp_path), list(expected), settings))
+    settings = MonitorSettings(**{f"{name}_window": MINUTE for name in expected})
+    job = replay.play(monitor_job(replay.stream, lookups, str(tmp_path), list(expected), settings))
     for name, rows in expected.items():
         assert job.counters[name]["dropped_by_watermark"] == 0 and not rows.isEmpty()
         assert_same_rows(job[name].collect(), rows.drop("reading_count").collect())
@@ -83,9 +92,9 @@ def test_one_minute_windows_over_several_restarts_equal_the_rules_on_a_table(awk
     assert dates == {"date=2024-03-09", "date=2024-03-10"}
 
 
-def test_a_window_waits_for_the_tolerance_and_is_then_final(feed, awkward):
+def test_a_window_waits_for_the_tolerance_and_is_then_final(spark, feed, lookups):
     def restarted():
-        return monitor_job(feed.stream, awkward, feed.target, ["overvoltage"]).catch_up()
+        return monitor_job(feed.stream, lookups, feed.target, ["overvoltage"]).catch_up()
 
     def voltage(number, kv, **offset):
         return message(number, at(**offset), "hot", voltage_kv=kv)
@@ -93,7 +102,7 @@ def test_a_window_waits_for_the_tolerance_and_is_then_final(feed, awkward):
     feed.send(voltage(1, 200, minutes=1), voltage(2, 100, minutes=5, seconds=10))
     assert restarted()["overvoltage"].isEmpty()
     feed.send(voltage(3, 100, minutes=4, seconds=59))
-    publish_tick(awkward.spark, str(feed.folder), at(minutes=5, seconds=20))
+    publish_tick(spark, str(feed.folder), at(minutes=5, seconds=20))
     assert values(restarted()["overvoltage"], "avg_voltage_kv") == [150.0]
     feed.send(voltage(4, 900, minutes=2))
     job = restarted()
@@ -101,8 +110,8 @@ def test_a_window_waits_for_the_tolerance_and_is_then_final(feed, awkward):
     assert job.counters["overvoltage"]["dropped_by_watermark"] == 1
 
 
-def test_a_running_job_lands_messages_and_a_restart_adds_nothing(feed, awkward):
-    job = monitor_job(feed.stream, awkward, feed.target, ["landing"]).start(timedelta(0))
+def test_a_running_job_lands_messages_and_a_restart_adds_nothing(feed, lookups):
+    job = monitor_job(feed.stream, lookups, feed.target, ["landing"]).start(timedelta(0))
     write_table(feed.folder / ".partial", schemas.MESSAGES, [message(1, START, "hot")])
     (feed.folder / ".partial").rename(feed.folder / "complete.parquet")
     job.settle()
@@ -110,6 +119,30 @@ def test_a_running_job_lands_messages_and_a_restart_adds_nothing(feed, awkward):
     assert values(job.catch_up()["landing"], "reading_id", "region") == [("R1", "North")]
 
 
+@pytest.mark.parametrize("noted", [False, True])
+def test_a_stream_joins_a_lookup_that_is_too_large_to_broadcast(spark, make, feed, noted):
+    messages = [message(n, START, "hot" if n % 3 else f"n{n}") for n in range(300)]
+    feed.send(*messages)
+    nodes = make.nodes(hot={"region": "West"}, n3={"region": "East"})
+    if noted:
+        nodes = note_heavy_keys(nodes, "node_id", decode_messages(make.messages(messages)))
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        landed = rules.enrich_readings(decode_messages(feed.stream), nodes)
+        job = StreamJob(spark, feed.target).append("landing", landed).catch_up()
+    assert sorted(values(job["landing"], "region")) == ["East"] + ["West"] * 200
+
+
+def test_stored_alerts_are_forwarded_to_another_sink(spark, feed, lookups, tmp_path):
+    monitor = monitor_job(feed.stream, lookups, feed.target, ["faults"]).catch_up()
+    receiver = {"path": str(tmp_path / "receiver")}
+    forwarder = forwarding_job(monitor.follow("faults"), str(tmp_path / "on"), "json", receiver)
+    for number in (1, 2):
+        feed.send(message(number, START, outage_flag=True))
+        monitor.catch_up()
+        forwarder.catch_up()
+    assert sorted(values(spark.read.json(receiver["path"]), "message_id")) == [1, 2]
+
+
 def test_one_failing_output_stops_the_others(spark, feed):
     feed.send(message(1, START))
     broken = feed.stream.withColumn("body", F.raise_error("broken").cast("string"))

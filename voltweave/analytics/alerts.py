@@ -107,7 +107,9 @@ def recurring_node_alerts(
     raised = F.col("alert_timestamp")
 
     def step(time: Column, phase: int, weight: int) -> Column:
-        return F.struct(time.alias("time"), F.lit(phase).alias("phase"), F.lit(weight).alias("weight"))
+        return F.struct(
+            time.alias("time"), F.lit(phase).alias("phase"), F.lit(weight).alias("weight")
+        )
 
     steps = F.array(step(raised, 0, 0), step(raised, 1, 1), step(raised + lookback, 2, -1))
     weight = F.col("weight")

@@ -10,8 +10,7 @@ from voltweave.functions.times import DAY, MINUTE, elapsed
 from voltweave.operators.asof import Timeline, asof_join
 from voltweave.operators.sequence import along, previous, running_sum
 from voltweave.plans.workspace import materialise
-
-READING_ORDER = ("reading_timestamp", "reading_id")
+from voltweave.schemas import READING_ORDER
 
 
 def _flags(readings: DataFrame, order: tuple[str, ...] = READING_ORDER) -> DataFrame:
@@ -48,11 +47,16 @@ def outage_events(readings: DataFrame) -> DataFrame:
 
 
 def top_outage_nodes(
-    landing: DataFrame, nodes: DataFrame, count: int = 5, hours_per_reading: float = 1.0
+    landing: DataFrame,
+    nodes: DataFrame,
+    count: int = 5,
+    hours_per_reading: float = 1.0,
+    split_runs: bool = True,
 ) -> DataFrame:
     """Return the known nodes with the longest total outage, and their numbers of outages.
 
     Hours are a plain count, so the nodes are chosen first and only their rows are put in order.
+    Without ``split_runs`` even that is skipped, and all of a node's outage rows are one outage.
     """
     longest_first = [F.desc("total_outage_hours"), "node_id"]
     order = (*READING_ORDER, "event_time")
@@ -67,6 +71,8 @@ def top_outage_nodes(
         .limit(count),
         "top-nodes",
     )
+    if not split_runs:
+        return top.withColumn("total_outage_events", F.lit(1).cast("long")).orderBy(*longest_first)
     their_flags = flags.join(F.broadcast(top), "node_id", "left_semi").distinct()
     events = (
         _with_previous_flag(their_flags, order)

@@ -10,7 +10,7 @@ from voltweave.operators.dedupe import first_per_key
 
 def once_each(readings: DataFrame) -> DataFrame:
     """Keep one row per reading_id of a table in which the rows of one id are exact copies."""
-    return readings.dropDuplicates(["reading_id"])
+    return first_per_key(readings, ["reading_id"], ["reading_id"])
 
 
 def latest_copies(landing: DataFrame, *tie_breakers: str) -> DataFrame:

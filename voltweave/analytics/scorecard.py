@@ -8,6 +8,7 @@ from voltweave.analytics.spikes import is_spike, with_previous_consumption
 from voltweave.functions.logic import is_true
 from voltweave.functions.numbers import mean, ratio
 from voltweave.plans.workspace import reusable
+from voltweave.schemas import READING_ORDER
 
 
 def _count_per_node(rows: DataFrame, name: str) -> DataFrame:
@@ -16,10 +17,8 @@ def _count_per_node(rows: DataFrame, name: str) -> DataFrame:
 
 def node_health_scorecard(clean: DataFrame, nodes: DataFrame, alerts: DataFrame) -> DataFrame:
     """Return outages, anomalies, spikes, utilisation and open alerts of every known node."""
-    readings = reusable(
-        clean.select("reading_id", "node_id", "reading_timestamp", "consumption_mwh", "outage_flag"),
-        "scorecard-readings",
-    )
+    needed = clean.select("node_id", *READING_ORDER, "consumption_mwh", "outage_flag")
+    readings = reusable(needed, "scorecard-readings")
     activity = readings.groupBy("node_id").agg(
         F.count("*").alias("reading_count"),
         F.count_if("outage_flag").alias("outage_readings"),

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltweave.analytics.outages import READING_ORDER
 from voltweave.functions.numbers import exact, rounded, rounded_ratio
 from voltweave.operators.sequence import along, previous
+from voltweave.schemas import READING_ORDER
 
 
 def with_previous_consumption(readings: DataFrame) -> DataFrame:

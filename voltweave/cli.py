@@ -81,10 +81,7 @@ def export_warehouse(spark: SparkSession, *, exports: str, nodes: str, target: s
 def direct_warehouse(spark: SparkSession, *, files: str, target: str) -> None:
     """Load the CSV files in the subfolders nodes, readings and alerts, and write the reports."""
     deliveries = [Delivery(spark, f"{files}/{name}") for name in warehouses.DIRECT_LOADS]
-    warehouse = warehouses.build_direct_warehouse(*deliveries, target)
-    for preview in warehouses.direct_previews(warehouse).values():
-        _show(preview)
-    _show(warehouses.direct_audit(warehouse))
+    _show(warehouses.direct_audit(warehouses.build_direct_warehouse(*deliveries, target)))
 
 
 def export(spark: SparkSession, *, landing: str, target: str) -> None:

@@ -1,5 +1,7 @@
 """The few folder operations that Spark's Python API lacks, on any Hadoop file system."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -32,24 +34,31 @@ class Location:
             names.append(entries.next().getPath().getName())
         return names
 
-    def folders_holding(self, file_name: str) -> list[str]:
-        """Return the names of the direct subfolders that contain ``file_name``."""
-        found = self._files.globStatus(self._new_path(self._path, f"*/{file_name}"))
-        return [status.getPath().getParent().getName() for status in found or []]
+    def matching(self, pattern: str) -> list[str]:
+        """Return the paths below this folder that match a glob pattern, relative to it."""
+        found = self._files.globStatus(self._new_path(self._path, pattern))
+        depth = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found or []]
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that goes away when the application ends."""
-        if self.exists():
-            raise FileExistsError(f"{self._path} exists already")
-        self.make_folder()
-        self._files.deleteOnExit(self._path)
-
     def touch(self) -> None:
         self._files.createNewFile(self._path)
 
     def move_to(self, target: str) -> None:
         if not self._files.rename(self._path, self._new_path(target)):
             raise OSError(f"could not move {self._path} to {target}")
+
+
+class TemporaryFolder(Location):
+    """A folder with a new, random name. It goes away with the application, or sooner on request."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+        self.make_folder()
+        self._files.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._files.delete(self._path, True)

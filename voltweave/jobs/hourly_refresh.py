@@ -10,11 +10,13 @@ from pyspark.sql.types import DateType
 from voltweave import schemas
 from voltweave.analytics.hourly import hourly_node_summary
 from voltweave.analytics.replays import latest_copies
+from voltweave.filesystem import Location
 from voltweave.operators.changes import pair_versions, versions_differ
+from voltweave.plans.inspection import fits_broadcast
 from voltweave.plans.workspace import materialise
 from voltweave.sinks.keyed import KeyedTable
-from voltweave.sinks.tables import gathered, replace_partitions, replace_table
-from voltweave.sources.tables import read_table
+from voltweave.sinks.tables import FINISHED, gathered, replace_partitions, replace_table
+from voltweave.sources.tables import no_rows, read_table
 
 GROUP = ("node_id", "node_type", "region", "hour_bucket")
 
@@ -71,11 +73,11 @@ class HourlySummaryStore:
         self._spark = spark
         self._summary_path = f"{location}/summary"
         self._clean = KeyedTable(spark, f"{location}/clean", _CLEAN, ["reading_id"])
-        self._summary_schema = _summarise(spark.createDataFrame([], _CLEAN)).schema
+        self._summary_schema = _summarise(no_rows(spark, _CLEAN)).schema
 
     def exists(self) -> bool:
         """Return whether a first summary has been built."""
-        return self._clean.exists()
+        return Location(self._spark, f"{self._summary_path}/{FINISHED}").exists()
 
     def read(self) -> DataFrame:
         """Return the stored summary."""
@@ -116,6 +118,10 @@ class HourlySummaryStore:
     @staticmethod
     def _newer_copies(arrivals: DataFrame, clean: DataFrame) -> DataFrame:
         """Return the arrivals that outdate the stored copy, with the dates that they change."""
+        # An outer join would shuffle the whole clean table for however few arrivals.
+        ids = arrivals.select("reading_id")
+        if fits_broadcast(ids):
+            clean = clean.join(F.broadcast(ids), "reading_id", "left_semi")
         content = F.struct(*[name for name in _CLEAN.names if name != "event_time"])
         stored = clean.select(
             "reading_id", F.col("event_time").alias("stored_at"), content.alias("stored")

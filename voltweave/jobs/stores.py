@@ -29,15 +29,14 @@ def store_clean_readings(landing: DataFrame, target: str) -> DataFrame:
 def store_by_time(readings: DataFrame, target: str, hourly_partitions: bool = False) -> DataFrame:
     """Store readings partitioned by date, or by date and hour, with each node's rows together."""
     partitions = ["reading_date", "reading_hour"] if hourly_partitions else ["reading_date"]
-    dated = readings.withColumns(
-        {"reading_date": F.to_date("reading_timestamp"), "reading_hour": F.hour("reading_timestamp")}
-    )
+    time = F.col("reading_timestamp")
+    dated = readings.withColumns({"reading_date": F.to_date(time), "reading_hour": F.hour(time)})
     laid_out = clustered(dated, *partitions, "node_id", "reading_timestamp")
     return replace_table(laid_out, target, partitions)
 
 
 def read_time_range(store: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Return the stored readings from ``start`` to just before ``end``, touching only their dates."""
+    """Return the readings from ``start`` to just before ``end``, touching only their dates."""
     time, date = F.col("reading_timestamp"), F.col("reading_date")
     in_range = (time >= time_literal(start)) & (time < time_literal(end))
     last_date = (end - datetime.resolution).date()

@@ -1,5 +1,6 @@
 """The three warehouse builds. Each replaces the tables of an earlier run."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,10 +13,12 @@ from voltweave.analytics.replays import clean_readings
 from voltweave.functions.logic import first_match
 from voltweave.jobs.loads import Delivery, load_alerts, load_exports, load_nodes, load_readings
 from voltweave.plans.concurrency import run_together
-from voltweave.sinks.tables import clustered
+from voltweave.sinks.tables import clustered, save_bucketed
 from voltweave.sinks.warehouse import Warehouse
 from voltweave.sources.csv_lines import ORIGIN_COLUMNS
 
+log = logging.getLogger(__name__)
+
 # The tables of the landing warehouse, and the column of each that control totals add up.
 LANDING_MEASURES = {
     "landing": "consumption_mwh",
@@ -40,18 +43,23 @@ DIRECT_LOADS = ("nodes", "readings", "alerts")
 DIRECT_STAGES = (*DIRECT_LOADS, "hourly_summary", "anomalies", "generation_trend")
 
 
-def build_landing_warehouse(landed: DataFrame, nodes: DataFrame, location: str) -> Warehouse:
+def build_landing_warehouse(
+    landed: DataFrame, nodes: DataFrame, location: str, buckets: int | None = None
+) -> Warehouse:
     """Store the landed readings by node beside the node dimension, and write four reports.
 
-    The reports run on the landing table as it is, replays included.
+    The reports run on the landing table as it is, replays included. That table is sorted into
+    ranges of nodes. On a grid without a dominant node, ``buckets`` hashes it instead, as the
+    catalog table ``landing``.
     """
     warehouse = Warehouse(landed.sparkSession, location)
-    warehouse.store_together(
-        {
-            "landing": partial(clustered, landed, "node_id", "reading_timestamp"),
-            "nodes": partial(nodes.to, schemas.NODES),
-        }
-    )
+    warehouse.store("nodes", nodes.to(schemas.NODES))
+    if buckets is None:
+        warehouse.store("landing", clustered(landed, "node_id", "reading_timestamp"))
+    else:
+        warehouse.tables["landing"] = save_bucketed(
+            landed, "landing", warehouse.path("landing"), "node_id", buckets, ["reading_timestamp"]
+        )
     landing, nodes = warehouse["landing"], warehouse["nodes"]
     warehouse.store_together(
         {
@@ -114,6 +122,7 @@ def build_direct_warehouse(
     """Load raw files tolerantly, and store the summary and the reports, repeats included.
 
     The lines that a load skipped are in ``rejected_nodes``, ``rejected_readings`` and so on.
+    A preview of each loaded table is logged, to check the load by eye.
     """
     warehouse = Warehouse(node_files.spark, location)
     loads = run_together(
@@ -126,6 +135,7 @@ def build_direct_warehouse(
     )
     for name, load in loads.items():
         warehouse.tables.update({name: load.rows(), f"rejected_{name}": load.rejects()})
+        log.info("first rows of %s:\n%s", name, warehouse.preview(name))
     readings, nodes = warehouse["readings"], warehouse["nodes"]
     warehouse.store_together(
         {
@@ -143,8 +153,3 @@ def build_direct_warehouse(
 def direct_audit(warehouse: Warehouse) -> DataFrame:
     """Return the row count of each stage of a directly loaded warehouse."""
     return row_counts({name: warehouse[name] for name in DIRECT_STAGES})
-
-
-def direct_previews(warehouse: Warehouse, rows: int = 5) -> dict[str, DataFrame]:
-    """Return a few rows of each loaded table, to check a load by eye."""
-    return {name: warehouse[name].limit(rows) for name in DIRECT_LOADS}

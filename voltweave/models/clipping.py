@@ -1,8 +1,8 @@
 """Baselines that large anomalies cannot distort, by repeated sigma clipping.
 
 Nearly all nodes have a short history. Each of those is clipped to the end inside one task, so
-the whole grid costs one shuffle. The few nodes above ``MAX_VALUES_IN_TASK`` are clipped by all
-tasks together, with one aggregation per pass over their values alone.
+the whole grid costs one shuffle. The few nodes above ``MAX_VALUES_IN_TASK`` are reduced to counts
+of their distinct values, which all tasks then clip together, one aggregation per pass.
 """
 
 from functools import reduce
@@ -13,79 +13,91 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltweave import schemas
 from voltweave.functions.logic import all_present
-from voltweave.functions.numbers import sample_std
+from voltweave.functions.numbers import ratio
 from voltweave.operators.lookup import join_lookup
 from voltweave.plans.workspace import materialise, reusable
 
 MAX_VALUES_IN_TASK = 50_000
 
-
-def _describe(kept: DataFrame) -> DataFrame:
-    """Aggregate rows of (node_id, initial_count, rounds, value) per node."""
-    return kept.groupBy("node_id", "initial_count", "rounds").agg(
-        F.count("*").alias("kept_count"),
-        F.avg("value").alias("baseline_mean"),
-        sample_std("value").alias("baseline_std"),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
-    )
+# Values are whole numbers of the smallest metered unit, so that their sums are exact.
+_UNITS_PER_MWH = 10**schemas.ENERGY.scale
+_RESULT = ("node_id", "initial_count", "kept_count", "rounds", "mean", "squared_offsets")
 
 
 def _clip_lists(lists: Column, sigma: float) -> Column:
     """Clip each list of values to the end; all lists of an Arrow batch move in step."""
+    names = _RESULT[2:]
 
-    @F.arrow_udf("rounds int, kept array<double>")
+    @F.arrow_udf("kept_count long, rounds int, mean double, squared_offsets double")
     def clip(batch: pa.Array) -> pa.Array:
         values, size = batch.flatten().to_numpy(), len(batch)
         owner = np.repeat(np.arange(size), batch.value_lengths().to_numpy())
-        rounds = np.zeros(size, dtype=np.int32)
+        passes = np.zeros(size, dtype=np.int32)
         while True:
             counts = np.bincount(owner, minlength=size)
-            offset = values - (np.bincount(owner, values, size) / counts)[owner]
-            variance = np.bincount(owner, offset**2, size) / np.maximum(counts - 1, 1)
-            is_outlier = offset**2 > sigma**2 * variance[owner]
+            means = np.bincount(owner, values, size) / counts
+            squares = (values - means[owner]) ** 2
+            sums = np.bincount(owner, squares, size)
+            is_outlier = squares * (counts - 1)[owner] > sigma**2 * sums[owner]
             if not is_outlier.any():
-                kept = pa.ListArray.from_arrays(np.append(0, counts.cumsum()), values)
-                return pa.StructArray.from_arrays([rounds, kept], ["rounds", "kept"])
-            rounds[np.unique(owner[is_outlier])] += 1
+                return pa.StructArray.from_arrays([counts, passes, means, sums], names)
+            passes[np.unique(owner[is_outlier])] += 1
             values, owner = values[~is_outlier], owner[~is_outlier]
 
     return clip(lists)
 
 
 def _clip_within_tasks(values: DataFrame, sigma: float) -> DataFrame:
-    histories = values.groupBy("node_id").agg(F.collect_list("value").alias("values"))
+    histories = values.groupBy("node_id").agg(
+        F.count("*").alias("initial_count"), F.collect_list("value").alias("values")
+    )
     clipped = histories.withColumn("clipped", _clip_lists(F.col("values"), sigma))
-    return _describe(
-        clipped.select(
-            "node_id",
-            F.size("values").cast("long").alias("initial_count"),
-            "clipped.rounds",
-            "clipped.kept",
-        ).withColumn("value", F.explode_outer("kept"))
+    return clipped.select("node_id", "initial_count", "clipped.*")
+
+
+def _moments(counted: DataFrame) -> DataFrame:
+    """Aggregate counted values per node. Large terms cancel in whole numbers, losing nothing."""
+    value, copies = F.col("value").cast("decimal(19,0)"), F.col("copies")
+    sums = counted.groupBy("node_id", "initial_count").agg(
+        F.sum(copies).alias("kept_count"),
+        F.sum(value * copies).alias("sum"),
+        F.sum(value * value * copies).alias("squares"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
     )
+    size, total = F.col("kept_count"), F.col("sum")
+    quotient, remainder = F.call_function("div", total, size), total % size
+    about_quotient = F.col("squares") - quotient * (total + remainder)
+    squared_offsets = about_quotient - ratio(remainder * remainder, size)
+    return sums.withColumns({"mean": ratio(total, size), "squared_offsets": squared_offsets})
+
+
+def _deviation() -> Column:
+    return F.sqrt(F.try_divide("squared_offsets", F.col("kept_count") - 1))
 
 
-def _clip_across_tasks(values: DataFrame, nodes: DataFrame, sigma: float) -> list[DataFrame]:
+def _clip_across_tasks(values: DataFrame, sigma: float) -> list[DataFrame]:
     """Narrow each node's range of kept values pass by pass; return those settled in each pass."""
-    if nodes.isEmpty():
-        return []
-    values = materialise(join_lookup(values, nodes, "node_id"), "long-histories")
-    reach = F.when(F.col("baseline_std") > 0, F.col("baseline_std") * sigma)
-    floor = F.greatest("lowest", F.col("baseline_mean") - reach)
-    ceiling = F.least("highest", F.col("baseline_mean") + reach)
-    narrows = (floor > F.col("lowest")) | (ceiling < F.col("highest"))
-
-    settled, kept = [], values
+    counted = materialise(
+        values.groupBy("node_id", "initial_count", "value").agg(F.count("*").alias("copies")),
+        "value-counts",
+    )
+    low = F.greatest("lowest", F.col("mean") - sigma * _deviation()).alias("low")
+    high = F.least("highest", F.col("mean") + sigma * _deviation()).alias("high")
+    narrows = (_deviation() > 0).eqNullSafe(True) & (
+        (low > F.col("lowest")) | (high < F.col("highest"))
+    )
+
+    settled, kept = [], counted
     for passes in count():
-        baselines = materialise(_describe(kept.withColumn("rounds", F.lit(passes))), "baselines")
-        settled.append(baselines.where(~narrows))
-        ranges = baselines.where(narrows).select("node_id", floor.alias("low"), ceiling.alias("high"))
+        moments = materialise(_moments(kept), "moments")
+        settled.append(moments.where(~narrows).withColumn("rounds", F.lit(passes)))
+        ranges = moments.where(narrows).select("node_id", low, high)
         if ranges.isEmpty():
             return settled
-        in_range = F.col("value").between(F.col("low"), F.col("high"))
-        kept = join_lookup(values, ranges, "node_id").where(in_range)
+        kept = join_lookup(counted, ranges, "node_id").where("value BETWEEN low AND high")
 
 
 def sigma_clipped_baseline(
@@ -95,18 +107,20 @@ def sigma_clipped_baseline(
     if sigma < 1:
         raise ValueError("a sigma below 1 could remove every value of a node")
     measured = readings.where(all_present("node_id", "consumption_mwh"))
-    value = F.col("consumption_mwh").cast("double").alias("value")
-    values = reusable(measured.select("node_id", value), "values")
+    units = (F.col("consumption_mwh") * _UNITS_PER_MWH).cast("long").alias("value")
+    values = reusable(measured.select("node_id", units), "values")
     sizes = values.groupBy("node_id").agg(F.count("*").alias("initial_count"))
     large = materialise(sizes.where(F.col("initial_count") > max_values_in_task), "large-nodes")
-    of_small_nodes = join_lookup(values, large, "node_id", "left").where("initial_count IS NULL")
+    sized, is_large = join_lookup(values, large, "node_id", "left"), all_present("initial_count")
 
-    parts = [_clip_within_tasks(of_small_nodes, sigma), *_clip_across_tasks(values, large, sigma)]
-    return reduce(DataFrame.union, parts).select(
+    parts = [_clip_within_tasks(sized.where(~is_large), sigma)]
+    if not large.isEmpty():
+        parts += _clip_across_tasks(sized.where(is_large), sigma)
+    return reduce(DataFrame.union, [part.select(*_RESULT) for part in parts]).select(
         "node_id",
         "kept_count",
         (F.col("initial_count") - F.col("kept_count")).alias("removed_count"),
         "rounds",
-        "baseline_mean",
-        "baseline_std",
+        (F.col("mean") / _UNITS_PER_MWH).alias("baseline_mean"),
+        (_deviation() / _UNITS_PER_MWH).alias("baseline_std"),
     )

@@ -3,26 +3,26 @@
 import logging
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltweave.analytics.outages import READING_ORDER
 from voltweave.functions.logic import all_present
 from voltweave.functions.numbers import ratio
 from voltweave.models.holdout import holdout_start
 from voltweave.operators.lookup import join_lookup
 from voltweave.operators.sequence import along, following, previous
 from voltweave.plans.workspace import materialise, reusable
+from voltweave.schemas import READING_ORDER
 from voltweave.sinks.warehouse import Warehouse
+from voltweave.sources.tables import one_row
 
 log = logging.getLogger(__name__)
 
 NOMINAL_FREQUENCY_HZ = 50
 FEATURE_STEPS = 10
 REGULARISATION = 1e-3
-# Risks that agree to this many places count as tied when the area under the curve is reported.
-AUC_PLACES = 5
 
 _IDENTITY = ("reading_id", "node_id", "reading_timestamp")
 
@@ -84,11 +84,7 @@ def fit_risk_model(examples: DataFrame) -> DataFrame:
         solver = LogisticRegression(weightCol="count", regParam=REGULARISATION, tol=1e-4)
         fitted = solver.fit(counts.withColumn("features", array_to_vector(F.array(*names))))
         intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
-    return examples.sparkSession.range(1, numPartitions=1).select(
-        F.lit(intercept).alias("intercept"),
-        F.lit(weights).alias("weights"),
-        F.lit(names).alias("feature_names"),
-    )
+    return one_row(examples.sparkSession, intercept=intercept, weights=weights, feature_names=names)
 
 
 def score_risk(model: DataFrame, examples: DataFrame) -> DataFrame:
@@ -98,22 +94,10 @@ def score_risk(model: DataFrame, examples: DataFrame) -> DataFrame:
     return examples.withColumn("risk", 1 / (1 + F.exp(-sum(terms, F.lit(fitted.intercept)))))
 
 
-def area_under_curve(scored: DataFrame) -> DataFrame:
-    """Return one row with the area under the ROC curve, ties counting half.
-
-    The one ordered window runs over a histogram of at most 10 ** AUC_PLACES + 1 rows.
-    """
-    histogram = scored.groupBy(F.round("risk", AUC_PLACES).alias("risk")).agg(
-        F.count_if("next_is_outage").alias("outages"),
-        F.count_if(~F.col("next_is_outage")).alias("others"),
-    )
-    beaten = F.sum("others").over(Window.orderBy("risk")) - F.col("others") / 2
-    pairs = F.sum("outages").cast("double") * F.sum("others")
-    return histogram.withColumn("beaten", beaten).agg(
-        F.sum("outages").alias("outages"),
-        F.sum("others").alias("others"),
-        ratio(F.sum(F.col("outages") * F.col("beaten")), pairs).alias("auc"),
-    )
+def area_under_curve(scored: DataFrame) -> float:
+    """Return the area under the ROC curve, ties counting half."""
+    labelled = scored.withColumn("label", F.col("next_is_outage").cast("double"))
+    return BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(labelled)
 
 
 def backtest_outage_risk(
@@ -127,9 +111,11 @@ def backtest_outage_risk(
     examples = materialise(risk_examples(history, nodes, nominal_voltages), "risk-examples")
 
     warehouse = Warehouse(readings.sparkSession, location)
-    model = warehouse.store("model", fit_risk_model(examples.where(F.col("next_timestamp") < start)))
+    training = examples.where(F.col("next_timestamp") < start)
+    model = warehouse.store("model", fit_risk_model(training))
     scored = score_risk(model, examples.where(F.col("reading_timestamp") >= start))
     scores = warehouse.store("scores", scored.select(*_IDENTITY, "next_is_outage", "risk"))
-    accuracy = warehouse.store("accuracy", area_under_curve(scores))
-    log.info("outage risk: %s", accuracy.first().asDict())
+    auc = area_under_curve(scores)
+    warehouse.store("accuracy", one_row(warehouse.spark, auc=auc))
+    log.info("outage risk: area under the curve %.3f", auc)
     return warehouse

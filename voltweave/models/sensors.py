@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltweave.functions.logic import all_of
-from voltweave.functions.numbers import mean, varies
+from voltweave.functions.numbers import varies
 from voltweave.models.holdout import while_running
 from voltweave.operators.lookup import join_lookup
 from voltweave.plans.workspace import materialise, reusable
@@ -21,18 +21,17 @@ MIN_CORRELATION_DETERMINANT = 1e-6
 
 def temperature_sensitivity(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     """Fit each running node's least-squares line of consumption on temperature."""
-    y, x = F.col("consumption_mwh"), F.col("temperature_c")
+    y, x = F.col("consumption_mwh").cast("double"), F.col("temperature_c").cast("double")
     slope = F.when(varies(y), F.regr_slope(y, x)).otherwise(0.0)
+    explained = F.try_divide(slope * F.regr_sxy(y, x), F.regr_syy(y, x))
     return (
         while_running(readings, "consumption_mwh", "temperature_c")
         .groupBy("node_id")
         .agg(
             F.count("*").alias("reading_count"),
             slope.alias("slope_mwh_per_c"),
-            (mean(y) - slope * mean(x)).alias("intercept_mwh"),
-            F.when(varies(y), F.try_divide(slope * F.regr_sxy(y, x), F.regr_syy(y, x))).alias(
-                "r_squared"
-            ),
+            (F.avg(y) - slope * F.avg(x)).alias("intercept_mwh"),
+            F.when(varies(y), explained).alias("r_squared"),
             varies(x).alias("has_spread"),
         )
         .where((F.col("reading_count") >= min_readings) & F.col("has_spread"))
@@ -51,7 +50,7 @@ def _sensor_models(readings: DataFrame, min_readings: int) -> DataFrame:
         readings.groupBy("node_id")
         .agg(
             all_of([F.count("*") >= min_readings, *map(varies, SENSORS)]).alias("has_model"),
-            *[mean(SENSORS[i]).alias(f"mean_{i}") for i in sensors],
+            *[F.avg(SENSORS[i]).alias(f"mean_{i}") for i in sensors],
             *[
                 F.covar_samp(SENSORS[i], SENSORS[j]).alias(f"cov_{i}_{j}")
                 for i, j in combinations_with_replacement(sensors, 2)
@@ -78,7 +77,8 @@ def multi_sensor_anomalies(
 ) -> DataFrame:
     """Return the readings whose squared Mahalanobis distance from their node is above ``limit``."""
     identity = ("reading_id", "node_id", "reading_timestamp")
-    used = reusable(while_running(readings, *SENSORS).select(*identity, *SENSORS), "sensors")
+    measures = [F.col(name).cast("double") for name in SENSORS]
+    used = reusable(while_running(readings, *SENSORS).select(*identity, *measures), "sensors")
     models = materialise(_sensor_models(used, min_readings), "sensor-models")
 
     residuals, score = [], F.lit(0.0)

@@ -3,24 +3,38 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltweave.operators.skew import is_heavy_key
+from voltweave.operators.skew import heavy_digests
 from voltweave.plans.inspection import fits_broadcast
 from voltweave.plans.workspace import reusable
 from voltweave.session import shuffle_partitions
 
-# A stream cannot be sampled ahead of time, so all of its keys are spread this many ways.
-STREAM_SALTS = 16
-MAX_BATCH_SALTS = 4096
+MAX_SALTS = 4096
+# A stream cannot be sampled. Unless its heavy keys are noted, all are spread this many ways.
+BLIND_SALTS = 16
+
+_HEAVY_NOTE = "heavy_digests"
+
+
+def note_heavy_keys(lookup: DataFrame, key: str, traffic: DataFrame) -> DataFrame:
+    """Note in the key column's metadata which keys are heavy in a table of past ``traffic``.
+
+    If a stream is joined to the lookup by shuffling, only these keys are then salted.
+    """
+    return lookup.withMetadata(key, {_HEAVY_NOTE: heavy_digests(traffic, [key])})
 
 
 def _salted(facts: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Spread the facts of heavy keys over salts and copy their lookup rows to each salt."""
     if facts.isStreaming:
-        salts = F.lit(STREAM_SALTS)
+        heavy = lookup.schema[key].metadata.get(_HEAVY_NOTE)
     else:
         facts = reusable(facts, "facts")
-        spread = min(shuffle_partitions(facts.sparkSession), MAX_BATCH_SALTS)
-        salts = F.when(is_heavy_key(facts, [key]), spread).otherwise(1)
+        heavy = heavy_digests(facts, [key])
+    if heavy is None:
+        salts = F.lit(BLIND_SALTS)
+    else:
+        spread = min(shuffle_partitions(facts.sparkSession), MAX_SALTS)
+        salts = F.when(F.xxhash64(key).isin(heavy), spread).otherwise(1)
     # A retried task draws the same salts again, and the input partition parts exact copies.
     draw = F.xxhash64(F.spark_partition_id(), *facts.columns)
     return (

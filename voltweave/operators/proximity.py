@@ -106,11 +106,11 @@ def _compare_boxes(pairs: DataFrame, chord: float, gap: int) -> DataFrame:
 
 def _subdivide(pairs: DataFrame, events: DataFrame, side: float) -> DataFrame:
     """Replace both cells of each pair by their occupied parts, of which there are 64 at most."""
-    parts = (
-        events.where(F.col("x").isNotNull())
-        .groupBy(_cell(side).alias("parent"), _cell(side / _SUBDIVISION).alias("cell"))
-        .agg(*_bounds())
+    wanted = pairs.select(F.explode(F.array("a_cell", "b_cell")).alias("parent")).distinct()
+    located = events.select(
+        _cell(side).alias("parent"), _cell(side / _SUBDIVISION).alias("cell"), *_AXES, "micros"
     )
+    parts = join_lookup(located, wanted, "parent").groupBy("parent", "cell").agg(*_bounds())
     for end in ("a", "b"):
         boxes = parts.select(
             F.col("parent").alias(f"{end}_cell"), F.struct("cell", "low", "high").alias(end)

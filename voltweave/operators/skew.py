@@ -39,12 +39,11 @@ def _sample_for_cuts(rows: DataFrame) -> DataFrame:
     return bounded_sample(rows, segments * SAMPLES_PER_SEGMENT)
 
 
-def is_heavy_key(rows: DataFrame, key: Sequence[str]) -> Column:
-    """Return a condition that holds for keys with over half of one task's share of ``rows``."""
-    digest = F.xxhash64(*key)
-    counts = _sample_for_cuts(rows.select(digest.alias("digest"))).groupBy("digest").count()
-    heavy = counts.where(F.col("count") >= _HEAVY_SAMPLES).collect()
-    return digest.isin([row.digest for row in heavy])
+def heavy_digests(rows: DataFrame, key: Sequence[str]) -> list[int]:
+    """Return the ``xxhash64`` of each key that has over half of one task's share of ``rows``."""
+    sample = _sample_for_cuts(rows.select(F.xxhash64(*key).alias("digest")))
+    heavy = sample.groupBy("digest").count().where(F.col("count") >= _HEAVY_SAMPLES)
+    return [row.digest for row in heavy.collect()]
 
 
 def _rank_among(cuts: Column, cut_count: int, value: Column) -> Column:

@@ -1,14 +1,27 @@
-"""Submitting independent Spark actions at the same time."""
+"""Keeping all cores busy."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from voltweave.plans.inspection import estimated_bytes
 
 Result = TypeVar("Result")
 
+# Spark does not split files finer than this, however much work their rows are.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_BYTES_WORTH_A_TASK = 256 << 10
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal out stored rows that are costly to parse, if they are too few to fill all cores."""
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1) else rows
+
 
 def run_together(
     spark: SparkSession, actions: Mapping[str, Callable[[], Result]]

@@ -11,7 +11,8 @@ from voltweave.queries.streams import monitoring, stateful
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (jobs, loads, tables, monitoring, stateful, energy, disturbances, alerts, quality, models)
+_REPORTS = (energy, disturbances, alerts, quality, models)
+_MODULES = (jobs, loads, tables, monitoring, stateful, *_REPORTS)
 
 
 def all_queries() -> dict[str, Query]:

@@ -20,6 +20,8 @@ SELECT
         outage_flag: CASE texts[12] WHEN 'True' THEN true WHEN 'False' THEN false END
     } AS typed
 FROM (
-    SELECT *, [CASE WHEN regexp_full_match(t, '-?\d+(\.\d+)?') THEN t END FOR t IN texts] AS numerals
+    SELECT
+        *,
+        [CASE WHEN regexp_full_match(t, '-?\d+(\.\d+)?') THEN t END FOR t IN texts] AS numerals
     FROM $message_texts
 )

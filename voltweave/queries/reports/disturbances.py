@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voltweave.analytics import anomalies, outages, scorecard, spikes
+from voltweave.analytics.replays import once_each
 from voltweave.queries.inputs import archived, clean
 from voltweave.sources.tables import GridData
 from voltweave.streaming.backfill import backfill_overvoltage
+from voltweave.streaming.rules import fault_alerts
 
 
 def top_outage_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,11 @@ def node_health_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.node_health_scorecard(clean(data), data["grid_nodes"], data["alert_history"])
 
 
+def fault_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fault alerts that the monitor would have raised on the archive, one per reading."""
+    return once_each(fault_alerts(GridData(spark, data_dir)["power_readings"]))
+
+
 def overvoltage_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the overvoltage rule would have raised on the archive with 1- and 5-minute windows."""
     data = GridData(spark, data_dir)

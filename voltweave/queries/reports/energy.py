@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltweave.analytics import capacity, hourly, regional, sketches, trends
 from voltweave.queries.inputs import archived, clean
 from voltweave.sources.tables import GridData
+from voltweave.streaming.backfill import backfill_renewable_mix
 
 
 def hourly_consumption_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,12 @@ def daily_renewable_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return regional.daily_renewable_share(data["landed_readings"], data["grid_nodes"])
 
 
+def renewable_mix_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitor's hourly renewable mix for the archive, which extends its series backwards."""
+    data = GridData(spark, data_dir)
+    return backfill_renewable_mix(archived(data), data["grid_nodes"])
+
+
 def regional_planning_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly energy balance by region and node type, rolled up to a grand total."""
     data = GridData(spark, data_dir)

@@ -7,6 +7,13 @@ from voltweave.queries.inputs import archived
 from voltweave.sources.tables import GridData
 
 
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sizes of the stored node, reading and alert tables, to hold against what was sent."""
+    data = GridData(spark, data_dir)
+    names = ("grid_nodes", "power_readings", "landed_readings", "alert_history")
+    return quality.row_counts({name: data[name] for name in names})
+
+
 def latest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty rows that landed last, to see that the stream is alive."""
     return replays.latest_arrivals(GridData(spark, data_dir)["landed_readings"])

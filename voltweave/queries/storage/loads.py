@@ -85,7 +85,7 @@ def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after the reading files have come in two deliveries and been loaded once each."""
     lines = GridData(spark, data_dir)["reading_lines"]
     inbox = scratch_folder(spark, "inbox")
-    job = incremental_load_job(spark, inbox, scratch_folder(spark, "readings"))
+    job = incremental_load_job(spark, inbox, scratch_folder(spark, "readings"), "\n")
     comes_first = F.xxhash64("file_name") < 0
     for files in (lines.where(comes_first), lines.where(~comes_first)):
         restore_files(files, inbox)

@@ -6,6 +6,8 @@ WITH clean AS (
     )
     FROM $landed_messages
     WHERE reading_id NOT IN ('NULL', 'null')
-    QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY event_time DESC, message_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY reading_id ORDER BY event_time DESC, message_id DESC
+    ) = 1
 )
 SELECT * FROM $hourly_summary

@@ -7,6 +7,7 @@ from voltweave.plans.workspace import scratch_folder
 from voltweave.sources.tables import GridData
 from voltweave.streaming.job import StreamJob
 from voltweave.streaming.latency import measure_alert_latency
+from voltweave.streaming.lookups import MonitorLookups, feed_nodes
 from voltweave.streaming.monitor import OUTPUT_MEASURES, monitor_job, monitor_totals
 from voltweave.streaming.replay import Replay
 
@@ -14,7 +15,8 @@ from voltweave.streaming.replay import Replay
 def _run_monitor(spark: SparkSession, data_dir: str, *outputs: str) -> StreamJob:
     data = GridData(spark, data_dir)
     replay = Replay(data["grid_messages"], drain=True)
-    return replay.play(monitor_job(replay.stream, data, scratch_folder(spark, "monitor"), outputs))
+    location = scratch_folder(spark, "monitor")
+    return replay.play(monitor_job(replay.stream, MonitorLookups.load(data), location, outputs))
 
 
 def stream_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +58,7 @@ def messages_to_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly summary after messages are landed, exported, imported and freed of replays."""
     data = GridData(spark, data_dir)
     replay = Replay(data["grid_messages"])
-    job = landing_job(replay.stream, data["grid_nodes"], scratch_folder(spark, "message-summary"))
+    job = landing_job(replay.stream, feed_nodes(data), scratch_folder(spark, "message-summary"))
     return summarise_landing(replay.play(job))
 
 

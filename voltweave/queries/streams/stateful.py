@@ -1,5 +1,7 @@
 """The streams that screen messages, remember nodes or keep a table current."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,11 @@ from voltweave.plans.workspace import scratch_folder
 from voltweave.queries.inputs import archived
 from voltweave.sources.tables import GridData
 from voltweave.streaming import detectors, screening, sessions, upserts
+from voltweave.streaming.lookups import feed_nodes, for_feed
 from voltweave.streaming.replay import Replay
 
+log = logging.getLogger(__name__)
+
 
 def message_dead_letters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that break the reading schema, each with its first defect."""
@@ -22,7 +27,8 @@ def late_arrival_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     data = GridData(spark, data_dir)
     replay = Replay(data["grid_messages"])
     location = scratch_folder(spark, "late-arrivals")
-    job = replay.play(screening.late_arrival_job(replay.stream, data["grid_nodes"], location))
+    job = replay.play(screening.late_arrival_job(replay.stream, feed_nodes(data), location))
+    log.info("%d late messages set aside", screening.late_count(job))
     total = "total_consumption_mwh"
     return job["totals"].withColumn(total, F.col(total).cast("double"))
 
@@ -31,7 +37,9 @@ def replay_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed reading as it first arrived, with all later copies held back."""
     replay = Replay(GridData(spark, data_dir)["landed_readings"])
     job = screening.replay_filter_job(replay.stream, scratch_folder(spark, "replay-filter"))
-    return replay.play(job)["first_copies"]
+    replay.play(job)
+    log.info("%d copies held back", screening.copies_held_back(job))
+    return job["first_copies"]
 
 
 def demand_spike_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +55,8 @@ def live_zscore_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     location = scratch_folder(spark, "live-zscores")
     baselines = detectors.store_baselines(archived(data), f"{location}/baselines")
     replay = Replay(data["grid_messages"])
-    return replay.play(detectors.live_zscore_job(replay.stream, baselines, location))["anomalies"]
+    job = detectors.live_zscore_job(replay.stream, for_feed(baselines, data), location)
+    return replay.play(job)["anomalies"]
 
 
 def fault_episode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +87,7 @@ def clean_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = GridData(spark, data_dir)
     replay = Replay(data["grid_messages"])
     job = upserts.clean_upsert_job(
-        replay.stream, data["grid_nodes"], data["landed_readings"], scratch_folder(spark, "clean")
+        replay.stream, feed_nodes(data), data["landed_readings"], scratch_folder(spark, "clean")
     )
     return replay.play(job)["clean"].drop("message_id")
 
@@ -88,5 +97,5 @@ def regional_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     data = GridData(spark, data_dir)
     replay = Replay(data["grid_messages"])
     location = scratch_folder(spark, "regional")
-    job = upserts.live_regional_summary_job(replay.stream, data["grid_nodes"], location)
+    job = upserts.live_regional_summary_job(replay.stream, feed_nodes(data), location)
     return replay.play(job)["summary"]

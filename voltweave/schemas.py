@@ -68,6 +68,9 @@ READINGS = schema_of(
     outage_flag=FLAG,
 )
 
+# The order of a node's readings; the id decides between those that were measured together.
+READING_ORDER = ("reading_timestamp", "reading_id")
+
 LANDING = schema_of(event_time=TIME, **types_of(READINGS), region=TEXT, node_type=TEXT)
 
 ALERTS = schema_of(

@@ -5,26 +5,37 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from voltweave import schemas
 from voltweave.filesystem import Location
 from voltweave.operators.dedupe import first_per_key
 from voltweave.plans.inspection import fits_broadcast
-from voltweave.sinks.tables import replacing_writer
+from voltweave.sinks.tables import FINISHED, replacing_writer
+from voltweave.sources.tables import no_rows
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+
+@dataclass(frozen=True)
+class _Generation:
+    """A snapshot and the upserts after it. The first generation of a table may have no snapshot."""
+
+    start: int
+    has_snapshot: bool
+    upserts: list[int]
+
+    @property
+    def next_number(self) -> int:
+        return max(self.upserts, default=self.start - 1) + 1
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table of one row per key, kept as a snapshot and the upserts made since.
+    """A stored table of one row per key, kept as a snapshot and the numbered upserts since.
 
-    Upsert number n is the folder ``changes-n``, and ``snapshot-n`` holds everything before it.
-    A folder counts once its ``_SUCCESS`` marker exists and is never changed after that, so a
-    stopped write is invisible and a repeated one is skipped. Folders older than the newest
-    snapshot are no longer read and can be left to the storage's retention rule.
+    The folder ``generation-n`` holds the table as it stood before upsert n, and the upserts from
+    n on. A part counts once it is marked as finished and never changes after that, so a stopped
+    write is invisible and a repeated one is skipped. All but the two newest generations are
+    no longer read and can be left to the storage's retention rule.
 
     ``merge`` reduces the rows of each key to one, and must not care how they were batched.
     Without it a later upsert replaces the earlier row.
@@ -37,38 +48,36 @@ class KeyedTable:
     merge: Callable[[DataFrame], DataFrame] | None = None
     snapshot_every: int = 64
 
+    def exists(self) -> bool:
+        """Return whether anything has been stored yet."""
+        generation = self._generation()
+        return generation.has_snapshot or bool(generation.upserts)
+
     def read(self, before: int | None = None) -> DataFrame:
         """Return the table now, or as it stood before upsert number ``before``."""
-        snapshots, changes = self._numbers()
-        limit = self._next_number(snapshots, changes) if before is None else before
-        base = [number for number in snapshots if number <= limit][-1:]
-        pending = [number for number in changes if max(base, default=0) <= number < limit]
-        snapshot = self._folders(_SNAPSHOT, base)
-        rows = self._apply(snapshot, self._folders(_CHANGES, pending)) if pending else snapshot
+        generation = self._generation(before)
+        rows = self._read(generation.start, ["snapshot"] if generation.has_snapshot else [])
+        if generation.upserts:
+            upserts = [f"upsert-{number}" for number in generation.upserts]
+            rows = self._apply(rows, self._read(generation.start, upserts))
         return rows.select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole content of the table."""
-        snapshots, changes = self._numbers()
-        number = self._next_number(snapshots, changes)
-        self._write(rows, _SNAPSHOT, number + 1 if number in snapshots else number)
+        last = self._generation()
+        start = max(last.next_number, last.start + last.has_snapshot)
+        self._write(rows, start, "snapshot", order=-1)
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Merge ``rows``, one per key, into the table. A stream passes its batch id as number."""
-        snapshots, changes = self._numbers()
-        if number is None:
-            number = self._next_number(snapshots, changes)
-        since_snapshot = number - max(snapshots, default=0)
-        if number in changes or since_snapshot < 0:
+        generation = self._generation()
+        number = generation.next_number if number is None else number
+        if number < generation.next_number:
             return
-        self._write(rows, _CHANGES, number)
-        if since_snapshot + 1 >= self.snapshot_every:
+        self._write(rows, generation.start, f"upsert-{number}", order=number)
+        if len(generation.upserts) + 1 >= self.snapshot_every:
             self.replace(self.read())
 
-    def exists(self) -> bool:
-        """Return whether anything has been stored yet."""
-        return any(self._numbers())
-
     def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         """Merge the changes in. While their keys are few, untouched rows skip the shuffle."""
         changed = changes.select(F.struct(*self.key).alias("_changed"))
@@ -84,25 +93,26 @@ class KeyedTable:
             return self.merge(rows.drop("_order"))
         return first_per_key(rows, self.key, [F.desc("_order")]).drop("_order")
 
-    def _numbers(self) -> tuple[list[int], list[int]]:
-        """Return the rising numbers of the finished snapshots and of the finished upserts."""
-        finished = {_SNAPSHOT: [], _CHANGES: []}
-        for name in Location(self.spark, self.path).folders_holding("_SUCCESS"):
-            kind, _, number = name.partition("-")
-            finished[kind].append(int(number))
-        return sorted(finished[_SNAPSHOT]), sorted(finished[_CHANGES])
-
-    @staticmethod
-    def _next_number(snapshots: list[int], changes: list[int]) -> int:
-        return max(max(snapshots, default=0), max(changes, default=-1) + 1)
-
-    def _folders(self, kind: str, numbers: list[int]) -> DataFrame:
-        stored = schemas.schema_of(**schemas.types_of(self.schema), _order=LongType())
-        paths = [f"{self.path}/{kind}-{number}" for number in numbers]
-        return self.spark.read.schema(stored).parquet(*paths)
-
-    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        order = F.lit(number if kind == _CHANGES else -1).cast("long").alias("_order")
-        folder = f"{self.path}/{kind}-{number}"
-        writer = replacing_writer(rows.select(*self.schema.names, order), folder)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+    def _generation(self, before: int | None = None) -> _Generation:
+        starts = self._finished(self.path, "generation-", f"snapshot/{FINISHED}")
+        starts = [start for start in starts if before is None or start <= before]
+        start = max(starts, default=0)
+        upserts = self._finished(f"{self.path}/generation-{start}", "upsert-", FINISHED)
+        upserts = [number for number in upserts if before is None or number < before]
+        return _Generation(start, bool(starts), upserts)
+
+    def _finished(self, folder: str, prefix: str, marker: str) -> list[int]:
+        markers = Location(self.spark, folder).matching(f"{prefix}*/{marker}")
+        return [int(path.partition("/")[0].removeprefix(prefix)) for path in markers]
+
+    def _read(self, start: int, parts: list[str]) -> DataFrame:
+        stored = schemas.schema_of(**schemas.types_of(self.schema), _order=schemas.COUNT)
+        if not parts:
+            return no_rows(self.spark, stored)
+        folders = [f"{self.path}/generation-{start}/{part}" for part in parts]
+        return self.spark.read.schema(stored).parquet(*folders)
+
+    def _write(self, rows: DataFrame, start: int, part: str, order: int) -> None:
+        ordered = rows.select(*self.schema.names, F.lit(order).cast("long").alias("_order"))
+        folder = f"{self.path}/generation-{start}/{part}"
+        replacing_writer(ordered, folder).parquet(folder)

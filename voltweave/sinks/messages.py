@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from voltweave import schemas
 from voltweave.functions.times import time_literal
 from voltweave.sources.messages import BODY_FIELDS
+from voltweave.sources.tables import blank_row
 
 END_OF_FEED = datetime(9000, 1, 1)
 
@@ -20,14 +21,21 @@ def encode_body(texts: Sequence[Column]) -> Column:
     return F.to_json(F.struct(*[F.coalesce(text, F.lit("")).alias(name) for name, text in named]))
 
 
+def to_broker_records(messages: DataFrame) -> DataFrame:
+    """Return the key and value that Spark's Kafka sink takes; the key keeps a node in order."""
+    return messages.select(
+        F.col("partition_key").cast("binary").alias("key"),
+        F.col("body").cast("binary").alias("value"),
+    )
+
+
 def tick(spark: SparkSession, time: datetime, schema: StructType = schemas.MESSAGES) -> DataFrame:
     """Return a control record that carries nothing but an arrival time.
 
     Windows close when the feed's clock passes them, and only arrivals move that clock. A tick
     moves it on a quiet feed, and one at ``END_OF_FEED`` closes all windows of a feed for good.
     """
-    blank = spark.range(1).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in schema])
-    return blank.withColumn("event_time", time_literal(time)).coalesce(1)
+    return blank_row(spark, schema).withColumn("event_time", time_literal(time))
 
 
 def publish_tick(spark: SparkSession, folder: str, time: datetime) -> None:

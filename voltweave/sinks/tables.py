@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from voltweave.filesystem import Location
 from voltweave.sources.tables import read_table
 
+# The file that Spark puts into a folder once it has been written in full.
+FINISHED = "_SUCCESS"
+
 _ENTRIES_CHECKED = 32
 
 
@@ -17,8 +20,9 @@ def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     Unlike hashing, ranges let a heavy node or date run on over as many files as it needs. The
     input partition as a last range column does the same for rows that are equal in ``columns``.
     """
-    ranged = rows.withColumn("_input", F.spark_partition_id()).repartitionByRange(*columns, "_input")
-    return ranged.drop("_input").sortWithinPartitions(*columns)
+    tagged = rows.withColumn("_input", F.spark_partition_id())
+    ranged = tagged.repartitionByRange(*columns, "_input").drop("_input")
+    return ranged.sortWithinPartitions(*columns)
 
 
 def gathered(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
@@ -39,7 +43,11 @@ def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     foreign = [name for name in entries if not name.startswith(("part-", "_")) and "=" not in name]
     if foreign:
         raise FileExistsError(f"{path} is not a table and is left alone: it holds {foreign[0]}")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    )
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -59,8 +67,7 @@ def save_bucketed(
 ) -> DataFrame:
     """Store a catalog table hashed on ``key``, which joins and groups on it without a shuffle.
 
-    One task reads a whole bucket, so this suits evenly spread keys, as in the node dimension and
-    the hourly summary. Raw readings are better ``clustered``.
+    One task reads a whole bucket, so this suits evenly spread keys only; see ``clustered``.
     """
     writer = replacing_writer(rows.repartition(buckets, key), path).option("path", path)
     writer.bucketBy(buckets, key).sortBy(key, *sort_by).saveAsTable(name)

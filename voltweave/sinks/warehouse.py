@@ -36,7 +36,7 @@ class Warehouse:
 
         run_together(self.spark, {name: partial(build, name) for name in builders})
 
-    def register_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name."""
-        for name, table in self.tables.items():
-            table.createOrReplaceTempView(name)
+    def preview(self, name: str, rows: int = 5) -> str:
+        """Return a table's column names and first few rows as lines of text."""
+        lines = [self[name].columns, *self[name].take(rows)]
+        return "\n".join(" | ".join(map(str, line)) for line in lines)

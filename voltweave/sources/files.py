@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from voltweave import schemas
 from voltweave.filesystem import Location
+from voltweave.plans.concurrency import spread_if_small
+from voltweave.plans.workspace import materialise
 from voltweave.sources.tables import read_table
 
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 _SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
 
 
 def _name_below(spark: SparkSession, location: str, uri: Column) -> Column:
     """Return a file's path below ``location``, or its own name if it is the location."""
-    path = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+    encoded = F.regexp_replace(uri, _SCHEME_AND_HOST, "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     root = Location(spark, location).absolute_path().rstrip("/") + "/"
     below = F.substr(path, F.lit(len(root) + 1))
     return F.when(path.startswith(root), below).otherwise(F.substring_index(path, "/", -1))
@@ -38,6 +42,10 @@ def read_blocks(
     spark: SparkSession, location: str, line_separator: str | None = None, streaming: bool = False
 ) -> DataFrame:
     """Read the lines below ``location``, each with the file split (block) that it came from."""
+    # Unless this is set, the size of a split follows the number of live executors, and losing
+    # one between the two passes of ``number_lines`` would change the blocks.
+    if spark.conf.get(_MIN_SPLITS, None) is None:
+        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
     reader = spark.readStream if streaming else spark.read
     text = reader.text(location, lineSep=line_separator, recursiveFileLookup=True)
     return text.select(
@@ -53,6 +61,7 @@ def number_lines(blocks: DataFrame, location: str) -> DataFrame:
 
     A task reads a block from start to end, so consecutive row ids give a line's place in its
     block. A first pass counts the lines of each block; a prefix sum makes offsets of the counts.
+    These are stored, so that Spark sees how few they are and leaves the lines where they lie.
     """
     block = ["uri", "block_start", "block_length", "task"]
     tagged = blocks.withColumns(
@@ -69,7 +78,7 @@ def number_lines(blocks: DataFrame, location: str) -> DataFrame:
         )
     )
     offset = F.coalesce("offset", F.raise_error("files were split differently in the two passes"))
-    return tagged.join(offsets, block, "left").select(
+    return tagged.join(materialise(offsets, "line-offsets"), block, "left").select(
         "file_name", (F.col("row_id") + offset).alias("line_no"), "line_text"
     )
 
@@ -81,5 +90,5 @@ def read_lines(spark: SparkSession, location: str, line_separator: str | None =
     ``.parquet`` and that holds the lines of such files already numbered.
     """
     if location.rstrip("/").endswith(".parquet"):
-        return read_table(spark, location, schemas.LINES)
+        return spread_if_small(read_table(spark, location, schemas.LINES))
     return number_lines(read_blocks(spark, location, line_separator), location)

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltweave import schemas
@@ -28,6 +29,22 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """Return one row of literal values, without starting a Python worker."""
+    columns = [F.lit(value).alias(name) for name, value in values.items()]
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
+def blank_row(spark: SparkSession, schema: StructType) -> DataFrame:
+    """Return one row of nulls."""
+    return one_row(spark, **{field.name: F.lit(None).cast(field.dataType) for field in schema})
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """Return a table that the optimiser knows to be empty."""
+    return blank_row(spark, schema).limit(0)
+
+
 @dataclass(frozen=True)
 class GridData:
     """A folder that holds each table as ``<name>.parquet``; ``data[name]`` reads one."""

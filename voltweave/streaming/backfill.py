@@ -1,4 +1,4 @@
-"""Running a monitoring rule over history, to compare settings before changing the live job."""
+"""The monitoring rules over history, by the time at which readings were measured."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from voltweave.functions.logic import all_present
 from voltweave.functions.times import MINUTE
-from voltweave.streaming.rules import sustained_overvoltage, with_clock
+from voltweave.streaming.rules import renewable_mix, sustained_overvoltage, with_clock
 
 
 def backfill_overvoltage(
@@ -17,7 +17,7 @@ def backfill_overvoltage(
     nominal_voltages: DataFrame,
     window_minutes: Sequence[int] = (1, 5),
 ) -> DataFrame:
-    """Return the overvoltage alerts for each window length, by measuring time.
+    """Return the alerts of each window length, to compare them before changing the live job.
 
     A reading taken exactly on a window's edge belongs to the window that ends there.
     """
@@ -35,3 +35,8 @@ def backfill_overvoltage(
         for minutes in window_minutes
     ]
     return reduce(DataFrame.union, runs)
+
+
+def backfill_renewable_mix(readings: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Return the hourly renewable mix for the time before the live job began to write it."""
+    return renewable_mix(with_clock(readings, "reading_timestamp"), nodes)

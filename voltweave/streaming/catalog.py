@@ -1,6 +1,7 @@
 """The streaming jobs by name, each built from a feed folder, a data folder and a target."""
 
 from collections.abc import Callable
+from operator import itemgetter
 
 from voltweave import schemas
 from voltweave.analytics.replays import once_each
@@ -9,25 +10,22 @@ from voltweave.sources.tables import GridData
 from voltweave.streaming import detectors, screening, sessions, upserts
 from voltweave.streaming.file_loads import incremental_load_job
 from voltweave.streaming.job import StreamJob
+from voltweave.streaming.lookups import MonitorLookups, feed_nodes, for_feed
 from voltweave.streaming.monitor import monitor_job
 
 Builder = Callable[[str, GridData, str], StreamJob]
 
 
-def _on_messages(build: Callable[..., StreamJob], *tables: str) -> Builder:
-    """Adapt a job that takes the messages, then the named tables, then its location."""
+def _on_messages(build: Callable[..., StreamJob], *inputs: Callable[[GridData], object]) -> Builder:
+    """Adapt a job that takes the messages, then what ``inputs`` load, then its location."""
     return lambda feed, data, target: build(
-        read_feed(data.spark, feed), *[data[name] for name in tables], target
+        read_feed(data.spark, feed), *[load(data) for load in inputs], target
     )
 
 
-def _monitor(feed: str, data: GridData, target: str) -> StreamJob:
-    return monitor_job(read_feed(data.spark, feed), data, target)
-
-
 def _live_zscores(feed: str, data: GridData, target: str) -> StreamJob:
     baselines = detectors.store_baselines(once_each(data["power_readings"]), f"{target}/baselines")
-    return detectors.live_zscore_job(read_feed(data.spark, feed), baselines, target)
+    return detectors.live_zscore_job(read_feed(data.spark, feed), for_feed(baselines, data), target)
 
 
 def _replay_filter(feed: str, data: GridData, target: str) -> StreamJob:
@@ -39,16 +37,18 @@ def _file_load(feed: str, data: GridData, target: str) -> StreamJob:
 
 
 STREAMS: dict[str, Builder] = {
-    "monitor": _monitor,
+    "monitor": _on_messages(monitor_job, MonitorLookups.load),
     "dead-letters": _on_messages(screening.dead_letter_job),
-    "late-arrivals": _on_messages(screening.late_arrival_job, "grid_nodes"),
+    "late-arrivals": _on_messages(screening.late_arrival_job, feed_nodes),
     "replay-filter": _replay_filter,
     "demand-spikes": _on_messages(detectors.demand_spike_job),
     "live-zscores": _live_zscores,
     "fault-episodes": _on_messages(sessions.fault_episode_job),
     "silent-nodes": _on_messages(sessions.silent_node_job),
     "node-status": _on_messages(upserts.node_status_job),
-    "clean-upsert": _on_messages(upserts.clean_upsert_job, "grid_nodes", "landed_readings"),
-    "regional-summary": _on_messages(upserts.live_regional_summary_job, "grid_nodes"),
+    "clean-upsert": _on_messages(
+        upserts.clean_upsert_job, feed_nodes, itemgetter("landed_readings")
+    ),
+    "regional-summary": _on_messages(upserts.live_regional_summary_job, feed_nodes),
     "file-load": _file_load,
 }

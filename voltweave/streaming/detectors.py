@@ -10,7 +10,6 @@ from voltweave.functions.numbers import ratio
 from voltweave.functions.times import epoch_micros
 from voltweave.operators.dedupe import first_per_key
 from voltweave.operators.sequence import along, greatest_before
-from voltweave.plans.workspace import materialise
 from voltweave.sinks.keyed import KeyedTable
 from voltweave.sinks.tables import replace_table
 from voltweave.sources.messages import decode_messages
@@ -94,7 +93,8 @@ def demand_spike_job(messages: DataFrame, location: str, fraction: float = 0.5)
 
     def detect(batch: DataFrame, number: int) -> None:
         remembered = memory.read(before=number).withColumn("is_new", F.lit(False))
-        known = materialise(batch.withColumn("is_new", F.lit(True)).union(remembered), "spikes")
+        arrived = batch.withColumn("is_new", F.lit(True))
+        known = replace_table(arrived.union(remembered), job.path("current_batch"))
         arrival = ["is_new", "event_time", "message_id"]
         walked = along(known, ["node_id"], arrival, last=greatest_before(_standing()))
         write_spikes(_spikes(walked, fraction), number)

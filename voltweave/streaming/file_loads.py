@@ -8,6 +8,7 @@ from voltweave.functions.numbers import sum_or_zero
 from voltweave.sinks.loads import is_accepted, is_rejected, store_load
 from voltweave.sources.csv_lines import parse_typed
 from voltweave.sources.files import number_lines, read_blocks
+from voltweave.sources.tables import no_rows
 from voltweave.streaming.job import StreamJob
 
 LEDGER = schemas.schema_of(
@@ -29,14 +30,16 @@ def _ledger(lines: DataFrame) -> DataFrame:
     )
 
 
-def incremental_load_job(spark: SparkSession, inbox: str, location: str) -> StreamJob:
+def incremental_load_job(
+    spark: SparkSession, inbox: str, location: str, line_separator: str | None = None
+) -> StreamJob:
     """Load the new files of ``inbox`` into ``lines`` and enter each in the ``ledger``.
 
     The checkpoint remembers which files belong to which batch, and a batch that is run again
     replaces its own output. ``accepted_rows`` and ``rejected_lines`` take ``lines`` apart.
     """
     job = StreamJob(spark, location)
-    no_lines = parse_typed(spark.createDataFrame([], schemas.LINES), schemas.READINGS)
+    no_lines = parse_typed(no_rows(spark, schemas.LINES), schemas.READINGS)
     lines_path = job.declare_table("lines", no_lines.schema.add("outcome", schemas.TEXT))
     write_ledger = job.batch_table("ledger", LEDGER)
 
@@ -45,4 +48,4 @@ def incremental_load_job(spark: SparkSession, inbox: str, location: str) -> Stre
         stored = store_load(parsed, f"{lines_path}/batch={number}")
         write_ledger(_ledger(stored.lines), number)
 
-    return job.each_batch("lines", read_blocks(spark, inbox, streaming=True), load)
+    return job.each_batch("lines", read_blocks(spark, inbox, line_separator, streaming=True), load)

@@ -55,6 +55,10 @@ class StreamJob:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def follow(self, name: str) -> DataFrame:
+        """Return the stream of the rows that are appended to an output."""
+        return self.spark.readStream.schema(self[name].schema).parquet(self.path(name))
+
     def declare_table(self, name: str, schema: StructType) -> str:
         """Create a Parquet output table if it is absent, and return its path."""
         Location(self.spark, self.path(name)).make_folder()

@@ -28,6 +28,7 @@ def _release_into_running_job(replay: Replay, job: StreamJob) -> list[float]:
             ready_at = time.time()
     finally:
         job.stop()
+        replay.discard()
     return released_at
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from voltweave.analytics.quality import control_totals
 from voltweave.functions.times import HOUR, MINUTE
 from voltweave.sources.messages import KEY_COLUMNS, decode_messages
-from voltweave.sources.tables import GridData
 from voltweave.streaming import rules
 from voltweave.streaming.job import StreamJob
+from voltweave.streaming.lookups import MonitorLookups
 
 # The monitor's outputs, and the column of each that control totals add up.
 OUTPUT_MEASURES = {
@@ -45,7 +45,7 @@ class _Outputs:
     """One method per output. Each reads the feed itself and decodes only the fields it needs."""
 
     messages: DataFrame
-    lookups: GridData
+    lookups: MonitorLookups
     settings: MonitorSettings
 
     def _clocked(self, measure: str) -> DataFrame:
@@ -60,8 +60,8 @@ class _Outputs:
     def overvoltage(self) -> DataFrame:
         return rules.sustained_overvoltage(
             self._clocked("voltage_kv"),
-            self.lookups["grid_nodes"],
-            self.lookups["nominal_voltages"],
+            self.lookups.nodes,
+            self.lookups.nominal_voltages,
             self.settings.overvoltage_window,
             self.settings.overvoltage_factor,
         ).drop("reading_count")
@@ -69,8 +69,8 @@ class _Outputs:
     def peak(self) -> DataFrame:
         return rules.peak_demand(
             self._clocked("consumption_mwh"),
-            self.lookups["grid_nodes"],
-            self.lookups["region_capacity"],
+            self.lookups.nodes,
+            self.lookups.region_capacity,
             self.settings.peak_window,
             self.settings.peak_fraction,
         )
@@ -85,17 +85,17 @@ class _Outputs:
     def renewable(self) -> DataFrame:
         return rules.renewable_mix(
             self._clocked("generation_mwh"),
-            self.lookups["grid_nodes"],
+            self.lookups.nodes,
             self.settings.renewable_window,
         )
 
     def landing(self) -> DataFrame:
-        return rules.enrich_readings(decode_messages(self.messages), self.lookups["grid_nodes"])
+        return rules.enrich_readings(decode_messages(self.messages), self.lookups.nodes)
 
 
 def monitor_job(
     messages: DataFrame,
-    lookups: GridData,
+    lookups: MonitorLookups,
     location: str,
     outputs: Sequence[str] = tuple(OUTPUT_MEASURES),
     settings: MonitorSettings = MonitorSettings(),
@@ -115,4 +115,5 @@ def monitor_job(
 
 def monitor_totals(job: StreamJob) -> DataFrame:
     """Return the row count and a control total of what each of the six outputs has written."""
-    return control_totals(job, OUTPUT_MEASURES, "output_name")
+    written = {name: job[name] for name in OUTPUT_MEASURES}
+    return control_totals(written, OUTPUT_MEASURES, "output_name")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from voltweave.filesystem import Location
 from voltweave.functions.times import epoch_micros, from_epoch_micros
-from voltweave.plans.workspace import scratch_folder
+from voltweave.plans.workspace import temporary_folder
 from voltweave.session import shuffle_partitions
 from voltweave.sinks.messages import END_OF_FEED, tick
 from voltweave.sources.messages import read_feed
@@ -25,34 +25,36 @@ class Replay:
     """An archive cut into slices of arrival time, which are released into ``stream`` in order.
 
     With ``drain`` the last slice ends the feed, so that the windows still open are written too.
+    A replay runs once; its copy of the archive is discarded afterwards.
     """
 
     def __init__(self, archive: DataFrame, min_slices: int = 2, drain: bool = False):
-        self.spark = archive.sparkSession
-        self._folder = scratch_folder(self.spark, "replay")
+        self._spark = archive.sparkSession
         rows, self._first, self._last = archive.agg(
             F.count("*"),
             F.zeroifnull(epoch_micros(F.min("event_time"))),
             F.zeroifnull(epoch_micros(F.max("event_time"))),
         ).first()
-        most_tasks = shuffle_partitions(self.spark)
-        self.slices = max(min_slices, math.ceil(rows / most_tasks / MAX_ROWS_PER_TASK))
-        self.tasks = min(most_tasks, rows // self.slices // MIN_ROWS_PER_TASK + 1)
+        most_tasks = shuffle_partitions(self._spark)
+        self._slices = max(min_slices, math.ceil(rows / most_tasks / MAX_ROWS_PER_TASK))
+        self._tasks = min(most_tasks, rows // self._slices // MIN_ROWS_PER_TASK + 1)
 
+        self._folder = temporary_folder(self._spark, "replay")
+        self._waiting, self._feed = f"{self._folder.path}/waiting", f"{self._folder.path}/feed"
         if drain:
-            archive = archive.union(tick(self.spark, END_OF_FEED, archive.schema))
+            archive = archive.union(tick(self._spark, END_OF_FEED, archive.schema))
         writer = archive.withColumn("slice", self.slice_number()).write.partitionBy("slice")
-        rows_per_file = max(MIN_ROWS_PER_TASK, rows // self.slices // self.tasks)
-        writer.option("maxRecordsPerFile", rows_per_file).parquet(f"{self._folder}/waiting")
+        rows_per_file = max(MIN_ROWS_PER_TASK, rows // self._slices // self._tasks)
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(self._waiting)
 
-        Location(self.spark, f"{self._folder}/feed").make_folder()
-        self.stream = read_feed(self.spark, f"{self._folder}/feed", archive.schema)
+        Location(self._spark, self._feed).make_folder()
+        self.stream = read_feed(self._spark, self._feed, archive.schema)
 
     def slice_number(self) -> Column:
         """Return the slice that a row's event_time falls in; equal times share a slice."""
-        width = (self._last - self._first) // self.slices + 1
+        width = (self._last - self._first) // self._slices + 1
         number = F.call_function("div", epoch_micros("event_time") - self._first, F.lit(width))
-        return F.least(number, F.lit(self.slices - 1)).cast("int")
+        return F.least(number, F.lit(self._slices - 1)).cast("int")
 
     def last_arrival(self) -> Column:
         """Return the archive's latest event_time."""
@@ -60,20 +62,25 @@ class Replay:
 
     def release(self) -> Iterator[int]:
         """Release one slice after the other, yielding its number once it is in the feed."""
-        for number in range(self.slices):
-            waiting = Location(self.spark, f"{self._folder}/waiting/slice={number}")
+        for number in range(self._slices):
+            waiting = Location(self._spark, f"{self._waiting}/slice={number}")
             if waiting.exists():
-                waiting.move_to(f"{self._folder}/feed/{number}")
+                waiting.move_to(f"{self._feed}/{number}")
             yield number
 
     def play(self, job: StreamJob) -> StreamJob:
         """Run a job built on ``stream`` over all slices, stopping and restarting between them.
 
-        Adaptive execution cannot resize a stream's state, so its partitions are sized here.
+        Adaptive execution cannot resize a stream's state, so its partitions are sized here. The
+        windows that a slice closes are written with the next one, not in a batch of their own.
         """
-        job.settings["spark.sql.shuffle.partitions"] = str(self.tasks)
+        job.settings["spark.sql.shuffle.partitions"] = str(self._tasks)
         for number in self.release():
-            # Windows that a slice closes are written with the next one, not in a batch of their own.
-            job.settings[_CLOSING_BATCH] = str(number == self.slices - 1)
+            job.settings[_CLOSING_BATCH] = str(number == self._slices - 1)
             job.catch_up()
+        self.discard()
         return job
+
+    def discard(self) -> None:
+        """Free the storage of the slices, once no job reads ``stream`` any more."""
+        self._folder.discard()

@@ -87,10 +87,10 @@ def sustained_overvoltage(
     windows = readings.groupBy(_window(length), "node_id").agg(
         F.sum("voltage_kv").alias("voltage_sum"), F.count("voltage_kv").alias("reading_count")
     )
-    ratings = nodes.select("node_id", "node_type").join(nominal_voltages, "node_type")
     threshold = F.col("nominal_voltage_kv") * exact(factor)
     return (
-        windows.join(ratings, "node_id")
+        windows.join(nodes, "node_id")
+        .join(nominal_voltages, "node_type")
         .where(F.col("voltage_sum") > threshold * F.col("reading_count"))
         .select(
             _window_end(),

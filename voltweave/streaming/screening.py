@@ -106,6 +106,6 @@ def replay_filter_job(landing: DataFrame, location: str) -> StreamJob:
 
 
 def copies_held_back(job: StreamJob) -> int:
-    """Return how many copies a replay filter held back in its finished runs."""
+    """Return how many copies a replay filter held back in the batches that its job counted."""
     counters = job.counters["first_copies"]
     return counters["rows_read"] - counters["passed"]
