@@ -20,6 +20,7 @@ COMMANDS = {
     "direct-warehouse --files {files} --target {out}": "Mill",
     "export --landing {files}/landing --target {out}": "A-0000",
     "publish --readings {files}/readings --target {out}": '"node_id":"A"',
+    "restore --archive {data}/node_lines.parquet --target {out}": "later/a.csv",
     "message-summary --feed {files}/feed --nodes {files}/master --target {out}": "hour_bucket",
     "refresh-hourly --arrivals {files}/landing --target {out}": "",
     "store-by-time --readings {files}/landing --target {out} --hourly": "2024-03-01",
@@ -45,7 +46,8 @@ def test_command_runs_and_shows_its_result(awkward, files, tmp_path, capsys, cap
     places = {"data": awkward.folder, "files": files, "out": tmp_path}
     main([word.format(**places) for word in command.split(" ")])
     assert COMMANDS[command] in capsys.readouterr().out + caplog.text
-    assert any(tmp_path.rglob("part-*")) == ("{out}" in command)
+    writes = "{out}" in command
+    assert any(file.suffix in (".parquet", ".csv") for file in tmp_path.rglob("*")) == writes
 
 
 @pytest.mark.parametrize("name", STREAMS)

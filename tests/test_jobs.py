@@ -12,11 +12,13 @@ from tests.compare import assert_same_rows, data_files
 from tests.rows import START, at, series, values, write_csv
 from voltweave.analytics.hourly import hourly_node_summary
 from voltweave.analytics.replays import clean_readings
+from voltweave.functions.times import DAY
 from voltweave.jobs import loads, merges, message_summary, stores, transfer
 from voltweave.jobs.checks import ReconciliationError, require_equal
 from voltweave.jobs.hourly_refresh import HourlySummaryStore
 from voltweave.jobs.loads import Delivery
 from voltweave.jobs.regional_summary import build_regional_summary
+from voltweave.jobs.warehouses import build_landing_warehouse, landing_audit
 from voltweave.sinks.keyed import KeyedTable
 from voltweave.sources.messages import decode_messages, read_feed
 
@@ -98,6 +100,15 @@ def test_the_time_store_can_be_partitioned_by_hour(make, tmp_path):
     assert values(stores.store_manifest(store), "row_count") == [1, 1, 1]
 
 
+def test_a_bucketed_landing_warehouse_replaces_a_ranged_one_with_equal_totals(make, tmp_path):
+    rows = series("A", DAY, consumption_mwh=[1, 9], outage_flag=[True, True])
+    tables = make.landing(rows + series("B", consumption_mwh=[4])), make.nodes(A={})
+    ranged = landing_audit(build_landing_warehouse(*tables, str(tmp_path))).collect()
+    bucketed = landing_audit(build_landing_warehouse(*tables, str(tmp_path), buckets=2)).collect()
+    assert ("surges", 1, 9.0) in ranged
+    assert_same_rows(bucketed, ranged)
+
+
 def test_counts_that_disagree_fail_a_job():
     require_equal(stored=3, given=3)
     with pytest.raises(ReconciliationError, match="stored = 2, given = 3"):

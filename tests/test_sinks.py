@@ -31,6 +31,13 @@ def test_a_folder_that_is_no_table_is_left_alone(make, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_the_leftovers_of_a_stopped_write_do_not_block_the_next(make, tmp_path):
+    for name in ("_temporary", ".spark-staging-1"):
+        (tmp_path / name).mkdir()
+    tables.replace_partitions(make.table(PAIRS, [("a", 1)]), str(tmp_path), ["key"])
+    assert (tmp_path / "key=a").is_dir()
+
+
 def test_a_null_in_a_required_column_fails_the_write(make, tmp_path):
     rows = tables.with_required(make.table(PAIRS, [(None, 1)]), "key")
     with pytest.raises(Exception, match="key is required"):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from voltweave.functions.numbers import exact, rounded, rounded_ratio
 from voltweave.operators.sequence import along, previous
+from voltweave.plans.workspace import materialise
 from voltweave.schemas import READING_ORDER
 
 
@@ -23,18 +24,17 @@ def demand_spikes(clean: DataFrame, fraction: float = 0.5) -> DataFrame:
     """Return all spikes of the clean readings with their signed change, the largest first."""
     identity = ("reading_id", "node_id", "node_type", "region", "reading_timestamp")
     current, before = F.col("consumption_mwh"), F.col("previous")
-    return (
-        with_previous_consumption(clean.select(*identity, current))
-        .where(is_spike(current, before, fraction))
-        .select(
-            *identity,
-            rounded(current, 3).alias("consumption_mwh"),
-            rounded(before, 3).alias("prev_hour_consumption"),
-            rounded(current - before, 3).alias("hour_delta_mwh"),
-            rounded_ratio((current - before) * 100, before, 2).alias("pct_change"),
-        )
-        .orderBy(F.abs("pct_change").desc_nulls_last(), "reading_id")
+    steps = with_previous_consumption(clean.select(*identity, current))
+    found = steps.where(is_spike(current, before, fraction)).select(
+        *identity,
+        rounded(current, 3).alias("consumption_mwh"),
+        rounded(before, 3).alias("prev_hour_consumption"),
+        rounded(current - before, 3).alias("hour_delta_mwh"),
+        rounded_ratio((current - before) * 100, before, 2).alias("pct_change"),
     )
+    # A global sort samples its input first, which would run the window over all readings twice.
+    largest_first = [F.abs("pct_change").desc_nulls_last(), "reading_id"]
+    return materialise(found, "spikes").orderBy(*largest_first)
 
 
 def top_demand_spikes(readings: DataFrame, fraction: float = 0.5, count: int = 20) -> DataFrame:

@@ -18,7 +18,9 @@ from voltweave.jobs.regional_summary import build_regional_summary
 from voltweave.plans.workspace import scratch_folder
 from voltweave.queries.catalog import all_queries
 from voltweave.session import build_session
+from voltweave.sinks.files import restore_files
 from voltweave.sinks.tables import replace_table
+from voltweave.sources.files import list_files
 from voltweave.sources.messages import read_feed
 from voltweave.sources.tables import GridData, read_table
 from voltweave.streaming.catalog import STREAMS
@@ -95,6 +97,12 @@ def publish(spark: SparkSession, *, readings: str, target: str) -> None:
     _show(transfer.publish_readings(Delivery(spark, readings), target).messages)
 
 
+def restore(spark: SparkSession, *, archive: str, target: str) -> None:
+    """Write the files of a line archive back to a folder, and list them."""
+    restore_files(read_table(spark, archive, schemas.LINES), target)
+    _show(list_files(spark, target))
+
+
 def message_summary(spark: SparkSession, *, feed: str, nodes: str, target: str) -> None:
     """Land the messages waiting on a feed, and take them through to the hourly summary."""
     dimension = read_table(spark, nodes, schemas.NODES)
@@ -135,6 +143,7 @@ COMMANDS = (
     direct_warehouse,
     export,
     publish,
+    restore,
     message_summary,
     refresh_hourly,
     store_by_time,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltweave.operators.skew import heavy_digests
+from voltweave.operators.skew import SEGMENTS_PER_TASK, heavy_digests
 from voltweave.plans.inspection import fits_broadcast
 from voltweave.plans.workspace import reusable
 from voltweave.session import shuffle_partitions
@@ -33,7 +33,7 @@ def _salted(facts: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, D
     if heavy is None:
         salts = F.lit(BLIND_SALTS)
     else:
-        spread = min(shuffle_partitions(facts.sparkSession), MAX_SALTS)
+        spread = min(SEGMENTS_PER_TASK * shuffle_partitions(facts.sparkSession), MAX_SALTS)
         salts = F.when(F.xxhash64(key).isin(heavy), spread).otherwise(1)
     # A retried task draws the same salts again, and the input partition parts exact copies.
     draw = F.xxhash64(F.spark_partition_id(), *facts.columns)

@@ -100,7 +100,6 @@ def along(
     rows = reusable(rows, "ordered-rows")
     segments = cut_heavy_keys(rows, key, order)
     segmented = rows.withColumn("_segment", segments.number)
-    segment_id = F.struct(*key, "_segment")
 
     summaries = (
         segmented.where(segments.is_heavy)
@@ -111,7 +110,7 @@ def along(
     handed_on = [
         value.across(F.col(name), over_segments).alias(name) for name, value in added.items()
     ]
-    received = summaries.select(segment_id.alias("_id"), F.struct(*handed_on).alias("_received"))
+    received = summaries.select("_segment", F.struct(*handed_on).alias("_received"))
 
     in_segment = Window.partitionBy(*key, "_segment").orderBy(*order)
     local = segmented.withColumns({name: value.within(in_segment) for name, value in added.items()})
@@ -119,5 +118,5 @@ def along(
         value.combine(F.col(name), F.col("_received")[name]).alias(name)
         for name, value in added.items()
     ]
-    joined = local.join(F.broadcast(received), segment_id == F.col("_id"), "left")
+    joined = local.join(F.broadcast(received), "_segment", "left")
     return joined.select(*rows.columns, *final)

@@ -11,6 +11,8 @@ from voltweave.sources.tables import read_table
 # The file that Spark puts into a folder once it has been written in full.
 FINISHED = "_SUCCESS"
 
+# How the names of Spark's data files, markers, checksums and work folders begin.
+_OWN_PREFIXES = ("part-", "_", ".part-", "._", ".spark-staging-")
 _ENTRIES_CHECKED = 32
 
 
@@ -40,7 +42,7 @@ def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     costs nobody their files.
     """
     entries = Location(rows.sparkSession, path).first_entries(_ENTRIES_CHECKED)
-    foreign = [name for name in entries if not name.startswith(("part-", "_")) and "=" not in name]
+    foreign = [name for name in entries if not name.startswith(_OWN_PREFIXES) and "=" not in name]
     if foreign:
         raise FileExistsError(f"{path} is not a table and is left alone: it holds {foreign[0]}")
     return (

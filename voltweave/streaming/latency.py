@@ -13,6 +13,8 @@ from voltweave.streaming.replay import Replay
 from voltweave.streaming.rules import fault_alerts
 
 LATENCY_TARGET = 30 * SECOND
+# Keeps a delivery to the size of a busy trigger interval rather than that of a backfill.
+DELIVERY_ROWS_PER_TASK = 100_000
 
 
 def _release_into_running_job(replay: Replay, job: StreamJob) -> list[float]:
@@ -45,7 +47,7 @@ def measure_alert_latency(
     is the part of it before a micro-batch picks the delivery up. The stream is triggered without
     pause; a live message may first wait one ``interval``, which worst_case_seconds adds.
     """
-    replay = Replay(archive, min_slices=deliveries)
+    replay = Replay(archive, min_slices=deliveries, max_rows_per_task=DELIVERY_ROWS_PER_TASK)
     alerts = fault_alerts(decode_messages(replay.stream))
     job = StreamJob(archive.sparkSession, location)
     job.append("faults", alerts.withColumn("picked_up_at", F.current_timestamp()))

@@ -28,7 +28,13 @@ class Replay:
     A replay runs once; its copy of the archive is discarded afterwards.
     """
 
-    def __init__(self, archive: DataFrame, min_slices: int = 2, drain: bool = False):
+    def __init__(
+        self,
+        archive: DataFrame,
+        min_slices: int = 2,
+        drain: bool = False,
+        max_rows_per_task: int = MAX_ROWS_PER_TASK,
+    ):
         self._spark = archive.sparkSession
         rows, self._first, self._last = archive.agg(
             F.count("*"),
@@ -36,7 +42,7 @@ class Replay:
             F.zeroifnull(epoch_micros(F.max("event_time"))),
         ).first()
         most_tasks = shuffle_partitions(self._spark)
-        self._slices = max(min_slices, math.ceil(rows / most_tasks / MAX_ROWS_PER_TASK))
+        self._slices = max(min_slices, math.ceil(rows / most_tasks / max_rows_per_task))
         self._tasks = min(most_tasks, rows // self._slices // MIN_ROWS_PER_TASK + 1)
 
         self._folder = temporary_folder(self._spark, "replay")
