@@ -14,7 +14,12 @@ from voltweave.sources.tables import GridData
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     warehouse = tmp_path_factory.mktemp("warehouse")
-    settings = {"spark.driver.memory": "6g", "spark.sql.warehouse.dir": str(warehouse)}
+    settings = {
+        # Eight cores, and a second attempt for a task that fails, as on a cluster.
+        "spark.master": "local[8,2]",
+        "spark.driver.memory": "6g",
+        "spark.sql.warehouse.dir": str(warehouse),
+    }
     session = local_session(cores=8, settings=settings)
     session.sparkContext.setLogLevel("FATAL")
     yield session

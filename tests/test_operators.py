@@ -71,6 +71,14 @@ def test_no_segment_holds_much_of_a_heavy_key_even_at_a_single_instant(skewed):
     assert set(values(skewed.where(segments.is_heavy), "key")) == {"hot", None}
 
 
+def test_heavy_keys_with_the_same_hash_stay_apart(make):
+    # Spark's hashes skip nulls, so these two keys collide.
+    rows = [(*key, number) for number in range(300) for key in (("a", None), (None, "a"))]
+    table = make.table("x string, y string, id long", rows)
+    counted = sequence.along(table, ["x", "y"], ["id"], n=sequence.running_sum(F.lit(1)))
+    assert_same_rows(counted.collect(), [(*row, row[-1] + 1) for row in rows])
+
+
 def test_ordered_values_of_no_rows(skewed):
     result = sequence.along(skewed.limit(0), ["key"], ["id"], n=sequence.running_sum(F.lit(1)))
     assert result.columns == [*skewed.columns, "n"] and result.isEmpty()

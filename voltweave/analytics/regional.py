@@ -29,7 +29,7 @@ def node_day_totals(meter_readings: DataFrame) -> DataFrame:
     )
 
 
-def regional_summary(totals: DataFrame) -> DataFrame:
+def regional_summary(totals: DataFrame, *extra_aggregates: Column) -> DataFrame:
     """Return the daily summary per region and node type, from batch or streaming input.
 
     ``totals`` has the columns of ``node_day_totals`` and the node's region, type and flag.
@@ -43,6 +43,7 @@ def regional_summary(totals: DataFrame) -> DataFrame:
         F.sum("outages").alias("outage_count"),
         rounded(renewable_sum(), 4).alias("renewable_generation_mwh"),
         readings.alias("reading_count"),
+        *extra_aggregates,
     )
 
 

@@ -4,7 +4,6 @@ Like Spark's own range partitioner, this looks at a sample of bounded size. The
 decides how work is spread over tasks; results are the same for any choice of cuts.
 """
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -61,8 +60,8 @@ def _rank_among(cuts: Column, cut_count: int, value: Column) -> Column:
 def cut_heavy_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Segments:
     """Cut heavy keys along ``order``; every other key stays whole, as segment -1.
 
-    A heavy key's segment numbers are its own and never fall along ``order``. Cuts follow the data
-    and use all order columns, so a burst within one second is split as well as a steady flow.
+    A key's segment numbers never fall along ``order``. Cuts follow the data and use all order
+    columns, so a burst within one second is split as well as a steady flow.
     The sample bounds the number of segments, whatever the size of ``rows``.
     """
     digest = F.xxhash64(*key)
@@ -80,11 +79,8 @@ def cut_heavy_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     if not cuts:
         return Segments(is_heavy=F.lit(False), number=F.lit(-1))
 
-    # A cut with null order columns lies before all rows of its key, and parts it from the last.
-    digests = sorted({row.digest for row in cuts})
-    cuts += [(value, -1, json.dumps({"digest": value})) for value in digests]
-    cut_text = "[" + ",".join(text for _, _, text in sorted(cuts)) + "]"
+    cut_text = "[" + ",".join(row.cut for row in sorted(cuts)) + "]"
     cut_type = ArrayType(sample.schema["position"].dataType)
     rank = _rank_among(F.from_json(F.lit(cut_text), cut_type, _CUT_FORMAT), len(cuts), position)
-    is_heavy = digest.isin(digests)
+    is_heavy = digest.isin(sorted({row.digest for row in cuts}))
     return Segments(is_heavy=is_heavy, number=F.when(is_heavy, rank).otherwise(-1))

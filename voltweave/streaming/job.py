@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,12 @@ log = logging.getLogger(__name__)
 TRIGGER_INTERVAL = 10 * SECOND
 
 _POLL_SECONDS = 1
+_POOL = "spark.scheduler.pool"
+
+
+def batch_time() -> Column:
+    """Return the time that names a micro-batch. The checkpoint holds it, so a rerun repeats it."""
+    return F.current_timestamp()
 
 
 def _count_rows(query: StreamingQuery) -> Counter:
@@ -78,7 +85,7 @@ class StreamJob:
         return self
 
     def upsert(self, name: str, rows: DataFrame, table: KeyedTable) -> "StreamJob":
-        """Merge a stream into a keyed table, which takes each batch number once."""
+        """Feed a keyed table that has a ``merge`` function; it takes each batch number once."""
         self._readers[name] = table.read
         return self.each_batch(name, rows, lambda batch, n: table.upsert(table.merge(batch), n))
 
@@ -127,13 +134,19 @@ class StreamJob:
             log.info("%s stopped: %s", self.path(name), dict(self.counters[name]))
 
     def _start(self, trigger: Mapping[str, object]) -> "StreamJob":
+        """Start each output in a scheduler pool of its own, so that none queues behind another."""
+        context = self.spark.sparkContext
+        callers_pool = context.getLocalProperty(_POOL)
         try:
             with scoped_settings(self.spark, self.settings):
                 for name, writer in self._writers.items():
+                    context.setLocalProperty(_POOL, callers_pool or name)
                     checkpoint = self.path(f"_checkpoints/{name}")
                     writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
                     self.queries[name] = writer.start()
         except Exception:
             self.stop()
             raise
+        finally:
+            context.setLocalProperty(_POOL, callers_pool)
         return self

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from voltweave.functions.times import SECOND
 from voltweave.sources.messages import decode_messages
-from voltweave.streaming.job import TRIGGER_INTERVAL, StreamJob
+from voltweave.streaming.job import TRIGGER_INTERVAL, StreamJob, batch_time
 from voltweave.streaming.replay import Replay
 from voltweave.streaming.rules import fault_alerts
 
@@ -50,7 +50,7 @@ def measure_alert_latency(
     replay = Replay(archive, min_slices=deliveries, max_rows_per_task=DELIVERY_ROWS_PER_TASK)
     alerts = fault_alerts(decode_messages(replay.stream))
     job = StreamJob(archive.sparkSession, location)
-    job.append("faults", alerts.withColumn("picked_up_at", F.current_timestamp()))
+    job.append("faults", alerts.withColumn("picked_up_at", batch_time()))
     released_at = F.lit(_release_into_running_job(replay, job))[replay.slice_number()]
 
     delivery = replay.slice_number().alias("delivery")

@@ -1,4 +1,4 @@
-"""The static tables that streams are joined to."""
+"""The static tables that streams are joined to. A stream sees new master data after a restart."""
 
 from dataclasses import dataclass
 

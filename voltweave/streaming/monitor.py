@@ -102,7 +102,7 @@ def monitor_job(
 ) -> StreamJob:
     """Build the monitor with all or some of its outputs, each a table below ``location``.
 
-    The outputs run as separate queries, so a slow window result never delays a fault alert.
+    The outputs run as separate queries, so a fault alert never waits for a window result.
     """
     job = StreamJob(messages.sparkSession, location)
     streams = _Outputs(messages, lookups, settings)

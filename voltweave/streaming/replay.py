@@ -14,7 +14,7 @@ from voltweave.sinks.messages import END_OF_FEED, tick
 from voltweave.sources.messages import read_feed
 from voltweave.streaming.job import StreamJob
 
-# A slice is one micro-batch. These bound the rows of a slice that one task gets.
+# A slice is one micro-batch. These bound the rows that one task gets of an average slice.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
 

@@ -11,7 +11,7 @@ from voltweave.functions.times import MINUTE, duration_text
 from voltweave.operators.lookup import join_lookup
 from voltweave.sinks.keyed import KeyedTable
 from voltweave.sources.messages import KEY_COLUMNS, decode_messages, validate_messages
-from voltweave.streaming.job import StreamJob
+from voltweave.streaming.job import StreamJob, batch_time
 from voltweave.streaming.rules import LATE_TOLERANCE
 
 _STATE_ON_DISK = {
@@ -90,13 +90,12 @@ def replay_filter_job(landing: DataFrame, location: str) -> StreamJob:
     the earliest, and folds a flood of copies before the shuffle. A replay may come at any time,
     so the state is never trimmed and is kept on disk.
     """
-    this_batch = F.col("batch_time")
     readings = (
-        landing.withColumn("batch_time", F.current_timestamp())
+        landing.withColumn("batch_time", batch_time())
         .groupBy("reading_id")
         .agg(
             F.min_by(F.struct(*landing.columns), "event_time").alias("first"),
-            (F.min(this_batch) == F.max(this_batch)).alias("is_new"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
     )
     job = StreamJob(landing.sparkSession, location)

@@ -1,10 +1,10 @@
 """Streams that keep a stored table current, whatever the order in which messages arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltweave import schemas
-from voltweave.analytics.regional import SUMMARY_KEY, regional_summary
+from voltweave.analytics.regional import regional_summary
 from voltweave.analytics.replays import latest_copies
 from voltweave.functions.logic import all_present
 from voltweave.functions.text import leading_date, reads_true
@@ -19,7 +19,7 @@ from voltweave.sources.messages import (
     is_object,
     parse_bodies,
 )
-from voltweave.streaming.job import StreamJob
+from voltweave.streaming.job import StreamJob, batch_time
 from voltweave.streaming.rules import enrich_readings, fault_type
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
@@ -114,22 +114,20 @@ def _planning_readings(messages: DataFrame) -> DataFrame:
 def live_regional_summary_job(messages: DataFrame, nodes: DataFrame, location: str) -> StreamJob:
     """Keep the planners' date-partitioned ``summary`` current, however late a message comes.
 
-    The state has one row per region, type and date, so it is kept whole. Each batch rewrites the
-    dates on which the stored table differs from it, which also mends a write that was cut short.
+    The state has one row per region, type and date, so it is kept whole. Each batch rewrites
+    from it the dates that its messages fall on, and does the same if it is run again.
     """
     attributes = nodes.select("node_id", "region", "node_type", "is_renewable")
-    summary = regional_summary(join_lookup(_planning_readings(messages), attributes, "node_id"))
+    readings = join_lookup(_planning_readings(messages), attributes, "node_id")
+    stamped = readings.withColumn("batch_time", batch_time())
+    summary = regional_summary(stamped, (F.max("batch_time") == batch_time()).alias("touched"))
     job = StreamJob(messages.sparkSession, location)
-    path = job.declare_table("summary", summary.schema)
+    path = job.declare_table("summary", summary.drop("touched").schema)
 
     def revise(current: DataFrame, _: int) -> None:
-        current.persist()
-        try:
-            stale = current.subtract(job["summary"]).select(F.col("date").alias("stale_date"))
-            revised = current.join(stale, F.col("date") == F.col("stale_date"), "left_semi")
-            laid_out = revised.repartition("date").sortWithinPartitions("date", *SUMMARY_KEY)
-            replace_partitions(laid_out, path, ["date"])
-        finally:
-            current.unpersist()
+        date_touched = F.bool_or("touched").over(Window.partitionBy("date"))
+        revised = current.withColumn("touched", date_touched).where("touched").drop("touched")
+        laid_out = revised.sortWithinPartitions("date", "region", "node_type")
+        replace_partitions(laid_out, path, ["date"])
 
     return job.each_batch("summary", summary, revise, mode="complete")
