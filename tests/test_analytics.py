@@ -49,7 +49,7 @@ def test_outages_are_runs_that_a_false_or_null_flag_ends(make):
     assert values(unsplit, "total_outage_hours", "total_outage_events") == [(6.0, 1)]
 
 
-def test_a_surge_is_judged_on_the_nodes_own_latest_day(make):
+def test_a_surge_is_measured_on_the_nodes_own_latest_day(make):
     readings = make.readings(
         series("surging", DAY, consumption_mwh=[99, 10, 10, 10, 10, 10, 10, 24])
         + series("on the limit", DAY, consumption_mwh=[8, 12])

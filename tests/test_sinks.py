@@ -116,13 +116,13 @@ def test_an_unfinished_upsert_is_invisible_and_done_again(spark, make, tmp_path)
     assert values(table.read(), "amount") == [11]
 
 
-def test_a_small_change_does_not_shuffle_a_large_snapshot(spark, make, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], add_amounts)
+def test_a_small_change_neither_rewrites_nor_shuffles_a_large_snapshot(spark, make, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], add_amounts, snapshot_every=1)
     table.replace(spark.range(20_000).selectExpr("nullif(string(id), '0') key", "id amount"))
     table.upsert(make.table(PAIRS, [("7", 100), (None, 100), ("new", 100)]))
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
         merged = table.read()
         assert "LeftAnti, BuildRight" in executed_plan(merged)
         amounts = dict(merged.collect())
-    assert len(amounts) == 20_001
+    assert len(amounts) == 20_001 and not (tmp_path / "generation-1").exists()
     assert [amounts[key] for key in ("7", "8", None, "new")] == [107, 8, 100, 100]

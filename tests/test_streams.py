@@ -1,7 +1,7 @@
 """Streaming jobs: when they emit, and that batching, restarts and failures change nothing."""
 
 from datetime import timedelta
-from itertools import count
+from itertools import count, pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, data_files
 from tests.rows import START, at, message, values, write_csv, write_table
 from voltweave import schemas
+from voltweave.filesystem import Location
 from voltweave.functions.times import MINUTE
 from voltweave.operators.lookup import note_heavy_keys
 from voltweave.queries.streams.monitoring import alert_latency_report
@@ -92,6 +93,19 @@ def test_one_minute_windows_across_restarts_equal_the_rules_on_a_table(awkward,
     assert dates == {"date=2024-03-09", "date=2024-03-10"}
 
 
+def test_a_replay_releases_every_row_once_in_order_and_frees_its_copy(awkward, tmp_path):
+    messages = awkward["grid_messages"]
+    replay = Replay(messages, max_rows_per_task=10)
+    batches = []
+    sourced = replay.stream.withColumn("file", F.col("_metadata.file_path"))
+    job = StreamJob(awkward.spark, str(tmp_path))
+    replay.play(job.each_batch("seen", sourced, lambda batch, _: batches.append(batch.collect())))
+    times = [[row.event_time for row in batch] for batch in batches]
+    assert len(batches) == 10 and all(max(a) < min(b) for a, b in pairwise(times))
+    assert_same_rows([row[:-1] for batch in batches for row in batch], messages.collect())
+    assert not Location(awkward.spark, batches[0][0].file).exists()
+
+
 def test_a_window_waits_for_the_tolerance_and_is_then_final(spark, feed, lookups):
     def restarted():
         return monitor_job(feed.stream, lookups, feed.target, ["overvoltage"]).catch_up()

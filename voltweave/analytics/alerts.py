@@ -47,6 +47,7 @@ def alert_backlog_daily(alerts: DataFrame, nodes: DataFrame) -> DataFrame:
     """Return each region's open alerts at the end of every date on which any alert moved."""
     timed = alerts.where(all_present("alert_timestamp"))
     movements = materialise(_backlog_movements(_with_region(timed, nodes)), "backlog-movements")
+    # The calendar bounds this list, and the result has a row for each of its dates per region.
     dates = movements.agg(F.collect_set("backlog_date")).scalar()
     calendar = (
         movements.select("region")

@@ -73,6 +73,7 @@ def top_outage_nodes(
     )
     if not split_runs:
         return top.withColumn("total_outage_events", F.lit(1).cast("long")).orderBy(*longest_first)
+    # The limit above bounds this broadcast.
     their_flags = flags.join(F.broadcast(top), "node_id", "left_semi").distinct()
     events = (
         _with_previous_flag(their_flags, order)

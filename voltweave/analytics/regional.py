@@ -20,9 +20,9 @@ def renewable_sum(generation: str = "generation_mwh") -> Column:
     return sum_or_zero(F.when(F.col("is_renewable"), F.col(generation)))
 
 
-def node_day_totals(meter_readings: DataFrame) -> DataFrame:
+def node_day_totals(meter_readings: DataFrame, *further_keys: str) -> DataFrame:
     """Sum leniently parsed meter readings per node and date."""
-    return meter_readings.groupBy("node_id", "date").agg(
+    return meter_readings.groupBy("node_id", "date", *further_keys).agg(
         *[F.sum(name).alias(name) for name in PLANNING_MEASURES],
         F.count_if("outage_flag").alias("outages"),
         F.count("*").alias("readings"),

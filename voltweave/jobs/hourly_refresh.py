@@ -66,7 +66,8 @@ class HourlySummaryStore:
     """The date-partitioned hourly summary, and the latest copy of each reading behind it.
 
     Adding arrivals to the sums would count replays twice and miss corrections, so a refresh
-    recomputes the dates that arrivals touch from those latest copies.
+    recomputes the dates that arrivals touch from those latest copies. Only lists of dates are
+    ever collected.
     """
 
     def __init__(self, spark: SparkSession, location: str):

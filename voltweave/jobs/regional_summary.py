@@ -1,15 +1,33 @@
 """The planners' batch job: from node and meter files to the daily regional summary."""
 
+import logging
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltweave.analytics.regional import SUMMARY_KEY, node_day_totals, regional_summary
-from voltweave.jobs.loads import Delivery, ingest_meter_readings, ingest_nodes
+from voltweave.jobs.loads import Delivery, ingest_nodes
 from voltweave.plans.concurrency import run_together
+from voltweave.plans.workspace import materialise
+from voltweave.sinks.loads import is_accepted, is_rejected
 from voltweave.sinks.tables import gathered, with_required
 from voltweave.sinks.warehouse import Warehouse
-from voltweave.sources.lenient import node_lookup
+from voltweave.sources.csv_lines import VERDICT_COLUMNS
+from voltweave.sources.lenient import node_lookup, parse_meter_lines
+
+log = logging.getLogger(__name__)
+
+
+def _condense_meter_lines(meters: Delivery) -> DataFrame:
+    """Reduce the meter files in one pass to totals per node and date, and the unusable lines.
+
+    An accepted line sheds its verdict columns and so falls in with its node and date. Any other
+    line keeps them and stays a group of its own.
+    """
+    parsed = parse_meter_lines(meters.lines(), separator=meters.field_separator)
+    verdicts = {name: F.when(~is_accepted(), F.col(name)) for name in VERDICT_COLUMNS}
+    return materialise(node_day_totals(parsed.withColumns(verdicts), *verdicts), "meter-totals")
 
 
 def build_regional_summary(nodes: Delivery, meters: Delivery, location: str) -> Warehouse:
@@ -19,29 +37,30 @@ def build_regional_summary(nodes: Delivery, meters: Delivery, location: str) ->
     and ``unknown_nodes`` counts the readings that were left out for want of a node.
     """
     warehouse = Warehouse(nodes.spark, location)
-    loads = run_together(
+    inputs = run_together(
         warehouse.spark,
         {
-            "node_lines": partial(ingest_nodes, nodes, warehouse.path("node_lines")),
-            "meter_lines": partial(ingest_meter_readings, meters, warehouse.path("meter_lines")),
-        },
-    )
-    warehouse.tables.update({f"dropped_{name}": load.rejects() for name, load in loads.items()})
-    lookup = node_lookup(loads["node_lines"].rows(with_origin=True))
-    readings = loads["meter_lines"].rows()
-
-    summary = regional_summary(node_day_totals(readings).join(lookup, "node_id"))
-    laid_out = gathered(with_required(summary, *SUMMARY_KEY), ["date"], ["region", "node_type"])
-    unknown = (
-        readings.groupBy("node_id")
-        .agg(F.count("*").alias("dropped_readings"))
-        .join(lookup, "node_id", "left_anti")
-    )
-    run_together(
-        warehouse.spark,
-        {
-            "summary": partial(warehouse.store, "summary", laid_out, ["date"]),
-            "unknown_nodes": partial(warehouse.store, "unknown_nodes", unknown),
+            "nodes": partial(ingest_nodes, nodes, warehouse.path("node_lines")),
+            "meters": partial(_condense_meter_lines, meters),
         },
     )
+    warehouse.tables["dropped_node_lines"] = inputs["nodes"].rejects()
+    lookup = node_lookup(inputs["nodes"].rows(with_origin=True))
+    totals = inputs["meters"].where(is_accepted())
+
+    summary = with_required(regional_summary(totals.join(lookup, "node_id")), *SUMMARY_KEY)
+    laid_out = gathered(summary, ["date"], ["region", "node_type"])
+    per_node = totals.groupBy("node_id").agg(F.sum("readings").alias("dropped_readings"))
+    losses = {
+        "dropped_meter_lines": inputs["meters"].where(is_rejected()).select(*VERDICT_COLUMNS),
+        "unknown_nodes": per_node.join(lookup, "node_id", "left_anti"),
+    }
+
+    def report(name: str) -> None:
+        if count := warehouse.store(name, losses[name]).count():
+            log.warning("%s: %d rows", warehouse.path(name), count)
+
+    reports = {name: partial(report, name) for name in losses}
+    store_summary = partial(warehouse.store, "summary", laid_out, ["date"])
+    run_together(warehouse.spark, {"summary": store_summary, **reports})
     return warehouse

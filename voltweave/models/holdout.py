@@ -1,4 +1,4 @@
-"""Choosing the readings that models learn from and are judged on."""
+"""Choosing the readings that models learn from and are tested on."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -112,6 +112,7 @@ def cluster_load_profiles(readings: DataFrame, location: str, clusters: int = 4)
 
     warehouse = Warehouse(readings.sparkSession, location)
     means = warehouse.store("mean_profiles", _mean_profiles(assigned).drop("cost"))
+    # One row per cluster, so the broadcast is bounded.
     centres = means.select("cluster_id", F.struct(*BLOCKS).alias("centre"))
     distance = F.sqrt(_squared_distance([F.col("centre")[name] for name in BLOCKS]))
     return assigned.join(F.broadcast(centres), "cluster_id").select(

@@ -21,6 +21,8 @@ EARTH_RADIUS_KM = 6371.0
 
 _AXES = ("x", "y", "z")
 _SUBDIVISION = 4
+# Wider blocks send a cell to fewer of them, and give it more partners in each.
+_BLOCK_REACHES = 4
 # Positions that share a cube of this side differ by floating-point noise only.
 _SMALLEST_SIDE_KM = 1e-9
 
@@ -67,7 +69,7 @@ def _nearby_cells(cells: DataFrame, reach: float) -> DataFrame:
     placed = cells.where(F.col("low.x").isNotNull())
 
     def block(axis: str, shift: float = 0.0) -> Column:
-        return F.floor((F.col("low")[axis] + shift) / (2 * reach))
+        return F.floor((F.col("low")[axis] + shift) / (_BLOCK_REACHES * reach))
 
     hosts = placed.select(
         F.struct(*cells.columns).alias("b"), "cell.slot", *[block(a).alias(a) for a in _AXES]

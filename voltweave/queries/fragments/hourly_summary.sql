@@ -7,9 +7,9 @@ SELECT
     sum(consumption_mwh)::DOUBLE AS total_consumption_mwh,
     sum(generation_mwh)::DOUBLE AS total_generation_mwh,
     sum(net_flow_mwh)::DOUBLE AS total_net_flow_mwh,
-    avg(power_factor) AS avg_power_factor,
-    avg(voltage_kv) AS avg_voltage_kv,
-    avg(frequency_hz) AS avg_frequency_hz,
+    sum(power_factor)::DOUBLE / count(power_factor) AS avg_power_factor,
+    sum(voltage_kv)::DOUBLE / count(voltage_kv) AS avg_voltage_kv,
+    sum(frequency_hz)::DOUBLE / count(frequency_hz) AS avg_frequency_hz,
     count(*) AS reading_count,
     count(*) FILTER (outage_flag) AS outage_readings
 FROM clean

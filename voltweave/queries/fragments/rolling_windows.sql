@@ -2,7 +2,7 @@
 SELECT
     window_end,
     node_id,
-    avg(consumption_mwh) AS rolling_avg_consumption_mwh,
+    sum(consumption_mwh)::DOUBLE / count(consumption_mwh) AS rolling_avg_consumption_mwh,
     count(*) AS reading_count
 FROM (
     SELECT

@@ -1,5 +1,8 @@
 WITH hours AS (
-    SELECT node_id, date_trunc('hour', reading_timestamp) AS start, avg(consumption_mwh) AS level
+    SELECT
+        node_id,
+        date_trunc('hour', reading_timestamp) AS start,
+        sum(consumption_mwh)::DOUBLE / count(consumption_mwh) AS level
     FROM $archived_readings
     WHERE node_id IS NOT NULL AND reading_timestamp IS NOT NULL AND consumption_mwh IS NOT NULL
     GROUP BY ALL
@@ -15,5 +18,5 @@ spans AS (
 SELECT node_id, start AS hour_bucket, level AS consumption_mwh, false AS is_filled
 FROM hours
 UNION ALL
-SELECT node_id, start + to_hours(step), (level * (span - step) + next_level * step) / span, true
+SELECT node_id, start + to_hours(step), level + (next_level - level) * step / span, true
 FROM (SELECT *, unnest(range(1, span)) AS step FROM spans WHERE span <= 7)

@@ -1,7 +1,8 @@
 SELECT
     node_id,
     count(*) AS reading_count,
-    regr_slope(consumption_mwh, temperature_c) AS slope_mwh_per_c,
+    if(count(DISTINCT consumption_mwh) > 1, regr_slope(consumption_mwh, temperature_c), 0)
+        AS slope_mwh_per_c,
     regr_intercept(consumption_mwh, temperature_c) AS intercept_mwh,
     CASE WHEN count(DISTINCT consumption_mwh) > 1
     THEN regr_r2(consumption_mwh, temperature_c) END AS r_squared

@@ -1,5 +1,7 @@
 """Upserts into plain Parquet, at a cost that follows the change rather than the table."""
 
+import math
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,22 +12,13 @@ from pyspark.sql.types import StructType
 from voltweave import schemas
 from voltweave.filesystem import Location
 from voltweave.operators.dedupe import first_per_key
-from voltweave.plans.inspection import fits_broadcast
+from voltweave.plans.inspection import estimated_bytes, fits_broadcast
 from voltweave.sinks.tables import FINISHED, replacing_writer
 from voltweave.sources.tables import no_rows
 
-
-@dataclass(frozen=True)
-class _Generation:
-    """A snapshot and the upserts after it. The first generation of a table may have no snapshot."""
-
-    start: int
-    has_snapshot: bool
-    upserts: list[int]
-
-    @property
-    def next_number(self) -> int:
-        return max(self.upserts, default=self.start - 1) + 1
+# A new snapshot waits until the upserts have this share of the old one's size. That keeps the
+# cost of rewriting the table in proportion to the changes.
+MIN_SHARE_FOR_SNAPSHOT = 0.1
 
 
 @dataclass(frozen=True)
@@ -35,7 +28,7 @@ class KeyedTable:
     The folder ``generation-n`` holds the table as it stood before upsert n, and the upserts from
     n on. A part counts once it is marked as finished and never changes after that, so a stopped
     write is invisible and a repeated one is skipped. All but the two newest generations are
-    no longer read and can be left to the storage's retention rule.
+    no longer read and can be left to the storage's retention rule. There is one writer at a time.
 
     ``merge`` reduces the rows of each key to one, and must not care how they were batched.
     Without it a later upsert replaces the earlier row.
@@ -50,32 +43,31 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Return whether anything has been stored yet."""
-        generation = self._generation()
-        return generation.has_snapshot or bool(generation.upserts)
+        return bool(self._snapshots() or self._upserts(0))
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """Return the table now, or as it stood before upsert number ``before``."""
-        generation = self._generation(before)
-        rows = self._read(generation.start, ["snapshot"] if generation.has_snapshot else [])
-        if generation.upserts:
-            upserts = [f"upsert-{number}" for number in generation.upserts]
-            rows = self._apply(rows, self._read(generation.start, upserts))
+        start = self._start(before)
+        rows = self._read_snapshot(start)
+        if numbers := [number for number in self._upserts(start) if number < before]:
+            rows = self._apply(rows, self._read_upserts(start, numbers))
         return rows.select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole content of the table."""
-        last = self._generation()
-        start = max(last.next_number, last.start + last.has_snapshot)
-        self._write(rows, start, "snapshot", order=-1)
+        last = self._start()
+        start = max(self._next_number(last), last + 1) if self.exists() else 0
+        self._write(rows, self._folder(start, "snapshot"), order=-1)
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Merge ``rows``, one per key, into the table. A stream passes its batch id as number."""
-        generation = self._generation()
-        number = generation.next_number if number is None else number
-        if number < generation.next_number:
+        start = self._start()
+        number = self._next_number(start) if number is None else number
+        folder = self._folder(start, f"upsert-{number}")
+        if number < start or self._is_finished(folder):
             return
-        self._write(rows, generation.start, f"upsert-{number}", order=number)
-        if len(generation.upserts) + 1 >= self.snapshot_every:
+        self._write(rows, folder, order=number)
+        if (number + 1 - start) % self.snapshot_every == 0 and self._outgrew_snapshot(start):
             self.replace(self.read())
 
     def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
@@ -93,26 +85,47 @@ class KeyedTable:
             return self.merge(rows.drop("_order"))
         return first_per_key(rows, self.key, [F.desc("_order")]).drop("_order")
 
-    def _generation(self, before: int | None = None) -> _Generation:
-        starts = self._finished(self.path, "generation-", f"snapshot/{FINISHED}")
-        starts = [start for start in starts if before is None or start <= before]
-        start = max(starts, default=0)
-        upserts = self._finished(f"{self.path}/generation-{start}", "upsert-", FINISHED)
-        upserts = [number for number in upserts if before is None or number < before]
-        return _Generation(start, bool(starts), upserts)
+    def _outgrew_snapshot(self, start: int) -> bool:
+        changed = estimated_bytes(self._read_upserts(start, self._upserts(start)))
+        return changed >= MIN_SHARE_FOR_SNAPSHOT * estimated_bytes(self._read_snapshot(start))
+
+    def _folder(self, start: int, part: str) -> str:
+        return f"{self.path}/generation-{start}/{part}"
+
+    def _is_finished(self, folder: str) -> bool:
+        return Location(self.spark, f"{folder}/{FINISHED}").exists()
+
+    def _numbers(self, folder: str, pattern: str) -> list[int]:
+        """Return what ``*`` stands for in the finished folders that match ``pattern``."""
+        markers = Location(self.spark, folder).matching(f"{pattern}/{FINISHED}")
+        return [int(re.search(r"\d+", marker)[0]) for marker in markers]
+
+    def _snapshots(self) -> list[int]:
+        return self._numbers(self.path, "generation-*/snapshot")
+
+    def _upserts(self, start: int) -> list[int]:
+        return self._numbers(self._folder(start, ""), "upsert-*")
+
+    def _start(self, before: float = math.inf) -> int:
+        """Return where the generation starts. That of a table without a snapshot starts at 0."""
+        return max((start for start in self._snapshots() if start <= before), default=0)
+
+    def _next_number(self, start: int) -> int:
+        return max(self._upserts(start), default=start - 1) + 1
+
+    def _read_snapshot(self, start: int) -> DataFrame:
+        folder = self._folder(start, "snapshot")
+        return self._read([folder] if self._is_finished(folder) else [])
 
-    def _finished(self, folder: str, prefix: str, marker: str) -> list[int]:
-        markers = Location(self.spark, folder).matching(f"{prefix}*/{marker}")
-        return [int(path.partition("/")[0].removeprefix(prefix)) for path in markers]
+    def _read_upserts(self, start: int, numbers: list[int]) -> DataFrame:
+        return self._read([self._folder(start, f"upsert-{number}") for number in numbers])
 
-    def _read(self, start: int, parts: list[str]) -> DataFrame:
+    def _read(self, folders: list[str]) -> DataFrame:
         stored = schemas.schema_of(**schemas.types_of(self.schema), _order=schemas.COUNT)
-        if not parts:
+        if not folders:
             return no_rows(self.spark, stored)
-        folders = [f"{self.path}/generation-{start}/{part}" for part in parts]
         return self.spark.read.schema(stored).parquet(*folders)
 
-    def _write(self, rows: DataFrame, start: int, part: str, order: int) -> None:
+    def _write(self, rows: DataFrame, folder: str, order: int) -> None:
         ordered = rows.select(*self.schema.names, F.lit(order).cast("long").alias("_order"))
-        folder = f"{self.path}/generation-{start}/{part}"
         replacing_writer(ordered, folder).parquet(folder)

@@ -4,7 +4,7 @@ A parser returns one row per line: the typed columns, followed by ``VERDICT_COLU
 is null for an accepted line and otherwise says why the line is set aside.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,36 +52,35 @@ def has_at_least(count: int) -> Column:
     return all_of(~text.endswith(_END_MARK) for text in texts)
 
 
-def judge_lines(
+def check_lines(
     split: DataFrame,
     values: Mapping[str, Column],
     complete: Column,
-    missing_id: tuple[Column, int],
-    must_convert: Sequence[tuple[str, Column, int]],
+    missing_ids: Mapping[int, Column],
+    bad_values: Mapping[int, Column],
 ) -> DataFrame:
     """Return the typed ``values`` of each split line and the first reason to set it aside.
 
-    ``missing_id`` is a condition and the id's position. ``must_convert`` lists, in field order,
-    a value's name, the condition under which it may not be null, and its position.
+    ``missing_ids`` and ``bad_values`` give, by field position, the condition for that fault.
+    The conditions may refer to the typed values by name.
     """
-    id_missing, id_position = missing_id
-    first_bad = first_match(
-        (needed & F.col(name).isNull(), position) for name, needed, position in must_convert
-    )
+
+    def first_position(faults: Mapping[int, Column]) -> Column:
+        return first_match((faults[position], position) for position in sorted(faults))
+
+    first_missing, first_bad = first_position(missing_ids), F.col("_first_bad")
     reason = (
         F.when(F.col("line_no") == 1, HEADER)
         .when(~complete, FIELD_COUNT)
-        .when(id_missing, MISSING_ID)
-        .when(F.col("_first_bad").isNotNull(), BAD_VALUE)
-    )
-    position = F.when(F.col("reason") == MISSING_ID, id_position).when(
-        F.col("reason") == BAD_VALUE, F.col("_first_bad")
+        .when(first_missing.isNotNull(), MISSING_ID)
+        .when(first_bad.isNotNull(), BAD_VALUE)
     )
+    names_a_field = F.col("reason").isin(MISSING_ID, BAD_VALUE)
     return (
         split.withColumns(dict(values))
-        .withColumn("_first_bad", evaluated_once(first_bad))
+        .withColumn("_first_bad", evaluated_once(first_position(bad_values)))
         .withColumn("reason", reason)
-        .withColumn("field_position", position)
+        .withColumn("field_position", F.when(names_a_field, F.coalesce(first_missing, first_bad)))
         .select(*values, *VERDICT_COLUMNS)
     )
 
@@ -93,14 +92,14 @@ def parse_typed(
 
     Empty fields, ``NULL`` and ``null`` are null. With ``id_required`` the first may not be.
     """
-    values, must_convert = {}, []
+    values, bad_values = {}, {}
     for position, column in enumerate(schema, start=1):
         values[column.name] = convert_field(field(position), column.dataType)
         if column.dataType != StringType():
-            must_convert.append((column.name, has_value(field(position)), position))
-    id_missing = F.lit(id_required) & F.col(schema.names[0]).isNull()
+            bad_values[position] = F.col(column.name).isNull() & has_value(field(position))
+    missing_ids = {1: F.col(schema.names[0]).isNull()} if id_required else {}
     split = split_fields(lines, len(schema), separator)
-    return judge_lines(split, values, has_exactly(len(schema)), (id_missing, 1), must_convert)
+    return check_lines(split, values, has_exactly(len(schema)), missing_ids, bad_values)
 
 
 def parse_keys(lines: DataFrame, width: int, separator: str = ",") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 
 from voltweave import schemas
 from voltweave.functions.text import leading_date, reads_true, to_number
-from voltweave.sources.csv_lines import field, has_at_least, judge_lines, split_fields
+from voltweave.sources.csv_lines import check_lines, field, has_at_least, split_fields
 
 # The order of the fields in a meter file.
 METER_FIELDS = (
@@ -60,13 +60,12 @@ def parse_meter_lines(
         "outage_flag": reads_true(field(at["outage_flag"])),
     }
     at["date"] = at["timestamp"]
-    checked = sorted(("date", *PLANNING_MEASURES), key=at.get)
-    return judge_lines(
+    return check_lines(
         split_fields(lines, len(field_order), separator),
         values,
         complete=has_at_least(max(at[name] for name in values)),
-        missing_id=(F.lit(False), at["reading_id"]),
-        must_convert=[(name, F.lit(True), at[name]) for name in checked],
+        missing_ids={},
+        bad_values={at[name]: F.col(name).isNull() for name in ("date", *PLANNING_MEASURES)},
     )
 
 
@@ -81,12 +80,12 @@ def parse_node_lines(lines: DataFrame, separator: str = ",") -> DataFrame:
         "capacity_mw": number_or_zero(field(at["capacity_mw"])),
         "is_renewable": reads_true(field(at["is_renewable"])),
     }
-    return judge_lines(
+    return check_lines(
         split_fields(lines, len(at), separator),
         values,
         complete=has_at_least(at["is_renewable"]),
-        missing_id=(field(at["node_id"]).isNull(), at["node_id"]),
-        must_convert=[("capacity_mw", F.lit(True), at["capacity_mw"])],
+        missing_ids={at["node_id"]: F.col("node_id") == ""},
+        bad_values={at["capacity_mw"]: F.col("capacity_mw").isNull()},
     )
 
 

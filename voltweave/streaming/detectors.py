@@ -1,4 +1,4 @@
-"""Streams that judge each message against what is known about its node."""
+"""Streams that compare each message with what is known about its node."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -17,6 +17,8 @@ from voltweave.streaming.job import StreamJob
 # A slice is one micro-batch. These bound the rows that one task gets of an average slice.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
+# With more slices than this, rows are gathered by slice first, to keep the files large.
+MAX_FILES_PER_TASK = 8
 
 _CLOSING_BATCH = "spark.sql.streaming.noDataMicroBatches.enabled"
 
@@ -49,9 +51,12 @@ class Replay:
         self._waiting, self._feed = f"{self._folder.path}/waiting", f"{self._folder.path}/feed"
         if drain:
             archive = archive.union(tick(self._spark, END_OF_FEED, archive.schema))
-        writer = archive.withColumn("slice", self.slice_number()).write.partitionBy("slice")
+        sliced = archive.withColumn("slice", self.slice_number())
+        if self._slices > MAX_FILES_PER_TASK:
+            sliced = sliced.hint("rebalance", "slice")
         rows_per_file = max(MIN_ROWS_PER_TASK, rows // self._slices // self._tasks)
-        writer.option("maxRecordsPerFile", rows_per_file).parquet(self._waiting)
+        writer = sliced.write.partitionBy("slice").option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(self._waiting)
 
         Location(self._spark, self._feed).make_folder()
         self.stream = read_feed(self._spark, self._feed, archive.schema)
