@@ -72,7 +72,8 @@ def test_repeating_rows_changes_no_distinct_count(spark):
     once = sketches.distinct_readings(landing).drop("landed_rows").collect()
     repeated = landing.union(landing.where("reading_id LIKE '%7'")).repartition(5)
     assert set(sketches.distinct_readings(repeated).drop("landed_rows").collect()) == set(once)
-    assert once[0][1:] == pytest.approx((200_000, 9000), rel=0.05)
+    of_the_day, overall = (row[1:] for row in once)
+    assert overall == of_the_day == pytest.approx((200_000, 9000), rel=0.03)
 
 
 def test_an_empty_table_still_has_its_overall_row(make):

@@ -51,7 +51,7 @@ def distinct_readings(landing: DataFrame) -> DataFrame:
     )
     overall = daily.agg(
         sum_or_zero("landed_rows").alias("landed_rows"),
-        *[F.theta_union_agg(name).alias(name) for name in estimates],
+        *[F.theta_union_agg(name, DISTINCT_BITS).alias(name) for name in estimates],
     )
     sketches = daily.unionByName(overall, allowMissingColumns=True)
     return sketches.withColumns({name: F.theta_sketch_estimate(name) for name in estimates})

@@ -93,8 +93,8 @@ class HourlySummaryStore:
     def refresh(self, arrivals: DataFrame) -> DataFrame:
         """Apply newly landed rows, and return the groups whose counts or energy sums changed.
 
-        The arrivals are recorded last. A refresh that stops earlier is therefore done again in
-        full by the next, and one that finished finds nothing newer.
+        The arrivals are recorded last. Repeating a refresh that stopped earlier therefore does
+        all of it again, and repeating one that finished finds nothing newer.
         """
         clean = self._clean.read()
         newer = materialise(self._newer_copies(arrivals, clean), "newer-copies")
