@@ -124,8 +124,8 @@ def test_a_window_waits_for_the_tolerance_and_is_then_final(spark, feed, lookups
     assert job.counters["overvoltage"]["dropped_by_watermark"] == 1
 
 
-def test_a_running_job_lands_messages_and_a_restart_adds_nothing(feed, lookups):
-    job = monitor_job(feed.stream, lookups, feed.target, ["landing"]).start(timedelta(0))
+def test_a_running_monitor_lands_messages_and_a_restart_adds_nothing(feed, lookups):
+    job = monitor_job(feed.stream, lookups, feed.target).start(timedelta(0))
     write_table(feed.folder / ".partial", schemas.MESSAGES, [message(1, START, "hot")])
     (feed.folder / ".partial").rename(feed.folder / "complete.parquet")
     job.settle()

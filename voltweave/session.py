@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Lets the outputs of a streaming job share the cluster instead of taking turns.
     "spark.scheduler.mode": "FAIR",
     # Recording the Python call site of every column expression slows down building wide plans.

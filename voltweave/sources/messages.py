@@ -60,7 +60,6 @@ def parse_bodies(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     body = F.col("body")
     closed = body.endswith("}") | F.btrim(body, F.lit(" \t\r\n")).endswith("}")
     parsed = F.from_json(F.when(closed, body), schema, _JSON_OPTIONS)
-    # This also keeps filters on the fields from sinking below a watermark.
     return messages.withColumn("_fields", evaluated_once(parsed))
 
 
@@ -87,6 +86,10 @@ def _typed(column: str) -> Column:
     return convert(_body_field(column), kind)
 
 
+def _with_typed(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return parse_bodies(messages, columns).withColumns({name: _typed(name) for name in columns})
+
+
 def decode_messages(
     messages: DataFrame, columns: Sequence[str] = tuple(BODY_FIELDS), keep_body: bool = False
 ) -> DataFrame:
@@ -94,19 +97,22 @@ def decode_messages(
 
     Fields that are absent, empty or do not convert are null.
     """
-    objects = parse_bodies(messages, columns).where(is_object())
-    decoded = objects.withColumns({name: _typed(name) for name in columns}).drop("_fields")
+    decoded = _with_typed(messages, columns).where(is_object()).drop("_fields")
     return decoded if keep_body else decoded.drop("body")
 
 
+def decode_all_messages(messages: DataFrame) -> DataFrame:
+    """Return the arrival time and typed reading of every message, and whether it ``is_reading``."""
+    typed = _with_typed(messages, BODY_FIELDS)
+    return typed.select("event_time", is_object().alias("is_reading"), *BODY_FIELDS)
+
+
 def validate_messages(messages: DataFrame) -> DataFrame:
     """Add the typed reading columns, and the reason and field_name of a message's first defect.
 
     ``reason`` is null for a sound message. Only the three key fields have to be present.
     """
-    typed = parse_bodies(messages, BODY_FIELDS).withColumns(
-        {name: _typed(name) for name in BODY_FIELDS}
-    )
+    typed = _with_typed(messages, BODY_FIELDS)
     missing = first_match((body_text(name).isNull(), BODY_FIELDS[name]) for name in KEY_COLUMNS)
     unconvertible = first_match(
         (F.col(name).isNull() & (_body_field(name) != ""), body_name)

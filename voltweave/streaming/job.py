@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,6 +54,7 @@ class StreamJob:
         self.queries: dict[str, StreamingQuery] = {}
         self.counters: dict[str, Counter] = defaultdict(Counter)
         self._writers: dict[str, DataStreamWriter] = {}
+        self._relays: list[str] = []
         self._readers: dict[str, Callable[[], DataFrame]] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -84,6 +85,11 @@ class StreamJob:
         self._writers[name] = writer.partitionBy(*partition_by)
         return self
 
+    def relay(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a stream that is costly to compute, and return it for other outputs to share."""
+        self._relays.append(name)
+        return self.append(name, rows).follow(name)
+
     def upsert(self, name: str, rows: DataFrame, table: KeyedTable) -> "StreamJob":
         """Feed a keyed table that has a ``merge`` function; it takes each batch number once."""
         self._readers[name] = table.read
@@ -102,11 +108,14 @@ class StreamJob:
 
     def start(self, interval: timedelta = TRIGGER_INTERVAL) -> "StreamJob":
         """Start all outputs; each looks for new input every ``interval``."""
-        return self._start({"processingTime": duration_text(interval)})
+        return self._start(self._writers, {"processingTime": duration_text(interval)})
 
     def catch_up(self) -> "StreamJob":
         """Process the input that is there now, then stop."""
-        return self._start({"availableNow": True}).wait()
+        others = [name for name in self._writers if name not in self._relays]
+        for names in (self._relays, others):
+            self._start(names, {"availableNow": True}).wait()
+        return self
 
     def settle(self) -> None:
         """Block until the running outputs have processed all input that is there now."""
@@ -133,17 +142,17 @@ class StreamJob:
             self.counters[name].update(_count_rows(query))
             log.info("%s stopped: %s", self.path(name), dict(self.counters[name]))
 
-    def _start(self, trigger: Mapping[str, object]) -> "StreamJob":
+    def _start(self, names: Iterable[str], trigger: Mapping[str, object]) -> "StreamJob":
         """Start each output in a scheduler pool of its own, so that none queues behind another."""
         context = self.spark.sparkContext
         callers_pool = context.getLocalProperty(_POOL)
         try:
             with scoped_settings(self.spark, self.settings):
-                for name, writer in self._writers.items():
+                for name in names:
                     context.setLocalProperty(_POOL, callers_pool or name)
                     checkpoint = self.path(f"_checkpoints/{name}")
-                    writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-                    self.queries[name] = writer.start()
+                    writer = self._writers[name].option("checkpointLocation", checkpoint)
+                    self.queries[name] = writer.trigger(**trigger).start()
         except Exception:
             self.stop()
             raise

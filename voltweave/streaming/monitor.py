@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from voltweave.analytics.quality import control_totals
 from voltweave.functions.times import HOUR, MINUTE
-from voltweave.sources.messages import KEY_COLUMNS, decode_messages
+from voltweave.sources.messages import KEY_COLUMNS, decode_all_messages, decode_messages
 from voltweave.streaming import rules
 from voltweave.streaming.job import StreamJob
 from voltweave.streaming.lookups import MonitorLookups
@@ -24,6 +24,9 @@ OUTPUT_MEASURES = {
 }
 _PARTITIONS = {"renewable": ["date"]}
 
+# With fewer readers than this, writing the decoded messages costs more than it saves.
+_MIN_SHARING_OUTPUTS = 3
+
 
 @dataclass(frozen=True)
 class MonitorSettings:
@@ -42,15 +45,21 @@ class MonitorSettings:
 
 @dataclass(frozen=True)
 class _Outputs:
-    """One method per output. Each reads the feed itself and decodes only the fields it needs."""
+    """One method per output. Without a ``decoded`` stream each decodes the fields it needs."""
 
     messages: DataFrame
+    decoded: DataFrame | None
     lookups: MonitorLookups
     settings: MonitorSettings
 
     def _clocked(self, measure: str) -> DataFrame:
-        clocked = rules.with_clock(self.messages, tolerance=self.settings.late_tolerance)
-        return decode_messages(clocked, ["node_id", measure])
+        """Return one measure per node. Unreadable messages move the clock and are then dropped."""
+        columns, tolerance = ["node_id", measure], self.settings.late_tolerance
+        if self.decoded is None:
+            bodies = self.messages.select("event_time", "body")
+            return decode_messages(rules.with_clock(bodies, tolerance=tolerance), columns)
+        needed = self.decoded.select("event_time", "is_reading", *columns)
+        return rules.with_clock(needed, tolerance=tolerance).where("is_reading")
 
     def faults(self) -> DataFrame:
         shown = [*KEY_COLUMNS, "outage_flag", "frequency_hz", "voltage_kv", "consumption_mwh"]
@@ -90,7 +99,9 @@ class _Outputs:
         )
 
     def landing(self) -> DataFrame:
-        return rules.enrich_readings(decode_messages(self.messages), self.lookups.nodes)
+        shared = self.decoded is not None
+        readings = self.decoded.where("is_reading") if shared else decode_messages(self.messages)
+        return rules.enrich_readings(readings, self.lookups.nodes)
 
 
 def monitor_job(
@@ -102,10 +113,13 @@ def monitor_job(
 ) -> StreamJob:
     """Build the monitor with all or some of its outputs, each a table below ``location``.
 
-    The outputs run as separate queries, so a fault alert never waits for a window result.
+    Parsing the bodies is most of the work, so several outputs share it through the table
+    ``decoded``. Fault alerts always read the feed itself, and wait for nothing else.
     """
     job = StreamJob(messages.sparkSession, location)
-    streams = _Outputs(messages, lookups, settings)
+    worth_sharing = len(set(outputs) - {"faults"}) >= _MIN_SHARING_OUTPUTS
+    decoded = job.relay("decoded", decode_all_messages(messages)) if worth_sharing else None
+    streams = _Outputs(messages, decoded, lookups, settings)
     for name in outputs:
         if name not in OUTPUT_MEASURES:
             raise ValueError(f"unknown output {name}; choose from {', '.join(OUTPUT_MEASURES)}")

@@ -21,6 +21,7 @@ from voltweave.functions.times import (
     to_instant,
 )
 from voltweave.operators.lookup import join_lookup
+from voltweave.plans.barrier import evaluated_once
 
 # The frequencies in Hz that raise no alert, both ends included.
 FREQUENCY_BAND = (49.8, 50.2)
@@ -39,11 +40,16 @@ def with_clock(
     """Choose the time that windows are cut on; a stream waits ``tolerance`` for stragglers.
 
     A window includes its start and not its end, or the other way about with ``end_included``.
-    Give messages their clock before decoding them, so that unreadable ones move it too.
+    Every row of a stream moves the clock, even if a later step drops it. Spark would push such
+    filters below the watermark, so the columns are fenced off; select the needed ones first.
     """
     shift = timedelta(microseconds=1 if end_included else 0)
     clocked = rows.withColumn("clock", to_instant(F.col(time) - shift))
-    return clocked.withWatermark("clock", duration_text(tolerance))
+    if not rows.isStreaming:
+        return clocked
+    fenced = evaluated_once(F.struct(*rows.columns)).alias("row")
+    watermarked = clocked.withWatermark("clock", duration_text(tolerance))
+    return watermarked.select(fenced, "clock").select("row.*", "clock")
 
 
 def _window(length: timedelta, slide: timedelta | None = None) -> Column:

@@ -38,15 +38,15 @@ def fault_episodes(readings: DataFrame, gap: timedelta = 5 * MINUTE) -> DataFram
 
 def silences(messages: DataFrame, patience: timedelta = 30 * MINUTE) -> DataFrame:
     """Return the end of each stretch of a node's clocked messages, and when it is overdue."""
-    # Keyless messages are dropped after the aggregate: an earlier filter would sink below the
-    # watermark, and they would no longer move the clock.
-    stretches = messages.groupBy("partition_key", _session(patience)).agg(
-        F.max("event_time").alias("last_heard_at"), F.count("partition_key").alias("signs_of_life")
-    )
-    return stretches.where(F.col("signs_of_life") > 0).select(
-        F.col("partition_key").alias("node_id"),
-        "last_heard_at",
-        (F.col("last_heard_at") + patience).alias("alert_at"),
+    return (
+        messages.where(all_present("partition_key"))
+        .groupBy("partition_key", _session(patience))
+        .agg(F.max("event_time").alias("last_heard_at"))
+        .select(
+            F.col("partition_key").alias("node_id"),
+            "last_heard_at",
+            (F.col("last_heard_at") + patience).alias("alert_at"),
+        )
     )
 
 
