@@ -3,9 +3,8 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from voltweave import schemas
 from voltweave.functions.times import from_instant
@@ -22,16 +21,11 @@ from voltweave.sources.exports import read_export
 log = logging.getLogger(__name__)
 
 
-def import_export(spark: SparkSession, folder: str, schema: StructType, target: str) -> DataFrame:
-    """Load an export into the table ``target``. Any bad line fails the load."""
-    return replace_table(read_export(spark, folder, schema), target)
-
-
 def export_and_verify(table: DataFrame, folder: str, reloaded_target: str) -> DataFrame:
-    """Export a table, load the files back, check the row count, and return what came back."""
-    write_export(table, folder)
-    reloaded = import_export(table.sparkSession, folder, table.schema, reloaded_target)
-    require_equal(rows_in_source=table.count(), rows_loaded_back=reloaded.count())
+    """Export a table and return it as loaded back. A bad line or a lost row fails the job."""
+    written = write_export(table, folder)
+    reloaded = replace_table(read_export(table.sparkSession, folder, table.schema), reloaded_target)
+    require_equal(in_source=table.count(), written=written, loaded_back=reloaded.count())
     return reloaded
 
 

@@ -114,7 +114,8 @@ def monitor_job(
     """Build the monitor with all or some of its outputs, each a table below ``location``.
 
     Parsing the bodies is most of the work, so several outputs share it through the table
-    ``decoded``. Fault alerts always read the feed itself, and wait for nothing else.
+    ``decoded``. Fault alerts always read the feed itself, and wait for nothing else. The
+    checkpoints record what each output reads, so resume a location with the same ``outputs``.
     """
     job = StreamJob(messages.sparkSession, location)
     worth_sharing = len(set(outputs) - {"faults"}) >= _MIN_SHARING_OUTPUTS
