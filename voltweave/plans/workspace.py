@@ -5,12 +5,17 @@ later steps get column pruning, filter pushdown and a true size for it.
 """
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from voltweave.filesystem import TemporaryFolder
 from voltweave.plans.inspection import is_plain_scan
 
+_made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach. Only a local session may go without."""
@@ -30,19 +35,47 @@ def temporary_folder(spark: SparkSession, label: str) -> TemporaryFolder:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Create a new shared folder that lasts as long as the application, and return its path."""
-    return temporary_folder(spark, label).path
+    """Create a new shared folder and return its path.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else as long as the application.
+    """
+    folder = temporary_folder(spark, label)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free, at the end of a block, the scratch folders that this thread made inside it."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.discard()
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    """Without dictionaries the write is a third faster, and the size is nearer that in memory."""
+    rows.write.option("parquet.enable.dictionary", False).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def materialise(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table.
+    """Compute ``rows`` once into a scratch table and return that table."""
+    return _store(rows, scratch_folder(rows.sparkSession, label))
 
-    Without dictionaries the write is a third faster, and the size says more about that in memory.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+def materialise_result(
+    spark: SparkSession, steps: Callable[[], DataFrame], label: str
+) -> DataFrame:
+    """Materialise what ``steps`` returns, and free the scratch tables that it needed on the way."""
+    folder = scratch_folder(spark, label)
+    with scratch_scope():
+        return _store(steps(), folder)
 
 
 def reusable(rows: DataFrame, label: str) -> DataFrame:
