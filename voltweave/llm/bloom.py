@@ -97,9 +97,3 @@ class Cascade:
         for level in reversed(self.levels):
             member = level.might_contain(key) & ~member
         return member
-
-
-def join_few(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Join wide ``rows`` to a stored table that names few of them, shuffling hardly any others."""
-    sieve = BloomFilter.build(wanted.select(key), wanted.count(), error=0.02)
-    return rows.where(sieve.might_contain(F.col(key))).join(wanted, key)

@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltweave.llm import language, mixing, sharding, url_filter
+from voltweave.llm import (
+    language,
+    mixing,
+    near_duplicates,
+    privacy,
+    repeats,
+    sharding,
+    url_filter,
+)
+from voltweave.llm.identifiers import IDENTIFIERS
+from voltweave.llm.minhash import Similarity
 from voltweave.sources.tables import one_row
 
 SHARDS = 64
@@ -36,6 +46,27 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles overlap by 85 % or more."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_groups(docs, Similarity(shingle_words=3, percent=85))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the passages of 50 words or more that documents share, and cut out the later copies."""
+    found = repeats.remove_repeated_passages(corpus_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        (F.col("repeated_words") > 0).alias("has_repeats"),
+        "n_words",
+        "repeated_words",
+        "removed_words",
+        "repeated_spans",
+        "removed_spans",
+        "clean_text",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a training mix of the corpus's size in which the sources are more even."""
     return mixing.mix_sources(corpus_table(spark, data_dir, "documents"))
@@ -49,6 +80,27 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mask the identifiers in every document, and the terms that give them away."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(named, ",")
+
+    names = [kind.name for kind in IDENTIFIERS]
+    return privacy.sanitise(corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in names),
+        F.sha2(listed(of_kinds(*names)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size(of_kinds(privacy.TERM_KIND)).cast("long").alias("n_terms"),
+        "sanitised_text",
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document on one of the shards, and bring each shard's documents together."""
     docs = corpus_table(spark, data_dir, "documents")
