@@ -4,16 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltweave.llm import (
+    decontamination,
     language,
     mixing,
     near_duplicates,
     privacy,
     repeats,
     sharding,
+    toxicity,
     url_filter,
 )
 from voltweave.llm.identifiers import IDENTIFIERS
 from voltweave.llm.minhash import Similarity
+from voltweave.llm.neighbours import VectorIndex
 from voltweave.sources.tables import one_row
 
 SHARDS = 64
@@ -37,6 +40,12 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, among all embeddings, the five nearest to each one whose id is divisible by 50."""
+    embeddings = corpus_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, having learned from those that are not held out."""
     docs = corpus_table(spark, data_dir, "documents")
@@ -46,6 +55,34 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document which benchmark items it leaks, and how much of one at most."""
+    docs = corpus_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(docs, corpus_table(spark, data_dir, "benchmark"))
+    by_document = leaks.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("item_id")).alias("item_ids"),
+        F.max("coverage").alias("coverage"),
+    )
+    return (
+        docs.select("doc_id")
+        .join(by_document, "doc_id", "left")
+        .select(
+            "doc_id",
+            F.col("item_ids").isNotNull().alias("contaminated"),
+            F.coalesce("coverage", F.lit(0.0)).alias("coverage"),
+            F.coalesce("item_ids", F.array()).alias("item_ids"),
+        )
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, having seen no label of those that are held out."""
+    docs = corpus_table(spark, data_dir, "documents")
+    labels = corpus_table(spark, data_dir, "labels").where(~held_out())
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labels))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of three-word shingles overlap by 85 % or more."""
     docs = corpus_table(spark, data_dir, "documents")
