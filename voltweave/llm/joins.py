@@ -1,9 +1,10 @@
-"""Joining narrow findings to wide documents without shuffling the documents that have none."""
+"""Joins that spare wide documents the shuffle, and that let a hot key be split."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltweave.llm.bloom import BloomFilter
+from voltweave.plans.workspace import materialise
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
@@ -14,6 +15,15 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to an aggregate over their own key, of which one value may hold very many.
+
+    Adaptive execution splits a hot key over tasks only if neither side is still being aggregated
+    in the join's stage. So the aggregate is stored first, which also tells its true size.
+    """
+    return rows.join(materialise(totals, "totals"), key, how)
+
+
 def join_few(rows: DataFrame, findings: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to stored ``findings``; ``how`` is inner, left or left_anti.
 

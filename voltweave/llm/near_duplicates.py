@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from voltweave.llm.arrays import matrix_to_lists, struct_of, to_lists
 from voltweave.llm.grouping import linked_groups, relabel
-from voltweave.llm.joins import join_few, spare_name
+from voltweave.llm.joins import join_few, join_totals, spare_name
 from voltweave.llm.minhash import ShingleSets, Similarity, link_tile
 from voltweave.llm.words import text_function
 from voltweave.plans.workspace import materialise, materialise_result
@@ -54,7 +54,7 @@ def _members(sketches: DataFrame) -> DataFrame:
     documents = sketches.groupBy("doc_id").agg(longest).select("doc_id", "longest.*")
     firsts = documents.groupBy("fingerprint").agg(F.min("doc_id").alias("group"))
     group = F.when(F.col("n_shingles") > 0, F.col("group")).otherwise(F.col("doc_id"))
-    return documents.join(firsts, "fingerprint").withColumn("group", group)
+    return join_totals(documents, firsts, "fingerprint").withColumn("group", group)
 
 
 def _prefix_postings(signatures: DataFrame, similarity: Similarity) -> DataFrame:
@@ -66,7 +66,7 @@ def _prefix_postings(signatures: DataFrame, similarity: Similarity) -> DataFrame
         "doc_id", F.explode("signature").alias("key")
     )
     lengths = postings.groupBy("key").count().where("count > 1")
-    shared = postings.join(lengths, "key").groupBy("doc_id")
+    shared = join_totals(postings, lengths, "key").groupBy("doc_id")
     lists = F.sort_array(F.collect_list(F.struct("count", "key")))["key"]
     prefix = F.slice("lists", 1, F.size("lists") - similarity.min_collisions + 1)
     return (
@@ -81,7 +81,7 @@ def _anchored(postings: DataFrame) -> DataFrame:
     leader = F.max(F.struct("typical", "doc_id")).alias("leader")
     lists = postings.groupBy("key").agg(F.count("*").alias("length"), leader).where("length > 1")
     return (
-        postings.join(lists, "key")
+        join_totals(postings, lists, "key")
         .groupBy("doc_id")
         .agg(
             F.collect_list("key").alias("prefix"),
@@ -95,7 +95,8 @@ def _blocked(documents: DataFrame, block_weight: int) -> DataFrame:
     weight = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)
     pieces = documents.groupBy("home").agg(F.ceil(weight / block_weight).alias("pieces"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "pieces"))
-    return documents.join(pieces, "home").withColumn("block", block)
+    split = join_totals(documents, pieces.where("pieces > 1"), "home", "left")
+    return split.withColumn("block", block)
 
 
 def _anchor_tiles(candidates: DataFrame, block_weight: int) -> DataFrame:
@@ -170,7 +171,7 @@ def _grouped(texts: DataFrame, similarity: Similarity, block_weight: int) -> Dat
     grouped = materialise(relabel(relabel(members, "group", first), "group", second), "grouped")
     names = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     kept = (F.col("doc_id") == F.col("component_id")).alias("kept")
-    return grouped.join(names, "group").select("doc_id", "n_shingles", "component_id", kept)
+    return join_totals(grouped, names, "group").select("doc_id", "n_shingles", "component_id", kept)
 
 
 def near_duplicate_groups(
