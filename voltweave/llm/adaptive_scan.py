@@ -96,8 +96,8 @@ class AdaptiveScan:
     def survivors(self, queries: pa.Table, cell: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
         """Return the pairs of a query and a candidate that are left after each block.
 
-        A query's ``radius`` is the squared distance to beat. The candidates that look best in
-        the first block are measured in full to tighten it.
+        A query's ``radius`` is the squared distance to beat. Before each test, the candidates
+        that look best so far are measured in full to tighten it.
         """
         asked = self._layout.split(unit_rows(matrix_from_lists(queries["vector"])))
         stored = [matrix_from_lists(cell[name]) for name in self._layout.names]
@@ -106,23 +106,20 @@ class AdaptiveScan:
             gaps = asked[block].take(rows, axis=0) - stored[block].take(columns, axis=0)
             return np.einsum("...i,...i->...", gaps, gaps)
 
-        own = _is_own_row(queries, cell)
         lengths = (asked[0] ** 2).sum(axis=1, keepdims=True) + (stored[0] ** 2).sum(axis=1)
-        first = np.where(own, np.inf, lengths - 2 * asked[0] @ stored[0].T)
-        radii = queries["radius"].to_numpy()
-        if len(cell) > self._k:
-            tried = min(4 * self._k, len(cell) - 1)
-            promising = np.argpartition(first, tried - 1, axis=1)[:, :tried]
-            each = np.arange(len(queries))[:, None]
-            whole = sum(distances(block, each, promising) for block in range(len(stored)))
-            radii = np.minimum(radii, np.sort(whole, axis=1)[:, self._k - 1])
-        rows, columns = np.nonzero((first <= radii[:, None] * self._limits[0] + _ROUNDING) & ~own)
-        partial, left = first[rows, columns], [(rows, columns)]
-        for block, limit in enumerate(self._limits[1:], start=1):
-            partial = partial + distances(block, rows, columns)
-            plausible = partial <= radii[rows] * limit + _ROUNDING
-            rows, columns, partial = rows[plausible], columns[plausible], partial[plausible]
-            left.append((rows, columns))
+        partial = np.where(_is_own_row(queries, cell), np.inf, lengths - 2 * asked[0] @ stored[0].T)
+        radii, each = queries["radius"].to_numpy()[:, None], np.arange(len(queries))[:, None]
+        tried, left = min(4 * self._k, len(cell)), []
+        for block, limit in enumerate(self._limits):
+            if block:
+                partial[left[-1]] += distances(block, *left[-1])
+            if tried >= self._k:
+                best = np.argpartition(partial, tried - 1, axis=1)[:, :tried]
+                rest = sum(distances(later, each, best) for later in range(block + 1, len(stored)))
+                radii = np.minimum(radii, np.sort(partial[each, best] + rest)[:, [self._k - 1]])
+            plausible = partial < radii * limit + _ROUNDING
+            partial[~plausible] = np.inf
+            left.append(np.nonzero(plausible))
         return left
 
     def scan(self, queries: pa.Table, cell: pa.Table) -> pa.Table:
