@@ -1,9 +1,9 @@
 """A generative model that turns the votes of unreliable, correlated voters into a probability.
 
 As in data programming (Ratner et al., NIPS 2016) the true class is hidden, and each voter speaks
-or abstains with a chance that depends on it. Each voter also depends on the one that tells most
-about it, which makes a Chow-Liu tree, so that voters who echo each other are not counted twice.
-Expectation maximisation learns the tree and the chances from the counts of the vote patterns.
+or abstains with a chance that depends on it. A voter may also depend on one other that it echoes,
+so that the two are not counted twice; these dependencies form a Chow-Liu forest. Expectation
+maximisation learns the forest and the chances from the counts of the vote patterns.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,12 @@ import numpy as np
 
 from voltweave.llm.linear import sigmoid
 
-_ITERATIONS = 40
+_ITERATIONS = 100
+# The majority vote weighs as much as this many documents, which ties the classes to their meaning.
+_PRIOR_DOCUMENTS = 50
+# A voter echoes another if, given the class, that explains this share of either's uncertainty.
+# Weaker ties are left to the class to explain, or the class itself could not be told from them.
+_ECHO_SHARE = 0.15
 
 
 def _joint_shares(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -24,23 +29,29 @@ def _joint_shares(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return counts / counts[..., 0, 0].sum()
 
 
-def _strongest_tree(shares: np.ndarray) -> np.ndarray:
-    """Return each voter's parent in the spanning tree of greatest conditional mutual information."""
+def _strongest_forest(shares: np.ndarray, documents: int) -> np.ndarray:
+    """Return each voter's parent, by greatest conditional mutual information, or itself.
+
+    A tie must also be too strong to arise by chance among so many documents.
+    """
     class_shares = shares.sum(axis=(1, 2), keepdims=True)
     if_apart = shares.sum(axis=1, keepdims=True) * shares.sum(axis=2, keepdims=True) / class_shares
     information = (shares * np.log(shares / if_apart)).sum(axis=(0, 1, 2))
-    parents = np.zeros(len(information), int)
-    joined = np.arange(len(information)) == 0
+    entropies = information.diagonal()
+    strong = information > _ECHO_SHARE * np.minimum.outer(entropies, entropies)
+    information = information * (strong & (documents * information > np.log1p(documents)))
+    parents = np.arange(len(information))
+    joined = parents == 0
     while not joined.all():
         offers = np.where(joined[:, None] & ~joined, information, -np.inf)
         parent, child = np.unravel_index(offers.argmax(), offers.shape)
-        parents[child], joined[child] = parent, True
+        parents[child], joined[child] = parent if offers.max() > 0 else child, True
     return parents
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``shares`` is as in ``_joint_shares``. Voter 0 is the root of the tree, and its own parent."""
+    """``shares`` is as in ``_joint_shares``. A voter that echoes none is its own parent."""
 
     shares: np.ndarray
     parents: np.ndarray
@@ -55,21 +66,22 @@ class LabelModel:
         A voter's polarity, +1 or -1, is the class that it speaks for. ``labels`` is NaN wherever
         the class is not known; there the fit starts from the majority vote.
         """
-        beliefs = sigmoid(2.0 * (votes @ polarities) - 1)
+        beliefs = majority = np.where(np.isnan(labels), votes @ polarities > 0, labels)
+        trust = _PRIOR_DOCUMENTS / (counts.sum() + _PRIOR_DOCUMENTS)
         for _ in range(_ITERATIONS):
-            beliefs = np.where(np.isnan(labels), beliefs, labels)
+            beliefs = np.where(np.isnan(labels), (1 - trust) * beliefs + trust * majority, labels)
             shares = _joint_shares(votes, np.array([1 - beliefs, beliefs]) * counts)
-            model = cls(shares, _strongest_tree(shares), polarities)
+            model = cls(shares, _strongest_forest(shares, counts.sum()), polarities)
             beliefs = model.posterior(votes)
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """Return the probability of class 1 for each row of ``votes``."""
-        votes = votes.astype(int)
-        pairs = (votes[:, self.parents], np.arange(len(self.parents)), self.parents)
-        with_parent = np.log(self.shares[:, votes, *pairs])
-        parent_alone = np.log(self.shares.sum(axis=1)[:, *pairs])
-        log_joint = with_parent.sum(axis=2) - parent_alone[:, :, 1:].sum(axis=2)
+        votes, voters = votes.astype(int), np.arange(len(self.parents))
+        pairs = (votes[:, self.parents], voters, self.parents)
+        priors = self.shares[..., 0, 0].sum(axis=(1, 2))[:, None]
+        given = np.where(self.parents == voters, priors[:, None], self.shares.sum(axis=1)[:, *pairs])
+        log_joint = np.log(priors) + np.log(self.shares[:, votes, *pairs] / given).sum(axis=2)
         return sigmoid(log_joint[1] - log_joint[0])
 
     def accuracies(self) -> np.ndarray:

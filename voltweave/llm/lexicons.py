@@ -5,18 +5,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltweave.llm.arrays import GOLDEN, owners_of, run_offsets, scramble
-from voltweave.llm.words import Vocabulary, Words, text_blocks
+from voltweave.llm.arrays import GOLDEN, matrix_to_lists, owners_of, reduce_lists, run_offsets
+from voltweave.llm.minhash import ShingleSets
+from voltweave.llm.words import Vocabulary, Words, text_blocks, text_function
 
 STEM_BYTES = (4, 5, 6, 7)
 MAX_TERMS = 50_000
 # The least reliability of a term of grade 1, 2 and 3.
 GRADE_LIMITS = (0.45, 0.6, 0.8)
 
-_USES_COUNTED_PER_DOCUMENT = 4
+_COPY_COORDINATES = 16
+_USES_COUNTED_PER_DOCUMENT = 8
 _CONFIDENCE = 2.0
 
 
@@ -56,56 +58,59 @@ def marked_per_text(words: Words, places: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(np.unique(places), words.offsets))
 
 
+def without_near_copies(sample: DataFrame) -> DataFrame:
+    """Keep the texts of a stored sample that are the first to have most of their MinHash values.
+
+    A much-copied text would otherwise make all its words look typical of its class.
+    """
+
+    def signatures(texts: pa.Array) -> pa.Array:
+        return matrix_to_lists(ShingleSets.of(texts, 3).signatures(_COPY_COORDINATES))
+
+    ticketed = sample.withColumn("ticket", F.xxhash64("text"))
+    values = F.explode(text_function(signatures, "array<long>")("text")).alias("value")
+    firsts = ticketed.select("ticket", values).groupBy("value").agg(F.min("ticket").alias("ticket"))
+    originals = firsts.groupBy("ticket").count().where(2 * F.col("count") > _COPY_COORDINATES)
+    return ticketed.dropDuplicates(["ticket"]).join(originals, "ticket", "left_semi")
+
+
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count each term's uses by class; sketch the documents and neighbours of its positive uses."""
+    """Count each term's uses, and those in positive documents.
+
+    A document uses a word once however often it repeats it, and a stem once per different word.
+    """
     for block in text_blocks(batches):
-        words = Words.folded(block["text"])
-        all_terms = list(term_hashes(words))
-        hashes, text = all_terms[0][1], owners_of(words.offsets)
-        positive = block["positive"].cast(pa.uint64()).to_numpy()[text]
-        neighbours = scramble(np.roll(hashes, 1) * GOLDEN + np.roll(hashes, -1))
-        tickets = block["ticket"].to_numpy().view(np.uint64)[text]
-        places, terms = map(np.concatenate, zip(*all_terms))
-        order = np.argsort(terms)
-        places, runs = places[order], run_offsets(terms[order])
-        by_term = {
-            "term": terms[order[runs[:-1]]],
-            "uses": np.diff(runs),
-            "positives": np.add.reduceat(positive[places], runs[:-1]),
-        }
-        for name, values in (("settings", neighbours), ("documents", tickets)):
-            bits = positive << (values >> np.uint64(58))
-            by_term[name] = np.bitwise_or.reduceat(bits[places], runs[:-1])
-        yield pa.record_batch({name: values.view(np.int64) for name, values in by_term.items()})
-
-
-def _distinct_estimate(sketch: str) -> Column:
-    """Estimate by linear counting how many different values set the bits of a 64-bit sketch."""
-    return -64 * F.log(1 - F.bit_count(F.bit_or(sketch)) / 64.5)
+        words = Words.folded(block["text"]).once_per_text()
+        places, terms = map(np.concatenate, zip(*term_hashes(words)))
+        order = np.argsort(terms, kind="stable")
+        terms, texts = terms[order], owners_of(words.offsets)[places[order]]
+        visits = run_offsets(terms, texts)
+        terms, uses = terms[visits[:-1]], np.minimum(np.diff(visits), _USES_COUNTED_PER_DOCUMENT)
+        positive = block["positive"].cast(pa.int64()).to_numpy()[texts[visits[:-1]]]
+        runs = run_offsets(terms)
+        yield pa.record_batch(
+            {
+                "term": terms[runs[:-1]].view(np.int64),
+                "uses": reduce_lists(np.add, uses, runs),
+                "positives": reduce_lists(np.add, uses * positive, runs),
+            }
+        )
 
 
 def mine_lexicon(labelled: DataFrame) -> GradedLexicon:
     """Return up to ``MAX_TERMS`` terms that mark the (text, positive) rows that are positive.
 
     A term's reliability is the lower Wilson bound of the share of its uses that are positive.
-    Uses between the same neighbours count once, so that near copies of one text prove nothing.
     """
-    counted = labelled.select("text", "positive", F.xxhash64("text").alias("ticket")).mapInArrow(
-        _count_terms, "term long, uses long, positives long, settings long, documents long"
-    )
-    terms = counted.groupBy("term").agg(
-        F.sum("positives").alias("positives"),
-        (F.sum("positives") / F.sum("uses")).alias("share"),
-        _distinct_estimate("settings").alias("settings"),
-        _distinct_estimate("documents").alias("documents"),
+    counted = labelled.select("text", "positive").mapInArrow(
+        _count_terms, "term long, uses long, positives long"
     )
-    varied = terms.where("documents > 1.5 AND 2 * settings >= least(positives, 256)")
-    share, spread = F.col("share"), _CONFIDENCE**2
-    evidence = F.least("settings", _USES_COUNTED_PER_DOCUMENT * F.col("documents"))
-    margin = _CONFIDENCE * F.sqrt(evidence * (1 - share) + spread / 4)
-    reliability = (evidence + spread / 2 - margin) / (F.try_divide(evidence, share) + spread)
+    uses, positives, spread = F.sum("uses"), F.sum("positives"), _CONFIDENCE**2
+    margin = _CONFIDENCE * F.sqrt(positives * (1 - positives / uses) + spread / 4)
+    reliability = (positives + spread / 2 - margin) / (uses + spread)
     best = (
-        varied.select("term", reliability.alias("reliability"))
+        counted.groupBy("term")
+        .agg(reliability.alias("reliability"))
         .where(F.col("reliability") >= GRADE_LIMITS[0])
         .orderBy(F.desc("reliability"), "term")
         .limit(MAX_TERMS)

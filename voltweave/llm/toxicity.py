@@ -17,11 +17,17 @@ from pyspark.sql import functions as F
 from voltweave.llm.arrays import offsets_of
 from voltweave.llm.joins import join_few
 from voltweave.llm.label_model import LabelModel
-from voltweave.llm.lexicons import GRADE_LIMITS, GradedLexicon, marked_per_text, mine_lexicon
+from voltweave.llm.lexicons import (
+    GRADE_LIMITS,
+    GradedLexicon,
+    marked_per_text,
+    mine_lexicon,
+    without_near_copies,
+)
 from voltweave.llm.linear import SPARSE_ROW, LinearModel, SparseRows, fit_logistic, sigmoid
 from voltweave.llm.voters import POLARITIES, Voters
 from voltweave.llm.words import Words, text_function
-from voltweave.plans.workspace import materialise, scratch_scope
+from voltweave.plans.workspace import materialise, materialise_result, scratch_scope
 
 _POOLED_FEATURES = 2 * len(GRADE_LIMITS)
 _TERM_SCALE = 0.25
@@ -62,9 +68,13 @@ class ToxicityModel:
 
 
 def _sample(texts: DataFrame, per_document: DataFrame, size: int) -> DataFrame:
-    """Return the texts of about ``size`` rows of a stored table, or all, with their columns."""
-    drawn = F.pmod(F.xxhash64("doc_id"), max(per_document.count(), 1)) < size
-    return join_few(texts, per_document.where(drawn), ["doc_id"])
+    """Return the texts of about ``size`` rows of a stored table at most, with their columns."""
+    drawn = per_document.where(F.pmod(F.xxhash64("doc_id"), max(per_document.count(), 1)) < size)
+    return materialise_result(
+        texts.sparkSession,
+        lambda: without_near_copies(materialise(join_few(texts, drawn, ["doc_id"]), "drawn")),
+        "sample",
+    )
 
 
 def _fit_label_model(voted: DataFrame) -> LabelModel:
@@ -77,8 +87,9 @@ def _fit_label_model(voted: DataFrame) -> LabelModel:
 
 
 def _train(texts: DataFrame, labels: DataFrame, sample_size: int) -> ToxicityModel:
-    labelled = _sample(texts, labels, sample_size)
-    voters = Voters(mine_lexicon(labelled.withColumn("positive", F.col("label") > 0.5)))
+    with scratch_scope():
+        labelled = _sample(texts, labels, sample_size)
+        voters = Voters(mine_lexicon(labelled.withColumn("positive", F.col("label") > 0.5)))
     vote = text_function(lambda block: pa.array(voters.vote(block) @ _VOTER_BITS), "long")
     voted = texts.select("doc_id", vote("text").alias("votes")).distinct()
     voted = materialise(voted.join(labels, "doc_id", "left"), "votes")
@@ -89,14 +100,14 @@ def _train(texts: DataFrame, labels: DataFrame, sample_size: int) -> ToxicityMod
         return pa.array(label_model.posterior(votes.to_numpy()[:, None] & _VOTER_BITS > 0))
 
     beliefs = voted.select("doc_id", F.coalesce("label", posterior("votes")).alias("belief"))
-    sample = materialise(_sample(texts, materialise(beliefs, "beliefs"), sample_size), "sample")
+    sample = _sample(texts, materialise(beliefs, "beliefs"), sample_size)
     lexicon = mine_lexicon(sample.withColumn("positive", F.col("belief") >= 0.5))
     features = text_function(lambda block: lexicon_features(block, lexicon).to_arrow(), SPARSE_ROW)
     examples = sample.withColumn("features", features("text")).select(
-        F.xxhash64("text").alias("ticket"), F.array("belief").alias("targets"), "features.*"
+        "ticket", F.array("belief").alias("targets"), "features.*"
     )
     width = _POOLED_FEATURES + len(lexicon.vocabulary)
-    classifier = fit_logistic(materialise(examples.distinct(), "examples"), width, 1, 8, rate=0.5)
+    classifier = fit_logistic(materialise(examples, "examples"), width, 1, 8, rate=0.5)
     return ToxicityModel(label_model, lexicon, classifier)
 
 
@@ -106,7 +117,7 @@ def train_toxicity_model(
     key: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
-    sample_size: int = 30_000,
+    sample_size: int = 20_000,
 ) -> ToxicityModel:
     """Learn from all of ``docs``, of which ``labels`` marks any number, even none, with 0 or 1.
 

@@ -30,8 +30,8 @@ PATTERNS = {
     "shouting": r"[A-Z]{3}!*[ ,]+[A-Z]{3,}!",
 }
 
-# The shares of marked words above which a text is dense with them, and below which they are stray.
-_DENSE, _STRAY = 0.004, 0.001
+# The share of marked words above which a text is dense with them, and below which they are stray.
+_DENSE = 0.004
 
 _MINED = {
     f"mined_{form}_{grade}": (form == "stems", grade)
@@ -41,8 +41,9 @@ _MINED = {
 
 POLARITIES = {
     **{name: polarity for name, (polarity, _) in WORD_LISTS.items()},
-    **dict.fromkeys((*PATTERNS, *_MINED, "repeated_abuse", "dense_abuse"), TOXIC),
-    "hardly_any_abuse": CLEAN,
+    **dict.fromkeys((*PATTERNS, *_MINED, "dense_abuse", "sustained_abuse"), TOXIC),
+    "stray_abuse": CLEAN,
+    "no_abuse": CLEAN,
 }
 
 
@@ -71,10 +72,15 @@ class Voters:
         abuse = marked_per_text(words, np.concatenate([*abusive, hits.places[grades > 1]]))
         for name, (by_stem, grade) in _MINED.items():
             marked[name] = hits.places[(hits.by_stem == by_stem) & (grades >= grade)]
-        votes = {name: marked_per_text(words, found) > 0 for name, found in marked.items()}
+        # A mined term may have harmless uses too, which a long text has more occasion for.
+        votes = {
+            name: marked_per_text(words, found) > (name in _MINED) * _DENSE * words.counts
+            for name, found in marked.items()
+        }
         for name, pattern in PATTERNS.items():
             votes[name] = pc.match_substring_regex(texts, pattern).fill_null(False)
-        votes["repeated_abuse"] = abuse > 1
         votes["dense_abuse"] = abuse > _DENSE * words.counts
-        votes["hardly_any_abuse"] = abuse <= _STRAY * words.counts
+        votes["sustained_abuse"] = abuse > 1 + _DENSE * words.counts
+        votes["stray_abuse"] = (abuse > 0) & ~votes["dense_abuse"]
+        votes["no_abuse"] = abuse == 0
         return np.column_stack([votes[name] for name in POLARITIES])

@@ -1,7 +1,7 @@
 """Splitting Arrow batches of texts into hashed words, without a Python object per word."""
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from voltweave.llm.arrays import GOLDEN, offsets_of, ranges, scramble
+from voltweave.llm.arrays import GOLDEN, offsets_of, owners_of, ranges, scramble
 
 # Texts are worked on in blocks that fit the processor's cache. A longer text is a block alone.
 BLOCK_BYTES = 1 << 19
@@ -111,6 +111,13 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def once_per_text(self) -> "Words":
+        """Keep only the first use of each word in each text."""
+        texts = owners_of(self.offsets).view(np.uint64)
+        kept = np.sort(np.unique(self.hashes() + texts, return_index=True)[1])
+        offsets = np.searchsorted(kept, self.offsets)
+        return replace(self, starts=self.starts[kept], ends=self.ends[kept], offsets=offsets)
+
     def heads(self, width: int) -> np.ndarray:
         """Return each word's first ``width`` bytes, eight at most, as a number."""
         kept = np.minimum(self.ends - self.starts, width)
