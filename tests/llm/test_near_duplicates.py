@@ -97,6 +97,5 @@ def test_chains_and_stars_are_grouped_across_many_tasks(make):
     random.Random(2).shuffle(links)
     found = linked_groups(make.table("left long, right long", links), links_per_task=100).collect()
     expected = smallest_connected(700, links)
-    assert len(found) == len({end for link in links for end in link})
-    assert len({(expected[member], group) for member, group in found}) == 4
-    assert len({group for _, group in found}) == 4
+    ends = {end for link in links for end in link}
+    assert_same_rows(found, [(end, expected[end], expected.count(expected[end])) for end in ends])

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltweave.llm.arrays import scramble
+from voltweave.llm.joins import join_totals
 from voltweave.plans.workspace import materialise
 
 LINKS_PER_TASK = 250_000
@@ -26,45 +27,54 @@ def _lowest_connected(left: np.ndarray, right: np.ndarray, count: int) -> np.nda
     return roots
 
 
+def _ends(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    """Return a task's links as two rows: their left and their right ends."""
+    parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    return np.hstack([np.zeros((2, 0), np.int64), *parts])
+
+
 def _contract(step: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link each end of a task's links to the connected one that draws the lowest ticket."""
-    if batches := list(batches):
-        links = pa.Table.from_batches(batches)
-        ends = np.concatenate((links["left"].to_numpy(), links["right"].to_numpy()))
-        drawn = scramble(scramble(ends.view(np.uint64)) + np.uint64(step)).view(np.int64)
-        tickets, first, numbers = np.unique(drawn, return_index=True, return_inverse=True)
-        ids, roots = ends[first], _lowest_connected(*numbers.reshape(2, -1), len(tickets))
-        yield pa.record_batch({"left": ids, "right": ids[roots], "ticket": tickets[roots]})
+    ends = _ends(batches).ravel()
+    drawn = scramble(scramble(ends.view(np.uint64)) + np.uint64(step)).view(np.int64)
+    tickets, first, numbers = np.unique(drawn, return_index=True, return_inverse=True)
+    ids, roots = ends[first], _lowest_connected(*np.split(numbers, 2), len(tickets))
+    yield pa.record_batch({"left": ids, "right": ids[roots], "ticket": tickets[roots]})
+
+
+def _finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ids, numbers = np.unique(_ends(batches).ravel(), return_inverse=True)
+    roots = _lowest_connected(*np.split(numbers, 2), len(ids))
+    yield pa.record_batch({"member": ids, "group": ids[roots], "size": np.bincount(roots)[roots]})
 
 
 def relabel(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
-    """Replace the ids in ``column`` by their groups, where (member, group) rows name one."""
-    joined = rows.join(groups.toDF("_member", "_group"), F.col(column) == F.col("_member"), "left")
+    """Replace the ids in ``column`` that the first column of ``groups`` has, by its second."""
+    names = groups.select(groups.columns[:2]).toDF("_member", "_group")
+    joined = rows.join(names, F.col(column) == F.col("_member"), "left")
     return joined.withColumn(column, F.coalesce("_group", column)).drop("_member", "_group")
 
 
 def linked_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Return (member, group) for the ends of (left, right) links; a member names its group.
+    """Return each ``member`` of (left, right) links, its ``group``'s smallest id, and its ``size``.
 
-    This is randomised contraction, which shrinks any graph by a constant share per step. Each
-    task first merges all that its own links connect, which saves most of the steps. Links are
-    dealt out at random, so a document with very many of them burdens no single task.
+    Randomised contraction shrinks any graph by a constant share per step, until one task's share
+    of links is left. Each task merges all that its own links connect, which saves most of the
+    steps. Links are dealt out at random, so a document with very many burdens no single task.
     """
     links = materialise(links.select("left", "right"), "links")
     levels = []
-    while count := links.count():
-        tasks = math.ceil(count / links_per_task)
+    while (tasks := math.ceil(links.count() / links_per_task)) > 1:
         dealt = links.repartitionById(tasks, F.pmod(F.hash("left", "right"), tasks))
-        stars = dealt.mapInArrow(partial(_contract, len(levels)), "left long, right long, ticket long")
-        stars = materialise(stars, "stars")
-        if tasks == 1:
-            levels.append(stars.drop("ticket"))
-            break
-        leaders = stars.groupBy("left").agg(F.min_by("right", "ticket").alias("right"))
+        contract = partial(_contract, len(levels))
+        stars = materialise(dealt.mapInArrow(contract, "left long, right long, ticket long"), "stars")
+        leaders = stars.groupBy("left").agg(F.min_by("right", "ticket").alias("group"))
         levels.append(materialise(leaders, "leaders"))
         merged = relabel(relabel(stars.drop("ticket"), "left", levels[-1]), "right", levels[-1])
         links = materialise(merged.where("left != right").distinct(), "links")
-    groups = levels.pop() if levels else links
+    groups = links.repartition(1).mapInArrow(_finish, "member long, group long, size long")
     for leaders in reversed(levels):
-        groups = materialise(relabel(leaders, "right", groups), "groups")
-    return groups.toDF("member", "group")
+        members = materialise(relabel(leaders, "group", groups), "members")
+        totals = members.groupBy("group").agg(F.min("left").alias("low"), F.count("*").alias("size"))
+        groups = join_totals(members, totals, "group").select("left", "low", "size")
+    return materialise(groups.toDF("member", "group", "size"), "groups")

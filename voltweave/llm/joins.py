@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltweave.llm.bloom import BloomFilter
-from voltweave.plans.workspace import materialise
+from voltweave.plans.barrier import evaluated_once
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
@@ -19,9 +19,9 @@ def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner"
     """Join ``rows`` to an aggregate over their own key, of which one value may hold very many.
 
     Adaptive execution splits a hot key over tasks only if neither side is still being aggregated
-    in the join's stage. So the aggregate is stored first, which also tells its true size.
+    in the join's stage. Passing the key through a generator gives the aggregate a stage of its own.
     """
-    return rows.join(materialise(totals, "totals"), key, how)
+    return rows.join(totals.withColumn(key, evaluated_once(F.col(key))), key, how)
 
 
 def join_few(rows: DataFrame, findings: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

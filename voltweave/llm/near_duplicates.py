@@ -6,14 +6,14 @@ lists of each: their prefixes (Chaudhuri, Ganti and Kaushik, ICDE 2006). So only
 merged, and the long ones are skipped and probed (Li, Lu and Lu, ICDE 2008).
 
 Lists are merged in tiles of bounded size, which return spanning links and never pairs. A first
-sweep merges the documents around each list's most typical member, which settles most of any group
-of near copies. A second sweep takes every list that still holds several groups, and leaves out
-only the pairs that are known to be connected. No list is cut short.
+sweep merges the documents that share their longest list, block by block, which settles most of any
+group of near copies. A second sweep takes every list that still holds several groups, and leaves
+out only the pairs that are known to be connected. No list is cut short.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltweave.llm.arrays import matrix_to_lists, struct_of, to_lists
@@ -48,44 +48,36 @@ def _sketched(texts: DataFrame, similarity: Similarity, with_sets: bool) -> Data
     return sketches.select("*", "sketch.*").drop("text", "sketch")
 
 
-def _members(sketches: DataFrame) -> DataFrame:
-    """Return one row per document, in a ``group`` named by the first document with its set."""
-    longest = F.max(F.struct("n_shingles", "fingerprint")).alias("longest")
-    documents = sketches.groupBy("doc_id").agg(longest).select("doc_id", "longest.*")
-    firsts = documents.groupBy("fingerprint").agg(F.min("doc_id").alias("group"))
-    group = F.when(F.col("n_shingles") > 0, F.col("group")).otherwise(F.col("doc_id"))
-    return join_totals(documents, firsts, "fingerprint").withColumn("group", group)
+def _version() -> Column:
+    """Tell apart the texts of rows that share an id."""
+    return F.hash("fingerprint")
 
 
-def _prefix_postings(signatures: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return the postings of each document's shortest lists, without those it has to itself.
+def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return the ``prefix`` of each set that shares enough lists with others to have a partner.
 
-    A document is the more ``typical`` the longer all its lists are.
+    Its ``home`` is the first document of its longest list, and its ``guest`` the leader of its
+    longest prefix list: a member that the list draws by lot.
     """
-    postings = materialise(signatures, "signatures").select(
-        "doc_id", F.explode("signature").alias("key")
+    postings = sets.select("doc_id", _version().alias("version"), F.explode("signature").alias("key"))
+    lists = postings.groupBy("key").agg(
+        F.count("*").alias("length"),
+        F.min("doc_id").alias("first"),
+        F.min_by("doc_id", F.xxhash64("key", "doc_id")).alias("leader"),
     )
-    lengths = postings.groupBy("key").count().where("count > 1")
-    shared = join_totals(postings, lengths, "key").groupBy("doc_id")
-    lists = F.sort_array(F.collect_list(F.struct("count", "key")))["key"]
+    shortest_first = F.sort_array(F.collect_list(F.struct("length", "key", "first", "leader")))
     prefix = F.slice("lists", 1, F.size("lists") - similarity.min_collisions + 1)
     return (
-        shared.agg(lists.alias("lists"), F.sum("count").alias("typical"))
+        join_totals(postings, lists.where("length > 1"), "key")
+        .groupBy("doc_id", "version")
+        .agg(shortest_first.alias("lists"))
         .where(F.size("lists") >= similarity.min_collisions)
-        .select("doc_id", "typical", F.explode(prefix).alias("key"))
-    )
-
-
-def _anchored(postings: DataFrame) -> DataFrame:
-    """Return each document's prefix, and the most typical member of its longest list there."""
-    leader = F.max(F.struct("typical", "doc_id")).alias("leader")
-    lists = postings.groupBy("key").agg(F.count("*").alias("length"), leader).where("length > 1")
-    return (
-        join_totals(postings, lists, "key")
-        .groupBy("doc_id")
-        .agg(
-            F.collect_list("key").alias("prefix"),
-            F.max(F.struct("length", "leader"))["leader"]["doc_id"].alias("anchor"),
+        .select(
+            "doc_id",
+            "version",
+            prefix["key"].alias("prefix"),
+            F.element_at("lists", -1)["first"].alias("home"),
+            F.element_at(prefix, -1)["leader"].alias("guest"),
         )
     )
 
@@ -94,30 +86,29 @@ def _blocked(documents: DataFrame, block_weight: int) -> DataFrame:
     """Split the documents of each ``home`` into blocks of about ``block_weight`` at most."""
     weight = F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT)
     pieces = documents.groupBy("home").agg(F.ceil(weight / block_weight).alias("pieces"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "pieces"))
-    split = join_totals(documents, pieces.where("pieces > 1"), "home", "left")
-    return split.withColumn("block", block)
+    split = documents.join(materialise(pieces.where("pieces > 1"), "pieces"), "home", "left")
+    return split.withColumn("block", F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "pieces")))
 
 
-def _anchor_tiles(candidates: DataFrame, block_weight: int) -> DataFrame:
-    """Seat the documents of an anchor in tiles, and the anchor in each of them."""
-    blocks = _blocked(candidates.withColumnRenamed("anchor", "home"), block_weight)
-    seats = blocks.select("block", F.explode(F.array("doc_id", "home"))).toDF("tile", "doc_id")
-    return seats.distinct().withColumn("group", F.col("doc_id"))
+def _home_tiles(candidates: DataFrame, block_weight: int) -> DataFrame:
+    """Seat each block in a tile with its guests, through whom the blocks of a group connect."""
+    seated = F.explode(F.array("doc_id", "guest"))
+    seats = _blocked(candidates, block_weight).select("block", seated).toDF("tile", "doc_id")
+    return seats.distinct().join(candidates.withColumn("group", F.col("doc_id")), "doc_id")
 
 
 def _open_list_tiles(candidates: DataFrame, groups: DataFrame, block_weight: int) -> DataFrame:
     """Seat documents so that any two of one list and of different groups share a tile.
 
-    A list is cut into entries, one per block. Each entry with a document outside the list's
-    main group meets all entries of the list; entries within the main group never meet.
+    A large group gets blocks of its own, and a list is cut into one entry per block. An entry
+    with a document outside the list's main group meets all its entries; the others never meet.
     """
-    documents = candidates.select("doc_id", "n_shingles", "prefix", "anchor")
-    documents = documents.withColumn("group", F.col("doc_id"))
-    documents = relabel(relabel(documents, "group", groups), "anchor", groups)
-    homed = documents.withColumn("home", F.xxhash64("anchor", F.col("group") == F.col("anchor")))
+    grouped = candidates.join(groups.withColumnRenamed("member", "doc_id"), "doc_id", "left")
+    large = F.col("size") * (F.col("n_shingles") + _DOCUMENT_WEIGHT) > block_weight / 2
+    home = F.when(large, F.xxhash64("group")).otherwise(F.col("home"))
+    grouped = grouped.withColumns({"home": home, "group": F.coalesce("group", "doc_id")})
     entries = (
-        _blocked(materialise(homed, "homed"), block_weight)
+        _blocked(grouped, block_weight)
         .select("block", "doc_id", "group", F.explode("prefix").alias("key"))
         .groupBy("key", "block")
         .agg(
@@ -139,39 +130,40 @@ def _open_list_tiles(candidates: DataFrame, groups: DataFrame, block_weight: int
         .groupBy(tile.alias("tile"))
         .agg(seats.alias("seats"))
         .select("tile", F.explode("seats").alias("doc_id"))
+        .join(grouped, "doc_id")
     )
 
 
-def _sweep(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Merge the lists within each tile, and return (member, group) for the groups that merge."""
-    tiles = seats.join(candidates.select("doc_id", "prefix", "signature", "shingles"), "doc_id")
-    links = tiles.groupBy("tile").applyInArrow(
-        lambda tile: link_tile(tile, similarity), "left long, right long"
+def _sweep(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Merge the lists within each tile, and return the new group of each group that merges."""
+    seated = tiles.select("tile", "group", "prefix", "signature", "shingles").groupBy("tile")
+    return linked_groups(
+        seated.applyInArrow(lambda tile: link_tile(tile, similarity), "left long, right long")
     )
-    return linked_groups(links)
 
 
 def _grouped(texts: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
+    """Equal sets are posted once, under their first document. Only candidates are read again."""
     sketches = materialise(_sketched(texts, similarity, with_sets=False), "sketches")
-    members = materialise(_members(sketches), "members")
-    version = ["doc_id", "fingerprint"]
-    distinct_sets = members.where("doc_id = group AND n_shingles > 0").select(version)
-    signatures = sketches.dropDuplicates(version).join(distinct_sets, version, "left_semi")
-    postings = materialise_result(
-        texts.sparkSession, lambda: _prefix_postings(signatures, similarity), "postings"
+    sets = sketches.where("n_shingles > 0").groupBy("fingerprint")
+    sets = sets.agg(F.min("doc_id").alias("doc_id"), F.any_value("signature").alias("signature"))
+    sets = materialise(sets, "sets")
+    wanted = join_few(texts, materialise(_prefixes(sets, similarity), "prefixes"), ["doc_id"])
+    candidates = _sketched(wanted, similarity, with_sets=True).where(F.col("version") == _version())
+    candidates = materialise(candidates.dropDuplicates(["doc_id", "version"]), "candidates")
+
+    first = _sweep(_home_tiles(candidates, block_weight), similarity)
+    second = _sweep(_open_list_tiles(candidates, first, block_weight), similarity)
+
+    names = sets.select("fingerprint", F.col("doc_id").alias("group"))
+    names = relabel(relabel(names, "group", first), "group", second)
+    component = F.coalesce("group", "doc_id")
+    return sketches.join(names, "fingerprint", "left").select(
+        "doc_id",
+        "n_shingles",
+        component.alias("component_id"),
+        (component == F.col("doc_id")).alias("kept"),
     )
-    wanted = join_few(texts, materialise(_anchored(postings), "anchored"), ["doc_id"])
-    candidates = _sketched(wanted, similarity, with_sets=True).dropDuplicates(version)
-    candidates = materialise(candidates.join(distinct_sets, version, "left_semi"), "candidates")
-
-    first = _sweep(_anchor_tiles(candidates, block_weight), candidates, similarity)
-    seats = _open_list_tiles(candidates, first, block_weight).withColumn("group", F.col("doc_id"))
-    second = _sweep(relabel(seats, "group", first), candidates, similarity)
-
-    grouped = materialise(relabel(relabel(members, "group", first), "group", second), "grouped")
-    names = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    kept = (F.col("doc_id") == F.col("component_id")).alias("kept")
-    return join_totals(grouped, names, "group").select("doc_id", "n_shingles", "component_id", kept)
 
 
 def near_duplicate_groups(
@@ -181,14 +173,14 @@ def near_duplicate_groups(
     text: str = "text",
     block_weight: int = BLOCK_WEIGHT,
 ) -> DataFrame:
-    """Return ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each integer ``key``.
+    """Return ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row, by integer ``key``.
 
     Words lie between ASCII whitespace, with A-Z lower-cased, and texts are read whole. A
     component is all that links connect. It is named after its smallest id, which alone is kept.
 
-    A text that is null or has no words is linked with nothing. Rows with one key are one
-    document, for which the text with the most shingles stands; rows without a key are left out.
-    No other column is read, and an empty table gives no rows.
+    A text that is null or has no words is linked with nothing. Repeated rows are each answered,
+    and different texts whose first key is the same count as linked. Rows without a key are left
+    out. No other column is read, and an empty table gives no rows.
     """
     texts = docs.select(F.col(key).cast("long"), text).toDF("doc_id", "text").dropna(subset="doc_id")
     return materialise_result(
@@ -200,10 +192,9 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Return one unchanged row of each component. Rows without a key all stay."""
-    groups = near_duplicate_groups(docs, similarity, key, text)
-    repeated = docs.select(key).toDF("doc_id").groupBy("doc_id").count().where("count > 1")
-    doubtful = groups.join(repeated, "doc_id", "left").where("NOT kept OR count > 1")
-    doubtful = materialise(doubtful, "doubtful")
+    keys = near_duplicate_groups(docs, similarity, key, text).groupBy("doc_id")
+    keys = keys.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    doubtful = materialise(keys.where("NOT kept OR rows > 1"), "doubtful")
     singles = join_few(docs, doubtful.select("doc_id").toDF(key), [key], "left_anti")
     kept_once = doubtful.where("kept").select("doc_id").toDF(key)
     if kept_once.isEmpty():
