@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltweave.llm.arrays import from_lists, offsets_of, owners_of, ranges, struct_of, to_lists
-from voltweave.llm.joins import join_few, spare_name
+from voltweave.llm.joins import join_few, join_totals, spare_name
 from voltweave.llm.suffixes import RetainedSuffixes, extend_matches
 from voltweave.llm.words import Words, text_blocks, text_function
 from voltweave.plans.workspace import materialise, materialise_result
@@ -97,6 +97,10 @@ def _with_words(texts: DataFrame, wanted: DataFrame, min_words: int) -> DataFram
     )
 
 
+def _common_heads(suffixes: DataFrame) -> DataFrame:
+    return suffixes.groupBy("head").count().where("count > 1")
+
+
 def _collapsed(stretches: DataFrame) -> DataFrame:
     """Return the first and the last document of each distinct stretch."""
     return stretches.groupBy("head", "context").agg(
@@ -106,7 +110,7 @@ def _collapsed(stretches: DataFrame) -> DataFrame:
 
 def _equal_stretches(stretches: DataFrame, collapsed: DataFrame) -> DataFrame:
     """Return the stretches that several documents have whole."""
-    shared = stretches.join(collapsed.where("first != last"), ["head", "context"])
+    shared = join_totals(stretches, collapsed.where("first != last").drop("head"), "context")
     return shared.selectExpr("doc_id", "version", "start", "end", "doc_id != first AS copy")
 
 
@@ -129,16 +133,13 @@ def _repeated_stretches(texts: DataFrame, min_words: int, suffixes_per_head: int
 
     def with_common_heads() -> DataFrame:
         retained = materialise(_suffix_table(texts, min_words), "retained")
-        return retained.join(retained.groupBy("head").count().where("count > 1"), "head", "semi")
+        return join_totals(retained, _common_heads(retained), "head", "left_semi")
 
     suffixes = materialise_result(texts.sparkSession, with_common_heads, "suffixes")
     contexts = materialise(_collapsed(suffixes), "contexts")
-    forks = contexts.groupBy("head").count().where("count > 1")
-    wanted = (
-        suffixes.join(contexts.withColumnRenamed("first", "doc_id"), ["doc_id", "head", "context"])
-        .join(forks, "head")
-        .withColumn("crowded", F.col("count") > suffixes_per_head)
-    )
+    firsts = suffixes.join(contexts.withColumnRenamed("first", "doc_id"), ["doc_id", "head", "context"])
+    wanted = join_totals(firsts, _common_heads(contexts), "head")
+    wanted = wanted.withColumn("crowded", F.col("count") > suffixes_per_head)
     read = materialise(_with_words(texts, wanted, min_words), "words")
     extended = (
         read.where("NOT crowded")
