@@ -43,6 +43,16 @@ def test_clipping_within_and_across_tasks_matches_brute_force(make, max_values_i
     assert_same_rows(result.collect(), [(node, *clip(xs)) for node, xs in histories.items()])
 
 
+@pytest.mark.parametrize("zeros, extremes", [(44_449, 2_778), (17, 1)])
+def test_values_exactly_on_the_limit_stay_in_nodes_of_any_size(spark, zeros, extremes):
+    value = f"CASE WHEN id < {extremes} THEN 13 WHEN id < {2 * extremes} THEN -13 ELSE 0 END"
+    readings = spark.range(zeros + 2 * extremes).selectExpr(
+        "'A' AS node_id", f"CAST({value} AS DECIMAL(12, 4)) AS consumption_mwh"
+    )
+    result = clipping.sigma_clipped_baseline(readings).collect()
+    assert_same_rows(result, [("A", zeros + 2 * extremes, 0, 0, 0.0, 13 / 3)])
+
+
 def test_temperature_lines(make):
     def node(name, temperatures, consumption):
         running = [False] * len(temperatures)
@@ -176,8 +186,25 @@ def test_clusters_are_as_tight_as_the_best_of_all_splits(spark, make, tmp_path):
     assert spark.read.parquet(str(tmp_path / "mean_profiles")).count() == 4
 
 
-def test_clusters_seeded_from_a_sample_recover_the_planted_shapes(make, tmp_path, monkeypatch):
-    monkeypatch.setattr(load_profiles, "SEED_PROFILES", 40)
+def test_eight_night_loads_among_30_000_nodes_get_their_own_cluster(spark, tmp_path):
+    node, block = F.floor(F.col("id") / 6), F.col("id") % 6
+    peak = F.when(node < 8, F.when(block == 0, 10**5)).when(block == 2 + node % 3, 100)
+    readings = spark.range(180_000).select(
+        node.cast("string").alias("node_id"),
+        F.make_timestamp_ntz(*map(F.lit, (2024, 3, 1)), 4 * block, F.lit(0), F.lit(0)).alias(
+            "reading_timestamp"
+        ),
+        (100 + F.pmod(F.hash("id"), 4) + F.zeroifnull(peak)).alias("consumption_mwh"),
+        F.lit(False).alias("outage_flag"),
+    )
+    result = load_profiles.cluster_load_profiles(readings, str(tmp_path))
+    planted = F.when(F.col("node_id").cast("int") >= 8, F.col("node_id").cast("int") % 3)
+    pairs = result.select(planted, "cluster_id").distinct().collect()
+    assert len(pairs) == len({cluster for _, cluster in pairs}) == 4
+
+
+def test_clusters_seeded_from_few_cells_recover_the_planted_shapes(make, tmp_path, monkeypatch):
+    monkeypatch.setattr(load_profiles, "LANDMARKS_PER_DRAW", 13)
     noise = np.random.default_rng(10).integers(0, 4, (400, 6))
     shapes = 20 + noise + 30 * np.eye(6, dtype=int)[np.arange(400) % 4]
     readings = profile_readings(make, shapes.tolist())

@@ -2,20 +2,24 @@
 
 Nearly all nodes have a short history. Each of those is clipped to the end inside one task, so
 the whole grid costs one shuffle. The few nodes above ``MAX_VALUES_IN_TASK`` are reduced to counts
-of their distinct values, which all tasks then clip together, one aggregation per pass.
+of their distinct values, which all tasks then clip together, one aggregation per pass. Both ways
+ask the same exact rule, so a node's size never changes its result.
 """
 
+import bisect
+import math
+from collections.abc import Callable
+from fractions import Fraction
 from functools import reduce
 from itertools import count
+from operator import mul
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltweave import schemas
 from voltweave.functions.logic import all_present
-from voltweave.functions.numbers import ratio
 from voltweave.operators.lookup import join_lookup
 from voltweave.plans.workspace import materialise, reusable
 
@@ -23,81 +27,84 @@ MAX_VALUES_IN_TASK = 50_000
 
 # Values are whole numbers of the smallest metered unit, so that their sums are exact.
 _UNITS_PER_MWH = 10**schemas.ENERGY.scale
+_VERDICT = "kept_count long, mean double, squared_offsets double, low long, high long"
 _RESULT = ("node_id", "initial_count", "kept_count", "rounds", "mean", "squared_offsets")
 
+Rule = Callable[[int, int, int], dict]
 
-def _clip_lists(lists: Column, sigma: float) -> Column:
-    """Clip each list of values to the end; all lists of an Arrow batch move in step."""
-    names = _RESULT[2:]
 
-    @F.arrow_udf("kept_count long, rounds int, mean double, squared_offsets double")
-    def clip(batch: pa.Array) -> pa.Array:
-        values, size = batch.flatten().to_numpy(), len(batch)
-        owner = np.repeat(np.arange(size), batch.value_lengths().to_numpy())
-        passes = np.zeros(size, dtype=np.int32)
-        while True:
-            counts = np.bincount(owner, minlength=size)
-            means = np.bincount(owner, values, size) / counts
-            squares = (values - means[owner]) ** 2
-            sums = np.bincount(owner, squares, size)
-            is_outlier = squares * (counts - 1)[owner] > sigma**2 * sums[owner]
-            if not is_outlier.any():
-                return pa.StructArray.from_arrays([counts, passes, means, sums], names)
-            passes[np.unique(owner[is_outlier])] += 1
-            values, owner = values[~is_outlier], owner[~is_outlier]
+def _clipping_rule(sigma: float) -> Rule:
+    """Return a function from the count n, sum S and sum of squares Q of values to a ``_VERDICT``.
 
-    return clip(lists)
+    A value x stays unless (n·x − S)²·(n − 1) > sigma²·n·(n·Q − S²). That is solved for the range
+    from ``low`` to ``high`` in Python's integers, which neither round nor overflow.
+    """
+    over, under = (Fraction(str(sigma)) ** 2).as_integer_ratio()
 
+    def judge(size: int, total: int, squares: int) -> dict:
+        spread = size * squares - total * total
+        reach = math.isqrt(over * size * spread // (under * max(size - 1, 1)))
+        return {
+            "kept_count": size,
+            "mean": total / size,
+            "squared_offsets": spread / size,
+            "low": -((reach - total) // size),
+            "high": (total + reach) // size,
+        }
+
+    return judge
+
+
+def _clip_within_tasks(values: DataFrame, judge: Rule) -> DataFrame:
+    def clip_sorted(kept: list[int]) -> dict:
+        for passes in count():
+            verdict = judge(len(kept), sum(kept), sum(map(mul, kept, kept)))
+            first = bisect.bisect_left(kept, verdict["low"])
+            kept = kept[first : bisect.bisect_right(kept, verdict["high"])]
+            if len(kept) == verdict["kept_count"]:
+                return {**verdict, "rounds": passes}
+
+    @F.arrow_udf(f"{_VERDICT}, rounds long")
+    def clip(lists: pa.Array) -> pa.Array:
+        return pa.array([clip_sorted(history.values.to_numpy().tolist()) for history in lists])
 
-def _clip_within_tasks(values: DataFrame, sigma: float) -> DataFrame:
     histories = values.groupBy("node_id").agg(
-        F.count("*").alias("initial_count"), F.collect_list("value").alias("values")
+        F.count("*").alias("initial_count"), F.sort_array(F.collect_list("value")).alias("values")
     )
-    clipped = histories.withColumn("clipped", _clip_lists(F.col("values"), sigma))
+    clipped = histories.withColumn("clipped", clip("values"))
     return clipped.select("node_id", "initial_count", "clipped.*")
 
 
-def _moments(counted: DataFrame) -> DataFrame:
-    """Aggregate counted values per node. Large terms cancel in whole numbers, losing nothing."""
+def _judged(counted: DataFrame, judge: Rule) -> DataFrame:
+    """Aggregate counted values to each node's verdict, and whether that ``narrows`` them."""
+
+    @F.arrow_udf(_VERDICT)
+    def verdict(*moments: pa.Array) -> pa.Array:
+        nodes = zip(*(map(int, column.to_pylist()) for column in moments))
+        return pa.array([judge(*node) for node in nodes])
+
     value, copies = F.col("value").cast("decimal(19,0)"), F.col("copies")
-    sums = counted.groupBy("node_id", "initial_count").agg(
-        F.sum(copies).alias("kept_count"),
-        F.sum(value * copies).alias("sum"),
-        F.sum(value * value * copies).alias("squares"),
+    judged = counted.groupBy("node_id", "initial_count").agg(
+        verdict(F.sum(copies), F.sum(value * copies), F.sum(value * value * copies)).alias("v"),
         F.min("value").alias("lowest"),
         F.max("value").alias("highest"),
     )
-    size, total = F.col("kept_count"), F.col("sum")
-    quotient, remainder = F.call_function("div", total, size), total % size
-    about_quotient = F.col("squares") - quotient * (total + remainder)
-    squared_offsets = about_quotient - ratio(remainder * remainder, size)
-    return sums.withColumns({"mean": ratio(total, size), "squared_offsets": squared_offsets})
+    narrows = "v.low > lowest OR v.high < highest AS narrows"
+    return judged.selectExpr("node_id", "initial_count", "v.*", narrows)
 
 
-def _deviation() -> Column:
-    return F.sqrt(F.try_divide("squared_offsets", F.col("kept_count") - 1))
-
-
-def _clip_across_tasks(values: DataFrame, sigma: float) -> list[DataFrame]:
+def _clip_across_tasks(values: DataFrame, judge: Rule) -> list[DataFrame]:
     """Narrow each node's range of kept values pass by pass; return those settled in each pass."""
-    counted = materialise(
-        values.groupBy("node_id", "initial_count", "value").agg(F.count("*").alias("copies")),
-        "value-counts",
-    )
-    low = F.greatest("lowest", F.col("mean") - sigma * _deviation()).alias("low")
-    high = F.least("highest", F.col("mean") + sigma * _deviation()).alias("high")
-    narrows = (_deviation() > 0).eqNullSafe(True) & (
-        (low > F.col("lowest")) | (high < F.col("highest"))
-    )
-
+    counted = values.groupBy("node_id", "initial_count", "value").agg(F.count("*").alias("copies"))
     settled, kept = [], counted
     for passes in count():
-        moments = materialise(_moments(kept), "moments")
-        settled.append(moments.where(~narrows).withColumn("rounds", F.lit(passes)))
-        ranges = moments.where(narrows).select("node_id", low, high)
+        kept = materialise(kept.select(counted.columns), "value-counts")
+        verdicts = materialise(_judged(kept, judge), "verdicts")
+        settled.append(verdicts.where("NOT narrows").withColumn("rounds", F.lit(passes)))
+        ranges = verdicts.where("narrows").select("node_id", "low", "high")
         if ranges.isEmpty():
             return settled
-        kept = join_lookup(counted, ranges, "node_id").where("value BETWEEN low AND high")
+        kept = join_lookup(kept, ranges, "node_id").where("value BETWEEN low AND high")
 
 
 def sigma_clipped_baseline(
@@ -113,14 +120,17 @@ def sigma_clipped_baseline(
     large = materialise(sizes.where(F.col("initial_count") > max_values_in_task), "large-nodes")
     sized, is_large = join_lookup(values, large, "node_id", "left"), all_present("initial_count")
 
-    parts = [_clip_within_tasks(sized.where(~is_large), sigma)]
+    judge = _clipping_rule(sigma)
+    parts = [_clip_within_tasks(sized.where(~is_large), judge)]
     if not large.isEmpty():
-        parts += _clip_across_tasks(sized.where(is_large), sigma)
+        parts += _clip_across_tasks(sized.where(is_large), judge)
     return reduce(DataFrame.union, [part.select(*_RESULT) for part in parts]).select(
         "node_id",
         "kept_count",
         (F.col("initial_count") - F.col("kept_count")).alias("removed_count"),
-        "rounds",
+        F.col("rounds").cast("int"),
         (F.col("mean") / _UNITS_PER_MWH).alias("baseline_mean"),
-        (_deviation() / _UNITS_PER_MWH).alias("baseline_std"),
+        (F.sqrt(F.try_divide("squared_offsets", F.col("kept_count") - 1)) / _UNITS_PER_MWH).alias(
+            "baseline_std"
+        ),
     )

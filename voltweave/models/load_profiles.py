@@ -1,25 +1,28 @@
 """Grouping nodes by the shape of their daily demand, with k-means.
 
 One run of k-means can end far from the best split, and every restart over all nodes costs many
-passes. Following Bradley and Fayyad (1998), the restarts run on a sample of bounded size, and
-the best of them is refined over all nodes by Spark.
+passes. Following Bahmani et al., "Scalable k-means++" (2012), Spark draws landmarks from all
+profiles by their squared distance, so that even a rare shape gets its own, and reduces the
+profiles to the size and mean of each landmark's cell. The restarts split those cells, which tells
+their exact cost over all nodes, and the best is refined node by node.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltweave.functions.logic import all_present
 from voltweave.functions.numbers import mean
 from voltweave.models.holdout import while_running
-from voltweave.operators.skew import bounded_sample
 from voltweave.plans.workspace import materialise
 from voltweave.sinks.warehouse import Warehouse
 
 BLOCK_HOURS = 4
 BLOCKS = [f"from_{hour:02d}h" for hour in range(0, 24, BLOCK_HOURS)]
 
-SEED_PROFILES = 1000
+LANDMARK_DRAWS = 3
+LANDMARKS_PER_DRAW = 150
 RESTARTS = 40
 SEED_STEPS = 20
 # Refinement ends once a pass lowers the sum of squared distances by less than this share.
@@ -44,28 +47,51 @@ def load_profiles(readings: DataFrame) -> DataFrame:
     return levels.withColumns({name: F.col(name) / overall for name in BLOCKS})
 
 
-def _seed_centres(sample: np.ndarray, clusters: int) -> np.ndarray:
-    """Return the best of several k-means++ runs over distinct profiles."""
+def _nearest_landmark(landmarks: np.ndarray) -> Column:
+    @F.arrow_udf("cell long, cost double")
+    def nearest(*blocks: pa.Array) -> pa.Array:
+        costs = sum((b.to_numpy()[:, None] - own) ** 2 for b, own in zip(blocks, landmarks.T))
+        return pa.StructArray.from_arrays([costs.argmin(1), costs.min(1)], ["cell", "cost"])
+
+    return nearest(*BLOCKS)
+
+
+def _cells(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Return the mean profile and the number of nodes of cells that cover all profiles."""
+    landmarks = np.ones((1, len(BLOCKS)))
+    for draw in range(LANDMARK_DRAWS):
+        # The winners of a race of exponential times are a draw weighted by squared distance.
+        chance = (F.pmod(F.xxhash64(F.lit(draw), "node_id"), 2**40) + 0.5) / 2**40
+        speed = _nearest_landmark(landmarks)["cost"] / -F.log(chance)
+        raced = profiles.withColumn("speed", speed).orderBy(F.desc("speed"), "node_id")
+        drawn = raced.select(*BLOCKS).take(LANDMARKS_PER_DRAW)
+        landmarks = np.unique(np.vstack([landmarks, *drawn]), axis=0)
+    in_cells = profiles.withColumn("cell", _nearest_landmark(landmarks)["cell"]).groupBy("cell")
+    cells = np.array(sorted(in_cells.agg(F.count("*"), *map(F.avg, BLOCKS)).collect()))
+    return (cells[:, 2:], cells[:, 1]) if len(cells) else (landmarks, np.ones(1))
+
+
+def _seed_centres(means: np.ndarray, sizes: np.ndarray, clusters: int) -> np.ndarray:
+    """Return the best of several k-means++ runs over cells, each weighing as its nodes do."""
     random = np.random.default_rng(0)
 
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres[None]) ** 2).sum(axis=2)
+    def costs(centres: np.ndarray) -> np.ndarray:
+        return ((means[:, None] - centres[None]) ** 2).sum(axis=2) * sizes[:, None]
 
     def one_run() -> np.ndarray:
-        centres = random.choice(sample, 1)
-        while len(centres) < min(clusters, len(sample)):
-            gaps = squared_distances(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
+        centres = random.choice(means, 1, p=sizes / sizes.sum())
+        while len(centres) < clusters and (gaps := costs(centres).min(axis=1)).any():
+            centres = np.vstack([centres, random.choice(means, p=gaps / gaps.sum())])
         for _ in range(SEED_STEPS):
-            members = np.eye(len(centres))[squared_distances(centres).argmin(axis=1)].T
-            moved = members @ sample / np.maximum(members.sum(axis=1, keepdims=True), 1)
+            members = np.eye(len(centres))[costs(centres).argmin(axis=1)].T * sizes
+            moved = members @ means / np.maximum(members.sum(axis=1, keepdims=True), 1)
             if np.array_equal(moved, centres):
                 break
             centres = moved
         return centres
 
     runs = (one_run() for _ in range(RESTARTS))
-    return min(runs, key=lambda centres: squared_distances(centres).min(axis=1).sum())
+    return min(runs, key=lambda centres: costs(centres).min(axis=1).sum())
 
 
 def _squared_distance(centre: list[Column] | list[float]) -> Column:
@@ -106,9 +132,7 @@ def _refine(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
 def cluster_load_profiles(readings: DataFrame, location: str, clusters: int = 4) -> DataFrame:
     """Return each node's cluster and its distance from that cluster's stored mean profile."""
     profiles = materialise(load_profiles(readings), "load-profiles")
-    sample = bounded_sample(profiles.select(*BLOCKS).distinct(), SEED_PROFILES).collect()
-    flat_profile = [(1.0,) * len(BLOCKS)]
-    assigned = _refine(profiles, _seed_centres(np.array(sorted(sample) or flat_profile), clusters))
+    assigned = _refine(profiles, _seed_centres(*_cells(profiles), clusters))
 
     warehouse = Warehouse(readings.sparkSession, location)
     means = warehouse.store("mean_profiles", _mean_profiles(assigned).drop("cost"))

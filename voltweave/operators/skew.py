@@ -29,14 +29,14 @@ class Segments:
     number: Column
 
 
-def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+def _bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """Return about ``size`` rows drawn uniformly, or all rows if there are fewer."""
     return rows.sample(fraction=size / max(rows.count(), size), seed=0)
 
 
 def _sample_for_cuts(rows: DataFrame) -> DataFrame:
     segments = min(SEGMENTS_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SEGMENTS)
-    return bounded_sample(rows, segments * SAMPLES_PER_SEGMENT)
+    return _bounded_sample(rows, segments * SAMPLES_PER_SEGMENT)
 
 
 def heavy_digests(rows: DataFrame, key: Sequence[str]) -> list[int]:
@@ -46,7 +46,7 @@ def heavy_digests(rows: DataFrame, key: Sequence[str]) -> list[int]:
     return [row.digest for row in heavy.collect()]
 
 
-def _rank_among(cuts: Column, cut_count: int, value: Column) -> Column:
+def rank_among(cuts: Column, cut_count: int, value: Column) -> Column:
     """Count the cuts at or below ``value`` by binary search."""
     strides = [1 << bit for bit in reversed(range(cut_count.bit_length()))]
 
@@ -81,6 +81,6 @@ def cut_heavy_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
     cut_text = "[" + ",".join(row.cut for row in sorted(cuts)) + "]"
     cut_type = ArrayType(sample.schema["position"].dataType)
-    rank = _rank_among(F.from_json(F.lit(cut_text), cut_type, _CUT_FORMAT), len(cuts), position)
+    rank = rank_among(F.from_json(F.lit(cut_text), cut_type, _CUT_FORMAT), len(cuts), position)
     is_heavy = digest.isin(sorted({row.digest for row in cuts}))
     return Segments(is_heavy=is_heavy, number=F.when(is_heavy, rank).otherwise(-1))
