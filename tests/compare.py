@@ -58,6 +58,34 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    """Return how many rows went through exchanges when ``rows`` was collected."""
+
+    def below(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        written, children = step.metrics().get("shuffleRecordsWritten"), step.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(number)) for number in range(children.size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def partitions_read(rows: DataFrame) -> int:
+    """Run a scan and return how many table partitions it touched."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numPartitions").value()
+
+
+def spoil(folder: Path) -> None:
+    """Overwrite the data files below a folder with made-up bytes, so that reading them fails."""
+    for name in data_files(folder):
+        (folder / name).write_bytes(b"no longer Parquet")
+
+
 def data_files(folder: Path) -> set[str]:
     """Return the data files below a folder, by their relative paths."""
     return {str(path.relative_to(folder)) for path in folder.rglob("part-*")}

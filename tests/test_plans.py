@@ -5,10 +5,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import executed_plan
+from voltweave.analytics.hourly import hourly_consumption_stats
+from voltweave.filesystem import Location
 from voltweave.plans import workspace
 from voltweave.plans.concurrency import run_together
+from voltweave.plans.inspection import estimated_bytes, fits_broadcast
 from voltweave.queries.catalog import all_queries
 from voltweave.queries.reports import energy, quality
 from voltweave.session import scoped_settings
@@ -52,6 +56,30 @@ def test_only_computed_rows_are_stored_for_reuse(sample):
     assert Path(workspace.shared_folder(sample.spark)).name in file
 
 
+def test_repeated_rows_are_not_broadcast_for_being_small_on_disk(spark, tmp_path):
+    spark.range(5_000_000).select(F.lit("one id")).write.parquet(str(tmp_path / "copies"))
+    copies = spark.read.parquet(str(tmp_path / "copies"))
+    assert estimated_bytes(copies) < 100_000
+    assert not fits_broadcast(copies) and fits_broadcast(copies.distinct())
+
+
+def test_a_scope_frees_its_scratch_tables_but_not_its_result(spark):
+    steps = []
+
+    def compute():
+        steps.append(workspace.materialise(spark.range(3), "step"))
+        return steps[0]
+
+    assert workspace.materialise_result(spark, compute, "result").count() == 3
+    assert not Location(spark, steps[0].inputFiles()[0]).exists()
+
+
+def test_a_report_for_storing_has_no_global_sort(sample):
+    readings = sample["landed_readings"]
+    assert "rangepartitioning" in executed_plan(hourly_consumption_stats(readings))
+    assert "rangepartitioning" not in executed_plan(hourly_consumption_stats(readings, False))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -1,16 +1,18 @@
 """Stored tables: replacing, layout, exports and upserts. Corrupt lines are made up."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, data_files, executed_plan
+from tests.compare import assert_same_rows, data_files, executed_plan, rows_shuffled
 from tests.rows import values, write_csv, write_table
 from voltweave import schemas
 from voltweave.session import scoped_settings
 from voltweave.sinks import tables
 from voltweave.sinks.exports import write_export
+from voltweave.sinks.journal import Journal
 from voltweave.sinks.keyed import KeyedTable
 from voltweave.sources.exports import read_export
 
@@ -31,6 +33,14 @@ def test_a_folder_that_is_no_table_is_left_alone(make, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("foreign", ["a.txt", "notes.txt", "z.txt"])
+def test_one_foreign_file_among_many_parts_is_noticed(make, tmp_path, foreign):
+    for name in (foreign, *(f"part-{number:05d}.parquet" for number in range(300))):
+        (tmp_path / name).touch()
+    with pytest.raises(FileExistsError, match=foreign):
+        tables.replace_table(make.table(PAIRS, [("a", 1)]), str(tmp_path))
+
+
 def test_the_leftovers_of_a_stopped_write_do_not_block_the_next(make, tmp_path):
     for name in ("_temporary", ".spark-staging-1"):
         (tmp_path / name).mkdir()
@@ -54,7 +64,8 @@ def test_clustering_spreads_equal_rows_over_files(spark, tmp_path):
 def test_a_bucketed_table_is_grouped_without_a_shuffle(make, tmp_path):
     rows = make.table(PAIRS, [("a", 1), ("b", 2), ("a", 3)])
     for _ in range(2):
-        table = tables.save_bucketed(rows, "pairs", str(tmp_path), "key", 4, ["amount"])
+        tables.save_bucketed(rows, str(tmp_path / "it's here"), "key", 4, ["amount"])
+    table = tables.read_bucketed(rows.sparkSession, str(tmp_path / "it's here"), PAIRS, "key", 4)
     totals = table.groupBy("key").sum()
     assert "Exchange" not in executed_plan(totals)
     assert_same_rows(totals.collect(), [("a", 4), ("b", 2)])
@@ -124,5 +135,30 @@ def test_a_small_change_neither_rewrites_nor_shuffles_a_large_snapshot(spark, ma
         merged = table.read()
         assert "LeftAnti, BuildRight" in executed_plan(merged)
         amounts = dict(merged.collect())
-    assert len(amounts) == 20_001 and not (tmp_path / "generation-1").exists()
+    assert len(amounts) == 20_001 and not (tmp_path / "generation-1" / "snapshot").exists()
     assert [amounts[key] for key in ("7", "8", None, "new")] == [107, 8, 100, 100]
+
+
+def test_many_small_upserts_are_read_from_few_folders_without_broadcasts(spark, make, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_every=2)
+    table.replace(spark.range(20_000).selectExpr("string(id) key", "id amount"))
+    for number in range(11):
+        table.upsert(make.table(PAIRS, [("always", number), (str(number), -1)]), number)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = table.read()
+        folders = {Path(file).parent.name for file in merged.inputFiles()}
+        amounts = dict(merged.collect())
+    assert folders == {"snapshot", "since-0", "since-8", "upsert-10"}
+    assert rows_shuffled(merged) < 100
+    assert [amounts[key] for key in ("always", "0", "9", "10", "11")] == [10, -1, -1, -1, 11]
+    some = table.read(before=9, keys=make.table(PAIRS, [("always", 0), ("9", 0), ("none", 0)]))
+    assert_same_rows(some.collect(), [("always", 8), ("9", 9)])
+
+
+def test_a_journal_prepares_a_change_once_and_applies_it_until_it_goes_through(spark, tmp_path):
+    journal, applied = Journal(spark, str(tmp_path)), []
+    with pytest.raises(ZeroDivisionError):
+        journal.change(lambda: "first attempt", lambda _: 1 / 0, number=0)
+    for number in (0, 0, 1):
+        journal.change(lambda: f"change {number}", applied.append, number)
+    assert applied == ["first attempt", "change 1"] and journal.number() == 2

@@ -1,6 +1,8 @@
 """The few folder operations that Spark's Python API lacks, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +11,7 @@ class Location:
     """A path on whichever file system the session resolves it to."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -17,6 +20,10 @@ class Location:
         """Return the full, percent-encoded address."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def qualified(self) -> str:
+        """Return the path with its scheme and host, as readers and writers take it."""
+        return self._files.makeQualified(self._path).toString()
+
     def absolute_path(self) -> str:
         """Return the path from the root of its file system, without scheme or host."""
         return self._files.makeQualified(self._path).toUri().getPath()
@@ -24,15 +31,12 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def first_entries(self, count: int) -> list[str]:
-        """Return the names of up to ``count`` entries, without listing the whole folder."""
-        if not self.exists():
-            return []
-        entries = self._files.listStatusIterator(self._path)
-        names = []
-        while len(names) < count and entries.hasNext():
-            names.append(entries.next().getPath().getName())
-        return names
+    def entries(self) -> Iterator[str]:
+        """Yield the names in this folder, if it exists, without holding all of them at once."""
+        if self.exists():
+            listing = self._files.listStatusIterator(self._path)
+            while listing.hasNext():
+                yield listing.next().getPath().getName()
 
     def matching(self, pattern: str) -> list[str]:
         """Return the paths below this folder that match a glob pattern, relative to it."""
@@ -46,6 +50,25 @@ class Location:
     def touch(self) -> None:
         self._files.createNewFile(self._path)
 
+    def read_text(self) -> str | None:
+        """Return the content of a small file, or None if there is no such file."""
+        if not self.exists():
+            return None
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Give a small file new content in one step, so that a stop leaves the old or the new."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        path = self._files.makeQualified(self._path)
+        draft = path.suffix(".draft")
+        with closing(self._files.create(draft, True)) as stream:
+            stream.write(text.encode())
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(path.toUri(), self._files.getConf())
+        context.rename(draft, path, options)
+
     def move_to(self, target: str) -> None:
         if not self._files.rename(self._path, self._new_path(target)):
             raise OSError(f"could not move {self._path} to {target}")

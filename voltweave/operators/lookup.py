@@ -57,10 +57,8 @@ def join_lookup(
     checked. A computed lookup whose estimate is too large is stored to learn its true size.
     Beyond the limit both sides are shuffled, with heavy keys salted.
     """
-    if not fits_broadcast(lookup):
-        lookup = reusable(lookup, "lookup")
     condition = _same_key(key, match_nulls)
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup) or fits_broadcast(lookup := reusable(lookup, "lookup")):
         lookup = F.broadcast(lookup)
     else:
         facts, lookup = _salted(facts, lookup, key)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+_ROW_BYTES = 8
 _ROW_BY_ROW = {"Project", "Filter"}
 _STORED = {"LogicalRelation", "LocalRelation", "DataSourceV2ScanRelation", "HiveTableRelation"}
 
@@ -16,9 +17,14 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Return whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    """Return whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Repeated rows take almost no room in a file, so rows are counted unless the plan rules them out.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if estimated_bytes(rows) > limit:
+        return False
+    return _optimised_plan(rows).distinctKeys().nonEmpty() or rows.count() * _ROW_BYTES <= limit
 
 
 def is_plain_scan(rows: DataFrame) -> bool:

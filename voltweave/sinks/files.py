@@ -1,53 +1,100 @@
-"""Restoring the original files from a line archive."""
+"""Restoring the original files from a line archive.
 
-from pyspark.sql import DataFrame
+Spark's writers choose their own file names, so the tasks write the files themselves: under a
+hidden name at first, so that a lost task leaves nothing that a reader would pick up. The
+functions that they run are self-contained, and executors need no copy of this package.
+"""
+
+import itertools
+import os
+import posixpath
+import uuid
+from collections.abc import Callable
+
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltweave.filesystem import Location
 
-LINES_PER_BLOCK = 2048
+LINES_PER_BLOCK = 4096
+
+
+def _block_number() -> Column:
+    return F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block")
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
     """Join runs of lines into blocks of bytes, so that all tasks share the sorting of a file."""
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     content = F.concat(F.array_join(in_order, "\n"), F.lit("\n")).cast("binary")
-    block = F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block")
-    return lines.groupBy("file_name", block).agg(content.alias("content"))
+    leads_out = F.array_contains(F.split("file_name", "/"), "..")
+    complaint = F.format_string("file name %s leads out of the folder", "file_name")
+    checked = F.when(leads_out, F.raise_error(complaint)).otherwise(content)
+    return lines.groupBy("file_name", _block_number()).agg(checked.alias("content"))
 
 
-def restore_files(lines: DataFrame, folder: str) -> None:
-    """Write each archived file below ``folder`` under its own name, in UTF-8 with line feeds.
+def _in_tasks(rows: DataFrame, handle: Callable) -> None:
+    """Hand each task's rows to ``handle``, as an iterator of tuples."""
 
-    Spark's writers choose their own file names, so the tasks write through Arrow's file systems.
-    A task streams ready-made blocks into a hidden file and renames it when it is complete, so a
-    lost task leaves nothing that a reader would pick up.
-    """
-    location = Location(lines.sparkSession, folder)
-    location.make_folder()
-    uri = location.uri()
+    def run(batches):
+        handle(row for batch in batches for row in zip(*batch.to_pydict().values()))
+        yield from ()
+
+    rows.mapInArrow(run, "done int").write.format("noop").mode("append").save()
+
+
+def _write_in_place(lines: DataFrame, root: str) -> None:
+    """Let all tasks write their blocks of a file side by side, each at its own byte offset."""
+    attempt = uuid.uuid4()
 
-    def write_files(batches):
-        """Self-contained, so that executors need no copy of this package."""
-        import itertools
-        import posixpath
-        import uuid
+    def unfinished(name: str) -> str:
+        return f"{root}/.{uuid.uuid5(attempt, name).hex}"
 
-        from pyarrow.fs import FileSystem
+    def write(blocks) -> None:
+        for name, offset, content in blocks:
+            with open(os.open(unfinished(name), os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
+                file.seek(offset)
+                file.write(content)
 
+    def finish(names) -> None:
+        for (name,) in names:
+            os.makedirs(posixpath.dirname(f"{root}/{name}"), exist_ok=True)
+            # A second attempt of this task finds some of its files finished already.
+            if os.path.exists(unfinished(name)) or not os.path.exists(f"{root}/{name}"):
+                os.replace(unfinished(name), f"{root}/{name}")
+
+    size = F.sum(F.octet_length("line_text") + 1)
+    offset = F.sum(size).over(Window.partitionBy("file_name").orderBy("block")) - size
+    numbered = lines.select("file_name", "line_text", _block_number())
+    offsets = numbered.groupBy("file_name", "block").agg(offset.alias("offset"))
+    placed = _blocks(lines).join(offsets, ["file_name", "block"])
+    _in_tasks(placed.select("file_name", "offset", "content"), write)
+    _in_tasks(lines.select("file_name").distinct(), finish)
+
+
+def _write_as_streams(lines: DataFrame, uri: str) -> None:
+    """Stream each file's ready-made blocks from one task, as HDFS and object stores demand."""
+
+    def write(blocks) -> None:
         files, root = FileSystem.from_uri(uri)
-        blocks = itertools.chain.from_iterable(zip(b["file_name"], b["content"]) for b in batches)
-        for name, parts in itertools.groupby(blocks, key=lambda block: block[0].as_py()):
-            if ".." in name.split("/"):
-                raise ValueError(f"file name {name} leads out of the folder")
-            parent = posixpath.dirname(f"{root}/{name}")
-            files.create_dir(parent)
-            unfinished = f"{parent}/.{uuid.uuid4().hex}"
+        for name, parts in itertools.groupby(blocks, key=lambda block: block[0]):
+            files.create_dir(posixpath.dirname(f"{root}/{name}"))
+            unfinished = f"{root}/.{uuid.uuid4().hex}"
             with files.open_output_stream(unfinished, compression=None) as stream:
                 for _, content in parts:
-                    stream.write(content.as_buffer())
+                    stream.write(content)
             files.move(unfinished, f"{root}/{name}")
-        yield from ()
 
     by_file = _blocks(lines).repartition("file_name").sortWithinPartitions("file_name", "block")
-    by_file.mapInArrow(write_files, "done int").write.format("noop").mode("append").save()
+    _in_tasks(by_file.select("file_name", "content"), write)
+
+
+def restore_files(lines: DataFrame, folder: str) -> None:
+    """Write each archived file below ``folder`` under its own name, in UTF-8 with line feeds."""
+    location = Location(lines.sparkSession, folder)
+    location.make_folder()
+    if location.uri().startswith("file:"):
+        _write_in_place(lines, location.absolute_path())
+    else:
+        _write_as_streams(lines, location.uri())

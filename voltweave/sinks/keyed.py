@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 from voltweave import schemas
 from voltweave.filesystem import Location
 from voltweave.operators.dedupe import first_per_key
-from voltweave.plans.inspection import estimated_bytes, fits_broadcast
-from voltweave.sinks.tables import FINISHED, replacing_writer
+from voltweave.plans.inspection import estimated_bytes
+from voltweave.session import shuffle_partitions
+from voltweave.sinks.tables import FINISHED, read_bucketed, replacing_writer, save_bucketed
 from voltweave.sources.tables import no_rows
 
 # A new snapshot waits until the upserts have this share of the old one's size. That keeps the
@@ -21,13 +22,32 @@ from voltweave.sources.tables import no_rows
 MIN_SHARE_FOR_SNAPSHOT = 0.1
 
 
+@dataclass(frozen=True)
+class _Version:
+    """What one state of a table is made of, by the numbers of the upserts."""
+
+    snapshot: int
+    buckets: int | None
+    runs: list[range]
+    generation: int
+    upserts: list[int]
+
+    @property
+    def next_number(self) -> int:
+        return max(self.upserts, default=self.generation - 1) + 1
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table of one row per key, kept as a snapshot and the numbered upserts since.
 
-    The folder ``generation-n`` holds the table as it stood before upsert n, and the upserts from
-    n on. A part counts once it is marked as finished and never changes after that, so a stopped
-    write is invisible and a repeated one is skipped. All but the two newest generations are
+    The folder ``generation-n`` holds up to ``snapshot_every`` upserts from number n on. It begins
+    with a snapshot of the table before n or, while the changes are small, with a merged run of
+    earlier upserts. Runs double in length, so a read opens one generation and a logarithmic
+    number of runs. Snapshots are bucketed by key, and are never shuffled to apply the changes.
+
+    A part counts once it is marked as finished and never changes after that, so a stopped write
+    is invisible and a repeated one is skipped. Generations before the second newest snapshot are
     no longer read and can be left to the storage's retention rule. There is one writer at a time.
 
     ``merge`` reduces the rows of each key to one, and must not care how they were batched.
@@ -39,93 +59,109 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
     merge: Callable[[DataFrame], DataFrame] | None = None
-    snapshot_every: int = 64
+    snapshot_every: int = 32
 
     def exists(self) -> bool:
         """Return whether anything has been stored yet."""
-        return bool(self._snapshots() or self._upserts(0))
-
-    def read(self, before: float = math.inf) -> DataFrame:
-        """Return the table now, or as it stood before upsert number ``before``."""
-        start = self._start(before)
-        rows = self._read_snapshot(start)
-        if numbers := [number for number in self._upserts(start) if number < before]:
-            rows = self._apply(rows, self._read_upserts(start, numbers))
-        return rows.select(*self.schema.names)
+        version = self._version()
+        return bool(version.buckets or version.next_number)
+
+    def read(self, before: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
+        """Return the table now, or as it stood before upsert number ``before``.
+
+        With ``keys``, rows whose key it lacks are left out before anything is merged.
+        """
+        version = self._version(before)
+        snapshot, changes = self._snapshot(version), self._changes(version, version.runs)
+        if keys is not None:
+            wanted = keys.select(F.xxhash64(*self.key).alias("_digest")).distinct()
+            found = [part.join(wanted, "_digest", "left_semi") for part in (snapshot, changes)]
+            return self._merge(found[0].unionByName(found[1]))
+        if not version.runs and not version.upserts:
+            return snapshot.select(*self.schema.names)
+        changed = changes.select("_digest")
+        touched = snapshot.join(changed, "_digest", "left_semi")
+        untouched = snapshot.join(changed, "_digest", "left_anti").select(*self.schema.names)
+        return untouched.union(self._merge(touched.unionByName(changes)))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole content of the table."""
-        last = self._start()
-        start = max(self._next_number(last), last + 1) if self.exists() else 0
-        self._write(rows, self._folder(start, "snapshot"), order=-1)
+        version = self._version()
+        start = max(version.next_number, version.generation + 1) if self.exists() else 0
+        folder, buckets = self._folder(start, "snapshot"), shuffle_partitions(self.spark)
+        save_bucketed(self._tagged(rows, order=-1), folder, "_digest", buckets)
+        Location(self.spark, f"{folder}/_buckets-{buckets}").touch()
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Merge ``rows``, one per key, into the table. A stream passes its batch id as number."""
-        start = self._start()
-        number = self._next_number(start) if number is None else number
-        folder = self._folder(start, f"upsert-{number}")
-        if number < start or self._is_finished(folder):
+        version = self._version()
+        number = version.next_number if number is None else number
+        if number < version.generation or number in version.upserts:
             return
-        self._write(rows, folder, order=number)
-        if (number + 1 - start) % self.snapshot_every == 0 and self._outgrew_snapshot(start):
-            self.replace(self.read())
+        self._write(rows, self._folder(version.generation, f"upsert-{number}"), order=number)
+        if len(version.upserts) + 1 >= self.snapshot_every:
+            self._begin_generation(self._version())
 
-    def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        """Merge the changes in. While their keys are few, untouched rows skip the shuffle."""
-        changed = changes.select(F.struct(*self.key).alias("_changed"))
-        if not fits_broadcast(changed) or fits_broadcast(snapshot):
-            return self._merge(snapshot.unionByName(changes))
-        same_key = F.struct(*self.key) == F.col("_changed")
-        touched = snapshot.join(F.broadcast(changed), same_key, "left_semi")
-        untouched = snapshot.join(F.broadcast(changed), same_key, "left_anti")
-        return untouched.drop("_order").unionByName(self._merge(touched.unionByName(changes)))
+    def _begin_generation(self, version: _Version) -> None:
+        changed = estimated_bytes(self._changes(version, version.runs))
+        if changed >= MIN_SHARE_FOR_SNAPSHOT * estimated_bytes(self._snapshot(version)):
+            self.replace(self.read())
+            return
+        first, start, absorbed = version.generation, version.next_number, []
+        for run in version.runs:
+            if len(run) > start - first:
+                break
+            first, absorbed = run.start, [*absorbed, run]
+        merged = self._merge(self._changes(version, absorbed))
+        self._write(merged, self._folder(start, f"since-{first}"), order=start - 1)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         if self.merge:
-            return self.merge(rows.drop("_order"))
-        return first_per_key(rows, self.key, [F.desc("_order")]).drop("_order")
-
-    def _outgrew_snapshot(self, start: int) -> bool:
-        changed = estimated_bytes(self._read_upserts(start, self._upserts(start)))
-        return changed >= MIN_SHARE_FOR_SNAPSHOT * estimated_bytes(self._read_snapshot(start))
-
-    def _folder(self, start: int, part: str) -> str:
-        return f"{self.path}/generation-{start}/{part}"
-
-    def _is_finished(self, folder: str) -> bool:
-        return Location(self.spark, f"{folder}/{FINISHED}").exists()
-
-    def _numbers(self, folder: str, pattern: str) -> list[int]:
-        """Return what ``*`` stands for in the finished folders that match ``pattern``."""
-        markers = Location(self.spark, folder).matching(f"{pattern}/{FINISHED}")
-        return [int(re.search(r"\d+", marker)[0]) for marker in markers]
-
-    def _snapshots(self) -> list[int]:
-        return self._numbers(self.path, "generation-*/snapshot")
-
-    def _upserts(self, start: int) -> list[int]:
-        return self._numbers(self._folder(start, ""), "upsert-*")
-
-    def _start(self, before: float = math.inf) -> int:
-        """Return where the generation starts. That of a table without a snapshot starts at 0."""
-        return max((start for start in self._snapshots() if start <= before), default=0)
-
-    def _next_number(self, start: int) -> int:
-        return max(self._upserts(start), default=start - 1) + 1
-
-    def _read_snapshot(self, start: int) -> DataFrame:
-        folder = self._folder(start, "snapshot")
-        return self._read([folder] if self._is_finished(folder) else [])
-
-    def _read_upserts(self, start: int, numbers: list[int]) -> DataFrame:
-        return self._read([self._folder(start, f"upsert-{number}") for number in numbers])
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        stored = schemas.schema_of(**schemas.types_of(self.schema), _order=schemas.COUNT)
+            return self.merge(rows.select(*self.schema.names)).select(*self.schema.names)
+        return first_per_key(rows, self.key, [F.desc("_order")]).select(*self.schema.names)
+
+    def _folder(self, generation: int, part: str) -> str:
+        return f"{self.path}/generation-{generation}/{part}"
+
+    def _numbers(self, pattern: str) -> list[list[int]]:
+        """Return the numbers in each path below the table that matches ``pattern``."""
+        found = Location(self.spark, self.path).matching(pattern)
+        return [[int(number) for number in re.findall(r"\d+", path)] for path in found]
+
+    def _version(self, before: float = math.inf) -> _Version:
+        """Follow the runs back from the newest generation, newest first, to a snapshot or to 0."""
+        buckets = dict(self._numbers("generation-*/snapshot/_buckets-*"))
+        since = dict(self._numbers(f"generation-*/since-*/{FINISHED}"))
+        start = generation = max((n for n in (*buckets, *since) if n <= before), default=0)
+        runs = []
+        while start in since:
+            runs.append(range(since[start], start))
+            start = since[start]
+        written = self._numbers(f"generation-{generation}/upsert-*/{FINISHED}")
+        upserts = [number for _, number in written if number < before]
+        return _Version(start, buckets.get(start), runs, generation, upserts)
+
+    def _stored_schema(self) -> StructType:
+        columns = schemas.types_of(self.schema)
+        return schemas.schema_of(**columns, _order=schemas.COUNT, _digest=schemas.COUNT)
+
+    def _snapshot(self, version: _Version) -> DataFrame:
+        if not version.buckets:
+            return no_rows(self.spark, self._stored_schema())
+        folder = self._folder(version.snapshot, "snapshot")
+        return read_bucketed(self.spark, folder, self._stored_schema(), "_digest", version.buckets)
+
+    def _changes(self, version: _Version, runs: list[range]) -> DataFrame:
+        folders = [self._folder(run.stop, f"since-{run.start}") for run in runs]
+        folders += [self._folder(version.generation, f"upsert-{n}") for n in version.upserts]
         if not folders:
-            return no_rows(self.spark, stored)
-        return self.spark.read.schema(stored).parquet(*folders)
+            return no_rows(self.spark, self._stored_schema())
+        return self.spark.read.schema(self._stored_schema()).parquet(*folders)
+
+    def _tagged(self, rows: DataFrame, order: int) -> DataFrame:
+        """Rows are matched by a digest of their key, which unlike the key is never null."""
+        tags = {"_order": F.lit(order).cast("long"), "_digest": F.xxhash64(*self.key)}
+        return rows.select(*self.schema.names).withColumns(tags)
 
     def _write(self, rows: DataFrame, folder: str, order: int) -> None:
-        ordered = rows.select(*self.schema.names, F.lit(order).cast("long").alias("_order"))
-        replacing_writer(ordered, folder).parquet(folder)
+        replacing_writer(self._tagged(rows, order), folder).parquet(folder)

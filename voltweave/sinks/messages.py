@@ -12,8 +12,6 @@ from voltweave.functions.times import time_literal
 from voltweave.sources.messages import BODY_FIELDS
 from voltweave.sources.tables import blank_row
 
-END_OF_FEED = datetime(9000, 1, 1)
-
 
 def encode_body(texts: Sequence[Column]) -> Column:
     """Return the JSON body for the twelve texts of a reading; null becomes the empty string."""
@@ -29,15 +27,15 @@ def to_broker_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def tick(spark: SparkSession, time: datetime, schema: StructType = schemas.MESSAGES) -> DataFrame:
+def tick(spark: SparkSession, time: Column, schema: StructType = schemas.MESSAGES) -> DataFrame:
     """Return a control record that carries nothing but an arrival time.
 
     Windows close when the feed's clock passes them, and only arrivals move that clock. A tick
-    moves it on a quiet feed, and one at ``END_OF_FEED`` closes all windows of a feed for good.
+    moves it on a quiet feed, and one far beyond the last arrival closes all its windows for good.
     """
-    return blank_row(spark, schema).withColumn("event_time", time_literal(time))
+    return blank_row(spark, schema).withColumn("event_time", time)
 
 
 def publish_tick(spark: SparkSession, folder: str, time: datetime) -> None:
     """Promise the readers of a feed that nothing will arrive before ``time`` any more."""
-    tick(spark, time).write.mode("append").parquet(folder)
+    tick(spark, time_literal(time)).write.mode("append").parquet(folder)

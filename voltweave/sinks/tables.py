@@ -1,9 +1,12 @@
 """Laying out and storing Parquet tables."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from voltweave.filesystem import Location
 from voltweave.sources.tables import read_table
@@ -13,7 +16,6 @@ FINISHED = "_SUCCESS"
 
 # How the names of Spark's data files, markers, checksums and work folders begin.
 _OWN_PREFIXES = ("part-", "_", ".part-", "._", ".spark-staging-")
-_ENTRIES_CHECKED = 32
 
 
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
@@ -41,10 +43,9 @@ def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     A folder with anything but Spark's own output in it is refused, so that a mistyped target
     costs nobody their files.
     """
-    entries = Location(rows.sparkSession, path).first_entries(_ENTRIES_CHECKED)
-    foreign = [name for name in entries if not name.startswith(_OWN_PREFIXES) and "=" not in name]
-    if foreign:
-        raise FileExistsError(f"{path} is not a table and is left alone: it holds {foreign[0]}")
+    for name in Location(rows.sparkSession, path).entries():
+        if not name.startswith(_OWN_PREFIXES) and "=" not in name:
+            raise FileExistsError(f"{path} is not a table and is left alone: it holds {name}")
     return (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -58,22 +59,48 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], **options: object
+) -> None:
     """Replace the partitions that ``rows`` has rows for, and leave the others as they are."""
-    writer = replacing_writer(rows, path).option("partitionOverwriteMode", "dynamic")
+    writer = replacing_writer(rows, path).options(partitionOverwriteMode="dynamic", **options)
     writer.partitionBy(*partition_by).parquet(path)
 
 
-def save_bucketed(
-    rows: DataFrame, name: str, path: str, key: str, buckets: int, sort_by: Sequence[str] = ()
+@contextmanager
+def _passing_table_name(spark: SparkSession) -> Iterator[str]:
+    """Only catalog tables have buckets. Dropping an external one leaves its files, and its plan."""
+    name = f"voltweave_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def read_bucketed(
+    spark: SparkSession, path: str, schema: StructType, key: str, buckets: int
 ) -> DataFrame:
-    """Store a catalog table hashed on ``key``, which joins and groups on it without a shuffle.
+    """Read what ``save_bucketed`` wrote, so that it joins and groups on ``key`` without a shuffle."""
+    quoted = Location(spark, path).qualified().replace("\\", "\\\\").replace("'", "\\'")
+    with _passing_table_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet"
+            f" CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{quoted}'"
+        )
+        return spark.table(name)
+
+
+def save_bucketed(
+    rows: DataFrame, path: str, key: str, buckets: int, sort_by: Sequence[str] = ()
+) -> None:
+    """Store a table hashed on ``key``.
 
     One task reads a whole bucket, so this suits evenly spread keys only; see ``clustered``.
     """
-    writer = replacing_writer(rows.repartition(buckets, key), path).option("path", path)
-    writer.bucketBy(buckets, key).sortBy(key, *sort_by).saveAsTable(name)
-    return rows.sparkSession.table(name)
+    writer = replacing_writer(rows.repartition(buckets, key), path).format("parquet")
+    writer = writer.option("path", Location(rows.sparkSession, path).qualified())
+    with _passing_table_name(rows.sparkSession) as name:
+        writer.bucketBy(buckets, key).sortBy(key, *sort_by).saveAsTable(name)
 
 
 def with_required(rows: DataFrame, *columns: str) -> DataFrame:
