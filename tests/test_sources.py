@@ -4,14 +4,15 @@ import csv
 import io
 import random
 from datetime import UTC, date, datetime
-from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_shuffled
 from tests.rows import START, message, values, write_csv
 from voltweave import schemas
 from voltweave.session import scoped_settings
+from voltweave.sinks import files
 from voltweave.sinks.files import restore_files
 from voltweave.sinks.messages import to_broker_records
 from voltweave.sources import lenient
@@ -26,8 +27,12 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     contents = {"big.csv": [f"line {n}" * (n % 3) for n in range(3000)], "sub dir/é+%.csv": ["x"]}
     for name, lines in contents.items():
         write_csv(tmp_path / name, *lines, end="\r\n")
-    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        numbered = read_lines(spark, str(tmp_path)).collect()
+    small_splits = {"spark.sql.files.maxPartitionBytes": "4000"}
+    with scoped_settings(spark, {**small_splits, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        read = read_lines(spark, str(tmp_path))
+        numbered = read.collect()
+    assert rows_shuffled(read) == 0
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
     expected = [
         (name, number, text)
         for name, lines in contents.items()
@@ -51,6 +56,24 @@ def test_restored_files_read_back_as_their_archive(spark, make, tmp_path):
     assert_same_rows(list_files(spark, folder).collect(), [("in/Ø b.csv", 20_000), ("only.csv", 2)])
 
 
+def test_a_dominant_file_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    tasks, in_tasks = [], files._in_tasks
+
+    def counting(rows, handle):
+        tasks.append(rows.select(F.spark_partition_id(), "*").toPandas().iloc[:, 0].nunique())
+        in_tasks(rows, handle)
+
+    monkeypatch.setattr(files, "_in_tasks", counting)
+    archive = spark.range(1, 40_000).selectExpr("'a.csv' file_name", "id line_no", "hex(id) line_text")
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        restore_files(archive, str(tmp_path / "mounted"))
+        files._write_as_streams(archive, (tmp_path / "streamed").as_uri())
+    assert tasks[0] > 2
+    for folder in ("mounted", "streamed"):
+        written = (tmp_path / folder / "a.csv").read_text()
+        assert written == "".join(f"{number:X}\n" for number in range(1, 40_000))
+
+
 def test_an_archived_name_cannot_lead_out_of_the_folder(make, tmp_path):
     with pytest.raises(Exception, match="leads out of the folder"):
         restore_files(make.table(schemas.LINES, [("../a.csv", 1, "h")]), str(tmp_path / "stage"))
@@ -101,18 +124,26 @@ def test_lenient_meter_lines(make):
     )
     kept = parsed.where("reason IS NULL")
     assert values(kept, *kept.columns[:8]) == [
-        ("", "NULL", date(2024, 3, 1), 0, Decimal("1.5"), 0, 0, True),
+        ("", "NULL", date(2024, 3, 1), 0, 1.5, 0, 0, True),
         ("r", "n", date(2024, 3, 1), 1, 1, 1, 1, False),
     ]
     dropped = values(parsed, "reason", "field_position")[3:]
     assert dropped == [("field_count", None), ("bad_value", 5), ("bad_value", 3)]
 
 
+def test_lenient_numbers_have_any_number_of_digits(make):
+    numerals = ["10000000000", "99999999999999", "0.123456789012", "-" + "9" * 308, "0." + "3" * 400]
+    others = ["9" * 400, "Infinity", "1d", "0x1p3", "4.1.7", "--"]
+    lines = make.lines(*(f"r,n,2024-03-01,{text},,,,,,true" for text in numerals + others))
+    kept = lenient.parse_meter_lines(lines).where("reason IS NULL")
+    assert values(kept, "consumption_mwh") == [float(text) for text in numerals]
+
+
 def test_meter_fields_in_another_order(make):
     order = [name.replace("reading_timestamp", "timestamp") for name in schemas.READINGS.names]
     lines = make.lines("r,n,2024-03-01T00:00:00Z,1,2,3,220,50,0.9,12,False,True")
     parsed = lenient.parse_meter_lines(lines, order).where("reason IS NULL")
-    assert values(parsed, "power_factor", "outage_flag") == [(Decimal("0.9"), True)]
+    assert values(parsed, "power_factor", "outage_flag") == [(0.9, True)]
 
 
 def test_the_first_usable_line_of_a_node_wins(make):
@@ -123,6 +154,7 @@ def test_the_first_usable_line_of_a_node_wins(make):
 
 def test_only_complete_json_objects_are_decoded(make):
     bodies = [" {} \n", None, "", "[]", "[{}]", '"{}"', "{} x", '{"node_id": "A"', "{'a': 'b'}"]
+    bodies += ["{}{}", "{} junk}", "{}}", "{},{}", "{}]", '{},{"_end":""}]', "null", "5", '""']
     messages = make.messages({"message_id": n, "body": body} for n, body in enumerate(bodies))
     assert values(decode_messages(messages), "message_id", "node_id") == [(0, None)]
 

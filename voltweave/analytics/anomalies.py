@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from voltweave.functions.logic import first_match
 from voltweave.functions.numbers import mean, rounded, rounded_ratio, sample_std
 from voltweave.operators.lookup import join_lookup
+from voltweave.plans.ordering import sorted_if
 from voltweave.plans.workspace import reusable
 
 # Severity labels and the absolute score above which each applies, highest first.
@@ -52,9 +53,9 @@ def _rounded_mean(places: int) -> Column:
     return rounded_ratio(F.col("node_sum"), F.col("node_values"), places)
 
 
-def _signed_report(clean: DataFrame, sigma: float, *extra: Column) -> DataFrame:
+def _signed_report(clean: DataFrame, sigma: float, ordered: bool, *extra: Column) -> DataFrame:
     found = outliers(clean.select(*_IDENTITY, "consumption_mwh"), sigma)
-    return found.orderBy(F.abs("z").desc(), "reading_id").select(
+    return sorted_if(found, ordered, F.abs("z").desc(), "reading_id").select(
         *_IDENTITY,
         rounded("consumption_mwh", 3).alias("consumption_mwh"),
         _rounded_mean(3).alias("mean_consumption"),
@@ -64,23 +65,25 @@ def _signed_report(clean: DataFrame, sigma: float, *extra: Column) -> DataFrame:
     )
 
 
-def zscore_anomalies(clean: DataFrame, sigma: float = 3.0) -> DataFrame:
+def zscore_anomalies(clean: DataFrame, sigma: float = 3.0, ordered: bool = True) -> DataFrame:
     """Return enriched readings beyond ``sigma`` with a signed score, the furthest first."""
-    return _signed_report(clean, sigma)
+    return _signed_report(clean, sigma, ordered)
 
 
-def anomaly_severity(clean: DataFrame) -> DataFrame:
+def anomaly_severity(clean: DataFrame, ordered: bool = True) -> DataFrame:
     """Return enriched readings that reach any of the ``SEVERITIES``, graded, the furthest first."""
     grade = first_match((F.abs("z") > limit, label) for limit, label in SEVERITIES)
     lowest = min(limit for limit, _ in SEVERITIES)
-    return _signed_report(clean, lowest, grade.alias("anomaly_severity"))
+    return _signed_report(clean, lowest, ordered, grade.alias("anomaly_severity"))
 
 
-def zscore_anomalies_abs(readings: DataFrame, sigma: float = 3.0) -> DataFrame:
+def zscore_anomalies_abs(
+    readings: DataFrame, sigma: float = 3.0, ordered: bool = True
+) -> DataFrame:
     """Return unenriched readings beyond ``sigma`` with an absolute score, the furthest first."""
     columns = ("reading_id", "node_id", "reading_timestamp", "consumption_mwh")
     found = outliers(readings.select(*columns), sigma)
-    return found.orderBy(F.abs("z").desc(), "reading_id").select(
+    return sorted_if(found, ordered, F.abs("z").desc(), "reading_id").select(
         *columns,
         _rounded_mean(4).alias("node_mean"),
         rounded("node_std", 4).alias("node_std"),

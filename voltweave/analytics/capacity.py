@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voltweave.functions.logic import ascending, first_match
 from voltweave.functions.numbers import exact, rounded_ratio
+from voltweave.plans.ordering import sorted_if
 
 DECOMMISSION = "DECOMMISSION CANDIDATE"
 
@@ -42,36 +43,37 @@ def _shown(mean_places: int) -> list[Column | str]:
 
 
 def underutilised_nodes(
-    clean: DataFrame, nodes: DataFrame, below_pcts: Sequence[int] = (20, 50)
+    clean: DataFrame, nodes: DataFrame, below_pcts: Sequence[int] = (20, 50), ordered: bool = True
 ) -> DataFrame:
     """Return one row per limit that a node stays under, by the type and region of its readings."""
     ratings = nodes.select("node_id", "node_name", "capacity_mw")
+    order = ascending("utilisation_pct", "node_id", "node_type", "region", "below_pct")
     return (
         _usage(clean, ratings, "node_id", "node_type", "region")
         .withColumn("below_pct", F.explode(F.lit(list(below_pcts))))
         .where(_under(F.col("below_pct")))
         .select("below_pct", *_shown(mean_places=3))
-        .orderBy(*ascending("utilisation_pct", "node_id", "node_type", "region", "below_pct"))
+        .transform(sorted_if, ordered, *order)
     )
 
 
-def utilisation_bands(readings: DataFrame, nodes: DataFrame) -> DataFrame:
+def utilisation_bands(readings: DataFrame, nodes: DataFrame, ordered: bool = True) -> DataFrame:
     """Grade every known node that has readings. One without a utilisation gets the top band."""
     band = first_match((_under(exact(limit)), label) for limit, label in BANDS).otherwise(TOP_BAND)
     return (
         _usage(readings, nodes, "node_id")
         .select(*_shown(mean_places=4), band.alias("utilisation_status"))
-        .orderBy(*ascending("utilisation_pct", "node_id"))
+        .transform(sorted_if, ordered, *ascending("utilisation_pct", "node_id"))
     )
 
 
 def decommission_candidates(
-    readings: DataFrame, nodes: DataFrame, below_pct: float = 20
+    readings: DataFrame, nodes: DataFrame, below_pct: float = 20, ordered: bool = True
 ) -> DataFrame:
     """Return the nodes whose utilisation, rounded as it is shown, is under ``below_pct``."""
     return (
         _usage(readings, nodes, "node_id")
         .select(*_shown(mean_places=4), F.lit(DECOMMISSION).alias("utilisation_status"))
         .where(F.col("utilisation_pct") < below_pct)
-        .orderBy("utilisation_pct", "node_id")
+        .transform(sorted_if, ordered, "utilisation_pct", "node_id")
     )

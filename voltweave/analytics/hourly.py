@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from voltweave.functions.logic import all_present, ascending
 from voltweave.functions.numbers import mean, total
 from voltweave.functions.times import HOUR, elapsed, hour_start
+from voltweave.plans.ordering import sorted_if
 
 
 def _hour(name: str = "hour_bucket") -> Column:
     return hour_start("reading_timestamp").alias(name)
 
 
-def hourly_consumption_stats(readings: DataFrame) -> DataFrame:
+def hourly_consumption_stats(readings: DataFrame, ordered: bool = True) -> DataFrame:
     """Return the mean, lowest and highest consumption per node and calendar hour, in key order."""
     stats = readings.groupBy("node_id", _hour()).agg(
         mean("consumption_mwh").alias("avg_consumption_mwh"),
@@ -24,7 +25,7 @@ def hourly_consumption_stats(readings: DataFrame) -> DataFrame:
         F.max("consumption_mwh").cast("double").alias("max_consumption_mwh"),
         F.count("*").alias("reading_count"),
     )
-    return stats.orderBy(*ascending("node_id", "hour_bucket")).select(
+    return sorted_if(stats, ordered, *ascending("node_id", "hour_bucket")).select(
         "node_id",
         F.year("hour_bucket").alias("year"),
         F.month("hour_bucket").alias("month"),

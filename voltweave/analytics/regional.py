@@ -10,22 +10,45 @@ from pyspark.sql import functions as F
 from voltweave.functions.logic import all_present, ascending
 from voltweave.functions.numbers import mean, rounded, rounded_ratio, sum_or_zero, total
 from voltweave.functions.times import week_start
+from voltweave.plans.ordering import sorted_if
 from voltweave.sources.lenient import PLANNING_MEASURES
 
 SUMMARY_KEY = ("region", "node_type", "date")
 
+_UNITS = 10**8
+_LARGEST_EXACT = 10**7
+
 
 def renewable_sum(generation: str = "generation_mwh") -> Column:
     """Aggregate: the generation of renewable nodes, 0 if there is none."""
     return sum_or_zero(F.when(F.col("is_renewable"), F.col(generation)))
 
 
+def in_planning_units(readings: DataFrame) -> DataFrame:
+    """Split each planning measure into whole hundred-millionths and a double ``<name>_rest``.
+
+    Sums of the former are exact, so that halves round as they are written. The rest is 0 unless a
+    numeral has more than eight decimals or is beyond any real meter, and then loses nothing.
+    """
+    parts = {}
+    for name in PLANNING_MEASURES:
+        units = F.when(F.abs(name) < _LARGEST_EXACT, F.rint(F.col(name) * _UNITS)).otherwise(0.0)
+        parts[name] = units.cast("long").cast("decimal(18,0)")
+        parts[f"{name}_rest"] = F.col(name) - units / _UNITS
+    return readings.withColumns(parts)
+
+
 def node_day_totals(meter_readings: DataFrame, *further_keys: str) -> DataFrame:
-    """Sum leniently parsed meter readings per node and date."""
-    return meter_readings.groupBy("node_id", "date", *further_keys).agg(
-        *[F.sum(name).alias(name) for name in PLANNING_MEASURES],
-        F.count_if("outage_flag").alias("outages"),
-        F.count("*").alias("readings"),
+    """Sum leniently parsed meter readings per node and date, ``in_planning_units``."""
+    parts = [part for name in PLANNING_MEASURES for part in (name, f"{name}_rest")]
+    return (
+        in_planning_units(meter_readings)
+        .groupBy("node_id", "date", *further_keys)
+        .agg(
+            *[F.sum(part).alias(part) for part in parts],
+            F.count_if("outage_flag").alias("outages"),
+            F.count("*").alias("readings"),
+        )
     )
 
 
@@ -35,13 +58,25 @@ def regional_summary(totals: DataFrame, *extra_aggregates: Column) -> DataFrame:
     ``totals`` has the columns of ``node_day_totals`` and the node's region, type and flag.
     """
     readings = F.sum("readings")
+
+    def energy(name: str, counts: Column = F.lit(True)) -> Column:
+        units, rest = (sum_or_zero(F.when(counts, F.col(part))) for part in (name, f"{name}_rest"))
+        inexact = rounded(units.cast("double") / _UNITS + rest, 4)
+        return F.when(rest == 0, rounded(units, -4) / _UNITS).otherwise(inexact)
+
+    def average(name: str) -> Column:
+        units, rest = F.sum(name), F.sum(f"{name}_rest")
+        exact = rounded_ratio(units, readings.cast("decimal(20,0)") * _UNITS, 6)
+        inexact = rounded((units.cast("double") / _UNITS + rest) / readings, 6)
+        return F.when(rest == 0, exact).otherwise(inexact)
+
     return totals.groupBy(*SUMMARY_KEY).agg(
-        rounded(F.sum("consumption_mwh"), 4).alias("total_consumption_mwh"),
-        rounded(F.sum("generation_mwh"), 4).alias("total_generation_mwh"),
-        rounded(F.sum("net_flow_mwh"), 4).alias("net_flow_mwh"),
-        rounded_ratio(F.sum("power_factor"), readings, 6).alias("avg_power_factor"),
+        energy("consumption_mwh").alias("total_consumption_mwh"),
+        energy("generation_mwh").alias("total_generation_mwh"),
+        energy("net_flow_mwh").alias("net_flow_mwh"),
+        average("power_factor").alias("avg_power_factor"),
         F.sum("outages").alias("outage_count"),
-        rounded(renewable_sum(), 4).alias("renewable_generation_mwh"),
+        energy("generation_mwh", F.col("is_renewable")).alias("renewable_generation_mwh"),
         readings.alias("reading_count"),
         *extra_aggregates,
     )
@@ -49,16 +84,18 @@ def regional_summary(totals: DataFrame, *extra_aggregates: Column) -> DataFrame:
 
 def top_renewable_generators(summary: DataFrame, count: int = 5) -> DataFrame:
     """Return the pairs of region and node type with most renewable generation in the summary."""
-    daily = F.col("renewable_generation_mwh").cast("decimal(28,4)")
+    daily = F.col("renewable_generation_mwh")
+    exact = daily.try_cast("decimal(28,4)")
+    beyond_decimals = sum_or_zero(F.when(exact.isNull(), daily))
     return (
         summary.groupBy("region", "node_type")
-        .agg(total(daily).alias("total_renewable"))
+        .agg((F.zeroifnull(total(exact)) + beyond_decimals).alias("total_renewable"))
         .orderBy(F.desc("total_renewable"), *ascending("region", "node_type"))
         .limit(count)
     )
 
 
-def daily_renewable_share(readings: DataFrame, nodes: DataFrame) -> DataFrame:
+def daily_renewable_share(readings: DataFrame, nodes: DataFrame, ordered: bool = True) -> DataFrame:
     """Return generation per date and present region, and the percentage that is renewable."""
     generation = F.sum("generation_mwh")
     return (
@@ -71,7 +108,7 @@ def daily_renewable_share(readings: DataFrame, nodes: DataFrame) -> DataFrame:
             rounded(renewable_sum(), 2).alias("renewable_generation_mwh"),
             rounded_ratio(renewable_sum() * 100, generation, 2).alias("renewable_pct"),
         )
-        .orderBy(*ascending("reading_date", "region"))
+        .transform(sorted_if, ordered, *ascending("reading_date", "region"))
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from voltweave.functions.numbers import exact, rounded, rounded_ratio
 from voltweave.operators.sequence import along, previous
-from voltweave.plans.workspace import materialise
+from voltweave.plans.workspace import materialise_result
 from voltweave.schemas import READING_ORDER
 
 
@@ -20,21 +20,26 @@ def is_spike(current: Column, before: Column, fraction: float = 0.5) -> Column:
     return F.abs(current - before) > F.abs(before) * exact(fraction)
 
 
-def demand_spikes(clean: DataFrame, fraction: float = 0.5) -> DataFrame:
-    """Return all spikes of the clean readings with their signed change, the largest first."""
+def _spikes(clean: DataFrame, fraction: float) -> DataFrame:
     identity = ("reading_id", "node_id", "node_type", "region", "reading_timestamp")
     current, before = F.col("consumption_mwh"), F.col("previous")
     steps = with_previous_consumption(clean.select(*identity, current))
-    found = steps.where(is_spike(current, before, fraction)).select(
+    return steps.where(is_spike(current, before, fraction)).select(
         *identity,
         rounded(current, 3).alias("consumption_mwh"),
         rounded(before, 3).alias("prev_hour_consumption"),
         rounded(current - before, 3).alias("hour_delta_mwh"),
         rounded_ratio((current - before) * 100, before, 2).alias("pct_change"),
     )
+
+
+def demand_spikes(clean: DataFrame, fraction: float = 0.5, ordered: bool = True) -> DataFrame:
+    """Return all spikes of the clean readings with their signed change, the largest first."""
+    if not ordered:
+        return _spikes(clean, fraction)
     # A global sort samples its input first, which would run the window over all readings twice.
-    largest_first = [F.abs("pct_change").desc_nulls_last(), "reading_id"]
-    return materialise(found, "spikes").orderBy(*largest_first)
+    found = materialise_result(clean.sparkSession, lambda: _spikes(clean, fraction), "spikes")
+    return found.orderBy(F.abs("pct_change").desc_nulls_last(), "reading_id")
 
 
 def top_demand_spikes(readings: DataFrame, fraction: float = 0.5, count: int = 20) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from voltweave.functions.logic import ascending
 from voltweave.functions.numbers import exact, rounded, rounded_ratio
+from voltweave.plans.ordering import sorted_if
 
 
 def _daily_totals(readings: DataFrame, key: str, measure: str) -> DataFrame:
@@ -48,7 +49,7 @@ def rolling_consumption(readings: DataFrame, days: int = 7) -> DataFrame:
 
 
 def consumption_surge_nodes(
-    readings: DataFrame, nodes: DataFrame, days: int = 7, factor: float = 1.2
+    readings: DataFrame, nodes: DataFrame, days: int = 7, factor: float = 1.2, ordered: bool = True
 ) -> DataFrame:
     """Return the nodes whose own latest daily consumption exceeds ``factor`` times its mean."""
     daily = _daily_totals(readings, "node_id", "consumption_mwh")
@@ -73,11 +74,11 @@ def consumption_surge_nodes(
             "days_in_window",
             rounded_ratio((scaled - frame_sum) * 100, frame_sum, 2).alias("pct_above_avg"),
         )
-        .orderBy(F.desc_nulls_last("pct_above_avg"), "node_id")
+        .transform(sorted_if, ordered, F.desc_nulls_last("pct_above_avg"), "node_id")
     )
 
 
-def generation_trend(clean: DataFrame, days: int = 30) -> DataFrame:
+def generation_trend(clean: DataFrame, days: int = 30, ordered: bool = True) -> DataFrame:
     """Return daily generation and its moving mean by the region that each reading carries."""
     daily = _daily_totals(clean.where(F.col("region").isNotNull()), "region", "generation_mwh")
     return (
@@ -89,11 +90,13 @@ def generation_trend(clean: DataFrame, days: int = 30) -> DataFrame:
             _frame_mean().alias(f"moving_avg_{days}day_mwh"),
             "days_in_window",
         )
-        .orderBy("region", "reading_date")
+        .transform(sorted_if, ordered, "region", "reading_date")
     )
 
 
-def generation_trend_joined(readings: DataFrame, nodes: DataFrame, days: int = 30) -> DataFrame:
+def generation_trend_joined(
+    readings: DataFrame, nodes: DataFrame, days: int = 30, ordered: bool = True
+) -> DataFrame:
     """Return the generation trend by each node's present region, averaging rounded days."""
     daily = (
         _daily_totals(readings, "node_id", "generation_mwh")
@@ -109,5 +112,5 @@ def generation_trend_joined(readings: DataFrame, nodes: DataFrame, days: int = 3
             F.col("daily").cast("double").alias("daily_generation_mwh"),
             _frame_mean().alias(f"moving_avg_{days}d"),
         )
-        .orderBy(*ascending("region", "day"))
+        .transform(sorted_if, ordered, *ascending("region", "day"))
     )

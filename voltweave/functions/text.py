@@ -1,5 +1,7 @@
 """Conversions from delivered text to typed values. Text that does not convert gives null."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -15,6 +17,8 @@ from pyspark.sql.types import (
 # The ways in which a CSV field says that it has no value.
 NULL_TOKENS = ("", "NULL", "null")
 
+_DIGITS_OF_LARGEST_DOUBLE = 309
+
 
 def has_value(text: Column) -> Column:
     """Return whether a CSV field holds anything but a null token."""
@@ -34,6 +38,13 @@ def to_number(text: Column, kind: DecimalType) -> Column:
     return F.when(~(text.contains("e") | text.contains("E")), text.try_cast(kind))
 
 
+def to_double(text: Column) -> Column:
+    """Convert a plain decimal numeral of any length to the nearest double, if that is finite."""
+    number = F.when(~text.rlike("[^0-9.+ -]"), text.try_cast("double"))
+    surely_finite = F.octet_length(text) < _DIGITS_OF_LARGEST_DOUBLE
+    return F.when(surely_finite | (F.abs(number) < math.inf), number)
+
+
 def _starts_with_date(text: Column) -> Column:
     """Rule out what a cast would let through: a bare year or month, and the year 0."""
     dashes = (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")

@@ -6,13 +6,16 @@ be named and "first in the delivery" has a meaning. Large files are split over t
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from voltweave import schemas
 from voltweave.filesystem import Location
 from voltweave.plans.concurrency import spread_if_small
 from voltweave.plans.workspace import materialise
-from voltweave.sources.tables import read_table
+from voltweave.sources.tables import no_rows, read_table
 
+# By default a file stream passes over files that are a week older than the newest it has seen.
+_ANY_AGE = "3650000d"
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 _SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
 
@@ -38,12 +41,16 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def read_blocks(
-    spark: SparkSession, location: str, line_separator: str | None = None, streaming: bool = False
-) -> DataFrame:
-    """Read the lines below ``location``, each with the file split (block) that it came from."""
-    reader = spark.readStream if streaming else spark.read
-    text = reader.text(location, lineSep=line_separator, recursiveFileLookup=True)
+def file_stream(spark: SparkSession, max_files_per_trigger: int | None = None) -> DataStreamReader:
+    """Return a reader of all files that appear below a folder, however old their own times are."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader
+
+
+def _with_blocks(text: DataFrame) -> DataFrame:
+    """Give each line the file split (block) that it came from."""
     return text.select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block_start"),
@@ -52,12 +59,25 @@ def read_blocks(
     )
 
 
+def stream_blocks(
+    spark: SparkSession,
+    inbox: str,
+    line_separator: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream the lines of the files that appear in ``inbox``, for ``number_lines`` to number."""
+    Location(spark, inbox).make_folder()
+    reader = file_stream(spark, max_files_per_trigger)
+    return _with_blocks(reader.text(inbox, lineSep=line_separator))
+
+
 def number_lines(blocks: DataFrame, location: str) -> DataFrame:
     """Number the lines of each file from 1 without sorting them.
 
     A task reads a block from start to end, so consecutive row ids give a line's place in its
     block. A first pass counts the lines of each block; a prefix sum makes offsets of the counts.
-    These are stored, so that Spark sees how few they are and leaves the lines where they lie.
+    These are broadcast, so the lines stay where they lie: there is one offset per file split,
+    which is no more than Spark itself holds in memory to plan the scan.
     """
     block = ["uri", "block_start", "block_length", "task"]
     tagged = blocks.withColumns(
@@ -74,7 +94,7 @@ def number_lines(blocks: DataFrame, location: str) -> DataFrame:
         )
     )
     offset = F.coalesce("offset", F.raise_error("files were split differently in the two passes"))
-    return tagged.join(materialise(offsets, "line-offsets"), block, "left").select(
+    return tagged.join(F.broadcast(materialise(offsets, "line-offsets")), block, "left").select(
         "file_name", (F.col("row_id") + offset).alias("line_no"), "line_text"
     )
 
@@ -87,8 +107,14 @@ def read_lines(spark: SparkSession, location: str, line_separator: str | None =
     """
     if location.rstrip("/").endswith(".parquet"):
         return spread_if_small(read_table(spark, location, schemas.LINES))
-    # Unless this is set, the size of a split follows the number of live executors, and losing
-    # one between the two passes of ``number_lines`` would change the blocks.
-    if spark.conf.get(_MIN_SPLITS, None) is None:
-        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
-    return number_lines(read_blocks(spark, location, line_separator), location)
+    # Unless this is set, the size of a split follows the number of live executors, and losing one
+    # between the two passes of ``number_lines`` would change the blocks. A scan keeps the settings
+    # of the session that began it, so a copy of the caller's is enough.
+    steady = spark._jsparkSession.cloneSession()
+    splits = spark.conf.get(_MIN_SPLITS, None) or str(spark.sparkContext.defaultParallelism)
+    steady.conf().set(_MIN_SPLITS, splits)
+    reader = steady.read().option("recursiveFileLookup", True)
+    if line_separator is not None:
+        reader = reader.option("lineSep", line_separator)
+    blocks = _with_blocks(DataFrame(reader.text(location), spark))
+    return number_lines(no_rows(spark, blocks.schema).union(blocks), location)

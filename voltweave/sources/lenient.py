@@ -7,10 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from voltweave import schemas
-from voltweave.functions.text import leading_date, reads_true, to_number
+from voltweave.functions.text import leading_date, reads_true, to_double
 from voltweave.sources.csv_lines import check_lines, field, has_at_least, split_fields
 
 # The order of the fields in a meter file.
@@ -30,13 +29,10 @@ METER_FIELDS = (
 
 PLANNING_MEASURES = ("consumption_mwh", "generation_mwh", "net_flow_mwh", "power_factor")
 
-# Wide enough that sums are rounded once, at the end, and narrow enough to be held in a long.
-PLANNING_NUMBER = DecimalType(18, 8)
-
 
 def number_or_zero(text: Column) -> Column:
-    """Return 0 for absent or empty text, the number if it is one, and null otherwise."""
-    return to_number(F.when(text != "", text).otherwise("0"), PLANNING_NUMBER)
+    """Return 0 for absent or empty text, the nearest double for a numeral, and else null."""
+    return F.when(text != "", to_double(text)).otherwise(0.0)
 
 
 def _as_written(position: int) -> Column:

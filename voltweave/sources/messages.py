@@ -4,17 +4,19 @@ A message is a row of ``schemas.MESSAGES``. Its body is a JSON object of the rea
 which every value is a string. The functions here take batch and streaming DataFrames alike.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from voltweave import schemas
 from voltweave.functions.logic import first_match
 from voltweave.functions.text import convert, to_exact_flag
 from voltweave.functions.times import from_instant
 from voltweave.plans.barrier import evaluated_once
+from voltweave.sources.files import file_stream
 
 # The name that each reading column has in a body, in the order of the columns.
 BODY_FIELDS = {
@@ -26,7 +28,8 @@ NOT_OBJECT = "not_object"
 MISSING_KEY = "missing_key"
 BAD_VALUE = "bad_value"
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_malformed", "allowSingleQuotes": "false"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false"}
+_END_MARK = uuid.uuid4().hex[:16]
 
 
 def read_feed(
@@ -36,10 +39,7 @@ def read_feed(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the Parquet files that appear below ``folder``, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return file_stream(spark, max_files_per_trigger).schema(schema).parquet(folder)
 
 
 def from_broker_records(records: DataFrame) -> DataFrame:
@@ -53,19 +53,27 @@ def from_broker_records(records: DataFrame) -> DataFrame:
 
 
 def parse_bodies(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Parse the fields of the given reading columns, for ``body_text`` and ``is_object``."""
-    names = [*(BODY_FIELDS[name] for name in columns), "_malformed"]
-    schema = schemas.schema_of(**dict.fromkeys(names, schemas.TEXT))
-    # The JSON parser stops at the end of the first value and would overlook trailing text.
-    body = F.col("body")
-    closed = body.endswith("}") | F.btrim(body, F.lit(" \t\r\n")).endswith("}")
-    parsed = F.from_json(F.when(closed, body), schema, _JSON_OPTIONS)
-    return messages.withColumn("_fields", evaluated_once(parsed))
+    """Parse the fields of the given reading columns, for ``body_text`` and ``is_object``.
+
+    The JSON parser stops at the end of the first value and would overlook whatever follows. So
+    the body is parsed as the first of two elements of an array, and spans one whole object only
+    if the second, a mark that no sender can know, is found right after it.
+    """
+    names = [*(BODY_FIELDS[name] for name in columns), "_end"]
+    schema = ArrayType(schemas.schema_of(**dict.fromkeys(names, schemas.TEXT)))
+    marked = F.concat(F.lit("["), "body", F.lit(f',{{"_end":"{_END_MARK}"}}]'))
+    parsed = F.from_json(marked, schema, _JSON_OPTIONS)
+    whole = F.get("_elements", 1)["_end"] == _END_MARK
+    return (
+        messages.withColumn("_elements", evaluated_once(parsed))
+        .withColumn("_fields", F.when(whole, F.get("_elements", 0)))
+        .drop("_elements")
+    )
 
 
 def is_object() -> Column:
     """Return whether a parsed body is a complete JSON object."""
-    return F.col("_fields").isNotNull() & F.col("_fields._malformed").isNull()
+    return F.col("_fields").isNotNull()
 
 
 def _body_field(column: str) -> Column:
