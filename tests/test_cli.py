@@ -1,11 +1,13 @@
 """The command line, run in the test session."""
 
+import os
+
 import pytest
 
-from tests.rows import START, message, series, write_csv, write_table
+from tests.rows import START, at, message, series, values, write_csv, write_table
 from voltweave import schemas
 from voltweave.cli import main
-from voltweave.streaming.catalog import STREAMS
+from voltweave.streaming.catalog import STREAMS, StreamSetup
 
 NODE = "A,Mill,Wind,West,,100,true,,,,"
 READING = "r,A,2024-03-01T00:00:00Z,1,2,,,,,,,True"
@@ -20,6 +22,10 @@ COMMANDS = {
     "direct-warehouse --files {files} --target {out}": "Mill",
     "export --landing {files}/landing --target {out}": "A-0000",
     "publish --readings {files}/readings --target {out}": '"node_id":"A"',
+    "files-to-alerts --readings {files}/readings --feed {out}/feed --target {out}": "Outage",
+    "compact --table {files}/landing --file-bytes 1000": "bytes",
+    "update-nodes --files {files}/nodes --valid-from 2024-03-01 --feed {files}/feed"
+    " --data {data} --target {out}": "status",
     "restore --archive {data}/node_lines.parquet --target {out}": "later/a.csv",
     "message-summary --feed {files}/feed --nodes {files}/master --target {out}": "hour_bucket",
     "refresh-hourly --arrivals {files}/landing --target {out}": "",
@@ -53,10 +59,24 @@ def test_command_runs_and_shows_its_result(awkward, files, tmp_path, capsys, cap
 @pytest.mark.parametrize("name", STREAMS)
 def test_every_named_stream_starts_on_an_empty_feed(awkward, tmp_path, name):
     (tmp_path / "feed").mkdir()
-    job = STREAMS[name](str(tmp_path / "feed"), awkward, str(tmp_path / "out")).catch_up()
+    setup = StreamSetup(str(tmp_path / "feed"), awkward, str(tmp_path / "out"), max_files=5)
+    job = STREAMS[name](setup).catch_up()
     assert job.counters and not any(counts["rows_read"] for counts in job.counters.values())
 
 
+def test_the_monitor_takes_its_settings_and_a_batch_limit(spark, awkward, tmp_path):
+    for number, arrival in enumerate((START, at(minutes=1), at(hours=1))):
+        rows = [message(number, arrival, "hot", voltage_kv=200)]
+        write_table(tmp_path / "feed" / f"{number}.parquet", schemas.MESSAGES, rows)
+        os.utime(tmp_path / "feed" / f"{number}.parquet", (1e9 + number, 1e9 + number))
+    places = ["--feed", tmp_path / "feed", "--data", awkward.folder, "--target", tmp_path / "out"]
+    settings = ["--settings", '{"overvoltage_window": 60, "end_included": true}']
+    main(["stream", "monitor", *map(str, places), *settings, "--max-files", "2", "--once"])
+    windows = spark.read.parquet(str(tmp_path / "out" / "overvoltage"))
+    assert sorted(values(windows, "window_end")) == [START, at(minutes=1)]
+    assert (tmp_path / "out" / "_checkpoints" / "faults" / "commits" / "1").exists()
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["list"])
     assert "The five nodes that were out longest" in capsys.readouterr().out

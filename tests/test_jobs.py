@@ -8,26 +8,23 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_same_rows, data_files
+from tests.compare import assert_same_rows, data_files, partitions_read, run_sql, spoil, tuples
 from tests.rows import START, at, series, values, write_csv
 from voltweave.analytics.hourly import hourly_node_summary
 from voltweave.analytics.replays import clean_readings
 from voltweave.functions.times import DAY
-from voltweave.jobs import loads, merges, message_summary, stores, transfer
+from voltweave.jobs import compaction, loads, merges, message_summary, stores, transfer
 from voltweave.jobs.checks import ReconciliationError, require_equal
+from voltweave.jobs.file_alerts import alert_on_files
 from voltweave.jobs.hourly_refresh import HourlySummaryStore
 from voltweave.jobs.loads import Delivery
 from voltweave.jobs.regional_summary import build_regional_summary
 from voltweave.jobs.warehouses import build_landing_warehouse, landing_audit
+from voltweave.queries.storage.tables import landing_compaction
 from voltweave.sinks.keyed import KeyedTable
 from voltweave.sources.messages import decode_messages, read_feed
-
-
-def partitions_read(rows):
-    """Run a scan and return how many table partitions it touched."""
-    rows.collect()
-    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply("numPartitions").value()
+from voltweave.streaming.job import StreamJob
+from voltweave.streaming.rules import fault_alerts
 
 
 def test_the_regional_summary_reports_what_it_drops_and_replaces_itself(spark, tmp_path):
@@ -63,6 +60,27 @@ def test_one_bad_line_aborts_its_folder_only_and_is_named(spark, tmp_path):
     assert (named.file_name, named.line_no, named.field_position) == ("bad/2.csv", 3, 5)
 
 
+def test_a_strict_load_adds_sound_deliveries_and_a_bad_one_changes_nothing(spark, tmp_path):
+    def load(folder, consumption, **options):
+        line = f",r,A,,{consumption}" + "," * 10
+        write_csv(tmp_path / consumption / folder / "1.csv", line)
+        files = Delivery(spark, str(tmp_path / consumption))
+        table = loads.load_exports(files, str(tmp_path / "out"), **options).rows
+        return sorted(values(table, "folder", "consumption_mwh"))
+
+    assert load("007", "1") == load("007", "oops") == load("bad", "junk") == [("007", 1)]
+    assert load("day 2", "2") == load("day 2", "2") == [("007", 1), ("day 2", 2)]
+    assert load("day 3", "3", replace=True) == [("day 3", 3)]
+
+
+def test_the_regional_summary_rounds_halves_exactly_and_keeps_any_number(spark, tmp_path):
+    nodes = Delivery(spark, write_csv(tmp_path / "nodes" / "n.csv", "A,,Wind,West,,1,true"))
+    lines = [f"r,A,2024-03-01,1.000025,{10**30},0.000024999999,0.9000005,,,false"] * 2
+    meters = Delivery(spark, write_csv(tmp_path / "meters" / "m.csv", *lines))
+    (row,) = build_regional_summary(nodes, meters, str(tmp_path / "out"))["summary"].collect()
+    assert row[3:7] == (2.0001, 2e30, 0.0, 0.900001)
+
+
 def test_nodes_with_other_separators(spark, tmp_path):
     folder = write_csv(tmp_path / "in" / "n.csv", 'A;"Mill; old";Gas, peak' + ";" * 8, "B", end="|")
     load = loads.load_nodes(Delivery(spark, folder, ";", "|"), str(tmp_path / "out"))
@@ -103,7 +121,9 @@ def test_the_time_store_can_be_partitioned_by_hour(make, tmp_path):
 def test_a_bucketed_landing_warehouse_replaces_a_ranged_one_with_equal_totals(make, tmp_path):
     rows = series("A", DAY, consumption_mwh=[1, 9], outage_flag=[True, True])
     tables = make.landing(rows + series("B", consumption_mwh=[4])), make.nodes(A={})
-    ranged = landing_audit(build_landing_warehouse(*tables, str(tmp_path))).collect()
+    dated = build_landing_warehouse(*tables, str(tmp_path))
+    assert partitions_read(dated["landing"].where("reading_date = '2024-03-02'")) == 1
+    ranged = landing_audit(dated).collect()
     bucketed = landing_audit(build_landing_warehouse(*tables, str(tmp_path), buckets=2)).collect()
     assert ("surges", 1, 9.0) in ranged
     assert_same_rows(bucketed, ranged)
@@ -122,6 +142,7 @@ def test_published_messages_are_in_order_and_decode_to_the_loaded_rows(sample, t
     order = [(row["partition_key"], row["message_id"]) for table in tables for row in table]
     load = loads.load_readings(files, str(tmp_path / "loaded"))
     assert order == sorted(order) and publication.sent == len(order)
+    assert len({message_id for _, message_id in order}) == len(order)
     assert publication.sent + publication.skipped == load.accepted + load.rejected
 
     compared = ["reading_id", "reading_timestamp", "consumption_mwh", "voltage_kv"]
@@ -182,11 +203,77 @@ def test_a_refresh_keeps_unchanged_dates_and_survives_a_stop(spark, make, tmp_pa
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
         patched.setattr(KeyedTable, "upsert", lambda *_: 1 / 0)
         store.refresh(make.landing(arrivals))
-    store.refresh(make.landing(arrivals))
+    changes = values(store.refresh(make.landing(arrivals)), "hour_bucket", "change_type")
+    moved = [(at(days=1), "deleted"), (at(days=2), "deleted"), (at(days=5), "inserted")]
+    assert_same_rows(changes, [*moved, (None, "updated")])
     after = data_files(tmp_path / "summary")
     rebuilt = hourly_node_summary(clean_readings(make.landing(first + arrivals)))
-    assert_same_rows(store.read().drop("reading_date").collect(), rebuilt.collect())
+    plain = spark.read.parquet(str(tmp_path / "summary"))
+    assert_same_rows(plain.drop("reading_date").collect(), rebuilt.collect())
+    assert_same_rows(store.read().collect(), plain.collect())
     assert [name.partition("/")[0] for name in before & after] == ["reading_date=2024-03-01"]
 
     assert store.refresh(make.landing(arrivals)).isEmpty()
     assert data_files(tmp_path / "summary") == after
+
+
+def test_a_refresh_does_not_read_the_dates_that_arrivals_leave_alone(spark, make, tmp_path):
+    first = series("A", DAY, consumption_mwh=[1, 2])
+    store = HourlySummaryStore(spark, str(tmp_path))
+    store.build(make.landing(first))
+    for table in ("summary", "clean"):
+        spoil(tmp_path / table / "reading_date=2024-03-01")
+    replay, correction = ({**row, "event_time": at(days=9)} for row in first)
+    changes = store.refresh(make.landing([replay, {**correction, "consumption_mwh": 7}]))
+    assert values(changes, "change_type", "total_consumption_mwh") == [("updated", 7.0)]
+
+
+def test_files_become_alerts_with_unique_keys_once(sample, tmp_path, monkeypatch):
+    spark, places = sample.spark, (str(tmp_path / "feed"), str(tmp_path / "alerts"))
+    files = Delivery(spark, sample.path("reading_lines"))
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(StreamJob, "catch_up", lambda _: 1 / 0)
+        alert_on_files(files, *places)
+    run = alert_on_files(files, *places)
+    published = transfer.publish_readings(files, str(tmp_path / "elsewhere"))
+    expected = fault_alerts(decode_messages(published.messages), carried=run.alerts.columns[:2])
+    assert_same_rows(run.alerts.drop("event_time").collect(), expected.drop("event_time").collect())
+    assert (run.sent, run.skipped) == (published.sent, published.skipped) and run.alerted > 0
+
+    later = Delivery(spark, write_csv(tmp_path / "later" / "r.csv", "r,A,,,,,,,,,,True"))
+    for _ in range(2):
+        again = alert_on_files(later, *places)
+    ids = values(again.alerts, "message_id")
+    assert again.alerted == 1 and len(set(ids)) == len(ids) == run.alerted + 1
+
+
+def test_a_stopped_compaction_loses_nothing_and_a_second_rewrites_nothing(make, tmp_path, monkeypatch):
+    rows = [
+        {**row, "event_time": at(days=number % 6), "reading_timestamp": at(days=0) if number else None}
+        for node in "CAB"
+        for number, row in enumerate(series(node, consumption_mwh=range(12)))
+    ]
+    stored = stores.store_as_arrived(make.landing(rows + rows[:5]), str(tmp_path))
+    expected, before = stored.collect(), data_files(tmp_path)
+    job = compaction.Compaction(stored.sparkSession, str(tmp_path))
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(compaction, "replace_partitions", lambda *_, **__: 1 / 0)
+        job.run()
+    spoil(tmp_path / "reading_date=2024-03-01")
+    job.run()
+    merged, undated = sorted(name for name in data_files(tmp_path) if not name.startswith("_"))
+    nodes = pq.ParquetFile(tmp_path / merged).read()["node_id"].to_pylist()
+    assert len(before) == 7 and undated in before and nodes == sorted(nodes)
+    assert_same_rows(stored.sparkSession.read.parquet(str(tmp_path)).collect(), expected)
+    job.run()
+    assert {merged, undated} <= data_files(tmp_path)
+
+
+def test_the_compaction_report_accounts_for_every_row(awkward):
+    report = landing_compaction(awkward.spark, awkward.folder).collect()
+    contents = """
+        SELECT reading_timestamp::DATE, count(*), count(DISTINCT reading_id),
+            count(DISTINCT event_time::DATE), sum(consumption_mwh)::DOUBLE
+        FROM landed_readings GROUP BY ALL"""
+    assert_same_rows([row[:5] for row in report], tuples(run_sql(contents, awkward.folder)))
+    assert all(row.files_before >= row.arrival_dates and row.files_after == 1 for row in report)

@@ -1,29 +1,35 @@
 """Streaming jobs: when they emit, and that batching, restarts and failures change nothing."""
 
-from datetime import timedelta
+import os
+from datetime import datetime, timedelta
 from itertools import count, pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, data_files
-from tests.rows import START, at, message, values, write_csv, write_table
+from tests.compare import assert_same_rows, data_files, partitions_read, spoil
+from tests.rows import START, at, message, series, values, write_csv, write_table
 from voltweave import schemas
 from voltweave.filesystem import Location
 from voltweave.functions.times import MINUTE
+from voltweave.jobs.activity_refresh import activity_changes, activity_refresh_job
+from voltweave.jobs.compaction import Compaction
 from voltweave.operators.lookup import note_heavy_keys
-from voltweave.queries.streams.monitoring import alert_latency_report
+from voltweave.plans.workspace import shared_folder
+from voltweave.queries.streams.monitoring import alert_latency_report, overvoltage_latency_report
 from voltweave.session import scoped_settings
 from voltweave.sinks.loads import accepted_rows, rejected_lines
 from voltweave.sinks.messages import publish_tick
 from voltweave.sources.messages import decode_messages, read_feed
 from voltweave.streaming import detectors, rules, screening, sessions, upserts
-from voltweave.streaming.file_loads import incremental_load_job
+from voltweave.streaming.file_loads import incremental_load_job, incremental_warehouse_job
 from voltweave.streaming.forwarding import forwarding_job
 from voltweave.streaming.job import StreamJob
+from voltweave.streaming.landing import partitioned_landing_job
 from voltweave.streaming.lookups import MonitorLookups
 from voltweave.streaming.monitor import MonitorSettings, monitor_job
+from voltweave.streaming.node_updates import NodeAwareLanding
 from voltweave.streaming.replay import Replay
 
 
@@ -106,6 +112,30 @@ def test_a_replay_releases_every_row_once_in_order_and_frees_its_copy(awkward, t
     assert not Location(awkward.spark, batches[0][0].file).exists()
 
 
+def test_a_replay_closes_its_last_window_and_stays_even_despite_a_far_arrival(make, tmp_path):
+    times = [*(at(seconds=second) for second in range(9)), datetime(9500, 1, 1)]
+    archive = make.messages(message(n, time, outage_flag=True) for n, time in enumerate(times))
+    replay = Replay(archive, drain=True)
+    assert values(archive.groupBy(replay.slice_number()).count(), "count") == [5, 5]
+    job = replay.play(sessions.fault_episode_job(replay.stream, str(tmp_path)))
+    assert sorted(values(job["episodes"], "fault_count")) == [1, 9]
+
+
+def test_counters_outlast_restarts_and_what_spark_remembers(spark, feed):
+    def new_job():
+        job = StreamJob(spark, feed.target).append("copy", feed.stream)
+        job.settings["spark.sql.streaming.numRecentProgressUpdates"] = "3"
+        return job
+
+    job = new_job().start(timedelta(0))
+    for number in range(5):
+        publish_tick(spark, str(feed.folder), at(minutes=number))
+        job.settle()
+    job.stop()
+    feed.send(message(1, START))
+    assert new_job().catch_up().counters["copy"]["rows_read"] == 6
+
+
 def test_a_window_waits_for_the_tolerance_and_is_then_final(spark, feed, lookups):
     def restarted():
         return monitor_job(feed.stream, lookups, feed.target, ["overvoltage"]).catch_up()
@@ -131,6 +161,7 @@ def test_a_running_monitor_lands_messages_and_a_restart_adds_nothing(feed, looku
     job.settle()
     job.stop()
     assert values(job.catch_up()["landing"], "reading_id", "region") == [("R1", "North")]
+    assert partitions_read(job["landing"].where("reading_date = '2024-03-02'")) == 0
 
 
 @pytest.mark.parametrize("noted", [False, True])
@@ -219,6 +250,12 @@ def test_the_replay_filter_passes_the_earliest_copy_once(spark, tmp_path, crash_
     assert sorted(passed) == [("a", at(seconds=1)), ("b", at(days=400))]
     assert screening.copies_held_back(job) == 3
 
+    feed.send(copy("b", days=401))
+    restarted = screening.replay_filter_job(feed.stream, feed.target).catch_up()
+    assert screening.copies_held_back(restarted) == 4
+    state = spark.read.format("statestore").load(job.path("_checkpoints/first_copies"))
+    assert "string" not in state.schema["value"].dataType.simpleString()
+
 
 def test_spike_detection_remembers_and_passes_over_stragglers(feed, crash_once):
     def reading(number, measured, consumption):
@@ -235,6 +272,21 @@ def test_spike_detection_remembers_and_passes_over_stragglers(feed, crash_once):
     assert sorted(spikes) == [(4, 100.0), (5, -75.0)]
 
 
+def test_a_spike_batch_recalls_only_its_own_nodes(feed, monkeypatch):
+    job = detectors.demand_spike_job(feed.stream, feed.target)
+    feed.send(*(message(n, START, f"n{n}", consumption_mwh=1) for n in range(50)))
+    job.catch_up()
+    walked, along = [], detectors.along
+
+    def recording(rows, *arguments, **added):
+        walked.extend(values(rows, "node_id"))
+        return along(rows, *arguments, **added)
+
+    monkeypatch.setattr(detectors, "along", recording)
+    feed.send(message(50, at(minutes=1), "n7", consumption_mwh=2))
+    assert values(job.catch_up()["spikes"], "message_id") == [50] and walked == ["n7", "n7"]
+
+
 def test_a_late_message_is_counted_but_leaves_the_status(feed, crash_once):
     job = upserts.node_status_job(feed.stream, feed.target)
     feed.send(message(1, at(minutes=5), outage_flag=True))
@@ -272,11 +324,15 @@ def test_each_delivered_file_is_loaded_once(spark, tmp_path, crash_once):
     job = incremental_load_job(spark, inbox, str(tmp_path / "job")).catch_up()
     write_csv(tmp_path / "inbox" / "sub" / "second.csv", line)
     write_csv(tmp_path / "inbox" / "empty.csv")
+    os.utime(tmp_path / "inbox" / "sub" / "second.csv", (1e9, 1e9))
+    scratch = Location(spark, f"{shared_folder(spark)}/voltweave")
+    in_use = set(scratch.entries())
     assert sorted(crash_once(job).catch_up()["ledger"].collect()) == [
-        ("empty.csv", 0, 0, 0, 0.0),
-        ("first.csv", 3, 2, 1, 4.0),
-        ("sub/second.csv", 1, 1, 0, 2.0),
+        ("empty.csv", "loaded", 0, 0, 0, 0.0),
+        ("first.csv", "loaded", 3, 1, 2, 4.0),
+        ("sub/second.csv", "loaded", 1, 0, 1, 2.0),
     ]
+    assert set(scratch.entries()) == in_use
     assert accepted_rows(job["lines"]).columns == schemas.READINGS.names
     assert accepted_rows(job["lines"]).count() == 3
     assert values(rejected_lines(job["lines"]), "file_name", "line_no") == [("first.csv", 4)]
@@ -289,3 +345,82 @@ def test_the_latency_report_accounts_for_every_message_and_alert(sample):
     assert report.alert_count.sum() == rules.fault_alerts(decode_messages(messages)).count()
     assert (report.lag_seconds < report.mean_latency_seconds).all()
     assert (report.within_target == (report.max_latency_seconds + 10 <= 30)).all()
+
+
+def test_the_overvoltage_latency_covers_the_windows_that_closed(awkward):
+    report = overvoltage_latency_report(awkward.spark, awkward.folder).toPandas()
+    assert report.alert_count.sum() > 0 and (report.max_latency_seconds > 0).all()
+    assert (report.after_window_end_seconds - report.max_latency_seconds).round().eq(31).all()
+
+
+def test_a_bad_export_folder_harms_no_table_and_holds_up_no_other(spark, tmp_path, crash_once):
+    line = ",r,A,,2.5" + "," * 10
+    inboxes = [str(tmp_path / name) for name in ("exports", "nodes", "alerts")]
+    job = incremental_warehouse_job(spark, *inboxes, str(tmp_path / "warehouse"))
+    write_csv(tmp_path / "exports" / "monday" / "1.csv", line)
+    write_csv(tmp_path / "nodes" / "1.csv", "A" + "," * 10, "a made-up bad line")
+    job.catch_up()
+    write_csv(tmp_path / "exports" / "tuesday" / "1.csv", line)
+    write_csv(tmp_path / "exports" / "tuesday" / "2.csv", "a made-up bad line")
+    write_csv(tmp_path / "exports" / "wednesday" / "1.csv", line, line)
+    assert sorted(crash_once(job)["export_ledger"].collect()) == [
+        ("monday/1.csv", "loaded", 1, 0, 1, 2.5),
+        ("tuesday/1.csv", "aborted", 1, 0, 0, 0.0),
+        ("tuesday/2.csv", "aborted", 1, 1, 0, 0.0),
+        ("wednesday/1.csv", "loaded", 2, 0, 2, 5.0),
+    ]
+    assert [accepted_rows(job[name]).count() for name in ("landing", "nodes", "alerts")] == [3, 1, 0]
+    assert (line, "folder_aborted") in values(rejected_lines(job["landing"]), "line_text", "reason")
+
+
+def test_an_activity_refresh_adds_each_file_once_to_its_own_dates(make, tmp_path, crash_once):
+    archive = make.readings(series("A", timedelta(days=1), voltage_kv=[100, 200]))
+    inbox = write_csv(tmp_path / "inbox" / "1.csv", "r,A,2024-03-01T00:30:00Z,,,,130,,,,,")
+    job = activity_refresh_job(archive, inbox, str(tmp_path / "job")).catch_up()
+    expected = [(115.0, 2, "updated"), (200.0, 1, "kept")]
+    shown = ("avg_voltage_kv", "reading_count", "change_type")
+    assert_same_rows(values(activity_changes(job), *shown), expected)
+
+    spoil(tmp_path / "job" / "activity" / "reading_date=2024-03-02")
+    write_csv(tmp_path / "inbox" / "2.csv", "r,A,2024-03-01T00:45:00Z,,,,160,,,,,")
+    first_day = crash_once(job)["activity"].where("reading_date = '2024-03-01'")
+    assert values(first_day, *shown[:2]) == [(130.0, 3)]
+
+
+@pytest.mark.parametrize("hourly", [False, True])
+def test_a_late_message_joins_the_history_of_its_own_date(spark, make, feed, crash_once, hourly):
+    def new_job():
+        history = make.landing(series("A", timedelta(days=1), consumption_mwh=[1, 2]))
+        return partitioned_landing_job(feed.stream, make.nodes(A={}), history, feed.target, hourly)
+
+    feed.send(message(1, at(days=9), consumption_mwh=4))
+    new_job().catch_up()
+    feed.send(message(2, at(days=9), timestamp=START, consumption_mwh=8))
+    job = crash_once(new_job())
+    Compaction(spark, job.path("landing")).run()
+    table = spark.read.parquet(job.path("landing"))
+    first_day = table.where("reading_date = '2024-03-01'")
+    assert sorted(values(first_day, "consumption_mwh", "is_streamed")) == [(1, False), (8, True)]
+    assert partitions_read(first_day) == 1 and table.count() == 4 and len(table.inputFiles()) == 3
+
+
+def test_held_messages_land_once_when_their_node_becomes_known(make, feed, crash_once):
+    tables = NodeAwareLanding(feed.stream, make.nodes(A={"region": "West"}), feed.target)
+    feed.send(message(1, START, "A"), message(2, START, "B"), message(3, START, "C"))
+    tables.job.catch_up()
+    feed.send(message(4, at(hours=1), "B"))
+    with pytest.raises(StreamingQueryException, match="lost"):
+        tables.job.catch_up()
+    for _ in range(2):
+        tables.take_up(make.nodes(A={"region": "East"}, B={"region": "North"}), at(hours=5))
+    feed.send(*(message(hour + 1, at(hours=hour), node) for hour, node in enumerate("AAB", start=4)))
+    tables.job.catch_up()
+    assert sorted(values(tables.statuses(), "message_id", "status", "region")) == [
+        (1, "landed", "West"),
+        (2, "recovered", "North"),
+        (3, "held", None),
+        (4, "recovered", "North"),
+        (5, "landed", "West"),
+        (6, "landed", "East"),
+        (7, "landed", "North"),
+    ]

@@ -4,12 +4,15 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from voltweave import schemas
 from voltweave.jobs import stores, transfer, warehouses
+from voltweave.jobs.compaction import TARGET_FILE_BYTES, Compaction, partition_files
+from voltweave.jobs.file_alerts import alert_on_files
 from voltweave.jobs.hourly_refresh import HourlySummaryStore
 from voltweave.jobs.loads import Delivery
 from voltweave.jobs.merges import alert_master, merge_alerts, merge_nodes, node_master
@@ -23,7 +26,9 @@ from voltweave.sinks.tables import replace_table
 from voltweave.sources.files import list_files
 from voltweave.sources.messages import read_feed
 from voltweave.sources.tables import GridData, read_table
-from voltweave.streaming.catalog import STREAMS
+from voltweave.streaming.catalog import STREAMS, StreamSetup
+from voltweave.streaming.monitor import MonitorSettings
+from voltweave.streaming.node_updates import NodeAwareLanding
 
 Choice = TypeVar("Choice")
 
@@ -51,10 +56,23 @@ def sql(spark: SparkSession, statement: str, *, data: str) -> None:
 
 
 def stream(
-    spark: SparkSession, name: str, *, feed: str, data: str, target: str, once: bool = False
+    spark: SparkSession,
+    name: str,
+    *,
+    feed: str,
+    data: str,
+    target: str,
+    once: bool = False,
+    max_files: int = 1000,
+    settings: str = "{}",
 ) -> None:
-    """Run a streaming job on a feed folder until it is stopped, or once over what is there."""
-    job = _choose(STREAMS, name)(feed, GridData(spark, data), target)
+    """Run a streaming job on a feed folder until it is stopped, or once over what is there.
+
+    A micro-batch takes up to max-files files. The monitor's settings are JSON with durations in
+    seconds, such as {"overvoltage_window": 60, "end_included": true}.
+    """
+    monitor = MonitorSettings.from_json(settings)
+    job = _choose(STREAMS, name)(StreamSetup(feed, GridData(spark, data), target, max_files, monitor))
     if once:
         job.catch_up()
     else:
@@ -92,9 +110,30 @@ def export(spark: SparkSession, *, landing: str, target: str) -> None:
     _show(transfer.export_and_verify(table, target, scratch_folder(spark, "reloaded")))
 
 
-def publish(spark: SparkSession, *, readings: str, target: str) -> None:
-    """Turn reading CSV files into messages; the target is a new folder below a feed."""
-    _show(transfer.publish_readings(Delivery(spark, readings), target).messages)
+def publish(spark: SparkSession, *, readings: str, target: str, feed: str | None = None) -> None:
+    """Turn reading CSV files into messages in a new folder, with ids above those of a feed."""
+    after_id = transfer.last_message_id(spark, feed) if feed else 0
+    _show(transfer.publish_readings(Delivery(spark, readings), target, after_id).messages)
+
+
+def files_to_alerts(spark: SparkSession, *, readings: str, feed: str, target: str) -> None:
+    """Publish reading CSV files to a feed once, and store the fault alerts of that feed."""
+    _show(alert_on_files(Delivery(spark, readings), feed, target).alerts)
+
+
+def compact(spark: SparkSession, *, table: str, file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge the small files of a partitioned table of readings, while nothing appends to it."""
+    Compaction(spark, table).run(file_bytes)
+    _show(partition_files(spark, table))
+
+
+def update_nodes(
+    spark: SparkSession, *, files: str, valid_from: str, feed: str, data: str, target: str
+) -> None:
+    """Give the stopped node-aware-landing stream node CSV files that hold from a UTC time on."""
+    tables = NodeAwareLanding(read_feed(spark, feed), GridData(spark, data)["grid_nodes"], target)
+    tables.take_up_files(Delivery(spark, files), datetime.fromisoformat(valid_from))
+    _show(tables.statuses().groupBy("status").count())
 
 
 def restore(spark: SparkSession, *, archive: str, target: str) -> None:
@@ -143,6 +182,9 @@ COMMANDS = (
     direct_warehouse,
     export,
     publish,
+    files_to_alerts,
+    compact,
+    update_nodes,
     restore,
     message_summary,
     refresh_hourly,
@@ -153,12 +195,14 @@ COMMANDS = (
 
 def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     for option in list(inspect.signature(command).parameters.values())[1:]:
+        flag = f"--{option.name.replace('_', '-')}"
         if option.kind is not option.KEYWORD_ONLY:
             parser.add_argument(option.name)
         elif option.default is False:
-            parser.add_argument(f"--{option.name}", action="store_true")
+            parser.add_argument(flag, action="store_true")
         else:
-            parser.add_argument(f"--{option.name}", required=option.default is option.empty)
+            kind, required = int if option.annotation is int else str, option.default is option.empty
+            parser.add_argument(flag, type=kind, required=required, default=option.default)
 
 
 def _parser() -> argparse.ArgumentParser:

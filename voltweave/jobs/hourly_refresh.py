@@ -1,45 +1,36 @@
 """Keeping the stored hourly summary up to date from new arrivals."""
 
-from collections.abc import Iterable
-from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from voltweave import schemas
 from voltweave.analytics.hourly import hourly_node_summary
 from voltweave.analytics.replays import latest_copies
-from voltweave.filesystem import Location
 from voltweave.operators.changes import pair_versions, versions_differ
-from voltweave.plans.inspection import fits_broadcast
-from voltweave.plans.workspace import materialise
+from voltweave.plans.concurrency import run_together
+from voltweave.sinks.dated import DATE, DatedTable, dates_of, with_date
+from voltweave.sinks.journal import Journal
 from voltweave.sinks.keyed import KeyedTable
-from voltweave.sinks.tables import FINISHED, gathered, replace_partitions, replace_table
-from voltweave.sources.tables import no_rows, read_table
+from voltweave.sinks.tables import replace_table
+from voltweave.sources.tables import no_rows
 
 GROUP = ("node_id", "node_type", "region", "hour_bucket")
 
-_DATE = "reading_date"
-_CLEAN = schemas.schema_of(**schemas.types_of(schemas.LANDING), reading_date=DateType())
-
-
-def _dated_latest(landing: DataFrame) -> DataFrame:
-    return latest_copies(landing).withColumn(_DATE, F.to_date("reading_timestamp"))
-
 
 def _summarise(clean: DataFrame) -> DataFrame:
-    return hourly_node_summary(clean).withColumn(_DATE, F.to_date("hour_bucket"))
+    return with_date(hourly_node_summary(clean), "hour_bucket")
 
 
-def _laid_out(summary: DataFrame) -> DataFrame:
-    return gathered(summary, [_DATE], ["node_id", "hour_bucket"])
+def _content_digest() -> Column:
+    """Hash all that a copy says. The hash passes over nulls, so their places are added."""
+    content = [name for name in schemas.LANDING.names if name != "event_time"]
+    return F.xxhash64(*content, *map(F.isnull, content))
 
 
-def _on_dates(dates: Iterable[date | None]) -> Column:
-    """Return a filter that prunes partitions; None stands for the readings without a time."""
-    dates = set(dates)
-    return F.col(_DATE).isin(sorted(dates - {None})) | (F.col(_DATE).isNull() & (None in dates))
+def _index_entries(clean: DataFrame) -> DataFrame:
+    return clean.select("reading_id", "event_time", DATE, _content_digest().alias("digest"))
 
 
 def _change_report(paired: DataFrame) -> DataFrame:
@@ -63,96 +54,101 @@ def _change_report(paired: DataFrame) -> DataFrame:
 
 
 class HourlySummaryStore:
-    """The date-partitioned hourly summary, and the latest copy of each reading behind it.
+    """The hourly ``summary`` and the ``clean`` readings behind it, both partitioned by date.
 
     Adding arrivals to the sums would count replays twice and miss corrections, so a refresh
-    recomputes the dates that arrivals touch from those latest copies. Only lists of dates are
-    ever collected.
+    recomputes the dates that arrivals change. A narrow ``index``, bucketed by reading id, tells
+    which dates those are; no other date is read. Only lists of dates are ever collected.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        self._summary_path = f"{location}/summary"
-        self._clean = KeyedTable(spark, f"{location}/clean", _CLEAN, ["reading_id"])
-        self._summary_schema = _summarise(no_rows(spark, _CLEAN)).schema
+        self._spark, self._location = spark, location
+        clean = with_date(no_rows(spark, schemas.LANDING))
+        self._clean = DatedTable(spark, f"{location}/clean", clean.schema, ["node_id"])
+        self._summary = DatedTable(
+            spark, f"{location}/summary", _summarise(clean).schema, ["node_id", "hour_bucket"]
+        )
+        entries = _index_entries(clean).schema
+        self._index = KeyedTable(spark, f"{location}/index", entries, ["reading_id"])
+        self._journal = Journal(spark, f"{location}/journal")
 
     def exists(self) -> bool:
         """Return whether a first summary has been built."""
-        return Location(self._spark, f"{self._summary_path}/{FINISHED}").exists()
+        return self._summary.exists()
 
     def read(self) -> DataFrame:
         """Return the stored summary."""
-        stored = read_table(self._spark, self._summary_path, self._summary_schema)
-        return stored.where(F.col("reading_count").isNotNull())
+        return self._summary.read()
 
     def build(self, landing: DataFrame) -> None:
         """Replace the summary by that of ``landing``."""
-        self._clean.replace(_dated_latest(landing).sortWithinPartitions(_DATE))
-        replace_table(_laid_out(_summarise(self._clean.read())), self._summary_path, [_DATE])
+        self._journal.finish(self._apply)
+        clean = self._clean.replace(with_date(latest_copies(landing)))
+        self._index.replace(_index_entries(clean))
+        self._summary.replace(_summarise(clean))
 
     def refresh(self, arrivals: DataFrame) -> DataFrame:
         """Apply newly landed rows, and return the groups whose counts or energy sums changed.
 
-        The arrivals are recorded last. Repeating a refresh that stopped earlier therefore does
-        all of it again, and repeating one that finished finds nothing newer.
+        A refresh that had stopped is finished first, and its changes are reported too. Repeating
+        one that finished finds nothing newer. Each report is also kept in the table ``changes``.
         """
-        clean = self._clean.read()
-        newer = materialise(self._newer_copies(arrivals, clean), "newer-copies")
-        touched = newer.select(F.explode("touched_dates")).distinct().collect()
-        on_touched_dates = _on_dates(day for (day,) in touched)
+        first = self._journal.number()
+        self._journal.finish(self._apply)
+        self._journal.change(partial(self._prepare, arrivals), self._apply)
+        return self._spark.read.parquet(*map(self._report, range(first, self._journal.number())))
 
-        current = clean.join(newer, "reading_id", "left_anti").unionByName(
-            newer.drop("touched_dates")
-        )
-        paired = materialise(
-            pair_versions(
-                self.read().where(on_touched_dates),
-                _summarise(current.where(on_touched_dates)),
-                [*GROUP, _DATE],
-            ),
-            "summary-versions",
-        )
-        self._rewrite_changed_dates(paired)
-        self._clean.upsert(newer)
-        return _change_report(paired)
+    def _report(self, number: int) -> str:
+        return f"{self._location}/changes/refresh={number}"
 
-    @staticmethod
-    def _newer_copies(arrivals: DataFrame, clean: DataFrame) -> DataFrame:
+    def _newer_copies(self, arrivals: DataFrame) -> DataFrame:
         """Return the arrivals that outdate the stored copy, with the dates that they change."""
-        # An outer join would shuffle the whole clean table for however few arrivals.
-        ids = arrivals.select("reading_id")
-        if fits_broadcast(ids):
-            clean = clean.join(F.broadcast(ids), "reading_id", "left_semi")
-        content = F.struct(*[name for name in _CLEAN.names if name != "event_time"])
-        stored = clean.select(
-            "reading_id", F.col("event_time").alias("stored_at"), content.alias("stored")
-        )
+        stored = self._index.read(keys=arrivals).select("reading_id", F.struct("*").alias("stored"))
         touched_dates = (
-            F.when(F.col("stored").isNull(), F.array(_DATE))
-            .when(F.col("stored") != content, F.array(_DATE, f"stored.{_DATE}"))
+            F.when(F.col("stored").isNull(), F.array(DATE))
+            .when(F.col("stored.digest") != _content_digest(), F.array(DATE, f"stored.{DATE}"))
             .alias("touched_dates")
         )
         return (
-            _dated_latest(arrivals)
+            with_date(latest_copies(arrivals))
             .join(stored, "reading_id", "left")
-            .where(F.col("stored").isNull() | (F.col("event_time") > F.col("stored_at")))
-            .select(*_CLEAN.names, touched_dates)
+            .where(F.col("stored").isNull() | (F.col("event_time") > F.col("stored.event_time")))
+            .select(*self._clean.schema.names, touched_dates)
         )
 
-    def _rewrite_changed_dates(self, paired: DataFrame) -> None:
-        """Rewrite the dates on which any group differs, without the groups that became empty.
-
-        A partition is only replaced if it gets a row. A date that lost all of its groups keeps
-        their keys with null values, which ``read`` passes over.
-        """
+    def _prepare(self, arrivals: DataFrame) -> dict:
+        """Write the touched dates as they will be, and note which of them change or empty."""
+        journal = self._journal
+        newer = journal.store("newer", self._newer_copies(arrivals))
+        touched = dates_of(newer.select(F.explode("touched_dates").alias(DATE)))
+        altered = newer.where(F.col("touched_dates").isNotNull()).drop("touched_dates")
+        unaltered = self._clean.read_dates(touched).join(altered, "reading_id", "left_anti")
+        clean = journal.store("clean", unaltered.unionByName(altered))
+        versions = self._summary.read_dates(touched), _summarise(clean)
+        paired = journal.store("paired", pair_versions(*versions, [*GROUP, DATE]))
         changed = (
-            paired.groupBy(_DATE)
-            .agg(F.bool_or(versions_differ()).alias("differs"), F.count("new").alias("groups"))
+            paired.groupBy(F.col(DATE).cast("string"))
+            .agg(F.count("new"), F.bool_or(versions_differ()).alias("differs"))
             .where("differs")
             .collect()
         )
-        on_changed_dates = _on_dates(row[_DATE] for row in changed)
-        on_emptied_dates = _on_dates(row[_DATE] for row in changed if not row.groups)
-        rows = paired.where(on_changed_dates & (F.col("new").isNotNull() | on_emptied_dates))
-        summary = rows.select(*GROUP, "new.*", _DATE)
-        replace_partitions(_laid_out(summary), self._summary_path, [_DATE])
+        return {
+            "changed": [day for day, _, _ in changed],
+            "emptied": [day for day, groups, _ in changed if not groups],
+        }
+
+    def _apply(self, dates: dict) -> None:
+        journal, emptied = self._journal, dates["emptied"]
+        paired = journal["paired"]
+        changes = F.coalesce(F.col(DATE).cast("string"), F.lit("")).isin(
+            [day or "" for day in dates["changed"]]
+        )
+        summary = paired.where(changes & F.col("new").isNotNull()).select(*GROUP, "new.*", DATE)
+        report = self._report(journal.number())
+        writes = {
+            "summary": partial(self._summary.replace_dates, summary, emptied),
+            "clean": partial(self._clean.replace_dates, journal["clean"], emptied),
+            "index": partial(self._index.upsert, _index_entries(journal["newer"])),
+            "report": partial(replace_table, _change_report(paired), report),
+        }
+        run_together(self._spark, writes)

@@ -14,10 +14,11 @@ from voltweave.analytics.quality import stack
 from voltweave.functions.numbers import total
 from voltweave.operators.lookup import join_lookup
 from voltweave.sinks.loads import StoredLoad, is_rejected, store_load
-from voltweave.sinks.tables import replace_table
+from voltweave.sinks.tables import replace_partitions, replace_table
 from voltweave.sources.csv_lines import VERDICT_COLUMNS, parse_typed
 from voltweave.sources.files import read_lines
 from voltweave.sources.lenient import METER_FIELDS, parse_meter_lines, parse_node_lines
+from voltweave.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -114,11 +115,12 @@ class ExportLoad:
         )
 
 
-def load_exports(delivery: Delivery, location: str) -> ExportLoad:
+def load_exports(delivery: Delivery, location: str, replace: bool = False) -> ExportLoad:
     """Load each top folder of a delivery wholly or not at all into ``location``/landing.
 
-    Lines are staged first, so no row of an aborted folder ever reaches the table. The table
-    ``folders`` names the first bad line of each aborted one.
+    The table has a partition per folder. A sound folder is added, or takes the place of its own
+    earlier rows, and all else stays unless ``replace`` asks for a fresh table. Lines are staged
+    first, so an aborted folder never touches the table; ``folders`` names its first bad line.
     """
     staged = store_load(delivery.parse(schemas.LANDING, id_required=False), f"{location}/staged")
     folder = F.substring_index("file_name", "/", 1)
@@ -135,4 +137,6 @@ def load_exports(delivery: Delivery, location: str) -> ExportLoad:
         log.warning("folders with bad lines were not loaded; see %s/folders", location)
     sound = verdicts.where(F.col("bad_lines") == 0).select("folder")
     rows = join_lookup(staged.rows(with_origin=True).withColumn("folder", folder), sound, "folder")
-    return ExportLoad(replace_table(rows, f"{location}/landing"), verdicts)
+    write = replace_table if replace else replace_partitions
+    write(rows, f"{location}/landing", ["folder"])
+    return ExportLoad(read_table(delivery.spark, f"{location}/landing", rows.schema), verdicts)

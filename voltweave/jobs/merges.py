@@ -4,6 +4,8 @@ A key's last accepted line replaces its whole row. Only the delivery is written;
 what changed is worked out from the table's two versions when somebody reads it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +29,16 @@ def alert_master(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schemas.ALERTS, ["alert_id"])
 
 
+def last_lines(accepted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep each key's last accepted line of a delivery."""
+    return first_per_key(accepted, key, [F.desc(name) for name in ORIGIN_COLUMNS])
+
+
 def _upsert(table: KeyedTable, delivery: Delivery, staging: str) -> tuple[DataFrame, DataFrame]:
     """Apply a delivery. Return the table paired with its earlier version, and the rows applied."""
     accepted = store_load(delivery.parse(table.schema), staging).rows(with_origin=True)
-    latest = first_per_key(accepted, table.key, [F.desc(name) for name in ORIGIN_COLUMNS])
     before = table.read()
-    table.upsert(latest)
+    table.upsert(last_lines(accepted, table.key))
     return pair_versions(before, table.read(), table.key), accepted
 
 

@@ -8,6 +8,7 @@ from voltweave.analytics.hourly import hourly_node_summary
 from voltweave.analytics.replays import clean_readings
 from voltweave.filesystem import Location
 from voltweave.functions.logic import all_present
+from voltweave.sinks.dated import DATE, with_date
 from voltweave.sinks.exports import write_export
 from voltweave.sinks.tables import replace_table
 from voltweave.sources.exports import read_export
@@ -20,7 +21,7 @@ from voltweave.streaming.rules import enrich_readings
 def landing_job(messages: DataFrame, nodes: DataFrame, location: str) -> StreamJob:
     """Append messages to ``landing`` with their id, which settles ties between copies later."""
     landed = enrich_readings(decode_messages(messages), nodes, "message_id")
-    return StreamJob(messages.sparkSession, location).append("landing", landed)
+    return StreamJob(messages.sparkSession, location).append("landing", with_date(landed), [DATE])
 
 
 def summarise_landing(job: StreamJob) -> DataFrame:
@@ -29,7 +30,7 @@ def summarise_landing(job: StreamJob) -> DataFrame:
     The landing table only grows, so its row count names its version. Each stage records the
     version that it finished, and a rerun goes on from the first stage that has not.
     """
-    spark, landing = job.spark, job["landing"]
+    spark, landing = job.spark, job["landing"].drop(DATE)
     version = landing.count()
 
     def once(stage: str, action: Callable[[], object]) -> None:

@@ -1,5 +1,6 @@
 """The stored forms of the readings: free of replays, and laid out by time."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from voltweave.functions.numbers import total
 from voltweave.functions.times import time_literal
 from voltweave.jobs.checks import require_equal
 from voltweave.plans.concurrency import run_together
+from voltweave.session import shuffle_partitions
+from voltweave.sinks.dated import DATE, with_date
 from voltweave.sinks.tables import clustered, replace_table
 
 
@@ -35,6 +38,20 @@ def store_by_time(readings: DataFrame, target: str, hourly_partitions: bool = Fa
     return replace_table(laid_out, target, partitions)
 
 
+def store_as_arrived(landing: DataFrame, target: str) -> DataFrame:
+    """Backfill a landing table by reading date, with files of their own for each day of arrival.
+
+    That is the layout of daily appends. Every day of arrival gets its share of the tasks.
+    """
+    arrival_day = F.unix_date(F.to_date("event_time"))
+    days = sorted(day for (day,) in landing.select(arrival_day).distinct().collect()) or [0]
+    tasks_per_day = math.ceil(shuffle_partitions(landing.sparkSession) / len(days))
+    day_number = F.array_position(F.lit(days), arrival_day).cast("int") - 1
+    task = day_number * tasks_per_day + F.spark_partition_id() % tasks_per_day
+    dealt = landing.withColumn("task", task).repartitionById(len(days) * tasks_per_day, "task")
+    return replace_table(with_date(dealt.drop("task")), target, [DATE])
+
+
 def read_time_range(store: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Return the readings from ``start`` to just before ``end``, touching only their dates."""
     time, date = F.col("reading_timestamp"), F.col("reading_date")

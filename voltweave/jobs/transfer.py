@@ -3,13 +3,15 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltweave import schemas
+from voltweave.filesystem import Location
 from voltweave.functions.times import from_instant
 from voltweave.jobs.checks import require_equal
 from voltweave.jobs.loads import Delivery
+from voltweave.operators.lookup import join_lookup
 from voltweave.operators.sequence import along, running_sum
 from voltweave.plans.workspace import materialise
 from voltweave.sinks.exports import write_export
@@ -38,11 +40,26 @@ class Publication:
     skipped: int
 
 
-def publish_readings(delivery: Delivery, folder: str) -> Publication:
+def last_message_id(spark: SparkSession, feed: str) -> int:
+    """Return the greatest message id in a feed folder, or 0 if it has no message."""
+    Location(spark, feed).make_folder()
+    messages = spark.read.schema(schemas.MESSAGES).parquet(feed, recursiveFileLookup=True)
+    return messages.agg(F.zeroifnull(F.max("message_id"))).first()[0]
+
+
+def _ids_before_each_file(readings: DataFrame, after_id: int) -> DataFrame:
+    """Ids count the lines on through the files of a delivery. The window has a row per file."""
+    lines = F.max("line_no")
+    earlier = F.sum(lines).over(Window.orderBy("file_name")) - lines
+    return readings.groupBy("file_name").agg((earlier + after_id).alias("ids_before"))
+
+
+def publish_readings(delivery: Delivery, folder: str, after_id: int = 0) -> Publication:
     """Turn each reading line with the right number of fields into a message, values unchecked.
 
     ``folder`` is replaced, so give each delivery its own below the feed. A node's messages lie
-    together and in the order of the delivery; message_id counts them from 1.
+    together and in the order of the delivery; ``position`` counts them from 1. Message ids are
+    unique, rise in that order, and lie above ``after_id``: pass the feed's ``last_message_id``.
     """
     names = schemas.READINGS.names
     data_lines = delivery.lines().where(F.col("line_no") != 1)
@@ -56,12 +73,14 @@ def publish_readings(delivery: Delivery, folder: str) -> Publication:
         .select(*ORIGIN_COLUMNS, *texts),
         "outgoing",
     )
-    numbered = along(readings, ["node_id"], ORIGIN_COLUMNS, message_id=running_sum(F.lit(1)))
-    messages = clustered(numbered, "node_id", "message_id").select(
-        "message_id",
+    numbered = along(readings, ["node_id"], ORIGIN_COLUMNS, position=running_sum(F.lit(1)))
+    identified = join_lookup(numbered, _ids_before_each_file(readings, after_id), "file_name")
+    messages = clustered(identified, "node_id", "position").select(
+        (F.col("ids_before") + F.col("line_no")).alias("message_id"),
         from_instant(F.current_timestamp()).alias("event_time"),
         F.col("node_id").alias("partition_key"),
         encode_body([F.col(name) for name in names]).alias("body"),
+        "position",
         "reading_id",
         F.col("reading_timestamp").alias("timestamp_text"),
     )

@@ -1,6 +1,7 @@
 """The three warehouse builds. Each replaces the tables of an earlier run."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,8 @@ from voltweave.analytics.replays import clean_readings
 from voltweave.functions.logic import first_match
 from voltweave.jobs.loads import Delivery, load_alerts, load_exports, load_nodes, load_readings
 from voltweave.plans.concurrency import run_together
-from voltweave.sinks.tables import clustered, save_bucketed
+from voltweave.sinks.dated import store_by_date
+from voltweave.sinks.tables import read_bucketed, save_bucketed
 from voltweave.sinks.warehouse import Warehouse
 from voltweave.sources.csv_lines import ORIGIN_COLUMNS
 
@@ -43,30 +45,33 @@ DIRECT_LOADS = ("nodes", "readings", "alerts")
 DIRECT_STAGES = (*DIRECT_LOADS, "hourly_summary", "anomalies", "generation_trend")
 
 
+def _unsorted(report: Callable[..., DataFrame], *inputs: DataFrame) -> Callable[[], DataFrame]:
+    return partial(report, *inputs, ordered=False)
+
+
 def build_landing_warehouse(
     landed: DataFrame, nodes: DataFrame, location: str, buckets: int | None = None
 ) -> Warehouse:
     """Store the landed readings by node beside the node dimension, and write four reports.
 
-    The reports run on the landing table as it is, replays included. That table is sorted into
-    ranges of nodes. On a grid without a dominant node, ``buckets`` hashes it instead, as the
-    catalog table ``landing``.
+    The reports run on the landing table as it is, replays included. That table is partitioned by
+    reading date, with each file sorted by node. On a grid without a dominant node, ``buckets``
+    hashes it by node instead.
     """
     warehouse = Warehouse(landed.sparkSession, location)
-    warehouse.store("nodes", nodes.to(schemas.NODES))
+    nodes, path = warehouse.store("nodes", nodes.to(schemas.NODES)), warehouse.path("landing")
     if buckets is None:
-        warehouse.store("landing", clustered(landed, "node_id", "reading_timestamp"))
+        landing = store_by_date(landed, path, "reading_timestamp")
     else:
-        warehouse.tables["landing"] = save_bucketed(
-            landed, "landing", warehouse.path("landing"), "node_id", buckets, ["reading_timestamp"]
-        )
-    landing, nodes = warehouse["landing"], warehouse["nodes"]
+        save_bucketed(landed, path, "node_id", buckets, ["reading_timestamp"])
+        landing = read_bucketed(warehouse.spark, path, landed.schema, "node_id", buckets)
+    warehouse.tables["landing"] = landing
     warehouse.store_together(
         {
-            "hourly_stats": partial(hourly.hourly_consumption_stats, landing),
+            "hourly_stats": _unsorted(hourly.hourly_consumption_stats, landing),
             "top_outages": partial(outages.top_outage_nodes, landing, nodes),
-            "renewable_share": partial(regional.daily_renewable_share, landing, nodes),
-            "surges": partial(trends.consumption_surge_nodes, landing, nodes),
+            "renewable_share": _unsorted(regional.daily_renewable_share, landing, nodes),
+            "surges": _unsorted(trends.consumption_surge_nodes, landing, nodes),
         }
     )
     return warehouse
@@ -82,7 +87,7 @@ def build_export_warehouse(exports: Delivery, node_files: Delivery, location: st
     warehouse = Warehouse(exports.spark, location)
 
     def import_readings() -> None:
-        imported = load_exports(exports, location)
+        imported = load_exports(exports, location, replace=True)
         warehouse.tables.update(landing=imported.rows, folders=imported.verdicts)
         warehouse.store("clean", clean_readings(imported.rows.drop("folder"), *ORIGIN_COLUMNS))
 
@@ -96,11 +101,11 @@ def build_export_warehouse(exports: Delivery, node_files: Delivery, location: st
     warehouse.store_together(
         {
             "hourly_summary": partial(hourly.hourly_node_summary, clean),
-            "anomalies": partial(anomalies.zscore_anomalies, of_a_node),
-            "anomaly_severity": partial(anomalies.anomaly_severity, of_a_node),
-            "demand_spikes": partial(spikes.demand_spikes, clean),
-            "generation_trend": partial(trends.generation_trend, clean),
-            "underutilised": partial(capacity.underutilised_nodes, clean, nodes),
+            "anomalies": _unsorted(anomalies.zscore_anomalies, of_a_node),
+            "anomaly_severity": _unsorted(anomalies.anomaly_severity, of_a_node),
+            "demand_spikes": _unsorted(spikes.demand_spikes, clean),
+            "generation_trend": _unsorted(trends.generation_trend, clean),
+            "underutilised": _unsorted(capacity.underutilised_nodes, clean, nodes),
         }
     )
     return warehouse
@@ -140,11 +145,11 @@ def build_direct_warehouse(
     warehouse.store_together(
         {
             "hourly_summary": partial(hourly.hourly_node_activity, readings),
-            "anomalies": partial(anomalies.zscore_anomalies_abs, readings),
+            "anomalies": _unsorted(anomalies.zscore_anomalies_abs, readings),
             "top_spikes": partial(spikes.top_demand_spikes, readings),
-            "generation_trend": partial(trends.generation_trend_joined, readings, nodes),
-            "utilisation": partial(capacity.utilisation_bands, readings, nodes),
-            "decommission": partial(capacity.decommission_candidates, readings, nodes),
+            "generation_trend": _unsorted(trends.generation_trend_joined, readings, nodes),
+            "utilisation": _unsorted(capacity.utilisation_bands, readings, nodes),
+            "decommission": _unsorted(capacity.decommission_candidates, readings, nodes),
         }
     )
     return warehouse

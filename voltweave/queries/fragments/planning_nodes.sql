@@ -3,7 +3,7 @@ SELECT
     fields[1] AS node_id,
     fields[3] AS node_type,
     fields[4] AS region,
-    TRY_CAST(if(fields[6] = '', '0', numerals[6]) AS DECIMAL(18, 8)) AS capacity_mw,
+    TRY_CAST(if(fields[6] = '', '0', numerals[6]) AS DOUBLE) AS capacity_mw,
     lower(trim(fields[7])) = 'true' AS is_renewable,
     count(*) OVER (PARTITION BY fields[1]) AS line_count
 FROM $delivered_fields

@@ -11,7 +11,7 @@ SELECT
 FROM (
     SELECT
         *,
-        [TRY_CAST(if(f = '', '0', numerals[i]) AS DECIMAL(18, 8)) FOR f, i IN fields] AS numbers
+        [TRY_CAST(if(f = '', '0', numerals[i]) AS DOUBLE) FOR f, i IN fields] AS numbers
     FROM $delivered_fields
     WHERE source_table = 'meter_lines'
 )

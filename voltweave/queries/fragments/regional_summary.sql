@@ -10,5 +10,13 @@ SELECT
     count(*) FILTER (outage_flag) AS outage_count,
     round(sum(if(is_renewable, generation_mwh, 0)), 4)::DOUBLE AS renewable_generation_mwh,
     count(*) AS reading_count
-FROM planned
+FROM (
+    SELECT * REPLACE (
+        consumption_mwh::VARCHAR::DECIMAL(38, 12) AS consumption_mwh,
+        generation_mwh::VARCHAR::DECIMAL(38, 12) AS generation_mwh,
+        net_flow_mwh::VARCHAR::DECIMAL(38, 12) AS net_flow_mwh,
+        power_factor::VARCHAR::DECIMAL(38, 12) AS power_factor
+    )
+    FROM planned
+)
 GROUP BY ALL

@@ -1,9 +1,13 @@
 """The inputs that many queries start from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltweave.analytics.replays import clean_readings, once_each
 from voltweave.jobs.loads import Delivery
+from voltweave.sinks.files import restore_files
 from voltweave.sources.tables import GridData
 
 
@@ -20,3 +24,12 @@ def archived(data: GridData) -> DataFrame:
 def delivery(spark: SparkSession, data_dir: str, name: str) -> Delivery:
     """Return the CSV files that the line archive ``name`` holds."""
     return Delivery(spark, GridData(spark, data_dir).path(name))
+
+
+def deliver_in_turns(
+    lines: DataFrame, inbox: str, turns: int, together: Column | str = "file_name"
+) -> Iterator[int]:
+    """Restore an archive's files to an inbox in several deliveries, yielding after each."""
+    for turn in range(turns):
+        restore_files(lines.where(F.pmod(F.xxhash64(together), turns) == turn), inbox)
+        yield turn

@@ -1,10 +1,10 @@
 """The whole batch jobs, run on the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voltweave.analytics import regional
 from voltweave.jobs import transfer, warehouses
+from voltweave.jobs.file_alerts import alert_on_files
 from voltweave.jobs.regional_summary import build_regional_summary
 from voltweave.plans.workspace import scratch_folder
 from voltweave.queries.inputs import delivery
@@ -58,5 +58,11 @@ def publish_reading_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading files as JSON messages keyed by node, each with its place in the node's order."""
     files = delivery(spark, data_dir, "reading_lines")
     messages = transfer.publish_readings(files, scratch_folder(spark, "feed")).messages
-    position = F.col("message_id").alias("position")
-    return messages.select("partition_key", position, "reading_id", "timestamp_text", "body")
+    return messages.select("partition_key", "position", "reading_id", "timestamp_text", "body")
+
+
+def files_to_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fault alerts raised from the very feed that the reading files were published to."""
+    files, location = delivery(spark, data_dir, "reading_lines"), scratch_folder(spark, "alerting")
+    run = alert_on_files(files, f"{location}/feed", f"{location}/alerts")
+    return run.alerts.drop("event_time", "node_id")

@@ -1 +1 @@
-SELECT * REPLACE (capacity_mw::DOUBLE AS capacity_mw) FROM $planning_nodes
+SELECT * FROM $planning_nodes

@@ -1,7 +1 @@
-SELECT * REPLACE (
-    consumption_mwh::DOUBLE AS consumption_mwh,
-    generation_mwh::DOUBLE AS generation_mwh,
-    net_flow_mwh::DOUBLE AS net_flow_mwh,
-    power_factor::DOUBLE AS power_factor
-)
-FROM $planning_readings
+SELECT * FROM $planning_readings

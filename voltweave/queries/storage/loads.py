@@ -10,13 +10,13 @@ from voltweave.analytics.quality import key_violations, stack
 from voltweave.jobs import loads
 from voltweave.plans.concurrency import run_together
 from voltweave.plans.workspace import scratch_folder
-from voltweave.queries.inputs import delivery
+from voltweave.queries.inputs import deliver_in_turns, delivery
 from voltweave.sinks.files import restore_files
 from voltweave.sources.csv_lines import parse_keys
 from voltweave.sources.files import list_files
-from voltweave.sources.lenient import PLANNING_MEASURES, node_lookup
+from voltweave.sources.lenient import node_lookup
 from voltweave.sources.tables import GridData
-from voltweave.streaming.file_loads import incremental_load_job
+from voltweave.streaming import file_loads
 
 _KEYED_DELIVERIES = {
     "node_lines": schemas.NODES,
@@ -53,15 +53,14 @@ def tolerant_alert_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def lenient_reading_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable lines of the planners' meter files, with empty numbers as 0."""
     files = delivery(spark, data_dir, "meter_lines")
-    readings = loads.ingest_meter_readings(files, scratch_folder(spark, "meters")).rows()
-    return readings.withColumns({name: F.col(name).cast("double") for name in PLANNING_MEASURES})
+    return loads.ingest_meter_readings(files, scratch_folder(spark, "meters")).rows()
 
 
 def lenient_node_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planners' lookup of one row per node, from its first usable line."""
     files = delivery(spark, data_dir, "node_lines")
     lines = loads.ingest_nodes(files, scratch_folder(spark, "nodes")).rows(with_origin=True)
-    return node_lookup(lines).withColumn("capacity_mw", F.col("capacity_mw").cast("double"))
+    return node_lookup(lines)
 
 
 def load_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +84,36 @@ def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after the reading files have come in two deliveries and been loaded once each."""
     lines = GridData(spark, data_dir)["reading_lines"]
     inbox = scratch_folder(spark, "inbox")
-    job = incremental_load_job(spark, inbox, scratch_folder(spark, "readings"), "\n")
-    comes_first = F.xxhash64("file_name") < 0
-    for files in (lines.where(comes_first), lines.where(~comes_first)):
-        restore_files(files, inbox)
+    job = file_loads.incremental_load_job(spark, inbox, scratch_folder(spark, "readings"), "\n")
+    for _ in deliver_in_turns(lines, inbox, turns=2):
         job.catch_up()
-    return job.catch_up()["ledger"]
+    return job.catch_up()["ledger"].select(
+        "file_name",
+        "rows_parsed",
+        "rows_loaded",
+        F.col("bad_lines").alias("rows_rejected"),
+        F.col("measure_total").alias("total_consumption_mwh"),
+    )
+
+
+def incremental_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledgers after export folders, node files and alert files came in three deliveries."""
+    kinds = {
+        "export_lines": file_loads.EXPORT_FILES,
+        "node_lines": file_loads.NODE_FILES,
+        "alert_lines": file_loads.ALERT_FILES,
+    }
+    data, stage = GridData(spark, data_dir), scratch_folder(spark, "stage")
+    inboxes = {name: f"{stage}/{name}" for name in kinds}
+    location = scratch_folder(spark, "warehouse")
+    job = file_loads.incremental_warehouse_job(spark, *inboxes.values(), location, "\n")
+    folder = F.substring_index("file_name", "/", 1)
+    senders = {name: deliver_in_turns(data[name], inboxes[name], 3, folder) for name in kinds}
+    for _ in range(3):
+        run_together(spark, {name: partial(next, sender) for name, sender in senders.items()})
+        job.catch_up()
+    job.catch_up()
+    return stack({name: job[kind.ledger] for name, kind in kinds.items()}, "source_table")
 
 
 def stage_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:

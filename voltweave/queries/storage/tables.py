@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltweave.analytics import hourly
+from voltweave.functions.numbers import total
 from voltweave.functions.times import DAY
-from voltweave.jobs import merges, stores
+from voltweave.jobs import activity_refresh, compaction, merges, stores
 from voltweave.jobs.hourly_refresh import HourlySummaryStore
-from voltweave.plans.workspace import scratch_folder
-from voltweave.queries.inputs import clean, delivery
-from voltweave.sinks.tables import replace_table
-from voltweave.sources.tables import GridData
+from voltweave.plans.workspace import materialise, scratch_folder
+from voltweave.queries.inputs import clean, deliver_in_turns, delivery
+from voltweave.sinks.dated import DATE, store_by_date
+from voltweave.sources.tables import GridData, read_table
 
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,13 +23,13 @@ def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_node_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly summary of the clean readings, which dashboards read in their place."""
     summary = hourly.hourly_node_summary(clean(GridData(spark, data_dir)))
-    return replace_table(summary, scratch_folder(spark, "hourly-summary"))
+    return store_by_date(summary, scratch_folder(spark, "hourly-summary"), "hour_bucket").drop(DATE)
 
 
 def hourly_node_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly summary of the archive, with outage and peak-demand counts."""
     activity = hourly.hourly_node_activity(GridData(spark, data_dir)["power_readings"])
-    return replace_table(activity, scratch_folder(spark, "hourly-activity"))
+    return store_by_date(activity, scratch_folder(spark, "hourly-activity"), "hour").drop(DATE)
 
 
 def hourly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +41,36 @@ def hourly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.refresh(landing.where(is_recent))
 
 
+def hourly_activity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored hourly summary of the archive after the reading files were added in two turns."""
+    data, inbox = GridData(spark, data_dir), scratch_folder(spark, "inbox")
+    location = scratch_folder(spark, "hourly-activity")
+    job = activity_refresh.activity_refresh_job(data["power_readings"], inbox, location, "\n")
+    for _ in deliver_in_turns(data["reading_lines"], inbox, turns=2):
+        job.catch_up()
+    return activity_refresh.activity_changes(job)
+
+
+def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date of a landing table that was appended to daily, before and after merging its files."""
+    table = scratch_folder(spark, "landing")
+    schema = stores.store_as_arrived(GridData(spark, data_dir)["landed_readings"], table).schema
+    before = materialise(compaction.partition_files(spark, table), "files")
+    compaction.Compaction(spark, table).run()
+    after = compaction.partition_files(spark, table).select("folder", "files")
+    files = before.toDF("folder", "files_before", "bytes_before").join(after, "folder")
+    contents = read_table(spark, table, schema).groupBy(DATE).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("reading_id").alias("distinct_readings"),
+        F.count_distinct(F.to_date("event_time")).alias("arrival_dates"),
+        total("consumption_mwh").alias("total_consumption_mwh"),
+    )
+    folder_date = F.substring_index("folder", "=", -1).try_cast("date")
+    return contents.join(files, F.col(DATE).eqNullSafe(folder_date)).select(
+        *contents.columns, "files_before", F.col("files").alias("files_after"), "bytes_before"
+    )
+
+
 def node_master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The node dimension after the delivered node files are merged in, and what changed."""
     location = scratch_folder(spark, "node-master")

@@ -1,27 +1,47 @@
 """The grid monitor and the real-time path, run over the archived messages."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from voltweave.functions.times import MINUTE
 from voltweave.jobs.message_summary import landing_job, summarise_landing
 from voltweave.plans.workspace import scratch_folder
+from voltweave.queries.inputs import delivery
+from voltweave.sinks.dated import DATE
 from voltweave.sources.tables import GridData
+from voltweave.streaming import landing, monitor
 from voltweave.streaming.job import StreamJob
-from voltweave.streaming.latency import measure_alert_latency
+from voltweave.streaming.latency import measure_alert_latency, measure_overvoltage_latency
 from voltweave.streaming.lookups import MonitorLookups, feed_nodes
-from voltweave.streaming.monitor import OUTPUT_MEASURES, monitor_job, monitor_totals
+from voltweave.streaming.monitor import MonitorSettings
+from voltweave.streaming.node_updates import NodeAwareLanding
 from voltweave.streaming.replay import Replay
 
+# The arrival time from which the delivered node files hold.
+NODE_SURVEY_VALID_FROM = datetime(2024, 3, 27)
+
 
-def _run_monitor(spark: SparkSession, data_dir: str, *outputs: str) -> StreamJob:
+def _run_monitor(
+    spark: SparkSession, data_dir: str, *outputs: str, settings: MonitorSettings = MonitorSettings()
+) -> StreamJob:
     data = GridData(spark, data_dir)
     replay = Replay(data["grid_messages"], drain=True)
-    location = scratch_folder(spark, "monitor")
-    return replay.play(monitor_job(replay.stream, MonitorLookups.load(data), location, outputs))
+    lookups, location = MonitorLookups.load(data), scratch_folder(spark, "monitor")
+    return replay.play(monitor.monitor_job(replay.stream, lookups, location, outputs, settings))
 
 
 def stream_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the monitor's six outputs, run together across a stop and a restart."""
-    return monitor_totals(_run_monitor(spark, data_dir, *OUTPUT_MEASURES))
+    return monitor.monitor_totals(_run_monitor(spark, data_dir, *monitor.OUTPUT_MEASURES))
+
+
+def stream_monitor_minute_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitor's overvoltage, peak and renewable outputs by minutes that include their end."""
+    lengths = {f"{name}_window": MINUTE for name in monitor.WINDOW_OUTPUTS}
+    settings = MonitorSettings(**lengths, end_included=True)
+    job = _run_monitor(spark, data_dir, *monitor.WINDOW_OUTPUTS, settings=settings)
+    return monitor.window_results(job)
 
 
 def fault_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +71,24 @@ def renewable_mix_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_to_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table of typed messages with region and node type, across a restart."""
-    return _run_monitor(spark, data_dir, "landing")["landing"]
+    return _run_monitor(spark, data_dir, "landing")["landing"].drop(DATE)
+
+
+def partitioned_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each hour holds of one date-partitioned table of landed history and live messages."""
+    data, location = GridData(spark, data_dir), scratch_folder(spark, "landing")
+    replay, history = Replay(data["grid_messages"]), data["landed_readings"]
+    job = landing.partitioned_landing_job(replay.stream, feed_nodes(data), history, location)
+    return landing.landing_manifest(replay.play(job)["landing"])
+
+
+def node_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which messages landed, were recovered or are held, when new nodes come in mid-stream."""
+    data, survey = GridData(spark, data_dir), delivery(spark, data_dir, "node_lines")
+    replay = Replay(data["grid_messages"], min_slices=1, restart_at=NODE_SURVEY_VALID_FROM)
+    tables = NodeAwareLanding(replay.stream, data["grid_nodes"], scratch_folder(spark, "landing"))
+    replay.play(tables.job, lambda: tables.take_up_files(survey, NODE_SURVEY_VALID_FROM))
+    return tables.statuses()
 
 
 def messages_to_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +103,9 @@ def alert_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured latency, lag and throughput of the fault alerts, against the 30-second target."""
     messages = GridData(spark, data_dir)["grid_messages"]
     return measure_alert_latency(messages, scratch_folder(spark, "latency"))
+
+
+def overvoltage_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measured latency of the overvoltage alerts while the whole monitor runs."""
+    data, location = GridData(spark, data_dir), scratch_folder(spark, "latency")
+    return measure_overvoltage_latency(data["grid_messages"], MonitorLookups.load(data), location)

@@ -3,7 +3,7 @@ WITH lenient AS (
         texts[2] AS node_id,
         TRY_CAST(regexp_extract(texts[3], '^\d{4}-\d\d-\d\d') AS DATE) AS date,
         [
-            TRY_CAST(if(texts[i] IS NULL, '0', numerals[i]) AS DECIMAL(18, 8))
+            TRY_CAST(if(texts[i] IS NULL, '0', numerals[i]) AS DOUBLE)
             FOR i IN [4, 5, 6, 9]
         ] AS numbers,
         lower(trim(texts[12])) = 'true' AS outage_flag

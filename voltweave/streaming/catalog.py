@@ -1,54 +1,79 @@
 """The streaming jobs by name, each built from a feed folder, a data folder and a target."""
 
 from collections.abc import Callable
-from operator import itemgetter
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from voltweave import schemas
 from voltweave.analytics.replays import once_each
+from voltweave.jobs.activity_refresh import activity_refresh_job
 from voltweave.sources.messages import read_feed
 from voltweave.sources.tables import GridData
-from voltweave.streaming import detectors, screening, sessions, upserts
-from voltweave.streaming.file_loads import incremental_load_job
+from voltweave.streaming import detectors, file_loads, screening, sessions, upserts
 from voltweave.streaming.job import StreamJob
+from voltweave.streaming.landing import partitioned_landing_job
 from voltweave.streaming.lookups import MonitorLookups, feed_nodes, for_feed
-from voltweave.streaming.monitor import monitor_job
+from voltweave.streaming.monitor import MonitorSettings, monitor_job
+from voltweave.streaming.node_updates import NodeAwareLanding
 
-Builder = Callable[[str, GridData, str], StreamJob]
 
+@dataclass(frozen=True)
+class StreamSetup:
+    """Where a stream reads and writes. ``max_files`` bounds a micro-batch, as after a backlog."""
 
-def _on_messages(build: Callable[..., StreamJob], *inputs: Callable[[GridData], object]) -> Builder:
-    """Adapt a job that takes the messages, then what ``inputs`` load, then its location."""
-    return lambda feed, data, target: build(
-        read_feed(data.spark, feed), *[load(data) for load in inputs], target
-    )
+    feed: str
+    data: GridData
+    target: str
+    max_files: int | None = None
+    monitor: MonitorSettings = MonitorSettings()
 
+    def stream(self, schema: StructType = schemas.MESSAGES) -> DataFrame:
+        return read_feed(self.data.spark, self.feed, schema, self.max_files)
 
-def _live_zscores(feed: str, data: GridData, target: str) -> StreamJob:
-    baselines = detectors.store_baselines(once_each(data["power_readings"]), f"{target}/baselines")
-    return detectors.live_zscore_job(read_feed(data.spark, feed), for_feed(baselines, data), target)
+    def nodes(self) -> DataFrame:
+        return feed_nodes(self.data)
 
 
-def _replay_filter(feed: str, data: GridData, target: str) -> StreamJob:
-    return screening.replay_filter_job(read_feed(data.spark, feed, schemas.LANDING), target)
+def _live_zscores(setup: StreamSetup) -> StreamJob:
+    history = once_each(setup.data["power_readings"])
+    baselines = detectors.store_baselines(history, f"{setup.target}/baselines")
+    return detectors.live_zscore_job(setup.stream(), for_feed(baselines, setup.data), setup.target)
 
 
-def _file_load(feed: str, data: GridData, target: str) -> StreamJob:
-    return incremental_load_job(data.spark, feed, target)
+def _warehouse_load(setup: StreamSetup) -> StreamJob:
+    inboxes = [f"{setup.feed}/{name}" for name in ("exports", "nodes", "alerts")]
+    return file_loads.incremental_warehouse_job(
+        setup.data.spark, *inboxes, setup.target, max_files_per_trigger=setup.max_files
+    )
 
 
-STREAMS: dict[str, Builder] = {
-    "monitor": _on_messages(monitor_job, MonitorLookups.load),
-    "dead-letters": _on_messages(screening.dead_letter_job),
-    "late-arrivals": _on_messages(screening.late_arrival_job, feed_nodes),
-    "replay-filter": _replay_filter,
-    "demand-spikes": _on_messages(detectors.demand_spike_job),
+STREAMS: dict[str, Callable[[StreamSetup], StreamJob]] = {
+    "monitor": lambda s: monitor_job(
+        s.stream(), MonitorLookups.load(s.data), s.target, settings=s.monitor
+    ),
+    "dead-letters": lambda s: screening.dead_letter_job(s.stream(), s.target),
+    "late-arrivals": lambda s: screening.late_arrival_job(s.stream(), s.nodes(), s.target),
+    "replay-filter": lambda s: screening.replay_filter_job(s.stream(schemas.LANDING), s.target),
+    "demand-spikes": lambda s: detectors.demand_spike_job(s.stream(), s.target),
     "live-zscores": _live_zscores,
-    "fault-episodes": _on_messages(sessions.fault_episode_job),
-    "silent-nodes": _on_messages(sessions.silent_node_job),
-    "node-status": _on_messages(upserts.node_status_job),
-    "clean-upsert": _on_messages(
-        upserts.clean_upsert_job, feed_nodes, itemgetter("landed_readings")
+    "fault-episodes": lambda s: sessions.fault_episode_job(s.stream(), s.target),
+    "silent-nodes": lambda s: sessions.silent_node_job(s.stream(), s.target),
+    "node-status": lambda s: upserts.node_status_job(s.stream(), s.target),
+    "clean-upsert": lambda s: upserts.clean_upsert_job(
+        s.stream(), s.nodes(), s.data["landed_readings"], s.target
+    ),
+    "regional-summary": lambda s: upserts.live_regional_summary_job(s.stream(), s.nodes(), s.target),
+    "partitioned-landing": lambda s: partitioned_landing_job(
+        s.stream(), s.nodes(), s.data["landed_readings"], s.target
+    ),
+    "node-aware-landing": lambda s: NodeAwareLanding(s.stream(), s.data["grid_nodes"], s.target).job,
+    "file-load": lambda s: file_loads.incremental_load_job(
+        s.data.spark, s.feed, s.target, max_files_per_trigger=s.max_files
+    ),
+    "warehouse-load": _warehouse_load,
+    "hourly-activity": lambda s: activity_refresh_job(
+        s.data["power_readings"], s.feed, s.target, max_files_per_trigger=s.max_files
     ),
-    "regional-summary": _on_messages(upserts.live_regional_summary_job, feed_nodes),
-    "file-load": _file_load,
 }

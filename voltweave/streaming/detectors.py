@@ -10,6 +10,7 @@ from voltweave.functions.numbers import ratio
 from voltweave.functions.times import epoch_micros
 from voltweave.operators.dedupe import first_per_key
 from voltweave.operators.sequence import along, greatest_before
+from voltweave.plans.workspace import materialise, scratch_scope
 from voltweave.sinks.keyed import KeyedTable
 from voltweave.sinks.tables import replace_table
 from voltweave.sources.messages import decode_messages
@@ -77,7 +78,8 @@ def demand_spike_job(messages: DataFrame, location: str, fraction: float = 0.5)
 
     A reading is accepted if it was measured after all that arrived before it, which passes over
     replays and stragglers. The last accepted readings are kept in a table rather than in
-    per-key state, so that a flooding node's share of a batch can be split over tasks.
+    per-key state, so that a flooding node's share of a batch can be split over tasks. A batch
+    recalls and rewrites only its own nodes.
     """
     readings = (
         decode_messages(messages, _SPIKE_FIELDS)
@@ -92,12 +94,13 @@ def demand_spike_job(messages: DataFrame, location: str, fraction: float = 0.5)
     write_spikes = job.batch_table("spikes", spike_schema)
 
     def detect(batch: DataFrame, number: int) -> None:
-        remembered = memory.read(before=number).withColumn("is_new", F.lit(False))
-        arrived = batch.withColumn("is_new", F.lit(True))
-        known = replace_table(arrived.union(remembered), job.path("current_batch"))
-        arrival = ["is_new", "event_time", "message_id"]
-        walked = along(known, ["node_id"], arrival, last=greatest_before(_standing()))
-        write_spikes(_spikes(walked, fraction), number)
-        memory.upsert(_last_accepted(known.where("is_new")), number)
+        with scratch_scope():
+            batch = materialise(batch, "batch")
+            remembered = memory.read(before=number, keys=batch).withColumn("is_new", F.lit(False))
+            known = batch.withColumn("is_new", F.lit(True)).union(remembered)
+            arrival = ["is_new", "event_time", "message_id"]
+            walked = along(known, ["node_id"], arrival, last=greatest_before(_standing()))
+            write_spikes(_spikes(walked, fraction), number)
+            memory.upsert(_last_accepted(batch), number)
 
     return job.each_batch("spikes", readings, detect)

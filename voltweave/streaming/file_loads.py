@@ -1,51 +1,126 @@
-"""Loading reading files as they are delivered, each exactly once."""
+"""Loading CSV files as they are delivered, each exactly once."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from voltweave import schemas
 from voltweave.functions.numbers import sum_or_zero
+from voltweave.operators.lookup import join_lookup
+from voltweave.plans.workspace import materialise, scratch_scope
 from voltweave.sinks.loads import is_accepted, is_rejected, store_load
 from voltweave.sources.csv_lines import parse_typed
-from voltweave.sources.files import number_lines, read_blocks
+from voltweave.sources.files import number_lines, stream_blocks
 from voltweave.sources.tables import no_rows
 from voltweave.streaming.job import StreamJob
 
-LEDGER = schemas.schema_of(
-    file_name=schemas.TEXT,
-    rows_parsed=schemas.COUNT,
-    rows_loaded=schemas.COUNT,
-    rows_rejected=schemas.COUNT,
-    total_consumption_mwh=schemas.REAL,
-)
+# The reason for setting aside a sound line, because another of its folder is bad.
+FOLDER_ABORTED = "folder_aborted"
+
+
+@dataclass(frozen=True)
+class FileKind:
+    """How one kind of file is loaded, and into which two tables of a job.
+
+    The ledger adds up ``measure``. If ``strict``, a bad line aborts its whole top folder, and
+    otherwise only itself.
+    """
+
+    table: str
+    ledger: str
+    schema: StructType
+    measure: str
+    strict: bool = False
 
 
-def _ledger(lines: DataFrame) -> DataFrame:
-    loaded_consumption = F.when(is_accepted(), F.col("consumption_mwh"))
+READING_FILES = FileKind("lines", "ledger", schemas.READINGS, "consumption_mwh")
+EXPORT_FILES = FileKind("landing", "export_ledger", schemas.LANDING, "consumption_mwh", strict=True)
+NODE_FILES = FileKind("nodes", "node_ledger", schemas.NODES, "capacity_mw")
+ALERT_FILES = FileKind("alerts", "alert_ledger", schemas.ALERTS, "affected_mw")
+
+
+def _abort_faulty_folders(parsed: DataFrame) -> DataFrame:
+    folder = F.substring_index("file_name", "/", 1)
+    lines = materialise(parsed, "parsed").withColumn("folder", folder)
+    faulty = lines.where(is_rejected()).select("folder", F.lit(True).alias("aborted")).distinct()
+    reason = F.coalesce("reason", F.when(F.col("aborted"), FOLDER_ABORTED))
+    return join_lookup(lines, faulty, "folder", "left").withColumn("reason", reason).drop("folder")
+
+
+def _ledger(lines: DataFrame, measure: str) -> DataFrame:
     return lines.groupBy("file_name").agg(
+        F.when(F.bool_or("aborted"), "aborted").otherwise("loaded").alias("status"),
         F.count_if(F.col("line_no") != 1).alias("rows_parsed"),
+        F.count_if(is_rejected() & (F.col("reason") != FOLDER_ABORTED)).alias("bad_lines"),
         F.count_if(is_accepted()).alias("rows_loaded"),
-        F.count_if(is_rejected()).alias("rows_rejected"),
-        sum_or_zero(loaded_consumption).cast("double").alias("total_consumption_mwh"),
+        sum_or_zero(F.when(is_accepted(), F.col(measure))).cast("double").alias("measure_total"),
     )
 
 
-def incremental_load_job(
-    spark: SparkSession, inbox: str, location: str, line_separator: str | None = None
+def add_file_load(
+    job: StreamJob,
+    kind: FileKind,
+    inbox: str,
+    line_separator: str | None = None,
+    max_files_per_trigger: int | None = None,
+    after_load: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamJob:
-    """Load the new files of ``inbox`` into ``lines`` and enter each in the ``ledger``.
+    """Let a job add the new files of ``inbox`` to the table of their kind, and to its ledger.
 
     The checkpoint remembers which files belong to which batch, and a batch that is run again
-    replaces its own output. ``accepted_rows`` and ``rejected_lines`` take ``lines`` apart.
+    replaces its own output and no other. ``accepted_rows`` and ``rejected_lines`` take the table
+    apart. ``after_load`` gets each batch's accepted rows and number.
     """
-    job = StreamJob(spark, location)
-    no_lines = parse_typed(no_rows(spark, schemas.LINES), schemas.READINGS)
-    lines_path = job.declare_table("lines", no_lines.schema.add("outcome", schemas.TEXT))
-    write_ledger = job.batch_table("ledger", LEDGER)
+    no_lines = parse_typed(no_rows(job.spark, schemas.LINES), kind.schema)
+    table = job.declare_table(kind.table, no_lines.withColumn("outcome", F.lit("")).schema)
+    no_entries = _ledger(no_lines.withColumn("aborted", F.lit(False)), kind.measure)
+    write_ledger = job.batch_table(kind.ledger, no_entries.schema)
 
     def load(blocks: DataFrame, number: int) -> None:
-        parsed = parse_typed(number_lines(blocks, inbox), schemas.READINGS)
-        stored = store_load(parsed, f"{lines_path}/batch={number}")
-        write_ledger(_ledger(stored.lines), number)
+        with scratch_scope():
+            lines = parse_typed(number_lines(blocks, inbox), kind.schema, id_required=not kind.strict)
+            if kind.strict:
+                lines = _abort_faulty_folders(lines)
+            stored = store_load(lines.drop("aborted"), f"{table}/batch={number}")
+            counted = lines if kind.strict else stored.lines.withColumn("aborted", F.lit(False))
+            write_ledger(_ledger(counted, kind.measure), number)
+        if after_load:
+            after_load(stored.rows(), number)
+
+    blocks = stream_blocks(job.spark, inbox, line_separator, max_files_per_trigger)
+    return job.each_batch(kind.table, blocks, load)
+
 
-    return job.each_batch("lines", read_blocks(spark, inbox, line_separator, streaming=True), load)
+def incremental_load_job(
+    spark: SparkSession,
+    inbox: str,
+    location: str,
+    line_separator: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamJob:
+    """Load the new reading files of ``inbox`` into ``lines`` and enter each in the ``ledger``."""
+    job = StreamJob(spark, location)
+    return add_file_load(job, READING_FILES, inbox, line_separator, max_files_per_trigger)
+
+
+def incremental_warehouse_job(
+    spark: SparkSession,
+    exports: str,
+    nodes: str,
+    alerts: str,
+    location: str,
+    line_separator: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamJob:
+    """Add new export folders, node files and alert files to ``landing``, ``nodes`` and ``alerts``.
+
+    An export folder must appear whole, for instance by being renamed into place. It is judged as
+    one, so ``max_files_per_trigger`` applies to the other two kinds only.
+    """
+    job = add_file_load(StreamJob(spark, location), EXPORT_FILES, exports, line_separator)
+    for kind, inbox in ((NODE_FILES, nodes), (ALERT_FILES, alerts)):
+        add_file_load(job, kind, inbox, line_separator, max_files_per_trigger)
+    return job

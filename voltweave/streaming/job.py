@@ -1,7 +1,8 @@
 """A set of streaming outputs that start, stop and resume together."""
 
+import json
 import logging
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import timedelta
 
@@ -20,6 +21,8 @@ from voltweave.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 TRIGGER_INTERVAL = 10 * SECOND
+# Outputs that read a relay have waited for its trigger already, and look for its rows this often.
+RELAY_INTERVAL = SECOND
 
 _POLL_SECONDS = 1
 _POOL = "spark.scheduler.pool"
@@ -30,15 +33,31 @@ def batch_time() -> Column:
     return F.current_timestamp()
 
 
-def _count_rows(query: StreamingQuery) -> Counter:
-    """Add up the batches that a query still remembers: rows read, too late, and observed."""
-    totals = Counter()
-    for progress in query.recentProgress:
-        dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-        totals.update(rows_read=progress.numInputRows, dropped_by_watermark=dropped)
-        for observed in progress.observedMetrics.values():
-            totals.update(observed.asDict())
-    return totals
+class _Tally:
+    """An output's counts over all its batches and restarts: rows read, too late, and observed.
+
+    Spark remembers only its latest batches, so the sums are stored with the last batch in them.
+    """
+
+    def __init__(self, file: Location):
+        self._file = file
+        stored = json.loads(file.read_text() or "{}")
+        self._last_batch, self.counts = stored.get("last_batch", -1), Counter(stored.get("counts"))
+
+    def catch_up_with(self, query: StreamingQuery) -> None:
+        latest = query.lastProgress
+        if latest is None or latest.batchId <= self._last_batch:
+            return
+        ran = (batch for batch in query.recentProgress if "addBatch" in batch.durationMs)
+        batches = [batch for batch in ran if batch.batchId > self._last_batch]
+        for batch in batches:
+            dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            self.counts.update(rows_read=batch.numInputRows, dropped_by_watermark=dropped)
+            for observed in batch.observedMetrics.values():
+                self.counts.update(observed.asDict())
+            self._last_batch = batch.batchId
+        if batches:
+            self._file.write_text(json.dumps({"last_batch": self._last_batch, "counts": self.counts}))
 
 
 class StreamJob:
@@ -52,14 +71,19 @@ class StreamJob:
         self.location = location
         self.settings: dict[str, str] = {}
         self.queries: dict[str, StreamingQuery] = {}
-        self.counters: dict[str, Counter] = defaultdict(Counter)
+        self._tallies: dict[str, _Tally] = {}
         self._writers: dict[str, DataStreamWriter] = {}
-        self._relays: list[str] = []
+        self._relayed: list[str] = []
         self._readers: dict[str, Callable[[], DataFrame]] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._readers[name]()
 
+    @property
+    def counters(self) -> dict[str, Counter]:
+        """The counts of each output that was started, over all runs at this location."""
+        return {name: tally.counts for name, tally in self._tallies.items()}
+
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
@@ -78,8 +102,20 @@ class StreamJob:
         path = self.declare_table(name, schema)
         return lambda rows, number: replace_table(rows, f"{path}/batch={number}")
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> "StreamJob":
-        """Append a stream to a table. The file sink's own log makes that exactly-once."""
+    def read_batches(self, name: str) -> DataFrame:
+        """Return a ``batch_table`` with the number of each row's ``batch``."""
+        schema = self[name].withColumn("batch", F.lit(0).cast("long")).schema
+        return read_table(self.spark, self.path(name), schema)
+
+    def append(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), relayed: bool = False
+    ) -> "StreamJob":
+        """Append a stream to a table. The file sink's own log makes that exactly-once.
+
+        ``relayed`` says that the rows come from a ``relay`` of this job, and so must follow it.
+        """
+        if relayed:
+            self._relayed.append(name)
         path = self.declare_table(name, rows.schema)
         writer = rows.writeStream.format("parquet").option("path", path)
         self._writers[name] = writer.partitionBy(*partition_by)
@@ -87,7 +123,6 @@ class StreamJob:
 
     def relay(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a stream that is costly to compute, and return it for other outputs to share."""
-        self._relays.append(name)
         return self.append(name, rows).follow(name)
 
     def upsert(self, name: str, rows: DataFrame, table: KeyedTable) -> "StreamJob":
@@ -108,12 +143,13 @@ class StreamJob:
 
     def start(self, interval: timedelta = TRIGGER_INTERVAL) -> "StreamJob":
         """Start all outputs; each looks for new input every ``interval``."""
-        return self._start(self._writers, {"processingTime": duration_text(interval)})
+        self._start(self._direct(), {"processingTime": duration_text(interval)})
+        prompt = duration_text(min(interval, RELAY_INTERVAL))
+        return self._start(self._relayed, {"processingTime": prompt})
 
     def catch_up(self) -> "StreamJob":
         """Process the input that is there now, then stop."""
-        others = [name for name in self._writers if name not in self._relays]
-        for names in (self._relays, others):
+        for names in (self._direct(), self._relayed):
             self._start(names, {"availableNow": True}).wait()
         return self
 
@@ -123,13 +159,18 @@ class StreamJob:
             # The first call can be answered by a listing that began before the newest files came.
             query.processAllAvailable()
             query.processAllAvailable()
+        self._count()
 
     def wait(self) -> "StreamJob":
-        """Block until all outputs have ended. If one fails, stop the others and raise its error."""
+        """Block until all outputs have ended, keeping their counters current.
+
+        If one fails, stop the others and raise its error.
+        """
         running = list(self.queries.values())
         try:
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+                self._count()
         finally:
             self.stop()
         return self
@@ -139,9 +180,16 @@ class StreamJob:
         while self.queries:
             name, query = self.queries.popitem()
             query.stop()
-            self.counters[name].update(_count_rows(query))
+            self._tallies[name].catch_up_with(query)
             log.info("%s stopped: %s", self.path(name), dict(self.counters[name]))
 
+    def _direct(self) -> list[str]:
+        return [name for name in self._writers if name not in self._relayed]
+
+    def _count(self) -> None:
+        for name, query in self.queries.items():
+            self._tallies[name].catch_up_with(query)
+
     def _start(self, names: Iterable[str], trigger: Mapping[str, object]) -> "StreamJob":
         """Start each output in a scheduler pool of its own, so that none queues behind another."""
         context = self.spark.sparkContext
@@ -150,6 +198,7 @@ class StreamJob:
             with scoped_settings(self.spark, self.settings):
                 for name in names:
                     context.setLocalProperty(_POOL, callers_pool or name)
+                    self._tallies[name] = _Tally(Location(self.spark, self.path(f"_counts/{name}")))
                     checkpoint = self.path(f"_checkpoints/{name}")
                     writer = self._writers[name].option("checkpointLocation", checkpoint)
                     self.queries[name] = writer.trigger(**trigger).start()

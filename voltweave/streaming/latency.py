@@ -1,4 +1,4 @@
-"""Measuring how fast fault alerts follow the messages that cause them."""
+"""Measuring how fast alerts follow the messages that cause them."""
 
 import time
 from datetime import timedelta
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from voltweave.functions.times import SECOND
 from voltweave.sources.messages import decode_messages
-from voltweave.streaming.job import TRIGGER_INTERVAL, StreamJob, batch_time
+from voltweave.streaming.job import RELAY_INTERVAL, TRIGGER_INTERVAL, StreamJob, batch_time
+from voltweave.streaming.lookups import MonitorLookups
+from voltweave.streaming.monitor import MonitorSettings, monitor_job
 from voltweave.streaming.replay import Replay
 from voltweave.streaming.rules import fault_alerts
 
@@ -81,3 +83,37 @@ def measure_alert_latency(
         )
         .orderBy("delivery")
     )
+
+
+def measure_overvoltage_latency(
+    archive: DataFrame,
+    lookups: MonitorLookups,
+    location: str,
+    settings: MonitorSettings = MonitorSettings(),
+    deliveries: int = 3,
+) -> DataFrame:
+    """Play messages into the whole running monitor, and time its overvoltage alerts.
+
+    An alert falls due with the first message that arrives the late tolerance after its window.
+    Latency runs from the release of that message's delivery to the closing of the alert's file.
+    worst_case_seconds adds the longest waits for the relay's and the output's trigger, and
+    after_window_end_seconds the tolerance as well.
+    """
+    replay = Replay(archive, min_slices=deliveries, max_rows_per_task=DELIVERY_ROWS_PER_TASK)
+    job = replay.sized(monitor_job(replay.stream, lookups, location, settings=settings))
+    releases = F.lit(_release_into_running_job(replay, job))
+    written_at = F.col("_metadata.file_modification_time").cast("double")
+    closed_by = replay.slice_number(F.col("window_end") + settings.late_tolerance)
+    latency = written_at - releases[closed_by]
+    worst_case = F.max(latency) + (TRIGGER_INTERVAL + RELAY_INTERVAL).total_seconds()
+    return (
+        job["overvoltage"]
+        .groupBy(closed_by.alias("delivery"))
+        .agg(
+            F.count("*").alias("alert_count"),
+            F.max(latency).alias("max_latency_seconds"),
+            worst_case.alias("worst_case_seconds"),
+            (worst_case + settings.late_tolerance.total_seconds()).alias("after_window_end_seconds"),
+        )
+        .orderBy("delivery")
+    )

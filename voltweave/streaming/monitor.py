@@ -1,14 +1,17 @@
 """The grid monitor: one message stream feeding alerts, window results and the landing table."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from voltweave.analytics.quality import control_totals
-from voltweave.functions.times import HOUR, MINUTE
-from voltweave.sources.messages import KEY_COLUMNS, decode_all_messages, decode_messages
+from voltweave.analytics.quality import control_totals, stack
+from voltweave.functions.times import HOUR, MINUTE, SECOND
+from voltweave.sinks.dated import DATE, with_date
+from voltweave.sources.messages import decode_all_messages, decode_messages
 from voltweave.streaming import rules
 from voltweave.streaming.job import StreamJob
 from voltweave.streaming.lookups import MonitorLookups
@@ -22,7 +25,14 @@ OUTPUT_MEASURES = {
     "renewable": "renewable_generation_mwh",
     "landing": "consumption_mwh",
 }
-_PARTITIONS = {"renewable": ["date"]}
+_PARTITIONS = {"renewable": ["date"], "landing": [DATE]}
+
+# The outputs with tumbling windows: what a window is about, what it measured, and against what.
+WINDOW_OUTPUTS = {
+    "overvoltage": ("node_id", "avg_voltage_kv", "overvoltage_threshold_kv"),
+    "peak": ("region", "total_consumption_mwh", "peak_threshold_mwh"),
+    "renewable": ("region", "renewable_generation_mwh", "total_generation_mwh"),
+}
 
 # With fewer readers than this, writing the decoded messages costs more than it saves.
 _MIN_SHARING_OUTPUTS = 3
@@ -30,7 +40,7 @@ _MIN_SHARING_OUTPUTS = 3
 
 @dataclass(frozen=True)
 class MonitorSettings:
-    """The limits and window lengths of the monitor's rules."""
+    """The limits and windows of the monitor's rules. A window includes its start or its end."""
 
     frequency_band: tuple[float, float] = rules.FREQUENCY_BAND
     overvoltage_window: timedelta = 5 * MINUTE
@@ -41,6 +51,15 @@ class MonitorSettings:
     rolling_slide: timedelta = 5 * MINUTE
     renewable_window: timedelta = HOUR
     late_tolerance: timedelta = rules.LATE_TOLERANCE
+    end_included: bool = False
+
+    @classmethod
+    def from_json(cls, text: str) -> "MonitorSettings":
+        """Read settings such as ``{"peak_window": 60}``, in which durations are seconds."""
+        kinds = {field.name: field.type for field in fields(cls)}
+        given = json.loads(text)
+        durations = {n: v * SECOND for n, v in given.items() if kinds.get(n) is timedelta}
+        return cls(**{**given, **durations})
 
 
 @dataclass(frozen=True)
@@ -54,16 +73,16 @@ class _Outputs:
 
     def _clocked(self, measure: str) -> DataFrame:
         """Return one measure per node. Unreadable messages move the clock and are then dropped."""
-        columns, tolerance = ["node_id", measure], self.settings.late_tolerance
+        columns = ["node_id", measure]
+        clock = ("event_time", self.settings.end_included, self.settings.late_tolerance)
         if self.decoded is None:
             bodies = self.messages.select("event_time", "body")
-            return decode_messages(rules.with_clock(bodies, tolerance=tolerance), columns)
+            return decode_messages(rules.with_clock(bodies, *clock), columns)
         needed = self.decoded.select("event_time", "is_reading", *columns)
-        return rules.with_clock(needed, tolerance=tolerance).where("is_reading")
+        return rules.with_clock(needed, *clock).where("is_reading")
 
     def faults(self) -> DataFrame:
-        shown = [*KEY_COLUMNS, "outage_flag", "frequency_hz", "voltage_kv", "consumption_mwh"]
-        readings = decode_messages(self.messages, shown)
+        readings = decode_messages(self.messages, rules.FAULT_FIELDS)
         return rules.fault_alerts(readings, self.settings.frequency_band)
 
     def overvoltage(self) -> DataFrame:
@@ -101,7 +120,7 @@ class _Outputs:
     def landing(self) -> DataFrame:
         shared = self.decoded is not None
         readings = self.decoded.where("is_reading") if shared else decode_messages(self.messages)
-        return rules.enrich_readings(readings, self.lookups.nodes)
+        return with_date(rules.enrich_readings(readings, self.lookups.nodes))
 
 
 def monitor_job(
@@ -124,7 +143,8 @@ def monitor_job(
     for name in outputs:
         if name not in OUTPUT_MEASURES:
             raise ValueError(f"unknown output {name}; choose from {', '.join(OUTPUT_MEASURES)}")
-        job.append(name, getattr(streams, name)(), _PARTITIONS.get(name, ()))
+        relayed = worth_sharing and name != "faults"
+        job.append(name, getattr(streams, name)(), _PARTITIONS.get(name, ()), relayed)
     return job
 
 
@@ -132,3 +152,14 @@ def monitor_totals(job: StreamJob) -> DataFrame:
     """Return the row count and a control total of what each of the six outputs has written."""
     written = {name: job[name] for name in OUTPUT_MEASURES}
     return control_totals(written, OUTPUT_MEASURES, "output_name")
+
+
+def window_results(job: StreamJob) -> DataFrame:
+    """Return the windows that the ``WINDOW_OUTPUTS`` have written, in one shape."""
+
+    def shaped(name: str) -> DataFrame:
+        share = F.col("renewable_pct") if name == "renewable" else F.lit(None).cast("double")
+        written = job[name].select("window_end", *WINDOW_OUTPUTS[name], share)
+        return written.toDF("window_end", "subject", "measure", "base", "renewable_pct")
+
+    return stack({name: shaped(name) for name in WINDOW_OUTPUTS}, "output_name")

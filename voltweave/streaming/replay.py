@@ -1,33 +1,38 @@
 """Playing an archive back as a feed, to backfill a streaming job or try out its settings."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltweave.filesystem import Location
-from voltweave.functions.times import epoch_micros, from_epoch_micros
+from voltweave.functions.times import DAY, epoch_micros, from_epoch_micros, micros
+from voltweave.operators.skew import rank_among
 from voltweave.plans.workspace import temporary_folder
 from voltweave.session import shuffle_partitions
-from voltweave.sinks.messages import END_OF_FEED, tick
+from voltweave.sinks.messages import tick
 from voltweave.sources.messages import read_feed
 from voltweave.streaming.job import StreamJob
 
-# A slice is one micro-batch. These bound the rows that one task gets of an average slice.
-MIN_ROWS_PER_TASK = 10_000
+# A slice is one micro-batch. These bound the rows that one task gets of a slice.
+MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 1_000_000
 # With more slices than this, rows are gathered by slice first, to keep the files large.
 MAX_FILES_PER_TASK = 8
+# How long after the last arrival a drained feed ends: longer than any window.
+DRAIN_HORIZON = 36_525 * DAY
 
 _CLOSING_BATCH = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 class Replay:
-    """An archive cut into slices of arrival time, which are released into ``stream`` in order.
+    """An archive cut at quantiles of arrival time, and released into ``stream`` slice by slice.
 
     With ``drain`` the last slice ends the feed, so that the windows still open are written too.
-    A replay runs once; its copy of the archive is discarded afterwards.
+    The job is stopped and restarted once: before the arrivals from ``restart_at`` on, or else
+    after the first slice. A replay runs once; its copy of the archive is discarded afterwards.
     """
 
     def __init__(
@@ -36,62 +41,85 @@ class Replay:
         min_slices: int = 2,
         drain: bool = False,
         max_rows_per_task: int = MAX_ROWS_PER_TASK,
+        restart_at: datetime | None = None,
     ):
         self._spark = archive.sparkSession
-        rows, self._first, self._last = archive.agg(
-            F.count("*"),
-            F.zeroifnull(epoch_micros(F.min("event_time"))),
-            F.zeroifnull(epoch_micros(F.max("event_time"))),
+        rows, most_tasks = archive.count(), shuffle_partitions(self._spark)
+        slices = max(min_slices, math.ceil(rows / most_tasks / max_rows_per_task))
+        self._tasks = min(most_tasks, rows // slices // MIN_ROWS_PER_TASK + 1)
+        arrival, shares = epoch_micros("event_time"), [(n + 1) / slices for n in range(slices)]
+        self._last, ends = archive.agg(
+            F.zeroifnull(F.max(arrival)), F.percentile_approx(arrival, shares, 100 * slices)
         ).first()
-        most_tasks = shuffle_partitions(self._spark)
-        self._slices = max(min_slices, math.ceil(rows / most_tasks / max_rows_per_task))
-        self._tasks = min(most_tasks, rows // self._slices // MIN_ROWS_PER_TASK + 1)
+        asked = [] if restart_at is None else [micros(restart_at - datetime(1970, 1, 1))]
+        self._cuts = sorted({*asked, *(end + 1 for end in (ends or [])[:-1])})
+        self._restart_slice = self._cuts.index(*asked) + 1 if asked else 1
 
         self._folder = temporary_folder(self._spark, "replay")
         self._waiting, self._feed = f"{self._folder.path}/waiting", f"{self._folder.path}/feed"
         if drain:
-            archive = archive.union(tick(self._spark, END_OF_FEED, archive.schema))
+            end_of_feed = self.last_arrival() + DRAIN_HORIZON
+            archive = archive.union(tick(self._spark, end_of_feed, archive.schema))
         sliced = archive.withColumn("slice", self.slice_number())
-        if self._slices > MAX_FILES_PER_TASK:
+        if slices > MAX_FILES_PER_TASK:
             sliced = sliced.hint("rebalance", "slice")
-        rows_per_file = max(MIN_ROWS_PER_TASK, rows // self._slices // self._tasks)
+        rows_per_file = max(MIN_ROWS_PER_TASK // 2, rows // slices // most_tasks)
         writer = sliced.write.partitionBy("slice").option("maxRecordsPerFile", rows_per_file)
         writer.parquet(self._waiting)
 
         Location(self._spark, self._feed).make_folder()
         self.stream = read_feed(self._spark, self._feed, archive.schema)
 
-    def slice_number(self) -> Column:
-        """Return the slice that a row's event_time falls in; equal times share a slice."""
-        width = (self._last - self._first) // self._slices + 1
-        number = F.call_function("div", epoch_micros("event_time") - self._first, F.lit(width))
-        return F.least(number, F.lit(self._slices - 1)).cast("int")
+    def slice_number(self, arrival: Column | str = "event_time") -> Column:
+        """Return the slice that an arrival time falls in; equal times share a slice."""
+        if not self._cuts:
+            return F.lit(0)
+        return rank_among(F.lit(self._cuts), len(self._cuts), epoch_micros(arrival))
 
     def last_arrival(self) -> Column:
         """Return the archive's latest event_time."""
         return from_epoch_micros(F.lit(self._last))
 
-    def release(self) -> Iterator[int]:
-        """Release one slice after the other, yielding its number once it is in the feed."""
-        for number in range(self._slices):
+    def release(self, numbers: range | None = None) -> Iterator[int]:
+        """Release some or all slices in turn, yielding each one's number once it is in the feed."""
+        for number in range(len(self._cuts) + 1) if numbers is None else numbers:
             waiting = Location(self._spark, f"{self._waiting}/slice={number}")
             if waiting.exists():
                 waiting.move_to(f"{self._feed}/{number}")
             yield number
 
-    def play(self, job: StreamJob) -> StreamJob:
-        """Run a job built on ``stream`` over all slices, stopping and restarting between them.
+    def sized(self, job: StreamJob) -> StreamJob:
+        """Fit a job's partitions to the slices; adaptive execution cannot resize a stream's state."""
+        job.settings["spark.sql.shuffle.partitions"] = str(self._tasks)
+        return job
 
-        Adaptive execution cannot resize a stream's state, so its partitions are sized here. The
-        windows that a slice closes are written with the next one, not in a batch of their own.
+    def play(self, job: StreamJob, while_stopped: Callable[[], None] | None = None) -> StreamJob:
+        """Run a job built on ``stream`` over all slices, with its one stop and restart.
+
+        The windows that close before the stop are written after it, not in a batch of their own.
         """
-        job.settings["spark.sql.shuffle.partitions"] = str(self._tasks)
-        for number in self.release():
-            job.settings[_CLOSING_BATCH] = str(number == self._slices - 1)
-            job.catch_up()
+        self.sized(job).settings[_CLOSING_BATCH] = "false"
+        self._feed_into(job, range(self._restart_slice))
+        if while_stopped:
+            while_stopped()
+        job.settings[_CLOSING_BATCH] = "true"
+        self._feed_into(job, range(self._restart_slice, len(self._cuts) + 1))
         self.discard()
         return job
 
+    def _feed_into(self, job: StreamJob, numbers: range) -> None:
+        """Start the job once for all of these slices."""
+        if len(numbers) <= 1:
+            list(self.release(numbers))
+            job.catch_up()
+            return
+        job.start(interval=timedelta(0))
+        try:
+            for _ in self.release(numbers):
+                job.settle()
+        finally:
+            job.stop()
+
     def discard(self) -> None:
         """Free the storage of the slices, once no job reads ``stream`` any more."""
         self._folder.discard()

@@ -4,6 +4,7 @@ Windowed rules cut their windows on the ``clock`` column that ``with_clock`` add
 they are meant for append mode, in which only a window's final value can raise an alert.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -22,11 +23,15 @@ from voltweave.functions.times import (
 )
 from voltweave.operators.lookup import join_lookup
 from voltweave.plans.barrier import evaluated_once
+from voltweave.sources.messages import KEY_COLUMNS
 
 # The frequencies in Hz that raise no alert, both ends included.
 FREQUENCY_BAND = (49.8, 50.2)
 LATE_TOLERANCE = 20 * SECOND
 
+# The fields of a body that a fault alert needs.
+FAULT_FIELDS = (*KEY_COLUMNS, "outage_flag", "frequency_hz", "voltage_kv", "consumption_mwh")
+
 OUTAGE = "Outage"
 FREQUENCY_DEVIATION = "Frequency Deviation"
 
@@ -66,11 +71,14 @@ def fault_type(band: tuple[float, float] = FREQUENCY_BAND) -> Column:
     return F.when(F.col("outage_flag"), OUTAGE).when(off_band, FREQUENCY_DEVIATION)
 
 
-def fault_alerts(readings: DataFrame, band: tuple[float, float] = FREQUENCY_BAND) -> DataFrame:
+def fault_alerts(
+    readings: DataFrame, band: tuple[float, float] = FREQUENCY_BAND, carried: Sequence[str] = ()
+) -> DataFrame:
     """Raise an alert for every reading with a fault, with its message's id and arrival if known."""
     envelope = [name for name in ("message_id", "event_time") if name in readings.columns]
     measures = ("frequency_hz", "voltage_kv", "consumption_mwh")
     alerts = readings.select(
+        *carried,
         *envelope,
         "node_id",
         "reading_id",

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltweave import schemas
+from voltweave.analytics.replays import first_copies
 from voltweave.functions.logic import all_present
 from voltweave.functions.times import MINUTE, duration_text
 from voltweave.operators.lookup import join_lookup
+from voltweave.plans.workspace import materialise, scratch_scope
 from voltweave.sinks.keyed import KeyedTable
 from voltweave.sources.messages import KEY_COLUMNS, decode_messages, validate_messages
 from voltweave.streaming.job import StreamJob, batch_time
@@ -86,26 +88,32 @@ def late_count(job: StreamJob) -> int:
 def replay_filter_job(landing: DataFrame, location: str) -> StreamJob:
     """Append each reading of a landing stream to ``first_copies`` once, on its first arrival.
 
-    ``dropDuplicates`` would pass any copy of those that share a micro-batch. An aggregate picks
-    the earliest, and folds a flood of copies before the shuffle. A replay may come at any time,
-    so the state is never trimmed and is kept on disk.
+    A replay may come at any time, so the state is never trimmed and is kept on disk. It holds
+    only the ids and when they were seen, and tells each batch which of its ids are new. An
+    aggregate does that rather than ``dropDuplicates``, to fold a flood of copies before the
+    shuffle. Each batch picks the earliest copies itself, and stores its size in ``arrivals``.
     """
-    readings = (
-        landing.withColumn("batch_time", batch_time())
-        .groupBy("reading_id")
-        .agg(
-            F.min_by(F.struct(*landing.columns), "event_time").alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-    )
+    sightings = landing.select("reading_id", batch_time().alias("seen")).groupBy("reading_id")
+    new_ids = sightings.agg((F.min("seen") == F.max("seen")).alias("is_new_id")).where("is_new_id")
     job = StreamJob(landing.sparkSession, location)
     job.settings.update(_STATE_ON_DISK)
-    passed = readings.where("is_new").select("first.*").observe("new", F.count("*").alias("passed"))
-    write = job.batch_table("first_copies", landing.schema)
-    return job.each_batch("first_copies", passed, write, mode="update")
+    write_copies = job.batch_table("first_copies", landing.schema)
+    write_count = job.batch_table("arrivals", schemas.schema_of(copies=schemas.COUNT))
+
+    def pass_first_copies(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            batch = materialise(batch, "batch")
+            copies = batch.where(F.col("is_new_id").isNull()).select(landing.columns)
+            new = batch.where("is_new_id").select(F.col("reading_id").alias("new_id"))
+            is_new = F.col("reading_id").eqNullSafe(F.col("new_id"))
+            write_copies(first_copies(copies).join(new, is_new, "left_semi"), number)
+            write_count(copies.agg(F.count("*").alias("copies")), number)
+
+    both = landing.unionByName(new_ids, allowMissingColumns=True)
+    return job.each_batch("first_copies", both, pass_first_copies, mode="update")
 
 
 def copies_held_back(job: StreamJob) -> int:
-    """Return how many copies a replay filter held back in the batches that its job counted."""
-    counters = job.counters["first_copies"]
-    return counters["rows_read"] - counters["passed"]
+    """Return how many copies the replay filter at a job's location has ever held back."""
+    arrived = job["arrivals"].agg(F.zeroifnull(F.sum("copies"))).first()[0]
+    return arrived - job["first_copies"].count()

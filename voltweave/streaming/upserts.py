@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltweave import schemas
-from voltweave.analytics.regional import regional_summary
+from voltweave.analytics.regional import in_planning_units, regional_summary
 from voltweave.analytics.replays import latest_copies
 from voltweave.functions.logic import all_present
 from voltweave.functions.text import leading_date, reads_true
@@ -108,7 +108,7 @@ def _planning_readings(messages: DataFrame) -> DataFrame:
             F.lit(1).alias("readings"),
         )
     )
-    return readings.where(all_present("date", *PLANNING_MEASURES))
+    return in_planning_units(readings.where(all_present("date", *PLANNING_MEASURES)))
 
 
 def live_regional_summary_job(messages: DataFrame, nodes: DataFrame, location: str) -> StreamJob:
