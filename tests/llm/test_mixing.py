@@ -33,7 +33,7 @@ def test_budgets_are_met_by_whole_epochs_and_one_permuted_part(spark):
     assert -(weights * np.log2(weights)).sum() == pytest.approx(1.2)
     assert ((mix.groupby("source")["size"].sum() - weights * totals.sum()).abs() <= 21).all()
     assert not mix.duplicated(["doc_id", "epoch"]).any()
-    assert mix[mix.source == "small"].doc_id.value_counts().agg(np.ptp) == 1
+    assert np.ptp(mix[mix.source == "small"].doc_id.value_counts().to_numpy()) == 1
 
     early = mix[mix.position < 0.2]
     shares = early.groupby("source")["size"].sum() / early["size"].sum()
