@@ -62,12 +62,13 @@ class TermTexts:
 
 @dataclass(frozen=True)
 class Passages:
-    """Overlapping windows that cover whole texts, each as its set of known terms."""
+    """Overlapping windows that cover whole texts, each as its known terms and its ``strangers``."""
 
     text: np.ndarray
     start: np.ndarray
     offsets: np.ndarray
     terms: np.ndarray
+    strangers: np.ndarray
 
     @classmethod
     def of(cls, texts: TermTexts) -> "Passages":
@@ -79,15 +80,22 @@ class Passages:
         padded = np.append(texts.terms, np.zeros(PASSAGE_WORDS, np.int32))
         all_windows = np.lib.stride_tricks.sliding_window_view(padded, PASSAGE_WORDS)
         windows = all_windows[texts.offsets[text] + start]
-        windows[np.arange(PASSAGE_WORDS) >= (lengths[text] - start)[:, None]] = texts.unknown
+        inside = np.arange(PASSAGE_WORDS) < (lengths[text] - start)[:, None]
+        strangers = np.count_nonzero(inside & (windows == texts.unknown), axis=1)
+        windows[~inside] = texts.unknown
         windows.sort(axis=1)
         counted = windows != texts.unknown
         counted[:, 1:] &= windows[:, 1:] != windows[:, :-1]
-        return cls(text, start, offsets_of(counted.sum(axis=1)), windows[counted])
+        return cls(text, start, offsets_of(counted.sum(axis=1)), windows[counted], strangers)
 
     def norms(self, idf: np.ndarray) -> np.ndarray:
-        """Return the length of each TF-IDF vector, or 1 for a passage without known terms."""
-        return np.sqrt(np.maximum(reduce_lists(np.add, (idf**2)[self.terms], self.offsets), 1))
+        """Return the length of each whole TF-IDF vector.
+
+        A word outside the vocabulary matches nothing, but lengthens the vector like an average term.
+        """
+        squares = idf**2
+        outside = self.strangers * (squares.mean() if len(squares) else 1)
+        return np.sqrt(reduce_lists(np.add, squares[self.terms], self.offsets) + outside, dtype="f4")
 
 
 def _sum_rows(matrix: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> np.ndarray:
