@@ -34,7 +34,8 @@ class Writer:
     def __init__(self, seed: int = 0, language: str = "aa"):
         self.random = random.Random(seed)
         spell, syllables = random.Random(language), SYLLABLES[language].split()
-        self._words = ["".join(spell.choices(syllables, k=spell.randint(2, 5))) for _ in range(3000)]
+        spelled = (spell.choices(syllables, k=spell.randint(2, 5)) for _ in range(3000))
+        self._words = ["".join(word) for word in spelled]
         self._weights = [1 / rank for rank in range(5, 3005)]
 
     def words(self, count: int) -> list[str]:
@@ -70,5 +71,6 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> No
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         expected = pa.table(connection.sql((files("voltweave.llm") / f"{name}.sql").read_text()))
     actual = result.toArrow().select(range(expected.num_columns))
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(tuples(actual), tuples(expected))

@@ -22,8 +22,8 @@ def test_the_sample_leaks_exactly_the_items_that_it_contains(sample):
         rows = values(corpus_table(sample.spark, sample.folder, table), key, "text")
         return [(number, " ".join(re.findall(r"\w+", text.lower()))) for number, text in rows]
 
-    items = sorted(folded("benchmark", "item_id"))
-    expected = {d: [i for i, item in items if item in text] for d, text in folded("documents", "doc_id")}
+    items, docs = sorted(folded("benchmark", "item_id")), folded("documents", "doc_id")
+    expected = {doc_id: [n for n, item in items if item in text] for doc_id, text in docs}
     found = benchmark_leaks(sample.spark, sample.folder).collect()
     assert {row.doc_id: row.item_ids for row in found} == expected
     assert sum(row.contaminated for row in found) == sum(map(bool, expected.values())) > 0
@@ -39,10 +39,11 @@ def test_copies_paraphrases_and_excerpts_among_more_items_than_the_rank(make):
         reworded + " two and forty",
         reworded + " without a solution",
         *(f"{text.upper().replace(' ', ', ')}? {answer}." for _, text, answer in items[3:60]),
-        *(f"{writer.edited(text, len(text.split()) // 8)} {answer}" for _, text, answer in items[60:120]),
+        *(f"{writer.edited(q, len(q.split()) // 8)} {answer}" for _, q, answer in items[60:120]),
         *[""] * 200,
     ]
-    docs = documents(make, [f"{writer.text(n % 70)} {p} {writer.text(90)}" for n, p in enumerate(planted)])
+    texts = [f"{writer.text(n % 70)} {leak} {writer.text(90)}" for n, leak in enumerate(planted)]
+    docs = documents(make, texts)
     benchmark = make.table(ITEMS + ", solution string", items)
     leaks = find_leaks(docs, benchmark, LeakPolicy(rank=64), answer="solution")
     expected = [(0, 0, "excerpt"), (1, 1, "paraphrase"), *((n, n, "copy") for n in range(3, 120))]
@@ -53,7 +54,8 @@ def test_odd_rows_stay_and_a_leak_at_the_end_of_a_long_text_goes(make):
     writer = Writer(2)
     first, second = writer.text(20), writer.text(20)
     items = [(1, first), (1, first), (2, second), (3, None), (4, ""), (5, "12"), (None, second)]
-    rows = [*enumerate(ODD_TEXTS), (None, first), (7, f"{writer.text(100_000)} {first}"), (8, second)]
+    long = f"{writer.text(100_000)} {first}"
+    rows = [*enumerate(ODD_TEXTS), (None, first), (7, long), (8, second)]
     docs = make.table("doc_id long, text string", rows + rows[-1:] + rows[:1])
     docs = with_clashing_columns(docs, "item_id", "found_0")
     leaks = find_leaks(docs, make.table(ITEMS, items), LeakPolicy(passes=1), bytes_per_round=300)

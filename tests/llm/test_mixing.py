@@ -14,7 +14,8 @@ SIZES = {90_000: 1, 4_000: 2, 2_000: 1}
 
 
 def test_the_exponent_meets_the_entropy_unless_a_source_would_repeat_too_often():
-    assert entropy_at(choose_exponent(SIZES, MixTarget(1.5, max_epochs=99)), SIZES) == pytest.approx(1.5)
+    free = choose_exponent(SIZES, MixTarget(1.5, max_epochs=99))
+    assert entropy_at(free, SIZES) == pytest.approx(1.5)
     limited = choose_exponent(SIZES, MixTarget(1.9, max_epochs=3))
     assert 100_000 * weights_at(limited, SIZES)[2_000] == pytest.approx(3 * 2_000)
     assert choose_exponent(SIZES, MixTarget(0.1)) == 1

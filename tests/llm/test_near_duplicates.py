@@ -32,7 +32,8 @@ def smallest_connected(count, links):
 def brute_force(texts, width, percent):
     def shingles(text):
         words = [word.encode().lower() for word in split_words(text)]
-        return {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))}
+        count = max(len(words) - width + 1, bool(words))
+        return {tuple(words[n : n + width]) for n in range(count)}
 
     sets = [shingles(text) for text in texts]
     links = [

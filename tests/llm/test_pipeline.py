@@ -23,8 +23,9 @@ def test_each_stage_takes_effect_and_lost_tasks_change_nothing(spark, make, tmp_
     clean = [(writers[name].text(120), name) for name in writers for _ in range(100)]
     item = writers["aa"].text(30)
     copies = [clean[0], (writers["aa"].edited(clean[1][0], 1), None)]
-    texts = [*clean, (f"{writers['aa'].text(80)} {item}", "aa"), *copies, *((t, "aa") for t in ODD_TEXTS)]
-    rows = [(n, text, lang, "small" if n % 10 == 0 else "hot") for n, (text, lang) in enumerate(texts)]
+    leak = (f"{writers['aa'].text(80)} {item}", "aa")
+    texts = [*clean, leak, *copies, *((text, "aa") for text in ODD_TEXTS)]
+    rows = [(n, *labelled, "hot" if n % 10 else "small") for n, labelled in enumerate(texts)]
     folder = write_tables(make, tmp_path, rows, [(0, item)])
 
     docs, kept = make.table(DOCUMENTS, rows), {}

@@ -89,7 +89,8 @@ def test_revealing_terms_are_removed_or_generalised_wherever_they_stand(make):
     ]
     docs = documents(make, texts)
     policy = DisclosurePolicy(kinds=(*IDENTIFIERS, EntityKind("illness", "dragonpox")))
-    taxonomy = make.table("term string, broader string", [("Thornwick", "a town"), ("zidomax", "Quenby")])
+    offers = [("Thornwick", "a town"), ("zidomax", "Quenby")]
+    taxonomy = make.table("term string, broader string", offers)
     sanitised = values(sanitise(docs, policy, taxonomy).orderBy("doc_id"), "sanitised_text")
     assert sanitised[0] == "Ask [removed] of a town about [illness-related], or the archivist."
     assert sanitised[-300:] == texts[-300:]

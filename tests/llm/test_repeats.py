@@ -12,7 +12,7 @@ from tests.rows import values
 from voltweave.llm.queries import corpus_table, repeated_passages
 from voltweave.llm.repeats import remove_repeated_passages
 
-COLUMNS = "doc_id n_words repeated_words repeated_spans removed_words removed_spans clean_text".split()
+COLUMNS = "doc_id n_words repeated_words repeated_spans removed_words removed_spans clean_text"
 
 
 def brute_force(rows, length):
@@ -41,7 +41,7 @@ def brute_force(rows, length):
 
 
 def plain(result):
-    rows = values(result, *COLUMNS)
+    rows = values(result, *COLUMNS.split())
     return [[list(map(tuple, v)) if isinstance(v, list) else v for v in row] for row in rows]
 
 

@@ -41,9 +41,11 @@ def test_odd_urls_and_rules(make):
         "x://com/fr/": ("com", "/fr/", "com/fr/", "block"),
         "x://example.org" + long: ("example.org", long, "example.org/en/1", "block"),
     }
-    odd = [("block", "COM", "/fr/"), ("allow", "net", None), (None, "a.org", ""), ("allow", None, "")]
+    odd = [("block", "COM", "/fr/"), ("allow", "net", None)]
+    unusable = [(None, "a.org", ""), ("allow", None, "")]
+    rules = make.table(RULES, [*URL_RULES * 2, *odd, *unusable])
     pages = make.table("url string", [(url,) for url in cases] * 2)
-    pages, rules = with_clashing_columns(pages, "rule", "key"), make.table(RULES, [*URL_RULES * 2, *odd])
+    pages = with_clashing_columns(pages, "rule", "key")
     judged = judge_urls(pages, rules, default="block")
     assert values(judged, "host", "path", "rule", "verdict") == [*cases.values()] * 2
     assert set(values(judge_urls(pages, rules.limit(0)), "rule", "verdict")) == {(None, "allow")}
@@ -61,9 +63,8 @@ def test_many_rules_in_several_passes_match_a_plain_search(make):
     addresses = [address(5) for _ in range(2000)]
 
     def verdict(host, path):
-        fitting = [
-            (len(h + p), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)
-        ]
+        of_host = [(v, h, p) for v, h, p in rules if f".{host}".endswith(f".{h}")]
+        fitting = [(len(h + p), v, h + p) for v, h, p in of_host if path.startswith(p)]
         return max(fitting, default=(0, "allow", None))[1:]
 
     pages = make.table("url string", [(f"http://{host}{path}",) for host, path in addresses])

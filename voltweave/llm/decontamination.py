@@ -162,7 +162,8 @@ def find_leaks(
     """
     texts = docs.select(F.col(key).cast("long"), text).toDF("doc_id", "text").dropna()
     answers = (F.col(answer) if answer else F.lit(None)).cast("string")
-    items = benchmark.select(F.col("item_id").cast("long"), F.concat_ws(" ", "text", answers), answers)
+    whole = F.concat_ws(" ", "text", answers)
+    items = benchmark.select(F.col("item_id").cast("long"), whole, answers)
     items = items.toDF("item_id", "text", "answer").dropna(subset="item_id")
     rounds = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / bytes_per_round)
     shares = (items.where(F.pmod(F.xxhash64("item_id"), rounds) == n) for n in range(rounds))

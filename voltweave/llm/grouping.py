@@ -67,7 +67,8 @@ def linked_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Dat
     while (tasks := math.ceil(links.count() / links_per_task)) > 1:
         dealt = links.repartitionById(tasks, F.pmod(F.hash("left", "right"), tasks))
         contract = partial(_contract, len(levels))
-        stars = materialise(dealt.mapInArrow(contract, "left long, right long, ticket long"), "stars")
+        stars = dealt.mapInArrow(contract, "left long, right long, ticket long")
+        stars = materialise(stars, "stars")
         leaders = stars.groupBy("left").agg(F.min_by("right", "ticket").alias("group"))
         levels.append(materialise(leaders, "leaders"))
         merged = relabel(relabel(stars.drop("ticket"), "left", levels[-1]), "right", levels[-1])
@@ -75,6 +76,8 @@ def linked_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Dat
     groups = links.repartition(1).mapInArrow(_finish, "member long, group long, size long")
     for leaders in reversed(levels):
         members = materialise(relabel(leaders, "group", groups), "members")
-        totals = members.groupBy("group").agg(F.min("left").alias("low"), F.count("*").alias("size"))
+        totals = members.groupBy("group").agg(
+            F.min("left").alias("low"), F.count("*").alias("size")
+        )
         groups = join_totals(members, totals, "group").select("left", "low", "size")
     return materialise(groups.toDF("member", "group", "size"), "groups")

@@ -24,7 +24,9 @@ def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner"
     return rows.join(totals.withColumn(key, evaluated_once(F.col(key))), key, how)
 
 
-def join_few(rows: DataFrame, findings: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def join_few(
+    rows: DataFrame, findings: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows`` to stored ``findings``; ``how`` is inner, left or left_anti.
 
     A Bloom filter on the first key sends only likely matches into the join. Its size is bounded,

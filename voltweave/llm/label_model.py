@@ -80,7 +80,8 @@ class LabelModel:
         votes, voters = votes.astype(int), np.arange(len(self.parents))
         pairs = (votes[:, self.parents], voters, self.parents)
         priors = self.shares[..., 0, 0].sum(axis=(1, 2))[:, None]
-        given = np.where(self.parents == voters, priors[:, None], self.shares.sum(axis=1)[:, *pairs])
+        parent_shares = self.shares.sum(axis=1)[:, *pairs]
+        given = np.where(self.parents == voters, priors[:, None], parent_shares)
         log_joint = np.log(priors) + np.log(self.shares[:, votes, *pairs] / given).sum(axis=2)
         return sigmoid(log_joint[1] - log_joint[0])
 

@@ -91,11 +91,12 @@ class Passages:
     def norms(self, idf: np.ndarray) -> np.ndarray:
         """Return the length of each whole TF-IDF vector.
 
-        A word outside the vocabulary matches nothing, but lengthens the vector like an average term.
+        A word outside the vocabulary matches nothing, but lengthens it like an average term.
         """
         squares = idf**2
         outside = self.strangers * (squares.mean() if len(squares) else 1)
-        return np.sqrt(reduce_lists(np.add, squares[self.terms], self.offsets) + outside, dtype="f4")
+        inside = reduce_lists(np.add, squares[self.terms], self.offsets)
+        return np.sqrt(inside + outside, dtype=np.float32)
 
 
 def _sum_rows(matrix: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -150,7 +151,10 @@ def _add_slabs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sum_over_passages(
-    corpus: DataFrame, terms: int, shape: tuple[int, ...], add: Callable[[Passages, np.ndarray], None]
+    corpus: DataFrame,
+    terms: int,
+    shape: tuple[int, ...],
+    add: Callable[[Passages, np.ndarray], None],
 ) -> np.ndarray:
     """Let each task ``add`` its passages into an array; the arrays are summed slab by slab."""
     size = int(np.prod(shape))

@@ -2,7 +2,6 @@
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -38,7 +37,7 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.percent <= 100 or not self.min_collisions:
             raise ValueError("shingles need a word, and a low percentage needs more coordinates")
 
-    @cached_property
+    @property
     def min_collisions(self) -> int:
         """Return the match threshold: the ``miss_rate`` quantile of a binomial distribution."""
         size, share = self.coordinates, self.percent / 100
@@ -68,7 +67,8 @@ class ShingleSets:
 
     def fingerprints(self) -> pa.Array:
         """Return 128 bits per set that are equal for equal sets."""
-        halves = [reduce_lists(np.add, v, self.offsets) for v in (self.values, scramble(self.values))]
+        hashings = (self.values, scramble(self.values))
+        halves = [reduce_lists(np.add, hashes, self.offsets) for hashes in hashings]
         return pa.array([both.tobytes() for both in np.column_stack(halves)], pa.binary())
 
     def signatures(self, coordinates: int) -> np.ndarray:
@@ -146,11 +146,11 @@ def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     lists = _PostingLists(*from_lists(tile["prefix"]))
     comparer = _SetComparer(*from_lists(tile["shingles"]))
     before = tile["group"].to_numpy()
-    groups = before.copy()
+    groups, threshold = before.copy(), similarity.min_collisions
     for document in range(1, len(tile)):
         met = np.flatnonzero(lists.merge_before(document) & (groups[:document] != groups[document]))
         collisions = np.count_nonzero(signatures[met] == signatures[document], axis=1)
-        waiting = met[np.argsort(-collisions)][: np.sum(collisions >= similarity.min_collisions)]
+        waiting = met[np.argsort(-collisions)][: np.sum(collisions >= threshold)]
         step = 8
         while len(waiting):
             tried, waiting, step = waiting[:step], waiting[step:], 16 * step

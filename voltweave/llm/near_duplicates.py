@@ -34,12 +34,12 @@ def _sketched(texts: DataFrame, similarity: Similarity, with_sets: bool) -> Data
 
     def sketch(block: pa.Array) -> pa.StructArray:
         sets = ShingleSets.of(block, similarity.shingle_words)
-        whole = {"shingles": to_lists(sets.offsets, sets.values.view(np.int64))} if with_sets else {}
+        shingles = to_lists(sets.offsets, sets.values.view(np.int64))
         return struct_of(
             n_shingles=np.diff(sets.offsets),
             fingerprint=sets.fingerprints(),
             signature=matrix_to_lists(sets.signatures(similarity.coordinates)),
-            **whole,
+            **({"shingles": shingles} if with_sets else {}),
         )
 
     fields = "n_shingles long, fingerprint binary, signature array<long>"
@@ -59,7 +59,8 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     Its ``home`` is the first document of its longest list, and its ``guest`` the leader of its
     longest prefix list: a member that the list draws by lot.
     """
-    postings = sets.select("doc_id", _version().alias("version"), F.explode("signature").alias("key"))
+    keys = F.explode("signature").alias("key")
+    postings = sets.select("doc_id", _version().alias("version"), keys)
     lists = postings.groupBy("key").agg(
         F.count("*").alias("length"),
         F.min("doc_id").alias("first"),
@@ -173,7 +174,7 @@ def near_duplicate_groups(
     text: str = "text",
     block_weight: int = BLOCK_WEIGHT,
 ) -> DataFrame:
-    """Return ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row, by integer ``key``.
+    """Return each row's integer ``doc_id``, its ``n_shingles``, ``component_id`` and ``kept``.
 
     Words lie between ASCII whitespace, with A-Z lower-cased, and texts are read whole. A
     component is all that links connect. It is named after its smallest id, which alone is kept.
@@ -182,7 +183,8 @@ def near_duplicate_groups(
     and different texts whose first key is the same count as linked. Rows without a key are left
     out. No other column is read, and an empty table gives no rows.
     """
-    texts = docs.select(F.col(key).cast("long"), text).toDF("doc_id", "text").dropna(subset="doc_id")
+    texts = docs.select(F.col(key).cast("long"), text).toDF("doc_id", "text")
+    texts = texts.dropna(subset="doc_id")
     return materialise_result(
         docs.sparkSession, lambda: _grouped(texts, similarity, block_weight), "components"
     )
@@ -191,7 +193,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Return one unchanged row of each component. Rows without a key all stay."""
+    """Return one unchanged row of each component: of its first key, the one with the longest text.
+
+    Rows without a key all stay.
+    """
     keys = near_duplicate_groups(docs, similarity, key, text).groupBy("doc_id")
     keys = keys.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     doubtful = materialise(keys.where("NOT kept OR rows > 1"), "doubtful")
@@ -201,4 +206,5 @@ def drop_near_duplicates(
         return singles
     row = spare_name(docs, "row")
     chosen = F.max_by(F.struct("*"), F.struct(F.length(text), text)).alias(row)
-    return singles.union(join_few(docs, kept_once, [key]).groupBy(key).agg(chosen).select(f"{row}.*"))
+    longest = join_few(docs, kept_once, [key]).groupBy(key).agg(chosen)
+    return singles.union(longest.select(f"{row}.*"))

@@ -15,7 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltweave.llm.adaptive_scan import MATCHES, AdaptiveScan, BlockLayout, exhaustive_scan, unit_rows
+from voltweave.llm.adaptive_scan import (
+    MATCHES,
+    AdaptiveScan,
+    BlockLayout,
+    exhaustive_scan,
+    unit_rows,
+)
 from voltweave.llm.arrays import matrix_from_lists, matrix_to_lists
 from voltweave.plans.workspace import materialise, materialise_result
 
@@ -31,7 +37,8 @@ def _usable(table: DataFrame, key: str, vector: str) -> DataFrame:
     """Return one (vec_id, vector) row per key that has a finite vector other than zero."""
     rows = table.select(F.col(key).cast("long"), F.col(vector).cast("array<double>"))
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
-    rows = rows.toDF("vec_id", "vector").dropna().where(finite & F.exists("vector", lambda v: v != 0))
+    not_zero = F.exists("vector", lambda value: value != 0)
+    rows = rows.toDF("vec_id", "vector").dropna().where(finite & not_zero)
     return rows.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
@@ -79,7 +86,7 @@ def _parts_per_list(rows: DataFrame, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``rows`` is a stored table of ``vec_id``, ``list``, the original ``vector`` and its blocks."""
+    """``rows`` stores each ``vec_id``, ``list``, the original ``vector`` and its blocks."""
 
     rows: DataFrame
     centroids: np.ndarray

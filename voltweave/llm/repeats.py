@@ -137,7 +137,8 @@ def _repeated_stretches(texts: DataFrame, min_words: int, suffixes_per_head: int
 
     suffixes = materialise_result(texts.sparkSession, with_common_heads, "suffixes")
     contexts = materialise(_collapsed(suffixes), "contexts")
-    firsts = suffixes.join(contexts.withColumnRenamed("first", "doc_id"), ["doc_id", "head", "context"])
+    owners = contexts.withColumnRenamed("first", "doc_id")
+    firsts = suffixes.join(owners, ["doc_id", "head", "context"])
     wanted = join_totals(firsts, _common_heads(contexts), "head")
     wanted = wanted.withColumn("crowded", F.col("count") > suffixes_per_head)
     read = materialise(_with_words(texts, wanted, min_words), "words")

@@ -23,18 +23,16 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     Appending copies an array, so the results are gathered in chunks.
     """
 
-    def extend(done: Column, chunk: Column) -> Column:
-        steps = F.aggregate(
-            chunk,
-            F.slice(done, -1, 1),
-            lambda so_far, value: F.concat(so_far, F.array(combine(F.element_at(so_far, -1), value))),
-        )
-        return F.concat(done, F.slice(steps, 2, _CHUNK))
+    def step(so_far: Column, value: Column) -> Column:
+        return F.concat(so_far, F.array(combine(F.element_at(so_far, -1), value)))
 
     def by_chunks(numbers: Column) -> Column:
+        def extend(done: Column, first: Column) -> Column:
+            steps = F.aggregate(F.slice(numbers, first, _CHUNK), F.slice(done, -1, 1), step)
+            return F.concat(done, F.slice(steps, 2, _CHUNK))
+
         firsts = F.sequence(F.lit(1), F.size(numbers) + 1, F.lit(_CHUNK))
-        zero = F.array(F.lit(0)).cast("array<int>")
-        return F.aggregate(firsts, zero, lambda done, at: extend(done, F.slice(numbers, at, _CHUNK)))
+        return F.aggregate(firsts, F.array(F.lit(0)).cast("array<int>"), extend)
 
     return let(values, by_chunks)
 
@@ -59,7 +57,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def indexed(text: Column) -> Column:
-    """Return the text at four bytes per code point, from which ``excerpt`` cuts without a search."""
+    """Return the text at four bytes per code point, for ``excerpt`` to cut without a search."""
     return F.encode(text, "UTF-32")
 
 
