@@ -247,9 +247,9 @@ def test_files_become_alerts_with_unique_keys_once(sample, tmp_path, monkeypatch
     assert again.alerted == 1 and len(set(ids)) == len(ids) == run.alerted + 1
 
 
-def test_a_stopped_compaction_loses_nothing_and_a_second_rewrites_nothing(make, tmp_path, monkeypatch):
+def test_a_stopped_compaction_loses_nothing_and_a_second_is_idle(make, tmp_path, monkeypatch):
     rows = [
-        {**row, "event_time": at(days=number % 6), "reading_timestamp": at(days=0) if number else None}
+        {**row, "event_time": at(days=number % 6), "reading_timestamp": START if number else None}
         for node in "CAB"
         for number, row in enumerate(series(node, consumption_mwh=range(12)))
     ]

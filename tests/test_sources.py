@@ -64,7 +64,8 @@ def test_a_dominant_file_is_written_by_several_tasks(spark, tmp_path, monkeypatc
         in_tasks(rows, handle)
 
     monkeypatch.setattr(files, "_in_tasks", counting)
-    archive = spark.range(1, 40_000).selectExpr("'a.csv' file_name", "id line_no", "hex(id) line_text")
+    columns = ("'a.csv' AS file_name", "id AS line_no", "hex(id) AS line_text")
+    archive = spark.range(1, 40_000).selectExpr(*columns)
     with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         restore_files(archive, str(tmp_path / "mounted"))
         files._write_as_streams(archive, (tmp_path / "streamed").as_uri())
@@ -132,7 +133,7 @@ def test_lenient_meter_lines(make):
 
 
 def test_lenient_numbers_have_any_number_of_digits(make):
-    numerals = ["10000000000", "99999999999999", "0.123456789012", "-" + "9" * 308, "0." + "3" * 400]
+    numerals = ["10000000000", "9" * 14, "0.123456789012", "-" + "9" * 308, "0." + "3" * 400]
     others = ["9" * 400, "Infinity", "1d", "0x1p3", "4.1.7", "--"]
     lines = make.lines(*(f"r,n,2024-03-01,{text},,,,,,true" for text in numerals + others))
     kept = lenient.parse_meter_lines(lines).where("reason IS NULL")

@@ -369,7 +369,8 @@ def test_a_bad_export_folder_harms_no_table_and_holds_up_no_other(spark, tmp_pat
         ("tuesday/2.csv", "aborted", 1, 1, 0, 0.0),
         ("wednesday/1.csv", "loaded", 2, 0, 2, 5.0),
     ]
-    assert [accepted_rows(job[name]).count() for name in ("landing", "nodes", "alerts")] == [3, 1, 0]
+    loaded = [accepted_rows(job[name]).count() for name in ("landing", "nodes", "alerts")]
+    assert loaded == [3, 1, 0]
     assert (line, "folder_aborted") in values(rejected_lines(job["landing"]), "line_text", "reason")
 
 
@@ -413,7 +414,7 @@ def test_held_messages_land_once_when_their_node_becomes_known(make, feed, crash
         tables.job.catch_up()
     for _ in range(2):
         tables.take_up(make.nodes(A={"region": "East"}, B={"region": "North"}), at(hours=5))
-    feed.send(*(message(hour + 1, at(hours=hour), node) for hour, node in enumerate("AAB", start=4)))
+    feed.send(*(message(n + 1, at(hours=n), node) for n, node in enumerate("AAB", start=4)))
     tables.job.catch_up()
     assert sorted(values(tables.statuses(), "message_id", "status", "region")) == [
         (1, "landed", "West"),

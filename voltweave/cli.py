@@ -72,7 +72,8 @@ def stream(
     seconds, such as {"overvoltage_window": 60, "end_included": true}.
     """
     monitor = MonitorSettings.from_json(settings)
-    job = _choose(STREAMS, name)(StreamSetup(feed, GridData(spark, data), target, max_files, monitor))
+    setup = StreamSetup(feed, GridData(spark, data), target, max_files, monitor)
+    job = _choose(STREAMS, name)(setup)
     if once:
         job.catch_up()
     else:
@@ -201,7 +202,8 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         elif option.default is False:
             parser.add_argument(flag, action="store_true")
         else:
-            kind, required = int if option.annotation is int else str, option.default is option.empty
+            kind = int if option.annotation is int else str
+            required = option.default is option.empty
             parser.add_argument(flag, type=kind, required=required, default=option.default)
 
 

@@ -63,7 +63,8 @@ def activity_refresh_job(
     """
     job = StreamJob(archive.sparkSession, location)
     first = _added_up(_contributions(archive, delivered=False))
-    summary = DatedTable(job.spark, job.declare_table("activity", first.schema), first.schema, _GROUP)
+    path = job.declare_table("activity", first.schema)
+    summary = DatedTable(job.spark, path, first.schema, _GROUP)
     journal = Journal(job.spark, job.path("journal"))
     if not summary.exists():
         summary.replace(first)

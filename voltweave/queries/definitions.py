@@ -5,9 +5,11 @@ the plainest way, with no thought for scale, and the tests hold the Spark versio
 ``$name`` in a definition stands for the subquery in ``fragments/name.sql``.
 """
 
+import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 _FRAGMENT = re.compile(r"\$([a-z_]+)")
 
@@ -22,6 +24,5 @@ def _expand(sql: str) -> str:
 
 def sql_definition(query: Callable) -> str | None:
     """Return a query's definition as one statement, or None if SQL cannot state its result."""
-    package = query.__module__.rpartition(".")[0]
-    file = files(package) / f"{query.__name__}.sql"
+    file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return _expand(file.read_text(encoding="utf-8")) if file.is_file() else None

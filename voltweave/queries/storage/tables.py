@@ -52,7 +52,7 @@ def hourly_activity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each date of a landing table that was appended to daily, before and after merging its files."""
+    """Each date of a landing table with daily appends, before and after merging its files."""
     table = scratch_folder(spark, "landing")
     schema = stores.store_as_arrived(GridData(spark, data_dir)["landed_readings"], table).schema
     before = materialise(compaction.partition_files(spark, table), "files")

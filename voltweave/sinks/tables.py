@@ -80,7 +80,7 @@ def _passing_table_name(spark: SparkSession) -> Iterator[str]:
 def read_bucketed(
     spark: SparkSession, path: str, schema: StructType, key: str, buckets: int
 ) -> DataFrame:
-    """Read what ``save_bucketed`` wrote, so that it joins and groups on ``key`` without a shuffle."""
+    """Read what ``save_bucketed`` wrote; it joins and groups on ``key`` without a shuffle."""
     quoted = Location(spark, path).qualified().replace("\\", "\\\\").replace("'", "\\'")
     with _passing_table_name(spark) as name:
         spark.sql(

@@ -64,11 +64,15 @@ STREAMS: dict[str, Callable[[StreamSetup], StreamJob]] = {
     "clean-upsert": lambda s: upserts.clean_upsert_job(
         s.stream(), s.nodes(), s.data["landed_readings"], s.target
     ),
-    "regional-summary": lambda s: upserts.live_regional_summary_job(s.stream(), s.nodes(), s.target),
+    "regional-summary": lambda s: upserts.live_regional_summary_job(
+        s.stream(), s.nodes(), s.target
+    ),
     "partitioned-landing": lambda s: partitioned_landing_job(
         s.stream(), s.nodes(), s.data["landed_readings"], s.target
     ),
-    "node-aware-landing": lambda s: NodeAwareLanding(s.stream(), s.data["grid_nodes"], s.target).job,
+    "node-aware-landing": lambda s: (
+        NodeAwareLanding(s.stream(), s.data["grid_nodes"], s.target).job
+    ),
     "file-load": lambda s: file_loads.incremental_load_job(
         s.data.spark, s.feed, s.target, max_files_per_trigger=s.max_files
     ),

@@ -81,7 +81,8 @@ def add_file_load(
 
     def load(blocks: DataFrame, number: int) -> None:
         with scratch_scope():
-            lines = parse_typed(number_lines(blocks, inbox), kind.schema, id_required=not kind.strict)
+            numbered = number_lines(blocks, inbox)
+            lines = parse_typed(numbered, kind.schema, id_required=not kind.strict)
             if kind.strict:
                 lines = _abort_faulty_folders(lines)
             stored = store_load(lines.drop("aborted"), f"{table}/batch={number}")

@@ -57,7 +57,8 @@ class _Tally:
                 self.counts.update(observed.asDict())
             self._last_batch = batch.batchId
         if batches:
-            self._file.write_text(json.dumps({"last_batch": self._last_batch, "counts": self.counts}))
+            stored = {"last_batch": self._last_batch, "counts": self.counts}
+            self._file.write_text(json.dumps(stored))
 
 
 class StreamJob:

@@ -103,7 +103,8 @@ def measure_overvoltage_latency(
     job = replay.sized(monitor_job(replay.stream, lookups, location, settings=settings))
     releases = F.lit(_release_into_running_job(replay, job))
     written_at = F.col("_metadata.file_modification_time").cast("double")
-    closed_by = replay.slice_number(F.col("window_end") + settings.late_tolerance)
+    tolerance = settings.late_tolerance
+    closed_by = replay.slice_number(F.col("window_end") + tolerance)
     latency = written_at - releases[closed_by]
     worst_case = F.max(latency) + (TRIGGER_INTERVAL + RELAY_INTERVAL).total_seconds()
     return (
@@ -113,7 +114,7 @@ def measure_overvoltage_latency(
             F.count("*").alias("alert_count"),
             F.max(latency).alias("max_latency_seconds"),
             worst_case.alias("worst_case_seconds"),
-            (worst_case + settings.late_tolerance.total_seconds()).alias("after_window_end_seconds"),
+            (worst_case + tolerance.total_seconds()).alias("after_window_end_seconds"),
         )
         .orderBy("delivery")
     )

@@ -58,8 +58,9 @@ class NodeAwareLanding:
         self.job = job = StreamJob(messages.sparkSession, location)
         readings = decode_messages(messages).where(all_present("node_id")).select(*_HELD_COLUMNS)
         first = _as_versions(nodes, datetime.min)
-        if not Location(job.spark, f"{job.declare_table('nodes', first.schema)}/{FINISHED}").exists():
-            replace_table(first, job.path("nodes"))
+        path = job.declare_table("nodes", first.schema)
+        if not Location(job.spark, f"{path}/{FINISHED}").exists():
+            replace_table(first, path)
         self._write_held = job.batch_table("held", readings.schema)
         added = dict.fromkeys(("status", "region", "node_type"), schemas.TEXT)
         landed = schemas.schema_of(**schemas.types_of(readings.schema), **added)
@@ -93,9 +94,9 @@ class NodeAwareLanding:
             update = _as_versions(nodes, valid_from, "update")
             versions = F.array_distinct(F.flatten(F.array_compact(F.array("versions", "update"))))
             known = self.job["nodes"].join(update, "node_id", "full")
-            known = self._journal.store("nodes", known.select("node_id", versions.alias("versions")))
+            known = known.select("node_id", versions.alias("versions"))
             held = self.job.read_batches("held").where(F.col("batch") < self._batches_done())
-            self._journal.store("placed", _placed(held, known))
+            self._journal.store("placed", _placed(held, self._journal.store("nodes", known)))
 
         self._journal.finish(self._apply_update)
         with scratch_scope():

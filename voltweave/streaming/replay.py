@@ -89,7 +89,7 @@ class Replay:
             yield number
 
     def sized(self, job: StreamJob) -> StreamJob:
-        """Fit a job's partitions to the slices; adaptive execution cannot resize a stream's state."""
+        """Fit a job's partitions to the slices; adaptive execution cannot resize its state."""
         job.settings["spark.sql.shuffle.partitions"] = str(self._tasks)
         return job
 
