@@ -60,7 +60,9 @@ def _nearest_lists(units: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def _lists_by_nearness(vectors: pa.Array, centroids: np.ndarray) -> np.ndarray:
-    return np.argsort(-unit_rows(matrix_from_lists(vectors)) @ centroids.T, axis=1, kind="stable")
+    """The products are rounded after the fact, so that their order does not depend on the batch."""
+    cosines = unit_rows(matrix_from_lists(vectors)).astype(np.float64) @ centroids.T
+    return np.argsort(-cosines.astype(np.float32), axis=1, kind="stable")
 
 
 def _fit_centroids(units: np.ndarray, lists: int) -> np.ndarray:
