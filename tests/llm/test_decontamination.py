@@ -58,7 +58,7 @@ def test_odd_rows_stay_and_a_leak_at_the_end_of_a_long_text_goes(make):
     rows = [*enumerate(ODD_TEXTS), (None, first), (7, long), (8, second)]
     docs = make.table("doc_id long, text string", rows + rows[-1:] + rows[:1])
     docs = with_clashing_columns(docs, "item_id", "found_0")
-    leaks = find_leaks(docs, make.table(ITEMS, items), LeakPolicy(passes=1), bytes_per_round=300)
+    leaks = find_leaks(docs, make.table(ITEMS, items), LeakPolicy(passes=1), bytes_per_part=300)
     assert sorted(values(leaks, "doc_id", "item_id", "last_word")) == [(7, 1, 100_019), (8, 2, 19)]
     kept = drop_leaking(docs, make.table(ITEMS, items), LeakPolicy(passes=1))
     assert kept.columns == docs.columns and kept.count() == len(ODD_TEXTS) + 2

@@ -125,8 +125,8 @@ class _Searcher:
                 yield pa.RecordBatch.from_pylist(list(leaks.values())).select(order)
 
 
-def _search_round(texts: DataFrame, items: pa.Table, policy: LeakPolicy) -> DataFrame:
-    """Only the items' own words can make a match, so they are the vocabulary of the round."""
+def _search_part(texts: DataFrame, items: pa.Table, policy: LeakPolicy) -> DataFrame:
+    """Only the items' own words can make a match, so they are the whole vocabulary."""
     item_texts = items["text"].combine_chunks()
     vocabulary = Vocabulary(Words.folded(item_texts).hashes())
     terms = TermTexts.encode(item_texts, vocabulary)
@@ -147,7 +147,7 @@ def find_leaks(
     key: str = "doc_id",
     text: str = "text",
     answer: str | None = None,
-    bytes_per_round: int = 1 << 20,
+    bytes_per_part: int = 1 << 20,
 ) -> DataFrame:
     """Return one row for each integer ``key`` and benchmark ``item_id`` that the document leaks.
 
@@ -155,7 +155,7 @@ def find_leaks(
     the item, ``answer_found``, and the ``first_word`` and ``last_word`` of the match. An item is
     its ``text``, followed by the column ``answer`` if one is named. Case and punctuation are
     ignored, and documents are read whole without being shuffled. The benchmark is searched in
-    rounds of about ``bytes_per_round``, which bounds what each task is sent.
+    parts of about ``bytes_per_part``, which bounds what each task is sent.
 
     Texts that are null or empty match nothing, and rows without an id take no part. Repeated rows
     on either side give one result, the best. Either table may be empty.
@@ -165,9 +165,9 @@ def find_leaks(
     whole = F.concat_ws(" ", "text", answers)
     items = benchmark.select(F.col("item_id").cast("long"), whole, answers)
     items = items.toDF("item_id", "text", "answer").dropna(subset="item_id")
-    rounds = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / bytes_per_round)
-    shares = (items.where(F.pmod(F.xxhash64("item_id"), rounds) == n) for n in range(rounds))
-    found = (_search_round(texts, share.toArrow().sort_by("item_id"), policy) for share in shares)
+    parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / bytes_per_part)
+    shares = (items.where(F.pmod(F.xxhash64("item_id"), parts) == n) for n in range(parts))
+    found = (_search_part(texts, share.toArrow().sort_by("item_id"), policy) for share in shares)
     leaks = reduce(lambda earlier, later: earlier.union(later), found)
     details = F.struct("coverage", "cosine", "kind", "answer_found", "first_word", "last_word")
     best = leaks.groupBy("doc_id", "item_id").agg(F.max(details).alias("best"))
