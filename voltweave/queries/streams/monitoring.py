@@ -19,7 +19,7 @@ from voltweave.streaming.node_updates import NodeAwareLanding
 from voltweave.streaming.replay import Replay
 
 # The arrival time from which the delivered node files hold.
-NODE_SURVEY_VALID_FROM = datetime(2024, 3, 27)
+NODE_FILES_VALID_FROM = datetime(2024, 3, 27)
 
 
 def _run_monitor(
@@ -84,10 +84,10 @@ def partitioned_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def node_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which messages landed, were recovered or are held, when new nodes come in mid-stream."""
-    data, survey = GridData(spark, data_dir), delivery(spark, data_dir, "node_lines")
-    replay = Replay(data["grid_messages"], min_slices=1, restart_at=NODE_SURVEY_VALID_FROM)
+    data, files = GridData(spark, data_dir), delivery(spark, data_dir, "node_lines")
+    replay = Replay(data["grid_messages"], min_slices=1, restart_at=NODE_FILES_VALID_FROM)
     tables = NodeAwareLanding(replay.stream, data["grid_nodes"], scratch_folder(spark, "landing"))
-    replay.play(tables.job, lambda: tables.take_up_files(survey, NODE_SURVEY_VALID_FROM))
+    replay.play(tables.job, lambda: tables.take_up_files(files, NODE_FILES_VALID_FROM))
     return tables.statuses()
 
 

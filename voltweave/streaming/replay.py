@@ -52,7 +52,7 @@ class Replay:
             F.zeroifnull(F.max(arrival)), F.percentile_approx(arrival, shares, 100 * slices)
         ).first()
         asked = [] if restart_at is None else [micros(restart_at - datetime(1970, 1, 1))]
-        self._cuts = sorted({*asked, *(end + 1 for end in (ends or [])[:-1])})
+        self._cuts = sorted({*asked, *(end + 1 for end in (ends or [])[:-1])}) or [self._last + 1]
         self._restart_slice = self._cuts.index(*asked) + 1 if asked else 1
 
         self._folder = temporary_folder(self._spark, "replay")
@@ -72,8 +72,6 @@ class Replay:
 
     def slice_number(self, arrival: Column | str = "event_time") -> Column:
         """Return the slice that an arrival time falls in; equal times share a slice."""
-        if not self._cuts:
-            return F.lit(0)
         return rank_among(F.lit(self._cuts), len(self._cuts), epoch_micros(arrival))
 
     def last_arrival(self) -> Column:
