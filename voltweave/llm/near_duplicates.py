@@ -20,6 +20,7 @@ from voltweave.llm.arrays import matrix_to_lists, struct_of, to_lists
 from voltweave.llm.grouping import linked_groups, relabel
 from voltweave.llm.joins import join_few, join_totals, spare_name
 from voltweave.llm.minhash import ShingleSets, Similarity, link_tile
+from voltweave.llm.shuffles import short_lived_shuffles
 from voltweave.llm.words import text_function
 from voltweave.plans.workspace import materialise, materialise_result
 
@@ -185,9 +186,10 @@ def near_duplicate_groups(
     """
     texts = docs.select(F.col(key).cast("long"), text).toDF("doc_id", "text")
     texts = texts.dropna(subset="doc_id")
-    return materialise_result(
-        docs.sparkSession, lambda: _grouped(texts, similarity, block_weight), "components"
-    )
+    with short_lived_shuffles(docs.sparkSession):
+        return materialise_result(
+            docs.sparkSession, lambda: _grouped(texts, similarity, block_weight), "components"
+        )
 
 
 def drop_near_duplicates(
