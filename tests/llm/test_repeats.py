@@ -11,6 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, Writer, documents, split_words, with_cla
 from tests.rows import values
 from voltweave.llm.queries import corpus_table, repeated_passages
 from voltweave.llm.repeats import remove_repeated_passages
+from voltweave.session import scoped_settings
 
 COLUMNS = "doc_id n_words repeated_words repeated_spans removed_words removed_spans clean_text"
 
@@ -74,5 +75,14 @@ def test_overlapping_pieces_and_odd_rows_match_brute_force(make, length, suffixe
     assert set(values(found, "version", "stretches")) == {("the caller's",) * 2}
 
 
+def test_a_passage_in_most_documents_is_found_without_broadcasts(spark, make):
+    writer = Writer(1, "dd")
+    passage = writer.text(120)
+    texts = [f"{writer.text(5)} {passage * (n % 4 > 0)} {writer.text(60)}" for n in range(400)]
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = plain(remove_repeated_passages(documents(make, texts)))
+    assert_same_rows(found, brute_force(list(enumerate(texts)), 50))
+
+
 def test_an_empty_table_stays_empty(make):
     assert remove_repeated_passages(documents(make, [])).isEmpty()

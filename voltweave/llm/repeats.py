@@ -21,6 +21,7 @@ from voltweave.llm.arrays import from_lists, offsets_of, owners_of, ranges, stru
 from voltweave.llm.joins import join_few, join_totals, spare_name
 from voltweave.llm.suffixes import RetainedSuffixes, extend_matches
 from voltweave.llm.words import Words, text_blocks, text_function
+from voltweave.operators.lookup import join_lookup
 from voltweave.plans.workspace import materialise, materialise_result
 
 SUFFIXES_PER_HEAD = 2_000
@@ -109,8 +110,8 @@ def _collapsed(stretches: DataFrame) -> DataFrame:
 
 
 def _equal_stretches(stretches: DataFrame, collapsed: DataFrame) -> DataFrame:
-    """Return the stretches that several documents have whole."""
-    shared = join_totals(stretches, collapsed.where("first != last").drop("head"), "context")
+    """Return the stretches that several documents have whole. A much-copied one is salted."""
+    shared = join_lookup(stretches, collapsed.where("first != last").drop("head"), "context")
     return shared.selectExpr("doc_id", "version", "start", "end", "doc_id != first AS copy")
 
 
