@@ -50,6 +50,24 @@ def test_copies_paraphrases_and_excerpts_among_more_items_than_the_rank(make):
     assert sorted(values(leaks, "doc_id", "item_id", "kind")) == expected
 
 
+def test_every_quote_of_thirteen_words_or_more_leaks_and_clean_prose_does_not(make):
+    writer = Writer(3)
+    items = [writer.words(15 + n % 45) for n in range(360)]
+
+    def quote(words, length):
+        start = writer.random.randint(0, max(len(words) - length, 0))
+        return " ".join(words[start : start + length])
+
+    quotes = [quote(words, 13 + n % 12) for n, words in enumerate(items)]
+    too_short = [f"quote {quote(words, 12)} unquote" for words in items if len(words) > 50]
+    planted = [*quotes, *too_short, *[""] * 200]
+    texts = [f"{writer.text(n % 70)} {leak} {writer.text(90)}" for n, leak in enumerate(planted)]
+    items.append([*writer.words(20), *quotes[0].split(), *writer.words(20)])
+    leaks = find_leaks(documents(make, texts), make.table(ITEMS, enumerate(map(" ".join, items))))
+    expected = [(0, 360), *((n, n) for n in range(360))]
+    assert sorted(values(leaks, "doc_id", "item_id")) == sorted(expected)
+
+
 def test_odd_rows_stay_and_a_leak_at_the_end_of_a_long_text_goes(make):
     writer = Writer(2)
     first, second = writer.text(20), writer.text(20)

@@ -3,6 +3,7 @@
 Documents and items are cut into overlapping passages and placed in one latent space (``latent``).
 A passage whose cosine with an item's is high is a candidate. The text around it is then aligned
 with the whole item by a longest common subsequence, and searched for the item's answer.
+Verbatim quotes do not depend on the cosine: they are looked up exactly (``quotes``).
 """
 
 import math
@@ -16,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltweave.llm.alignment import common_subsequence
-from voltweave.llm.arrays import run_offsets
 from voltweave.llm.joins import join_few
 from voltweave.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, TermTexts, fit_latent_space
+from voltweave.llm.quotes import QuoteIndex
 from voltweave.llm.words import Vocabulary, Words, text_blocks, text_function
 from voltweave.plans.workspace import materialise, materialise_result
 
@@ -28,6 +29,9 @@ _LEAK = (
 )
 _COSINES_AT_ONCE = 1 << 20
 
+# The cosine, the document, the item, and the word at which the item would begin.
+_Candidate = tuple[float, int, int, int]
+
 
 @dataclass(frozen=True)
 class LeakPolicy:
@@ -49,10 +53,16 @@ class LeakPolicy:
     paraphrase_share: float = 0.45
     answer_share: float = 0.6
     closing_words: int = 5
-    excerpt_words: int = 25
+    excerpt_words: int = 13
     min_item_words: int = 5
 
 
+def _passage_at(texts: np.ndarray, starts: np.ndarray, text: int, word: int) -> int:
+    """Return the last passage of a text that starts at or before one of its words."""
+    first, end = np.searchsorted(texts, (text, text + 1))
+    return first + np.searchsorted(starts[first:end], word, "right") - 1
+
+
 class _Searcher:
     """Searches blocks of encoded documents for a set of items."""
 
@@ -66,11 +76,11 @@ class _Searcher:
         images = space.project(passages)[long_enough]
         self._targets = (images / np.maximum((images**2).sum(axis=1, keepdims=True), 1e-12)).T
         self._item_of, self._start_of = passages.text[long_enough], passages.start[long_enough]
+        quotable = np.diff(terms.offsets) >= policy.min_item_words
+        self._quote_indexes = [QuoteIndex(terms, quotable, policy.excerpt_words)]
 
-    def _candidates(self, docs: TermTexts) -> Iterator[tuple[float, int, int, int]]:
-        """Yield the cosine, the document, the item, and the word at which the item would begin."""
-        passages = Passages.of(docs)
-        images = self._space.project(passages)
+    def _candidates(self, passages: Passages, images: np.ndarray) -> Iterator[_Candidate]:
+        """Yield every pair of passages whose cosine is high."""
         step = max(_COSINES_AT_ONCE // max(len(self._item_of), 1), 1)
         for first in range(0, len(images), step):
             cosines = images[first : first + step] @ self._targets
@@ -79,7 +89,17 @@ class _Searcher:
                 begin = passages.start[first + row] - self._start_of[target]
                 yield cosines[row, target], passages.text[first + row], self._item_of[target], begin
 
-    def _check(self, text: np.ndarray, item: int, begin: int) -> dict | None:
+    def _quotes(
+        self, docs: TermTexts, passages: Passages, images: np.ndarray
+    ) -> Iterator[_Candidate]:
+        """Yield every document and item that it quotes, whatever their cosine."""
+        for index in self._quote_indexes:
+            for doc, item, in_doc, in_item in index.find(docs):
+                row = _passage_at(passages.text, passages.start, doc, in_doc)
+                target = _passage_at(self._item_of, self._start_of, item, in_item)
+                yield images[row] @ self._targets[:, target], doc, item, in_doc - in_item
+
+    def _check(self, text: np.ndarray, item: int, begin: int, quoted: bool) -> dict | None:
         policy, wanted = self._policy, self._items[item]
         slack = PASSAGE_WORDS + len(wanted) // 4
         origin = max(begin - slack, 0)
@@ -88,18 +108,17 @@ class _Searcher:
         weights = self._space.idf[wanted].astype(np.float64)
         occurs = np.array([term in present for term in wanted.tolist()])
         enough_weight = weights[occurs].sum() >= policy.paraphrase_share * weights.sum()
-        if not enough_weight and occurs.sum() < policy.excerpt_words:
+        if not enough_weight and not quoted:
             return None
         in_item, in_text = np.array(common_subsequence(wanted.tolist(), nearby)).T
         coverage = weights[in_item].sum() / weights.sum()
         answer = slice(-self._answer_words[item], None)
         answered = np.average(occurs[answer], weights=weights[answer]) >= policy.answer_share
-        steps = np.arange(len(in_item))
         if coverage >= policy.copy_share:
             kind = "copy"
         elif coverage >= policy.paraphrase_share and answered:
             kind = "paraphrase"
-        elif np.diff(run_offsets(in_item - steps, in_text - steps)).max() >= policy.excerpt_words:
+        elif quoted:
             kind = "excerpt"
         else:
             return None
@@ -112,14 +131,20 @@ class _Searcher:
         }
 
     def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Check each document's candidates for an item, best first, until one holds."""
+        """Check a document's candidates for an item, best first and quotes last, until one holds."""
         for block in text_blocks(batches):
             docs = TermTexts.from_arrow(block["text"], self._items.unknown)
             doc_ids, leaks = block["doc_id"].to_numpy(), {}
-            for cosine, doc, item, begin in sorted(self._candidates(docs), reverse=True):
-                if (doc, item) not in leaks and (leak := self._check(docs[doc], item, begin)):
-                    names = {"doc_id": doc_ids[doc], "item_id": self._ids[item]}
-                    leaks[doc, item] = {**names, "cosine": float(cosine), **leak}
+            passages = Passages.of(docs)
+            images = self._space.project(passages)
+            similar = sorted(self._candidates(passages, images), reverse=True)
+            for quoted, found in ((False, similar), (True, self._quotes(docs, passages, images))):
+                for cosine, doc, item, begin in found:
+                    if (doc, item) in leaks:
+                        continue
+                    if leak := self._check(docs[doc], item, begin, quoted):
+                        names = {"doc_id": doc_ids[doc], "item_id": self._ids[item]}
+                        leaks[doc, item] = {**names, "cosine": float(cosine), **leak}
             if leaks:
                 order = [column.split()[0] for column in _LEAK.split(",")]
                 yield pa.RecordBatch.from_pylist(list(leaks.values())).select(order)
