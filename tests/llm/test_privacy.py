@@ -98,6 +98,36 @@ def test_revealing_terms_are_removed_or_generalised_wherever_they_stand(make):
 
 def test_disclosure_is_mutual_information_over_information_content(make):
     near = [f"{word} clue 10.0.0.1" for word in ("one", "two", "three", "three")]
-    (found,) = term_disclosures(documents(make, [*near, "clue" + " filler" * 91])).collect()
-    information = -math.log(6 / 100)
-    assert found == ("clue", pytest.approx((math.log(3 / 4) + information) / information), "ip")
+    docs = documents(make, [*near, "clue" + " filler" * 91])
+    prior = 6 / 100
+    information = -math.log(prior)
+
+    def expected(of_clue, of_others):
+        posteriors = {"clue": of_clue, **dict.fromkeys(("one", "three", "two"), of_others)}
+        return [
+            (term, pytest.approx((math.log(posterior) + information) / information), "ip")
+            for term, posterior in posteriors.items()
+        ]
+
+    plain = term_disclosures(docs, DisclosurePolicy(smoothing=0))
+    assert sorted(plain.collect()) == expected(3 / 4, 1)
+    smoothed = expected((3 * 3 / 4 + prior) / 4, (1 + prior) / 2)
+    assert sorted(term_disclosures(docs).collect()) == smoothed
+
+
+def test_names_go_from_a_shared_footer_and_from_beside_rare_addresses(make):
+    writer = Writer(3)
+    margin = "to the " * 10
+
+    def signed(name, count):
+        footer = f"{margin}{name} desk{count}@mail.example {margin}"
+        return [f"{writer.text(100)} {footer}" for _ in range(count)]
+
+    clean = [f"{writer.text(100)} {margin * 2}" for _ in range(400)]
+    texts = [*signed("Quenby", 100), *signed("Orlavine", 2), *signed("Tessick", 1), *clean]
+    expected = [
+        re.sub("Orlavine|Tessick", "[email-related]", re.sub(r"desk\S+", "[email]", text))
+        for text in texts
+    ]
+    sanitised = values(sanitise(documents(make, texts)).orderBy("doc_id"), "sanitised_text")
+    assert sanitised == [text.replace("Quenby", "[removed]") for text in expected]

@@ -6,7 +6,8 @@ Masking an address hides little if a name beside it gives it away. Following Sá
     PMI(c; t) / IC(c) = 1 - log p(c | t) / log p(c)
 
 of the information in a protected entity c. The corpus supplies both probabilities: p(c) is the
-share of all words that stand near c, and p(c | t) the share of t's uses that do.
+share of all words that stand near c, and p(c | t) the share of t's uses that do. That share
+is smoothed towards p(c), the more so the fewer different documents have t near c.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltweave.llm.identifiers import IDENTIFIERS, EntityKind, entity_spans
-from voltweave.llm.joins import join_few, spare_name
+from voltweave.llm.joins import join_few, join_totals, spare_name
 from voltweave.llm.spans import covered_before, excerpt, indexed, let, matches, replaced
 from voltweave.plans.workspace import materialise, materialise_result
 
@@ -31,14 +32,14 @@ _NO_TERM = r"[^\p{L}\p{M}]"
 class DisclosurePolicy:
     """What is protected, and how much a term may reveal of it.
 
-    A term is near an entity within ``reach`` code points, and must be so in ``min_contexts``
-    different surroundings to count as more than chance. From ``generalise_at`` it is replaced by
-    something broader, and from ``remove_at`` it is removed.
+    A term is near an entity within ``reach`` code points. The different documents in which it is
+    so are weighed against ``smoothing`` imagined ones in which the two are unrelated. From
+    ``generalise_at`` it is replaced by something broader, and from ``remove_at`` it is removed.
     """
 
     kinds: Sequence[EntityKind] = IDENTIFIERS
     reach: int = 60
-    min_contexts: int = 3
+    smoothing: float = 1.0
     generalise_at: float = 0.9
     remove_at: float = 0.98
 
@@ -48,7 +49,7 @@ def _terms(text: Column, pattern: str = _TERM) -> Column:
 
 
 def _contexts(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Return each distinct list of whole terms around an entity, and its number of ``copies``."""
+    """Return, by the text's hash, each list of whole terms around an entity and its ``copies``."""
     text, margin = F.col("text"), policy.reach + 1
 
     def mention(span: Column, padded: Column) -> Column:
@@ -62,8 +63,9 @@ def _contexts(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         described = let(padded, lambda whole: F.transform(spans, lambda s: mention(s, whole)))
         return F.when(F.size(spans) > 0, described)
 
-    found = texts.select(F.inline(let(entity_spans(text, policy.kinds), mentions)))
-    names = ("entity", "kind", "terms")
+    hashed = texts.withColumn("digest", F.xxhash64(text))
+    found = hashed.select("digest", F.inline(let(entity_spans(text, policy.kinds), mentions)))
+    names = ("digest", "entity", "kind", "terms")
     return found.toDF(*names).groupBy(*names).agg(F.count("*").alias("copies"))
 
 
@@ -77,18 +79,19 @@ def _disclosures(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         contexts.withColumn("term", F.explode("terms"))
         .groupBy("entity", "kind", "term")
         .agg(
-            F.count_distinct(F.xxhash64("terms")).alias("contexts"),
+            F.count_distinct("digest").alias("documents"),
             F.count("*").alias("near"),
             F.sum("copies").alias("near_with_copies"),
         )
-        .where(F.col("contexts") >= policy.min_contexts)
     )
     elsewhere = F.greatest(F.col("count") - F.col("near_with_copies"), F.lit(0))
-    posterior = F.col("near") / (F.col("near") + elsewhere)
+    share = F.col("near") / (F.col("near") + elsewhere)
     prior = F.least(F.col("words_near") / all_words, F.lit(1.0))
+    trust = F.col("documents") / (F.col("documents") + policy.smoothing)
+    posterior = trust * share + (1 - trust) * prior
     disclosure = 1 - F.try_divide(F.log(posterior), F.log(prior))
     worst = F.max(F.struct(disclosure.alias("disclosure"), "kind")).alias("worst")
-    scored = together.join(uses, "term").join(entities, "entity")
+    scored = join_totals(together.join(uses, "term"), entities, "entity")
     return scored.groupBy("term").agg(worst).select("term", "worst.*").dropna()
 
 
@@ -97,8 +100,9 @@ def term_disclosures(
 ) -> DataFrame:
     """Return each ``term`` seen near an entity, its greatest ``disclosure``, and of what ``kind``.
 
-    Terms are lower-cased runs of letters. All texts are counted whole. Copies of one surrounding
-    count once, so that a much-copied document does not make its words look revealing.
+    Terms are lower-cased runs of letters. All texts are counted whole and every pair is scored.
+    A surrounding counts once in each different text that has it, so that a shared footer makes its
+    words look revealing and exact copies of one document do not.
     """
     texts = docs.select(text).toDF("text")
     return materialise_result(docs.sparkSession, lambda: _disclosures(texts, policy), "disclosures")
