@@ -68,6 +68,15 @@ def test_every_quote_of_thirteen_words_or_more_leaks_and_clean_prose_does_not(ma
     assert sorted(values(leaks, "doc_id", "item_id")) == sorted(expected)
 
 
+def test_every_verbatim_copy_of_a_short_item_leaks(make):
+    asker, writer = Writer(4), Writer(5, "bb")
+    items = [asker.text(5 + n % 4) for n in range(200)]
+    texts = [f"{writer.text(n % 70)} {item} {writer.text(n % 50)}" for n, item in enumerate(items)]
+    leaks = find_leaks(documents(make, texts), make.table(ITEMS, enumerate(items)))
+    expected = [(n, n, "copy") for n in range(200)]
+    assert sorted(values(leaks, "doc_id", "item_id", "kind")) == expected
+
+
 def test_odd_rows_stay_and_a_leak_at_the_end_of_a_long_text_goes(make):
     writer = Writer(2)
     first, second = writer.text(20), writer.text(20)

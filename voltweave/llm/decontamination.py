@@ -3,7 +3,7 @@
 Documents and items are cut into overlapping passages and placed in one latent space (``latent``).
 A passage whose cosine with an item's is high is a candidate. The text around it is then aligned
 with the whole item by a longest common subsequence, and searched for the item's answer.
-Verbatim quotes do not depend on the cosine: they are looked up exactly (``quotes``).
+Verbatim copies and quotes do not depend on the cosine: they are looked up exactly (``quotes``).
 """
 
 import math
@@ -76,8 +76,7 @@ class _Searcher:
         images = space.project(passages)[long_enough]
         self._targets = (images / np.maximum((images**2).sum(axis=1, keepdims=True), 1e-12)).T
         self._item_of, self._start_of = passages.text[long_enough], passages.start[long_enough]
-        quotable = np.diff(terms.offsets) >= policy.min_item_words
-        self._quote_indexes = [QuoteIndex(terms, quotable, policy.excerpt_words)]
+        self._quote_index = QuoteIndex(terms, policy.excerpt_words, policy.min_item_words)
 
     def _candidates(self, passages: Passages, images: np.ndarray) -> Iterator[_Candidate]:
         """Yield every pair of passages whose cosine is high."""
@@ -93,11 +92,10 @@ class _Searcher:
         self, docs: TermTexts, passages: Passages, images: np.ndarray
     ) -> Iterator[_Candidate]:
         """Yield every document and item that it quotes, whatever their cosine."""
-        for index in self._quote_indexes:
-            for doc, item, in_doc, in_item in index.find(docs):
-                row = _passage_at(passages.text, passages.start, doc, in_doc)
-                target = _passage_at(self._item_of, self._start_of, item, in_item)
-                yield images[row] @ self._targets[:, target], doc, item, in_doc - in_item
+        for doc, item, in_doc, in_item in self._quote_index.find(docs):
+            row = _passage_at(passages.text, passages.start, doc, in_doc)
+            target = _passage_at(self._item_of, self._start_of, item, in_item)
+            yield images[row] @ self._targets[:, target], doc, item, in_doc - in_item
 
     def _check(self, text: np.ndarray, item: int, begin: int, quoted: bool) -> dict | None:
         policy, wanted = self._policy, self._items[item]

@@ -11,16 +11,19 @@ from voltweave.llm.words import PhraseHasher, Vocabulary
 
 def _runs(texts: TermTexts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return the hash, the text and the first word of each run of ``width`` known words."""
-    counts = np.maximum(np.diff(texts.offsets) - width + 1, 0)
-    text, starts = owners_of(offsets_of(counts)), ranges(texts.offsets[:-1], counts)
-    strangers = offsets_of(texts.terms == texts.unknown)
-    known = strangers[starts + width] == strangers[starts]
-    text, starts = text[known], starts[known]
-    hasher = PhraseHasher(scramble(texts.terms.astype(np.uint64) + GOLDEN))
-    return hasher(starts, starts + width), text, starts - texts.offsets[text]
+    strangers = np.flatnonzero(texts.terms == texts.unknown)
+    begins = np.sort(np.concatenate((texts.offsets[:-1], strangers + 1)), kind="stable")
+    lengths = np.sort(np.concatenate((texts.offsets[1:], strangers)), kind="stable") - begins
+    long = np.flatnonzero(lengths >= width)
+    begins, lengths = begins[long], lengths[long]
+    places, counts = ranges(begins, lengths), lengths - width + 1
+    starts = ranges(offsets_of(lengths)[:-1], counts)
+    text = np.repeat(np.searchsorted(texts.offsets, begins, "right") - 1, counts)
+    hasher = PhraseHasher(scramble(texts.terms[places].astype(np.uint64) + GOLDEN))
+    return hasher(starts, starts + width), text, places[starts] - texts.offsets[text]
 
 
-class QuoteIndex:
+class _RunIndex:
     """All runs of ``width`` consecutive words in the items that ``chosen`` marks."""
 
     def __init__(self, items: TermTexts, chosen: np.ndarray, width: int):
@@ -44,3 +47,20 @@ class QuoteIndex:
         firsts = np.unique(pairs, return_index=True)[1]
         places, entries = places[firsts], entries[firsts]
         return zip(text[places], self._item[entries], start[places], self._start[entries])
+
+
+class QuoteIndex:
+    """A quote is ``width`` consecutive words of an item, or the whole of a shorter one.
+
+    Items of fewer than ``min_words`` words are left out.
+    """
+
+    def __init__(self, items: TermTexts, width: int, min_words: int):
+        lengths = np.diff(items.offsets)
+        widths = np.where(lengths >= min_words, np.minimum(lengths, width), 0)
+        self._indexes = [_RunIndex(items, widths == n, n) for n in np.unique(widths) if n]
+
+    def find(self, texts: TermTexts) -> Iterator[tuple[int, int, int, int]]:
+        """Yield each text and item that it quotes, and where the first quote is in each."""
+        for index in self._indexes:
+            yield from index.find(texts)
