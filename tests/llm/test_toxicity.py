@@ -50,6 +50,26 @@ def test_the_fixed_voters_teach_the_classifier_without_any_label(make):
     assert values(scored.orderBy("doc_id"), "predicted") == [1, 0, 0, 0, 0] * 60
 
 
+def test_listed_words_and_threats_score_although_no_example_has_them(make):
+    writer = Writer(4)
+    insults = ["idiot", "Stupid", "scum!", "loser"]
+    docs = documents(make, every_fifth_abusive(writer, 300, lambda: writer.random.choice(insults)))
+    model = train_toxicity_model(docs, make.table(LABELS, []))
+    unseen = ["I will hurt you. Drop dead.", "Trottel, Mistkerl!", "Thank you."]
+    scored = score_toxicity(documents(make, [f"{writer.text(30)} {end}" for end in unseen]), model)
+    assert values(scored.orderBy("doc_id"), "predicted") == [1, 1, 0]
+
+
+def test_insults_too_rare_for_the_sample_are_learned_from_all_documents(make):
+    writer = Writer(5)
+    rare = [f"{first}{second}zzug" for first in "bcdfgh" for second in "bcdfghjqvw"]
+    texts = [f"{writer.text(60)} {insult} {insult}" for insult in rare * 8]
+    docs = documents(make, [*texts, *(writer.text(60) for _ in range(1500))])
+    labels = make.table(LABELS, [(n, int(n < len(texts))) for n in range(len(texts) + 1500)])
+    scored = score_toxicity(docs, train_toxicity_model(docs, labels, sample_size=200))
+    assert values(scored.orderBy("doc_id"), "predicted") == [1] * len(texts) + [0] * 1500
+
+
 def test_empty_tables_give_a_model_and_no_rows(make):
     docs = documents(make, [])
     assert score_toxicity(docs, train_toxicity_model(docs, make.table(LABELS, []))).isEmpty()

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltweave.llm.arrays import GOLDEN, matrix_to_lists, owners_of, reduce_lists, run_offsets
@@ -58,19 +58,30 @@ def marked_per_text(words: Words, places: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(np.unique(places), words.offsets))
 
 
+def copy_signature(text: str) -> Column:
+    """Return the MinHash values by which near copies of a text are recognised."""
+
+    def signatures(texts: pa.Array) -> pa.Array:
+        return matrix_to_lists(ShingleSets.of(texts, 3).signatures(_COPY_COORDINATES))
+
+    return text_function(signatures, "array<long>")(text)
+
+
+def original_tickets(signed: DataFrame) -> DataFrame:
+    """Return each ``ticket`` that is the first to have most of the values of its ``signature``."""
+    values = signed.select("ticket", F.explode("signature").alias("value"))
+    firsts = values.groupBy("value").agg(F.min("ticket").alias("ticket"))
+    originals = firsts.groupBy("ticket").count().where(2 * F.col("count") > _COPY_COORDINATES)
+    return originals.select("ticket")
+
+
 def without_near_copies(sample: DataFrame) -> DataFrame:
     """Keep the texts of a stored sample that are the first to have most of their MinHash values.
 
     A much-copied text would otherwise make all its words look typical of its class.
     """
-
-    def signatures(texts: pa.Array) -> pa.Array:
-        return matrix_to_lists(ShingleSets.of(texts, 3).signatures(_COPY_COORDINATES))
-
     ticketed = sample.withColumn("ticket", F.xxhash64("text"))
-    values = F.explode(text_function(signatures, "array<long>")("text")).alias("value")
-    firsts = ticketed.select("ticket", values).groupBy("value").agg(F.min("ticket").alias("ticket"))
-    originals = firsts.groupBy("ticket").count().where(2 * F.col("count") > _COPY_COORDINATES)
+    originals = original_tickets(ticketed.withColumn("signature", copy_signature("text")))
     return ticketed.dropDuplicates(["ticket"]).join(originals, "ticket", "left_semi")
 
 

@@ -3,8 +3,9 @@
 1. Lexicons are mined from the labelled documents, and vote beside fixed lists and patterns.
 2. The votes on all documents are counted by pattern, and a generative label model learns from the
    counts how accurate and how correlated the voters are.
-3. Its posterior labels a sample, labelled or not. That larger set gives a second, richer lexicon,
-   and a linear classifier over this lexicon learns the posteriors. Only the classifier scores.
+3. Its posterior labels all documents, which give a second, richer lexicon. A linear classifier
+   over this lexicon and the fixed lists and patterns learns the posteriors of a sample. Only the
+   classifier scores.
 """
 
 from dataclasses import dataclass
@@ -20,29 +21,39 @@ from voltweave.llm.label_model import LabelModel
 from voltweave.llm.lexicons import (
     GRADE_LIMITS,
     GradedLexicon,
+    copy_signature,
     marked_per_text,
     mine_lexicon,
+    original_tickets,
     without_near_copies,
 )
 from voltweave.llm.linear import SPARSE_ROW, LinearModel, SparseRows, fit_logistic, sigmoid
-from voltweave.llm.voters import POLARITIES, Voters
+from voltweave.llm.shuffles import short_lived_shuffles
+from voltweave.llm.voters import FIXED_ABUSE, POLARITIES, Voters, abusive_places, pattern_counts
 from voltweave.llm.words import Words, text_function
 from voltweave.plans.workspace import materialise, materialise_result, scratch_scope
 
-_POOLED_FEATURES = 2 * len(GRADE_LIMITS)
+_POOLED_FEATURES = 2 * len(GRADE_LIMITS) + len(FIXED_ABUSE)
 _TERM_SCALE = 0.25
 _VOTER_BITS = 1 << np.arange(len(POLARITIES))
 
 
 def lexicon_features(texts: pa.Array, lexicon: GradedLexicon) -> SparseRows:
-    """Return how often and how densely a text has the terms of each grade, then each term alone."""
+    """Return how often and how densely a text has the terms of each grade, then each term alone.
+
+    Hits of the fixed lists and patterns count in every grade, so that they weigh even if no example
+    has them. Each list and pattern also stands alone, so that a misleading one can be discounted.
+    """
     words = Words.folded(texts)
     hits = lexicon.hits(words)
+    listed, matched = abusive_places(words), pattern_counts(texts)
     pooled = []
     for grade in range(len(GRADE_LIMITS)):
-        marked = marked_per_text(words, hits.places[lexicon.grades[hits.terms] > grade])
+        mined = hits.places[lexicon.grades[hits.terms] > grade]
+        marked = marked_per_text(words, np.concatenate([mined, *listed])) + sum(matched)
         pooled += [np.log1p(marked), np.minimum(100 * marked / np.maximum(words.counts, 1), 2)]
-    pooled = np.column_stack(pooled)
+    fixed = [*(marked_per_text(words, places) for places in listed), *matched]
+    pooled = np.column_stack([*pooled, *(_TERM_SCALE * np.log1p(uses) for uses in fixed)])
     width = _POOLED_FEATURES + len(lexicon.vocabulary)
     text = np.searchsorted(words.offsets, hits.places, "right") - 1
     cells, uses = np.unique(text * width + _POOLED_FEATURES + hits.terms, return_counts=True)
@@ -86,6 +97,24 @@ def _fit_label_model(voted: DataFrame) -> LabelModel:
     return LabelModel.fit(votes[:, None] & _VOTER_BITS > 0, counts, labels, polarities)
 
 
+def _mine_corpus(texts: DataFrame, beliefs: DataFrame) -> GradedLexicon:
+    """Count the terms of all texts but the copies. Only positive or copied ones are shuffled."""
+    ticketed = texts.withColumn("ticket", F.xxhash64("text"))
+    signed = ticketed.select("doc_id", "ticket", copy_signature("text").alias("signature"))
+    signed = materialise(signed, "signatures")
+    special = (
+        signed.join(beliefs, "doc_id")
+        .groupBy("ticket")
+        .agg((F.max("belief") >= 0.5).alias("positive"), F.count("*").alias("copies"))
+        .join(original_tickets(signed).withColumn("original", F.lit(True)), "ticket", "left")
+        .where(F.col("positive") | (F.col("copies") > 1) | F.col("original").isNull())
+    )
+    special = materialise(special, "special")
+    plain = join_few(ticketed, special.select("ticket"), ["ticket"], "left_anti")
+    kept = join_few(ticketed, special.where("original"), ["ticket"]).dropDuplicates(["ticket"])
+    return mine_lexicon(kept.select("text", "positive").union(plain.select("text", F.lit(False))))
+
+
 def _train(texts: DataFrame, labels: DataFrame, sample_size: int) -> ToxicityModel:
     with scratch_scope():
         labelled = _sample(texts, labels, sample_size)
@@ -100,8 +129,10 @@ def _train(texts: DataFrame, labels: DataFrame, sample_size: int) -> ToxicityMod
         return pa.array(label_model.posterior(votes.to_numpy()[:, None] & _VOTER_BITS > 0))
 
     beliefs = voted.select("doc_id", F.coalesce("label", posterior("votes")).alias("belief"))
-    sample = _sample(texts, materialise(beliefs, "beliefs"), sample_size)
-    lexicon = mine_lexicon(sample.withColumn("positive", F.col("belief") >= 0.5))
+    beliefs = materialise(beliefs, "beliefs")
+    with scratch_scope():
+        lexicon = _mine_corpus(texts, beliefs)
+    sample = _sample(texts, beliefs, sample_size)
     features = text_function(lambda block: lexicon_features(block, lexicon).to_arrow(), SPARSE_ROW)
     examples = sample.withColumn("features", features("text")).select(
         "ticket", F.array("belief").alias("targets"), "features.*"
@@ -121,13 +152,13 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from all of ``docs``, of which ``labels`` marks any number, even none, with 0 or 1.
 
-    The label model sees every document. The two lexicons and the classifier are each fitted on a
-    sample of about ``sample_size`` documents at most. Rows without a key teach nothing, a null
-    label is no label, and of contradicting labels 1 holds.
+    The label model and the scoring lexicon see every document. The voters' lexicon and the
+    classifier's weights are each fitted on about ``sample_size`` documents at most. Rows without a
+    key teach nothing, a null label is no label, and of contradicting labels 1 holds.
     """
     texts = docs.select(key, text).toDF("doc_id", "text").dropna(subset="doc_id")
     known = labels.select(key, F.col(label).cast("double")).toDF("doc_id", "label").dropna()
-    with scratch_scope():
+    with short_lived_shuffles(docs.sparkSession), scratch_scope():
         known = materialise(known.groupBy("doc_id").agg(F.max("label").alias("label")), "labels")
         return _train(texts, known, sample_size)
 

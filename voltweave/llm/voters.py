@@ -46,29 +46,47 @@ POLARITIES = {
     "no_abuse": CLEAN,
 }
 
+_ABUSIVE_LISTS = [name for name in WORD_LISTS if POLARITIES[name] == TOXIC]
+FIXED_ABUSE = (*_ABUSIVE_LISTS, *PATTERNS)
+
+_LIST_HASHES = {
+    name: Words.folded(pa.array([listed])).hashes() for name, (_, listed) in WORD_LISTS.items()
+}
+_LISTED = Vocabulary(np.concatenate(list(_LIST_HASHES.values())))
+
+
+def _listed_places(words: Words) -> dict[str, np.ndarray]:
+    places, terms = _LISTED.find(words.hashes())
+    return {
+        name: places[np.isin(_LISTED.terms[terms], listed)] for name, listed in _LIST_HASHES.items()
+    }
+
+
+def abusive_places(words: Words) -> list[np.ndarray]:
+    """Return, for each fixed list of abuse, the places of its words."""
+    listed = _listed_places(words)
+    return [listed[name] for name in _ABUSIVE_LISTS]
+
+
+def pattern_counts(texts: pa.Array) -> list[np.ndarray]:
+    """Return, for each pattern, how often each text matches it."""
+    counted = (pc.count_substring_regex(texts, pattern) for pattern in PATTERNS.values())
+    return [counts.fill_null(0).to_numpy() for counts in counted]
+
 
 class Voters:
     """The fixed voters, and those that rest on a lexicon mined from labelled documents."""
 
     def __init__(self, mined: GradedLexicon):
         self._mined = mined
-        self._lists = {
-            name: Words.folded(pa.array([listed])).hashes()
-            for name, (_, listed) in WORD_LISTS.items()
-        }
-        self._listed = Vocabulary(np.concatenate(list(self._lists.values())))
 
     def vote(self, texts: pa.Array) -> np.ndarray:
         """Return whether each voter speaks on each whole text, in the order of ``POLARITIES``."""
         words = Words.folded(texts)
-        places, terms = self._listed.find(words.hashes())
-        marked = {
-            name: places[np.isin(self._listed.terms[terms], listed)]
-            for name, listed in self._lists.items()
-        }
+        marked = _listed_places(words)
         hits = self._mined.hits(words)
         grades = self._mined.grades[hits.terms]
-        abusive = [marked[name] for name in WORD_LISTS if POLARITIES[name] == TOXIC]
+        abusive = [marked[name] for name in _ABUSIVE_LISTS]
         abuse = marked_per_text(words, np.concatenate([*abusive, hits.places[grades > 1]]))
         for name, (by_stem, grade) in _MINED.items():
             marked[name] = hits.places[(hits.by_stem == by_stem) & (grades >= grade)]
